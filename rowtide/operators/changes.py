@@ -67,7 +67,7 @@ def undo_rows(row_events: DataFrame) -> DataFrame:
     ``is_lossless`` is false where the log doesn't hold every value that the change destroyed.
     """
     counted = with_running_total(row_events, SOURCE, LOG_ORDER.reversed(), "rows_so_far", "event_row_count")
-    old_values_logged = "forall(zip_with(included, included_before, (new, old) -> NOT new OR old), ok -> ok IS TRUE)"
+    old_values_logged = "array_min(transform(included, (logged, n) -> NOT logged OR get(included_before, n) IS TRUE))"
     return explode_cells(counted).selectExpr(
         "source_id",
         "rows_so_far - event_row_ix + 1 AS undo_ix",

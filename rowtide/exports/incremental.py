@@ -11,7 +11,7 @@ from rowtide.functions.times import utc_day
 from rowtide.model import SOURCE
 from rowtide.operators.ordered import join_by_block
 from rowtide.sinks.batch_tables import BatchTable
-from rowtide.sinks.event_tables import admit
+from rowtide.sinks.event_tables import new_events
 from rowtide.sources.tables import SCHEMAS
 
 _LOAD = ("source_id", "load_day")
@@ -38,7 +38,7 @@ class ChangeTable:
         for days in batched(sorted(day for (day,) in pending.collect() if day <= through), days_per_batch):
             span = f"inserted_at BETWEEN TIMESTAMP '{days[0]} 00:00:00Z' AND TIMESTAMP '{days[-1]} 23:59:59.999999Z'"
             increment, number = dated.where(span).where(dated.load_day.isin(*days)), self._days.next_number()
-            admit(self._events, increment, number)
+            self._events.write(new_events(increment, self._events.read(before=number)), number)
             self._days.write(aggregate(increment, _LOAD, delivered_rows="count(*)"), number)
 
     def events(self) -> DataFrame:

@@ -25,6 +25,18 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return ranked.where("rank_in_key = 1").drop("rank_in_key")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by key expressions, and keep Spark from merging the partitions however few bytes they hold.
+
+    This is for writing one folder per key, which takes time per folder rather than per byte.
+    """
+    return rows.repartition(shuffle_partitions(rows), *map(F.expr, keys))
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -8,10 +8,14 @@ from rowtide.functions.sql import bind, literal, struct
 
 IS_UPDATE = "event_type = 'UPDATE'"
 IMAGES_PER_ROW = f"if({IS_UPDATE}, 2, 1)"
+# Most events hold one row, which shows without parsing them.
+ROW_COUNT = "if(contains(event_rows, '},{'), json_array_length(event_rows), 1)"
 
 _FIRST_KEY = '{"COLUMN_1":'
-_IMAGE_BOUNDARY = r'\}(?:,\{|,"after":\{|\},\{"before":\{)"COLUMN_1":'
-_CELL_BOUNDARY = rf',"COLUMN_\d+":|{_IMAGE_BOUNDARY}'
+_NEXT_IMAGE = r'(?:,\{|,"after":\{|\},\{"before":\{)"COLUMN_1":'
+_IMAGE_BOUNDARY = rf"\}}{_NEXT_IMAGE}"
+# A leading character class lets the regular expression engine pass over most characters at once.
+_CELL_BOUNDARY = rf'[,}}](?:"COLUMN_\d+":|{_NEXT_IMAGE})'
 _ALL_BUT_BRACES = r'"(?:[^"\\]++|\\.)*+"|[^"{}]++'
 
 
@@ -84,22 +88,18 @@ def positional_image(cells: str) -> str:
     return json_object(f"""transform({cells}, (cell, n) -> concat('"COLUMN_', n + 1, '":', coalesce(cell, 'null')))""")
 
 
-def named_image(cells: str, quoted_names: str, skipped: str = "0") -> str:
-    """The cells after the first ``skipped`` as an image with one key per name.
-
-    The names decide the width: surplus columns are dropped and missing ones are null.
-    """
-    cell = f"if(n < column_count, {cells}[{skipped} + n], 'null')"
-    return json_object(f"transform({quoted_names}, (name, n) -> concat(name, ':', {cell}))")
+def named_image(cells: str, quoted_names: str) -> str:
+    """Cells as an image with one key per name. The names decide the width: surplus cells are dropped, missing ones null."""
+    return json_object(f"transform({quoted_names}, (name, n) -> concat(name, ':', coalesce(get({cells}, n), 'null')))")
 
 
 def named_event_rows(cells: str, quoted_names: str) -> str:
-    """An event's cells as a JSON array of changed rows under the given names."""
-    single, before, after = (
-        named_image("cells", quoted_names, f"({image}) * column_count") for image in ("r", "2 * r", "2 * r + 1")
-    )
-    row = f"if({IS_UPDATE}, {update_pair(before, after)}, {single})"
-    return bind("cells", cells, json_array(f"transform(sequence(0, event_row_count - 1), r -> {row})"))
+    """All cells of an event as a JSON array of changed rows under the given names."""
+    image = bind("image", "slice(cells, i * column_count + 1, column_count)", named_image("image", quoted_names))
+    lead = f"""CASE WHEN NOT {IS_UPDATE} THEN '' WHEN i % 2 = 0 THEN '{{"before":' ELSE '"after":' END"""
+    trail = f"if({IS_UPDATE} AND i % 2 = 1, '}}', '')"
+    images = f"transform(sequence(0, event_row_count * {IMAGES_PER_ROW} - 1), i -> concat({lead}, {image}, {trail}))"
+    return bind("cells", cells, json_array(images))
 
 
 def logged_cells(cells: str, mask: str) -> str:

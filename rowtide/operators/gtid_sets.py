@@ -116,31 +116,37 @@ def parse_edits(updates: DataFrame) -> DataFrame:
 
 
 def check_edits(updates: DataFrame, sets: DataFrame) -> DataFrame:
-    """Parse edits and look up the ``intervals`` of their sets. ``rejection`` is malformed, no_set or null."""
+    """Parse edits and hold them against their sets.
+
+    ``rejection`` is malformed, no_set or null, and ``is_reported`` tells whether the set already has an add's GTID.
+    """
     blocks = with_columns(updates, edit_block=_block_of("update_id"))
     edits = parse_edits(join_by_block(blocks, sets.select("set_id", "intervals"), ["set_id"], "edit_block", "left"))
-    rejection = "CASE WHEN spans IS NULL THEN 'malformed' WHEN intervals IS NULL THEN 'no_set' END"
-    return with_columns(edits, rejection=rejection).drop("edit_block")
+    return with_columns(
+        with_columns(edits, uuid="spans[0].uuid", gno="spans[0].gno_start"),
+        rejection="CASE WHEN spans IS NULL THEN 'malformed' WHEN intervals IS NULL THEN 'no_set' END",
+        is_reported=gtid.contains("intervals", "uuid", "gno"),
+    ).drop("intervals")
 
 
 def flag_additions(checked_edits: DataFrame) -> DataFrame:
     """Tell for each add whether its GTID was new to its set, or known from the set itself or from an earlier add."""
-    adds = with_columns(checked_edits.where("update_kind = 'add'"), uuid="spans[0].uuid", gno="spans[0].gno_start")
-    absent = adds.where(f"rejection IS NULL AND NOT {gtid.contains('intervals', 'uuid', 'gno')}")
-    firsts = aggregate(absent, ["set_id", "uuid", "gno"], update_id="min(update_id)").selectExpr("update_id", "'new' AS novelty")
-    status = "coalesce(rejection, novelty, 'known') AS status"
-    return adds.join(firsts, "update_id", "left").selectExpr("update_id", "set_id", status, "uuid", "gno")
+    adds = checked_edits.where("update_kind = 'add'")
+    firsts = aggregate(adds.where("rejection IS NULL AND NOT is_reported"), ["set_id", "uuid", "gno"], update_id="min(update_id)")
+    flagged = adds.join(firsts.selectExpr("update_id", "'new' AS novelty"), "update_id", "left")
+    return flagged.selectExpr("update_id", "set_id", "coalesce(rejection, novelty, 'known') AS status", "uuid", "gno")
 
 
 def apply_edits(intervals: DataFrame, checked_edits: DataFrame) -> DataFrame:
-    """An interval table after its accepted edits, in ``update_id`` order.
+    """A table of merged intervals after its accepted edits, in ``update_id`` order.
 
     An add includes one GTID. A put replaces all that its set holds for one server, so for each server only the last
-    put and what follows it count. Applying the same edits again changes nothing.
+    put and what follows it count. Servers without edits pass through. Applying the same edits again changes nothing.
     """
     line = ["set_id", "uuid"]
-    edits = checked_edits.where("rejection IS NULL").selectExpr("set_id", "update_id", "update_kind", "inline(spans)")
-    last_puts = aggregate(edits.where("update_kind = 'put'"), line, last_put="max(update_id)")
-    offered = aggregate(union_all(intervals, edits), ["set_id", *INTERVAL], update_id="max(update_id)")
-    offered = join_by_block(with_columns(offered, gno_block=_block_of("gno_start")), last_puts, line, "gno_block", "left")
-    return merge_intervals(offered.where("last_put IS NULL OR update_id >= last_put"), ["set_id"])
+    edits = checked_edits.where("rejection IS NULL")
+    edited = aggregate(edits, line, edit_count="count(*)", last_put="max(if(update_kind = 'put', update_id, NULL))")
+    decisive = join_by_block(edits, edited, line, "edit_block").where("last_put IS NULL OR update_id >= last_put")
+    stored = intervals.join(edited, line, "left")
+    offered = union_all(stored.where("edit_count > 0 AND last_put IS NULL"), decisive.selectExpr("set_id", "inline(spans)"))
+    return stored.where("edit_count IS NULL").select("set_id", *INTERVAL).unionByName(merge_intervals(offered, ["set_id"]))

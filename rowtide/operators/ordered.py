@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from rowtide.frames import aggregate, union_all, with_columns
+from rowtide.frames import aggregate, keep_first, union_all, with_columns
 from rowtide.functions.sql import BEFORE_HERE, UP_TO_HERE, over, struct
 
 
@@ -39,18 +39,19 @@ class Ordering:
 
     def in_block(self, keys: Sequence[str], frame: str = "") -> str:
         """A window over one block of one key."""
-        return over([*keys, self.block], self._directed(self.within), frame)
+        return over([*keys, self.block], self.sort_keys(self.within), frame)
 
     def over_blocks(self, keys: Sequence[str], frame: str = "") -> str:
         """A window over a key's blocks, for DataFrames with one row per block."""
-        return over(keys, self._directed([self.block]), frame)
+        return over(keys, self.sort_keys([self.block]), frame)
 
     def over_edges(self, keys: Sequence[str], frame: str = "") -> str:
         """A window over the first and last rows of a key's blocks; see ``mark_edges``. Other rows stay apart."""
         lane = f"if(opens_block OR closes_block, NULL, {self.block})"
-        return over([*keys, lane], self._directed(self.columns), frame)
+        return over([lane, *keys], self.sort_keys(self.columns), frame)
 
-    def _directed(self, columns: Sequence[str]) -> list[str]:
+    def sort_keys(self, columns: Sequence[str]) -> list[str]:
+        """The columns in this ordering's direction. Nulls come first either way."""
         return [f"{column} DESC NULLS FIRST" if self.descending else column for column in columns]
 
 
@@ -114,9 +115,9 @@ def as_of_join(
     marks = marks.selectExpr(*keys, *ordering.columns, f"{struct(*values)} AS mark", "true AS is_mark")
 
     visited = (rows if blocks is None else blocks).select(*keys, ordering.block).distinct()
-    final = f"{'min_by' if ordering.descending else 'max_by'}(mark, if(is_mark, {struct(*ordering.within)}, NULL))"
-    closing = aggregate(union_all(marks, visited), [*keys, ordering.block], mark=final)
-    opening = with_columns(closing, mark=f"last(mark, true) {ordering.over_blocks(keys, BEFORE_HERE)}", is_mark="true")
+    closing = keep_first(marks, [*keys, ordering.block], ordering.reversed().sort_keys(ordering.within))
+    inherited = f"last(mark, true) {over(keys, ordering.sort_keys(ordering.columns), UP_TO_HERE)}"
+    opening = with_columns(union_all(visited, closing), mark=f"if(is_mark, NULL, {inherited})", is_mark="true")
 
     timeline = union_all(rows, marks, opening.where("mark IS NOT NULL"))
     in_force = f"last(mark, true) {ordering.then('is_mark').in_block(keys, UP_TO_HERE)}"

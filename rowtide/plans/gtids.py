@@ -6,31 +6,31 @@ from rowtide.model import EVENT
 from rowtide.operators import gtid_sets, replicas, transactions
 from rowtide.parallel import run_together
 from rowtide.sinks.batch_tables import BatchTable
-from rowtide.sinks.scratch import new_folder
+from rowtide.sinks.scratch import checkpointed, new_folder
 from rowtide.sources import staged
-from rowtide.sources.tables import read_table
+from rowtide.sources.tables import read_for_decoding, read_table
 
 
 def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gtid_sets.valid_reports(read_table(spark, data_dir, "gtid_reports"))
+    return gtid_sets.valid_reports(read_for_decoding(spark, data_dir, "gtid_reports"))
 
 
 def intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported sets as a table of intervals. Malformed reports are set aside with their text."""
-    reports = read_table(spark, data_dir, "gtid_reports")
+    reports = read_for_decoding(spark, data_dir, "gtid_reports")
     gtid_sets.malformed_reports(reports).write.parquet(new_folder(spark, "malformed-reports"))
     return gtid_sets.written_intervals(reports)
 
 
 def canonical_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported set merged and printed in canonical form."""
-    return gtid_sets.canonical_sets(read_table(spark, data_dir, "gtid_reports"))
+    return gtid_sets.canonical_sets(read_for_decoding(spark, data_dir, "gtid_reports"))
 
 
 def add_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sets with their added transactions, and return which of those were new."""
     sets = _sets(spark, data_dir)
-    adds = gtid_sets.check_edits(read_table(spark, data_dir, "gtid_updates").where("update_kind = 'add'"), sets)
+    adds = checkpointed(gtid_sets.check_edits(read_table(spark, data_dir, "gtid_updates").where("update_kind = 'add'"), sets))
     gtid_sets.apply_edits(gtid_sets.interval_table(sets), adds).write.parquet(new_folder(spark, "gtid-sets"))
     return gtid_sets.flag_additions(adds)
 
@@ -39,12 +39,14 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sets as intervals, merge all adds and puts into that table, and set the unusable edits aside."""
     folder, sets, updates = new_folder(spark, "gtid-sets"), _sets(spark, data_dir), read_table(spark, data_dir, "gtid_updates")
     table = BatchTable(spark, f"{folder}/intervals", "set_id BIGINT, uuid STRING, gno_start BIGINT, gno_end BIGINT")
-    edits = gtid_sets.check_edits(updates, sets)
+    stored, edits = run_together(
+        spark, lambda: table.write(gtid_sets.interval_table(sets), 0), lambda: checkpointed(gtid_sets.check_edits(updates, sets))
+    )
     rejected = edits.where("rejection IS NOT NULL").select(*updates.columns, "rejection")
-    stored, _ = run_together(
-        spark, lambda: table.write(gtid_sets.interval_table(sets), 0), lambda: rejected.write.parquet(f"{folder}/quarantine")
+    merged, _ = run_together(
+        spark, lambda: table.write(gtid_sets.apply_edits(stored, edits), 1), lambda: rejected.write.parquet(f"{folder}/quarantine")
     )
-    return table.write(gtid_sets.apply_edits(stored, edits), 1)
+    return merged
 
 
 def containment(spark: SparkSession, data_dir: str) -> DataFrame:

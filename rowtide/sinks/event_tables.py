@@ -1,23 +1,36 @@
-"""A lasting table that holds each staged event once, however often it is delivered."""
+"""Telling new events from those that an earlier batch has already delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.frames import keep_first
 from rowtide.model import EVENT
 from rowtide.sinks.batch_tables import BatchTable
-from rowtide.sources.staged import first_deliveries
 
 
-def unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events whose coordinate isn't among the stored ones.
+def new_events(deliveries: DataFrame, stored: DataFrame, delivery_order: str = "inserted_at") -> DataFrame:
+    """The first delivery of each event whose coordinate isn't among the stored ones.
 
-    A repeat bears the timestamp of its original, so only stored events from the oldest offered timestamp on are
+    A repeat bears the timestamp of its original, so only stored events from the oldest delivered timestamp on are
     read, and Parquet's statistics skip the rest. No event is too late, yet the usual batch reads little history.
     """
-    oldest = events.agg(F.min("binlog_timestamp")).scalar()
-    return events.join(stored.where(F.col("binlog_timestamp") >= oldest).select(*EVENT), list(EVENT), "left_anti")
+    oldest = deliveries.agg(F.min("binlog_timestamp")).scalar()
+    seen = stored.where(F.col("binlog_timestamp") >= oldest).selectExpr(*EVENT, "true AS was_seen")
+    # Spark would move an anti join ahead of the removal of repeats, and shuffle every copy.
+    matched = keep_first(deliveries, EVENT, [delivery_order]).join(seen, list(EVENT), "left")
+    return matched.where("was_seen IS NULL").drop("was_seen")
 
 
-def admit(table: BatchTable, deliveries: DataFrame, number: int) -> DataFrame:
-    """Store, as batch ``number``, the first deliveries of the events that earlier batches lack, and return them."""
-    return table.write(first_deliveries(unseen(deliveries, table.read(before=number))), number)
+class EventLedger:
+    """The coordinates of the events that each batch delivered."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = BatchTable(
+            spark, path, "source_id BIGINT, binlog_filename STRING, binlog_position BIGINT, binlog_timestamp BIGINT"
+        )
+
+    def record(self, events: DataFrame, number: int) -> None:
+        self._table.write(events.select(*self._table.schema.names).distinct(), number)
+
+    def before(self, number: int) -> DataFrame:
+        return self._table.read(before=number)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.frames import keep_first
 from rowtide.functions.coordinates import file_number
 from rowtide.functions.event_bodies import EVENT_TYPE
+from rowtide.functions.images import ROW_COUNT
 from rowtide.model import EVENT, Event
 from rowtide.sources.tables import read_table, watch_table
 
 _DERIVED = {
     "row_events": (
         f"{EVENT_TYPE} AS event_type",
-        "json_array_length(event_rows) AS event_row_count",
+        f"{ROW_COUNT} AS event_row_count",
         "size(included) AS column_count",
     ),
     "table_maps": (f"{Event.TABLE_MAP} AS type_code",),

@@ -14,7 +14,7 @@ from rowtide.operators.ordered import ARRIVAL_ORDER
 from rowtide.operators.reports import log_heads
 from rowtide.parallel import run_together
 from rowtide.sinks.batch_tables import BatchTable
-from rowtide.sinks.event_tables import unseen
+from rowtide.sinks.event_tables import EventLedger, new_events
 from rowtide.sinks.scratch import spilled
 from rowtide.sources.feed import parse_packets
 from rowtide.streaming.progress import SavedProgress
@@ -46,11 +46,7 @@ class FeedExport:
             f"{folder}/progress/standing",
             "source_id BIGINT, arrival_block BIGINT, arrival BIGINT, type_code INT, table_id BIGINT, body BINARY",
         )
-        self._exported = BatchTable(
-            spark,
-            f"{folder}/progress/exported",
-            "source_id BIGINT, binlog_filename STRING, binlog_position BIGINT, binlog_timestamp BIGINT",
-        )
+        self._exported = EventLedger(spark, f"{folder}/progress/exported")
 
     def run(self, packets: DataFrame, limits: RunLimits = RunLimits()) -> None:
         run_batches(packets, self.export_batch, self._checkpoint, limits)
@@ -68,7 +64,7 @@ class FeedExport:
             run_together(
                 spark,
                 lambda: self._standing.write(keep_first(in_force, slot, ["arrival DESC"]), part),
-                lambda: self._exported.write(root.read(EVENTS), part),
+                lambda: self._exported.record(root.read(EVENTS), part),
                 lambda: self._progress.save(part, earlier, reached, part),
             )
 
@@ -83,10 +79,9 @@ class FeedExport:
 
     def _select(self, placed: DataFrame, decoded: DataFrame, part: int) -> Selection:
         usable = placed.where("fault IS NULL")
-        new_events = unseen(decoded.where(decoding.IS_DECODED), self._exported.read(before=part))
         in_log = usable.where(f"binlog_position > 0 OR {is_type(Event.ROTATE, Event.TABLE_MAP, *Event.ROWS)}")
         return Selection(
-            row_events=keep_first(new_events, EVENT, ["arrival"]),
+            row_events=new_events(decoded.where(decoding.IS_DECODED), self._exported.before(part), "arrival"),
             table_maps=feed.announced_maps(usable).where(f"column_types IS NOT NULL AND {is_wanted(self._options)}"),
             heads=log_heads(decoding.with_control_fields(in_log), ARRIVAL_ORDER),
             faults=union_all(placed, decoded).where("fault IS NOT NULL"),

@@ -19,7 +19,7 @@ from rowtide.operators.ordered import LOG_ORDER
 from rowtide.operators.reports import log_heads
 from rowtide.parallel import run_together
 from rowtide.sinks.batch_tables import BatchTable, UpsertTable
-from rowtide.sinks.event_tables import admit
+from rowtide.sinks.event_tables import EventLedger, new_events
 from rowtide.streaming.runner import CATCH_UP, RunLimits, run_batches
 
 _PLACE = "source_id BIGINT, binlog_filename STRING, file_seq BIGINT, binlog_position BIGINT, inner_ix INT"
@@ -44,9 +44,18 @@ class StagedJob(ABC):
     def result(self) -> DataFrame:
         """The job's output so far."""
 
-    def _first_deliveries(self, deliveries: DataFrame, number: int) -> DataFrame:
-        """Keep the events that no earlier batch has delivered, and remember them."""
-        return admit(BatchTable(self.spark, f"{self.folder}/events", deliveries.schema), deliveries, number)
+
+class FirstDeliveryJob(StagedJob):
+    """A job that sees each event once, in the batch that first delivers it, however late or often it comes."""
+
+    def take_batch(self, deliveries: DataFrame, number: int) -> None:
+        ledger = EventLedger(self.spark, f"{self.folder}/delivered")
+        events = new_events(deliveries, ledger.before(number))
+        run_together(self.spark, lambda: self.take_events(events, number), lambda: ledger.record(deliveries, number))
+
+    @abstractmethod
+    def take_events(self, events: DataFrame, number: int) -> None:
+        """Take in the new events of one micro-batch."""
 
 
 class SchemaVersionFeed(StagedJob):
@@ -80,7 +89,7 @@ class SchemaVersionFeed(StagedJob):
         )
 
 
-class LatestWrites(StagedJob):
+class LatestWrites(FirstDeliveryJob):
     """Keeps each row's last write in log order. Deleted rows stay as markers, so that no late write revives them."""
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
@@ -89,9 +98,8 @@ class LatestWrites(StagedJob):
         schema = f"{_PLACE}, {_TABLE}, row_key STRING, event_row_ix INT, is_deleted BOOLEAN, row_image STRING"
         self._rows = UpsertTable(spark, f"{folder}/rows", schema, writes.last_writes)
 
-    def take_batch(self, deliveries: DataFrame, number: int) -> None:
-        new_writes = writes.row_writes(self._first_deliveries(deliveries, number), self._catalog)
-        self._rows.upsert(writes.describe_writes(new_writes), number)
+    def take_events(self, events: DataFrame, number: int) -> None:
+        self._rows.upsert(writes.describe_writes(writes.row_writes(events, self._catalog)), number)
 
     def result(self) -> DataFrame:
         return self._rows.read().select(
@@ -99,7 +107,7 @@ class LatestWrites(StagedJob):
         )
 
 
-class LagMonitor(StagedJob):
+class LagMonitor(FirstDeliveryJob):
     """Tracks throughput and capture lag per source and period of event time. A late event revises its own period."""
 
     def __init__(self, spark: SparkSession, folder: str, period_seconds: int = 600):
@@ -108,9 +116,8 @@ class LagMonitor(StagedJob):
         schema = "source_id BIGINT, period_start TIMESTAMP, event_count BIGINT, row_count BIGINT, min_lag BIGINT, max_lag BIGINT"
         self._periods = UpsertTable(spark, f"{folder}/periods", schema, self._combine)
 
-    def take_batch(self, deliveries: DataFrame, number: int) -> None:
-        needed = deliveries.select("source_id", "binlog_filename", "binlog_position", "binlog_timestamp", "inserted_at", "event_row_count")
-        contributions = self._first_deliveries(needed, number).selectExpr(
+    def take_events(self, events: DataFrame, number: int) -> None:
+        contributions = events.selectExpr(
             "source_id",
             f"{period_start('binlog_timestamp', self._period_seconds)} AS period_start",
             "1L AS event_count",
@@ -135,7 +142,7 @@ class LagMonitor(StagedJob):
         )
 
 
-class GtidCheckpoint(StagedJob):
+class GtidCheckpoint(FirstDeliveryJob):
     """Stores each source's captured GTID set and head coordinate after every batch, for a capture to resume from."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -147,8 +154,8 @@ class GtidCheckpoint(StagedJob):
                last_read STRUCT<file_seq: BIGINT, binlog_position: BIGINT, inner_ix: INT>""",
         )
 
-    def take_batch(self, deliveries: DataFrame, number: int) -> None:
-        events, earlier = self._first_deliveries(deliveries.drop("sql_text"), number), self._checkpoints.read_latest(before=number)
+    def take_events(self, events: DataFrame, number: int) -> None:
+        earlier = self._checkpoints.read_latest(before=number)
         captured = earlier.selectExpr("source_id", f"inline(flatten({gtid.parse_entries('gtid_set')}))")
         sets = gtid_sets.collect_sets(union_all(captured, gtid_sets.opener_intervals(events)), SOURCE)
         heads = keep_first(union_all(earlier, log_heads(events)), SOURCE, ["last_read DESC"])

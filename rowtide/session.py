@@ -1,5 +1,6 @@
-"""A Spark session with the settings that suit these jobs. The library also runs in any session of your own."""
+"""Spark sessions with the settings that suit these jobs. The library also runs in any session of your own."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,12 +11,31 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # A continuous export runs the same few hundred generated classes in every batch. These keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Describing each plan again at every adaptive step, and tracing each column to its Python line, slow planning.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("rowtide").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
+    return SparkSession.builder.appName("rowtide").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, sized for its cores and for small inputs."""
+    cores = cores or os.cpu_count()
+    sized = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session({**sized, **(settings or {})})

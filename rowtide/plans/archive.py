@@ -10,17 +10,12 @@ from rowtide.operators import archive_audit, changes, decoding, filters, log_eve
 from rowtide.sinks.formats import JSON, PARQUET
 from rowtide.sinks.log_files import write_log_files
 from rowtide.sinks.scratch import new_folder
-from rowtide.sources.archive import IS_EVENT, list_log_files, read_log, scan_files
+from rowtide.sources.archive import IS_EVENT, archived_files, list_log_files, read_log, scan_files
 from rowtide.sources.catalog import declared_columns, of_table, read_catalog
-from rowtide.sources.tables import read_for_decoding
 
 _CHANGED_ROW = (*ARCHIVE_EVENT, "event_row_ix", "binlog_timestamp", "table_id", *TABLE)
 
 
-def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_decoding(spark, data_dir, "binlog_files")
-
-
 def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archive to files and scan them into a stored table of events, with a report of the damaged files.
 

@@ -19,7 +19,7 @@ def without_denied_tables(
     objects: str = "*.QRTZ_LOCKS, crm.payments,shop.*,shop.daily.totals",
 ) -> DataFrame:
     """The staged log without the row events and maps of the listed databases and tables."""
-    log = union_all(*(staged.deliveries(spark, data_dir, name) for name in ("row_events", "table_maps", "control_events")))
+    log = union_all(*staged.all_deliveries(spark, data_dir))
     return staged.first_deliveries(filters.exclude_objects(log, databases, objects)).select(*EVENT, "type_code", *TABLE)
 
 

@@ -22,6 +22,7 @@ from rowtide.functions import event_bodies
 from rowtide.functions.coordinates import file_number
 from rowtide.functions.sql import is_type
 from rowtide.model import Event
+from rowtide.sources.tables import read_for_decoding
 
 IS_EVENT = "type_code IS NOT NULL"
 
@@ -32,6 +33,11 @@ _BATCH_BYTES = 1 << 25
 _LENGTH_FIELD = 6
 
 
+def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that the ``binlog_files`` table holds."""
+    return read_for_decoding(spark, data_dir, "binlog_files")
+
+
 def list_log_files(spark: SparkSession, folder: str, register: DataFrame | None = None) -> DataFrame:
     """The files at ``<folder>/<source_id>/<name>.<number>``, with their modification time as ``archived_at``.
 

@@ -41,8 +41,13 @@ def deliveries(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return with_derived_columns(read_table(spark, data_dir, table), table)
 
 
+def all_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The deliveries of row events, table maps and control events, in that order."""
+    return [deliveries(spark, data_dir, table) for table in _DERIVED]
+
+
 def watch_deliveries(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same as a stream."""
+    """The deliveries in a staged table as a stream."""
     return with_derived_columns(watch_table(spark, data_dir, table, files_per_batch), table)
 
 

@@ -50,18 +50,19 @@ class ArchiveExport:
     the next run takes up the rest, even from the middle of a file.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, options: ExportOptions = ExportOptions()):
         self.exports = ExportRoot(spark, f"{folder}/exports")
         self._catalog = catalog
+        self._options = options
         self._checkpoint = f"{folder}/checkpoint"
         self._progress = SavedProgress(spark, f"{folder}/progress", LOG_ORDER)
 
-    def run(self, files: DataFrame, options: ExportOptions = ExportOptions(), limits: RunLimits = RunLimits()) -> None:
-        run_batches(files, lambda batch, number: self.export_batch(batch, number, options), self._checkpoint, limits)
+    def run(self, files: DataFrame, limits: RunLimits = RunLimits()) -> None:
+        run_batches(files, self.export_batch, self._checkpoint, limits)
 
-    def export_batch(self, files: DataFrame, stream_batch: int, options: ExportOptions = ExportOptions()) -> None:
+    def export_batch(self, files: DataFrame, stream_batch: int) -> None:
         """Export what a batch holds beyond the saved progress, so that a batch offered again adds nothing twice."""
-        part = self._progress.next_part()
+        options, part = self._options, self._progress.next_part()
         earlier = self._progress.before(part)
         files = with_columns(files, file_seq=file_number("binlog_filename"))
         behind = files.join(earlier.sources, "source_id").where(f"file_seq <= last_read.file_seq AND stream_batch < {stream_batch}")

@@ -2,7 +2,6 @@
 
 import json
 import re
-from collections import Counter
 from datetime import UTC, datetime
 from decimal import Decimal
 from itertools import pairwise
@@ -129,7 +128,3 @@ def merge_into_snapshot(capture):
         later = [write for write in writes[key] if not dump or write.event.place > dump.place]
         if row := final_row(later, dump and members(dump.row_image)):
             yield *key, image(row), "log" if later else "snapshot", len(later)
-
-
-def write_counts(capture):
-    return Counter(write.key for write in capture.writes)

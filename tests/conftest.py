@@ -22,6 +22,12 @@ def fleet():
     return Capture(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def busy_fleet():
+    """The same with ten times the traffic."""
+    return Capture(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd(spark, tmp_path_factory):
     """A few hundred made-up events with every oddity that the jobs claim to handle."""

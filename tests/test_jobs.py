@@ -1,26 +1,32 @@
 """Every job that has one right answer gives the answer of its brute-force twin."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-from rowtide import plans
+from rowtide.cli import ready_made_jobs
 from tests.comparing import assert_rows
 
+JOBS = ready_made_jobs()
 
-def _jobs_with_twins():
-    for module in pkgutil.iter_modules(plans.__path__):
-        jobs = importlib.import_module(f"rowtide.plans.{module.name}")
-        twins = importlib.import_module(f"tests.brute_force.{module.name}")
-        for name, job in inspect.getmembers(jobs, inspect.isfunction):
-            if job.__module__ == jobs.__name__ and hasattr(twins, name):
-                yield pytest.param(job, getattr(twins, name), id=f"{module.name}.{name}")
+# Jobs whose answer is an estimate or a matter of design have tests of their own.
+TESTED_ELSEWHERE = {
+    "archive.statement_digests",
+    "replay.script",
+    "rows.staged_writes",
+    "schemas.historic_column_names",
+    "schemas.name_periods",
+    "workload.distinct_rows",
+    "workload.hot_rows",
+    "workload.hourly_forecast",
+    "workload.lag_quantiles",
+    "workload.table_clusters",
+}
 
 
-@pytest.mark.parametrize(("job", "twin"), list(_jobs_with_twins()))
-def test_job_agrees_with_brute_force(spark, capture, job, twin):
-    expected = list(twin(capture))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - TESTED_ELSEWHERE))
+def test_job_agrees_with_brute_force(spark, capture, name):
+    module, function = name.split(".")
+    expected = list(getattr(importlib.import_module(f"tests.brute_force.{module}"), function)(capture))
     assert expected, "the input gives this job nothing to do"
-    assert_rows(job(spark, capture.folder), expected)
+    assert_rows(JOBS[name](spark, capture.folder), expected)

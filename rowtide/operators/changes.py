@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from rowtide.frames import aggregate, with_columns, with_fields
 from rowtide.functions import images
 from rowtide.functions.images import IMAGES_PER_ROW, IS_UPDATE, positional_image
-from rowtide.functions.sql import bind, struct
-from rowtide.model import EVENT, SOURCE, TABLE
+from rowtide.functions.sql import bind, is_type, struct
+from rowtide.model import EVENT, SOURCE, TABLE, Event
 from rowtide.operators.ordered import LOG_ORDER, with_running_total
 
 
@@ -106,7 +106,7 @@ def _names_by_ordinal(catalog: DataFrame) -> DataFrame:
 
 def column_changes(row_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The audit trail of updates: one row per changed column, with its old and new JSON text."""
-    updates = row_events.where(IS_UPDATE).join(catalog.select(*TABLE, "key_ordinals"), list(TABLE), "left")
+    updates = row_events.where(is_type(*Event.UPDATES)).join(catalog.select(*TABLE, "key_ordinals"), list(TABLE), "left")
     change = struct(
         ordinal_position="n", old_value="if(get(included_before, n - 1), cells_before[n - 1], NULL)", new_value="cells[n - 1]"
     )
@@ -126,7 +126,7 @@ def column_changes(row_events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def column_profile(row_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per table and column, the values that inserts and updates wrote: how many, how many distinct, and how long."""
-    rows = explode_cells(row_events.where("event_type <> 'DELETE'"))
+    rows = explode_cells(row_events.where(is_type(*Event.INSERTS, *Event.UPDATES)))
     cells = rows.selectExpr(*TABLE, f"posexplode({images.logged_cells('cells', 'included')}) AS (n, cell)")
     values = aggregate(cells.where("cell IS NOT NULL"), [*TABLE, "n", "cell"], uses="count(*)")
     measures = {

@@ -31,6 +31,11 @@ class Ordering:
         """A struct that compares in ascending order, for ``min_by`` and ``max_by``."""
         return struct(*self.columns)
 
+    @property
+    def rough_place(self) -> str:
+        """One number that never decreases in ascending order. Neighbours may tie, but it aggregates without a sort."""
+        return f"({self.block} + atan({self.within[0]} / 1e6) / 4)"
+
     def then(self, *columns: str) -> "Ordering":
         return replace(self, within=(*self.within, *columns))
 

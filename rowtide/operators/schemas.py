@@ -18,26 +18,46 @@ def schema_versions(table_maps: DataFrame, ordering: Ordering = LOG_ORDER) -> Da
 
     The label ``schema_version`` is ``<file>.<position>`` of that map. Returning to an earlier layout is a new version;
     a new table id alone is not. ``id`` numbers a source's versions and ``version_no`` a table's. ``previous_map`` is
-    the place of the last map under the old layout.
+    the place of the last map under the old layout. Of a repeated map, the first delivery counts.
 
-    Nearly every map repeats its predecessor, and those are dropped file by file, so the windows that span a whole
-    table or source see two maps per file and one per schema change.
+    Maps that repeat their predecessor are dropped file by file, so the windows that span a whole table or source see
+    at most two maps per file and one per schema change.
     """
-    layout = struct(*LAYOUT)
-    seen = struct(place=ordering.place, layout=layout)
-    history = over(SOURCE_TABLE, ordering.columns)
-    marked = mark_edges(table_maps, SOURCE_TABLE, ordering, earlier=f"lag({seen}) {ordering.in_block(SOURCE_TABLE)}")
-    candidates = marked.where(f"opens_block OR closes_block OR earlier.layout <> {layout}")
-    linked = with_columns(candidates, earlier=f"coalesce(earlier, lag({seen}) {history})")
+    maps = keep_first(_maps_near_changes(table_maps, ordering), [*SOURCE, *ordering.columns], ["inserted_at"])
+    layout, in_file, history = struct(*LAYOUT), ordering.in_block(SOURCE_TABLE), over(SOURCE_TABLE, ordering.columns)
+    marked = mark_edges(
+        maps, SOURCE_TABLE, ordering, previous_map=f"lag({ordering.place}) {in_file}", is_repeat=f"lag({layout}) {in_file} = {layout}"
+    )
+    linked = with_columns(
+        marked.where("opens_block OR closes_block OR NOT is_repeat"),
+        previous_map=f"coalesce(previous_map, lag({ordering.place}) {history})",
+        is_repeat=f"coalesce(is_repeat, lag({layout}) {history} <=> {layout})",
+    )
     versions = with_columns(
-        linked.where(f"NOT earlier.layout <=> {layout}"),
+        linked.where("NOT is_repeat").drop("opens_block", "closes_block", "is_repeat"),
         schema_version="concat(binlog_filename, '.', binlog_position)",
-        previous_map="earlier.place",
         version_no=f"row_number() {history}",
-    ).drop("opens_block", "closes_block", "earlier")
+    )
     return with_columns(versions, id=f"CAST(row_number() {over(SOURCE, ordering.columns)} AS BIGINT)")
 
 
+def _maps_near_changes(table_maps: DataFrame, ordering: Ordering) -> DataFrame:
+    """Spare nearly all maps the sorting: where a table's layouts succeed each other, only each one's ends matter.
+
+    A table whose layouts alternate keeps all its maps.
+    """
+    place = ordering.rough_place
+    spans = aggregate(table_maps, [*SOURCE_TABLE, *LAYOUT], begins=f"min({place})", ends=f"max({place})")
+    tables = aggregate(spans, SOURCE_TABLE, begins="sort_array(collect_list(begins))", ends="sort_array(collect_list(ends))")
+    tables = tables.selectExpr(
+        *SOURCE_TABLE,
+        "concat(begins, ends) AS turning_points",
+        "size(filter(ends, (ending, n) -> ending >= get(begins, n + 1))) > 0 AS alternates",
+    )
+    needed = table_maps.join(tables, list(SOURCE_TABLE)).where(f"alternates OR array_contains(turning_points, {place})")
+    return needed.drop("turning_points", "alternates")
+
+
 def with_catalog(versions: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
     """Add each version's catalog entry. A catalog that has ``source_id`` or ``schema_version`` is matched on them too."""
     return versions.join(catalog, [column for column in VERSION if column in catalog.columns], how)

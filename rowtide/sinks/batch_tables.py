@@ -1,11 +1,12 @@
 """Parquet tables that grow by numbered batches, which makes writing to them safe to repeat.
 
-A batch is a folder ``batch=<n>``, and it counts once Spark has marked it with ``_SUCCESS``. A job that works on batch
-n reads only the batches before n, so after a failure it finds the same state and replaces its own unfinished output.
+Each write goes to a new folder ``batch=<n>/attempt=<k>`` and counts once Spark has marked it with ``_SUCCESS``. A job
+that works on batch n reads only the batches before n, so after a failure it finds the same state, and its new attempt
+takes the place of the old one. Nothing is ever overwritten.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,32 +22,35 @@ class BatchTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def finished(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        markers = folders.matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        numbers = sorted(int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+    def finished(self, before: int | None = None) -> dict[int, str]:
+        """The finished batches in ascending order, each with the folder of its last finished attempt."""
+        markers = folders.matching(self.spark, f"{self.path}/batch=*/attempt=*/_SUCCESS")
+        parts = (re.fullmatch(r"(.*/batch=(\d+)/attempt=(\d+))/_SUCCESS", marker).groups() for marker in markers)
+        attempts = sorted((int(number), int(attempt), folder) for folder, number, attempt in parts)
+        return {number: folder for number, _, folder in attempts if before is None or number < before}
 
     def next_number(self) -> int:
         return max(self.finished(), default=-1) + 1
 
     def write(self, rows: DataFrame, number: int) -> DataFrame:
         """Store one batch and return it as read back."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch={number}")
-        return self.read_batches([number])
+        batch = f"{self.path}/batch={number}"
+        folder = f"{batch}/attempt={len(folders.matching(self.spark, f'{batch}/attempt=*'))}"
+        rows.select(*self.schema.names).write.parquet(folder)
+        return self.read_folders([folder])
 
-    def read_batches(self, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+    def read_folders(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema).where("false")
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/batch={number}" for number in numbers))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All batches together, for a table that is appended to."""
-        return self.read_batches(self.finished(before))
+        return self.read_folders(self.finished(before).values())
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The last batch alone, for a table that each batch rewrites."""
-        return self.read_batches(self.finished(before)[-1:])
+        return self.read_folders(list(self.finished(before).values())[-1:])
 
 
 class UpsertTable:
@@ -84,6 +88,6 @@ class UpsertTable:
         return self.combine(self._parts())
 
     def _parts(self, before: int | None = None) -> DataFrame:
-        copy = self.copies.finished(before)[-1:]
-        since = [number for number in self.increments.finished(before) if [number] > copy]
-        return self.copies.read_batches(copy).unionByName(self.increments.read_batches(since))
+        copied = max(self.copies.finished(before), default=-1)
+        since = [folder for number, folder in self.increments.finished(before).items() if number > copied]
+        return self.copies.read_latest(before).unionByName(self.increments.read_folders(since))

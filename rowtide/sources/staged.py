@@ -1,6 +1,6 @@
 """Staged events: row events, table maps and control events that a capture has already decoded.
 
-A capture that restarts delivers events again. The readers here return each event once, as first delivered.
+A capture that restarts delivers events again. Only the first delivery of an event counts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,8 @@ def with_derived_columns(stored: DataFrame, table: str) -> DataFrame:
 
 
 def first_deliveries(delivered: DataFrame) -> DataFrame:
-    """The earliest delivery of each event."""
-    return keep_first(delivered, EVENT, ["inserted_at"])
+    """The earliest delivery of each event. Its type is among the keys so that filters on it still reach the scan."""
+    return keep_first(delivered, ["type_code", *EVENT], ["inserted_at"])
 
 
 def deliveries(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,12 +52,15 @@ def watch_deliveries(spark: SparkSession, data_dir: str, table: str, files_per_b
 
 
 def row_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row event once."""
     return first_deliveries(deliveries(spark, data_dir, "row_events"))
 
 
 def table_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_deliveries(deliveries(spark, data_dir, "table_maps"))
+    """Repeats stay: the operators on maps discard most of them outright, and pick first deliveries among the rest."""
+    return deliveries(spark, data_dir, "table_maps")
 
 
 def control_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each control event once."""
     return first_deliveries(deliveries(spark, data_dir, "control_events"))

@@ -73,10 +73,10 @@ class SchemaVersionFeed(StagedJob):
     def take_batch(self, deliveries: DataFrame, number: int) -> None:
         """The maps that opened the known versions are read again with the batch.
 
-        A repeated map then follows the opening map of its own version and has its layout, so it opens nothing.
+        Having no staging time, they count as the first deliveries. A repeat of any other old map follows the opening
+        map of its own version and has its layout, so it opens nothing.
         """
-        known = self._versions.read(before=number)
-        maps = keep_first(union_all(deliveries, known), [*SOURCE, *LOG_ORDER.columns], ["inserted_at NULLS FIRST"])
+        maps = union_all(deliveries, self._versions.read(before=number))
         versions = with_columns(
             schemas.schema_versions(with_columns(maps, is_new="schema_version IS NULL")),
             previous_version=f"lag(schema_version) {over(SOURCE_TABLE, LOG_ORDER.columns)}",

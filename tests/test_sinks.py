@@ -25,10 +25,12 @@ def test_text_formats_keep_every_value(spark, tmp_path, file_format):
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id BIGINT")
     table.write(spark.range(2), 0)
-    (tmp_path / "batch=1").mkdir()
-    (tmp_path / "batch=1" / "part-0.parquet").write_bytes(b"half")
+    (tmp_path / "batch=1" / "attempt=0").mkdir(parents=True)
+    (tmp_path / "batch=1" / "attempt=0" / "part-0.parquet").write_bytes(b"half")
     assert table.next_number() == 1
     assert_rows(table.read(), [(0,), (1,)])
+    table.write(spark.range(5, 6), 1)
+    assert_rows(table.read(), [(0,), (1,), (5,)])
 
 
 def test_upserts_count_once_across_compactions_and_repeats(spark, tmp_path):
@@ -36,7 +38,7 @@ def test_upserts_count_once_across_compactions_and_repeats(spark, tmp_path):
     for number in (0, 1, 1, 2, 2, 3, 4):
         table.upsert(spark.range(number + 1).selectExpr("id", "1L AS n"), number)
     assert_rows(table.read(), [(key, 5 - key) for key in range(5)])
-    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
+    assert {Path(path).parents[1].name for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
 def test_spilled_rows_are_removed_afterwards(spark):

@@ -38,7 +38,8 @@ _OPTION_HELP = {
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The jobs in ``rowtide.plans``, by ``module.function``."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__) if not found.ispkg)
+    modules = (importlib.import_module(f"{plans.__name__}.{name}") for name in names)
     return {
         f"{module.__name__.rpartition('.')[2]}.{name}": job
         for module in modules

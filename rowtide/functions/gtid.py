@@ -88,18 +88,18 @@ def difference(intervals: str, removed: str) -> str:
 
 def is_subset(inner: str, outer: str) -> str:
     """Whether the merged set ``outer`` holds every GTID of ``inner``."""
-    return f"({union(inner, outer)} = {outer})"
+    return f"forall({inner}, span -> {contains(outer, 'span.uuid', 'span.gno_start', 'span.gno_end')})"
 
 
-def contains(merged_set: str, uuid: str, number: str) -> str:
-    """Whether a merged set holds one GTID, by binary search. False if the set or the GTID is null."""
+def contains(merged_set: str, uuid: str, number: str, through: str | None = None) -> str:
+    """Whether a merged set holds a GTID, or all from it ``through`` another, by binary search. False for nulls."""
     ahead = "passed + shiftleft(1, step)"
     probe = f"get({merged_set}, {ahead} - 1)"
     starts_earlier = f"{probe}.uuid < {uuid} OR {probe}.uuid = {uuid} AND {probe}.gno_start <= {number}"
     steps = f"sequence(CAST(log2(greatest(size({merged_set}), 1) + 0.5D) AS INT), 0)"
     found = f"get({merged_set}, passed - 1)"
     return f"""aggregate({steps}, 0, (passed, step) -> if({starts_earlier}, {ahead}, passed),
-                         passed -> ({found}.uuid = {uuid} AND {found}.gno_end >= {number}) IS TRUE)"""
+                         passed -> ({found}.uuid = {uuid} AND {found}.gno_end >= {through or number}) IS TRUE)"""
 
 
 def transaction_count(merged_set: str) -> str:

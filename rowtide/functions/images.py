@@ -42,7 +42,8 @@ def _split_event(boundary: str, expected_pieces: str) -> str:
 
 
 def _without_ends(text: str, lead: int | str, trail: int | str) -> str:
-    return f"substring({text}, {lead} + 1, length({text}) - {lead} - {trail})"
+    """The ends are ASCII, so they can be cut by bytes without counting the characters between them."""
+    return f"CAST(substring(CAST({text} AS BINARY), {lead} + 1, octet_length({text}) - {lead} - {trail}) AS STRING)"
 
 
 def _split(values: str, boundary: str, expected_pieces: str) -> str:

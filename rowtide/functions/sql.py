@@ -28,8 +28,11 @@ def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -
 
 
 def bind(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed once however often the body uses it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """``body`` with ``name`` standing for ``value``, which is computed once however often the body uses it.
+
+    A fold over nothing does this without copying, whereas ``transform`` would copy the result.
+    """
+    return f"aggregate(array(), {value}, ({name}, _) -> {name}, {name} -> {body})"
 
 
 def literal(text: str) -> str:

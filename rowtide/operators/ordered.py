@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from rowtide.frames import aggregate, keep_first, union_all, with_columns
-from rowtide.functions.sql import BEFORE_HERE, UP_TO_HERE, over, struct
+from rowtide.functions.sql import UP_TO_HERE, over, struct
 
 
 @dataclass(frozen=True)
@@ -133,6 +133,9 @@ def as_of_join(
 def join_by_block(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], block: str, how: str = "inner"
 ) -> DataFrame:
-    """Join on ``keys`` without gathering a hot key in one task: each block of ``rows`` gets its own lookup rows."""
+    """Join on ``keys`` without gathering a hot key in one task: each block of ``rows`` gets its own lookup rows.
+
+    The hint keeps Spark from broadcasting ``rows`` where they compress well, which would leave the work to few tasks.
+    """
     copies = rows.select(*keys, block).distinct().join(lookup, list(keys))
-    return rows.join(copies, [*keys, block], how)
+    return rows.join(copies.hint("merge"), [*keys, block], how)

@@ -37,6 +37,13 @@ def integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_audit.file_integrity(scan_files(archived_files(spark, data_dir)))
 
 
+def faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place in the archive at which an export would miss changes, with the reason and the table if it is known."""
+    log = scan_files(archived_files(spark, data_dir), (*Event.ROWS, Event.PARTIAL_UPDATE))
+    faulty = decoding.with_fault(decoding.decode_rows(log, "count")).where("fault IS NOT NULL")
+    return faulty.select("source_id", "binlog_filename", "start_position", "inner_ix", "fault", *TABLE)
+
+
 def _decoded_rows(spark: SparkSession, data_dir: str, types: Collection[int]) -> DataFrame:
     """The changed rows of some event types. One pass stores the decoded events and, beside them, a quarantine."""
     events = decoding.decode_rows(read_log(archived_files(spark, data_dir), types)).selectExpr(

@@ -15,7 +15,7 @@ def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return gtid_sets.valid_reports(read_for_decoding(spark, data_dir, "gtid_reports"))
 
 
-def intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported sets as a table of intervals. Malformed reports are set aside with their text."""
     reports = read_for_decoding(spark, data_dir, "gtid_reports")
     gtid_sets.malformed_reports(reports).write.parquet(new_folder(spark, "malformed-reports"))
@@ -51,7 +51,7 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two replicas of a poll, whether the second has caught up with the first."""
-    return replicas.compare_sets(replicas.poll_pairs(read_table(spark, data_dir, "gtid_reports")), _sets(spark, data_dir))
+    return replicas.compare_sets(replicas.poll_pairs(read_for_decoding(spark, data_dir, "gtid_reports")), _sets(spark, data_dir))
 
 
 def replica_progress(spark: SparkSession, data_dir: str) -> DataFrame:

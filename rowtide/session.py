@@ -20,6 +20,17 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A throughput collector whose young generation keeps its size, in huge pages where the system offers them.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-Xms3g",
+    "-Xmn1g",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
@@ -32,7 +43,7 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
     sized = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

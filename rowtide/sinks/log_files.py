@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from rowtide.sinks import folders
@@ -14,6 +15,7 @@ def write_log_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to ``<folder>/<source_id>/<binlog_filename>``, from the executors.
 
     A file gets its name only once it is complete, so neither a watching stream nor a retried task sees half of one.
+    A file that is already there is never replaced.
     """
     root = folders.qualified(files.sparkSession, folder)
     folders.create(files.sparkSession, root)
@@ -22,14 +24,23 @@ def write_log_files(files: DataFrame, folder: str) -> None:
         file_system, base = locate(root)
         for batch in batches:
             for source_id, name, content in zip(*batch.columns):
-                if "/" in name.as_py():
-                    raise ValueError(f"not a plain file name: {name}")
-                unfinished = f"{base}/{source_id}/.{uuid.uuid4().hex}.part"
-                file_system.create_dir(f"{base}/{source_id}")
-                with file_system.open_output_stream(unfinished, compression=None) as output:
-                    output.write(content.as_buffer())
-                file_system.move(unfinished, f"{base}/{source_id}/{name}")
+                _write_file(file_system, f"{base}/{source_id}", name.as_py(), content.as_buffer())
             yield pa.record_batch({"written": [batch.num_rows]})
 
     contents = files.select("source_id", "binlog_filename", "content")
     contents.mapInArrow(write, "written BIGINT").write.format("noop").mode("append").save()
+
+
+def _write_file(file_system: FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
+    if "/" in name:
+        raise ValueError(f"not a plain file name: {name}")
+    existing = file_system.get_file_info(f"{folder}/{name}")
+    if existing.is_file:
+        if existing.size != content.size:
+            raise FileExistsError(f"another file is already at {existing.path}")
+        return
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(unfinished, compression=None) as output:
+        output.write(content)
+    file_system.move(unfinished, existing.path)

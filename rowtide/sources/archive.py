@@ -1,7 +1,7 @@
 """Archived log files, and the scan that turns them into a table of events.
 
 A ``files`` DataFrame has one row per file: ``source_id``, ``binlog_filename``, ``archived_at`` and either its
-``path`` or its ``content``. A file cannot be split, because only an event's length tells where the next one starts,
+``path`` and ``length`` or its ``content``. A file cannot be split, because only an event's length tells where the next one starts,
 so files are the unit of parallelism. Servers rotate them at 1 GiB at most.
 """
 
@@ -28,6 +28,7 @@ IS_EVENT = "type_code IS NOT NULL"
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.*[0-9]"}
+_TASK_BYTES = 1 << 27
 _BATCH_RECORDS = 20_000
 _BATCH_BYTES = 1 << 25
 _LENGTH_FIELD = 6
@@ -49,8 +50,7 @@ def list_log_files(spark: SparkSession, folder: str, register: DataFrame | None
         return listing
     names = ["source_id", "binlog_filename"]
     known = listing.join(register.selectExpr(*names, "archived_at AS registered_at"), names, "full")
-    files = known.selectExpr(*names, "coalesce(registered_at, archived_at) AS archived_at", "path")
-    return files.repartition(max(1, listing.rdd.getNumPartitions()))
+    return known.selectExpr(*names, "coalesce(registered_at, archived_at) AS archived_at", "path", "length")
 
 
 def watch_log_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,9 +67,18 @@ def _described(listing: DataFrame) -> DataFrame:
         "substring_index(path, '/', -1) AS binlog_filename",
         "modificationTime AS archived_at",
         "path",
+        "length",
     )
 
 
+def _in_even_tasks(listed: DataFrame) -> DataFrame:
+    """Deal listed files out by their total size. Spark's own rule would start a task for every few small files."""
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    listed = listed.coalesce(cores)
+    (tasks,) = listed.selectExpr(f"least(count(*), sum(length) DIV {_TASK_BYTES})").first()
+    return listed.drop("length").repartition(max(cores, tasks))
+
+
 def locate(path: str) -> tuple[FileSystem, str]:
     """The Arrow file system of a fully qualified Hadoop path, and the path within it."""
     return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
@@ -85,6 +94,8 @@ def scan_files(files: DataFrame, types: Collection[int] | None = None) -> DataFr
     ``types`` spares the JVM the events that a job doesn't need. Each file's last event (``is_last``) and the rows
     with a fault are returned regardless.
     """
+    if "path" in files.columns and not files.isStreaming:
+        files = _in_even_tasks(files)
     carried = [field for field in files.schema if field.name not in ("path", "content")]
     carried_names = [field.name for field in carried]
     record = StructType.fromDDL(RECORD_SCHEMA)

@@ -31,10 +31,13 @@ class ArchiveChanges:
         self._decoded = BatchTable(spark, f"{folder}/decoded", f"{self._CHANGE_SCHEMA}, {fault_schema}")
 
     def run(self, files: DataFrame, limits: RunLimits = CATCH_UP) -> None:
+        run_batches(files, self.take_batch, self._checkpoint, limits)
+
+    def take_batch(self, files: DataFrame, number: int) -> None:
         """Changes and faults are stored by one write, so each file is read once and the two never disagree."""
         log = decoding.with_fault(decoding.decode_rows(scan_files(files, (*Event.ROWS, Event.PARTIAL_UPDATE))))
         decoded = with_columns(log.where(f"{decoding.IS_DECODED} OR fault IS NOT NULL"), body="if(fault IS NULL, NULL, body)")
-        run_batches(decoded, self._decoded.write, self._checkpoint, limits)
+        self._decoded.write(decoded, number)
 
     def changes(self) -> DataFrame:
         return self._decoded.read().where("fault IS NULL").drop(*self._FAULT_COLUMNS)

@@ -68,11 +68,13 @@ def bind_and_decode(events):
         if event.type_code == 19:
             read_map(event)
             event.map = maps[event.table_id] = event
-        elif event.type_code in EVENT_TYPES:
-            event.event_type, event.map = EVENT_TYPES[event.type_code], maps.get(event.table_id)
+        elif event.type_code in (39, *EVENT_TYPES):
+            event.map = maps.get(event.table_id)
             event.table = event.map and event.map.table
+        if event.type_code in EVENT_TYPES:
+            event.event_type = EVENT_TYPES[event.type_code]
             decoded = _DECODERS["json"].decode(event.type_code, event.body, event.map and event.map.body)
-            event.mask_before, event.mask, _, event.event_rows, _ = decoded
+            event.mask_before, event.mask, _, event.event_rows, event.fault = decoded
             event.rows = event.event_rows and changed_rows(event)
 
 
@@ -201,6 +203,18 @@ def integrity(capture):
         yield *file.at, file.status, file.fault_offset, len(file.outer), failures, broken, _undecodable(file.events), partial
 
 
+def faults(capture):
+    for file in files(capture):
+        if file.status != "ok":
+            yield *file.at, file.fault_offset, 0, file.status, None, None
+        for event in file.events:
+            if event.type_code == 40 and event.inner is None:
+                yield *file.at, event.start_position, 0, "broken_payload", None, None
+            elif event.type_code in (39, *EVENT_TYPES) and not event.rows:
+                fault = "partial_update" if event.type_code == 39 else event.fault
+                yield *file.at, event.start_position, event.inner_ix, fault, *(event.table or (None, None))
+
+
 def inserted_rows(capture):
     return [(*lead, event.mask, row) for event, lead, _, row in _rows(capture, "INSERT")]
 

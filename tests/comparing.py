@@ -11,6 +11,10 @@ def rows_of(frame, *columns):
 
 def assert_rows(frame, expected):
     """The DataFrame has exactly these rows, in any order."""
-    actual, expected = Counter(rows_of(frame)), Counter(map(tuple, expected))
+    assert_same_rows(rows_of(frame), expected)
+
+
+def assert_same_rows(actual, expected):
+    actual, expected = Counter(actual), Counter(map(tuple, expected))
     surplus, missing = sorted(actual - expected, key=str), sorted(expected - actual, key=str)
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:2]}\n{len(missing)} missing: {missing[:2]}"

@@ -1,17 +1,24 @@
-"""Every job that has one right answer gives the answer of its brute-force twin."""
+"""Every job that has one right answer gives the answer of its brute-force twin, and of its SQL if it has any."""
 
 import importlib
+from datetime import UTC, datetime
+from functools import cache
+from importlib.resources import files
 
+import duckdb
 import pytest
 
 from rowtide.cli import ready_made_jobs
-from tests.comparing import assert_rows
+from rowtide.plans import sql
+from rowtide.sources.tables import SCHEMAS
+from tests.comparing import assert_same_rows, rows_of
 
 JOBS = ready_made_jobs()
 
 # Jobs whose answer is an estimate or a matter of design have tests of their own.
 TESTED_ELSEWHERE = {
     "archive.statement_digests",
+    "exports.historically_named_events",
     "replay.script",
     "rows.staged_writes",
     "schemas.historic_column_names",
@@ -24,9 +31,31 @@ TESTED_ELSEWHERE = {
 }
 
 
+def by_brute_force(name, capture):
+    module, function = name.split(".")
+    return list(getattr(importlib.import_module(f"tests.brute_force.{module}"), function)(capture))
+
+
+@cache
+def by_spark(spark, name, capture):
+    return rows_of(JOBS[name](spark, capture.folder))
+
+
+def by_sql(name, capture):
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{capture.folder}/{table}.parquet").create_view(table)
+        rows = database.execute(sql.statement(name.split(".")[1])).fetchall()
+    return [[value.replace(tzinfo=UTC) if isinstance(value, datetime) else value for value in row] for row in rows]
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - TESTED_ELSEWHERE))
 def test_job_agrees_with_brute_force(spark, capture, name):
-    module, function = name.split(".")
-    expected = list(getattr(importlib.import_module(f"tests.brute_force.{module}"), function)(capture))
+    expected = by_brute_force(name, capture)
     assert expected, "the input gives this job nothing to do"
-    assert_rows(JOBS[name](spark, capture.folder), expected)
+    assert_same_rows(by_spark(spark, name, capture), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if files(sql).joinpath(f"{name.split('.')[1]}.sql").is_file()])
+def test_job_agrees_with_its_sql(spark, capture, name):
+    assert_same_rows(by_spark(spark, name, capture), by_sql(name, capture))

@@ -5,8 +5,10 @@ from collections import Counter
 from rowtide.functions.statement_text import statement_shape, table_alteration
 from rowtide.operators import column_history, naming, schemas
 from rowtide.plans import archive as archive_jobs
+from rowtide.plans import exports as export_jobs
 from rowtide.plans import schemas as schema_jobs
 from tests.brute_force import archive
+from tests.brute_force.capture import grouped, rows_text, with_versions
 from tests.builders.tables import frame, notes_catalog, staged_event, staged_map, staged_rows
 from tests.comparing import assert_rows, rows_of
 
@@ -113,3 +115,14 @@ def test_recovered_names_keep_their_kind_of_type_across_the_fleet(spark, fleet):
     assert set(Counter(kind[:2] for kind in kinds).values()) == {1}
     catalogued = [name for name in names if name.catalog_name]
     assert sum(name.column_name is not None for name in catalogued) > 0.99 * len(catalogued)
+
+
+def test_an_export_under_historic_names_keeps_every_value(spark, fleet):
+    columns = sorted(rows_of(schema_jobs.historic_column_names(spark, fleet.folder)), key=lambda row: row[4])
+    names = grouped(columns, lambda row: (row[0], row[3]))
+    expected = [
+        (*event.at, rows_text(event.rows, [row[5] for row in names[event.source_id, version and version.label] if row[5]]))
+        for event, version in with_versions(fleet.events, fleet.versions)
+    ]
+    written = export_jobs.historically_named_events(spark, fleet.folder)
+    assert_rows(written.select("source_id", "binlog_filename", "binlog_position", "event_rows"), expected)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide import plans
 from rowtide.exports.archive import export_archive
 from rowtide.exports.options import ExportOptions
-from rowtide.exports.outputs import ExportRoot
+from rowtide.exports.outputs import EXPORT, ExportRoot
 from rowtide.exports.staged import export_staged
 from rowtide.exports.writing import summarize
 from rowtide.session import build_session
@@ -62,8 +62,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             options = ExportOptions(**{name: getattr(arguments, name) for name in _OPTION_HELP})
         except ValueError as error:
             parser.error(str(error))
-        for row in summarize(_export(_session(), arguments, options)).orderBy("source_id", "export_folder").toLocalIterator():
-            print(f"source_id={row.source_id}/export_folder={row.export_folder}: {row.event_count} events, {row.row_count} rows")
+        _print_summary(_export(_session(), arguments, options))
+
+
+def _print_summary(root: ExportRoot) -> None:
+    for export in summarize(root).orderBy(*EXPORT).toLocalIterator():
+        folder = f"source_id={export.source_id}/export_folder={export.export_folder}"
+        print(f"{folder}: {export.event_count} events, {export.row_count} rows")
 
 
 def _session() -> SparkSession:

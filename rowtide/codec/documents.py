@@ -10,7 +10,12 @@ from rowtide.codec.scalars import calendar_text, clock_text, decimal_digits, dec
 from rowtide.model import ColumnType
 
 # Tags of the binary form: 0 and 1 are small and large objects, 2 and 3 small and large arrays.
-_LAST_OBJECT, _LAST_CONTAINER, _LITERAL, _DOUBLE, _STRING, _OPAQUE = 1, 3, 4, 11, 12, 15
+_LAST_OBJECT = 1
+_LAST_CONTAINER = 3
+_LITERAL = 4
+_DOUBLE = 11
+_STRING = 12
+_OPAQUE = 15
 _INTEGER_FORMATS = {5: "<h", 6: "<H", 7: "<i", 8: "<I", 9: "<q", 10: "<Q"}
 _LITERALS = ("null", "true", "false")
 
@@ -69,7 +74,9 @@ def _encodable(text: str) -> str:
 
 def _binary_text(data: bytes) -> str:
     """Expand containers from a stack, so that nesting has no depth limit."""
-    pieces, pending, containers_left = [], [(data[0], 1)], len(data)
+    pieces = []
+    pending = [(data[0], 1)]
+    containers_left = len(data)
     while pending:
         item = pending.pop()
         if isinstance(item, str):

@@ -34,7 +34,9 @@ def decimal_groups(precision: int, scale: int) -> list[tuple[int, int]]:
 
 def decimal_digits(data: bytes, groups: list[tuple[int, int]], scale: int) -> str:
     """A packed decimal at full scale. Its top bit is set when it isn't negative; negatives are stored inverted."""
-    bits_left, negative, units = 8 * len(data), data[0] < 0x80, 0
+    bits_left = 8 * len(data)
+    negative = data[0] < 0x80
+    units = 0
     packed = (~int.from_bytes(data) if negative else int.from_bytes(data)) & ((1 << bits_left - 1) - 1)
     for size, radix in groups:
         bits_left -= 8 * size

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.exports.options import ExportOptions
 from rowtide.exports.outputs import STATS, ExportRoot
-from rowtide.exports.selection import IN_RANGE, flag_executed, is_wanted, with_range
+from rowtide.exports.selection import BEFORE_STOP, IN_RANGE, flag_executed, is_wanted, with_range
 from rowtide.exports.writing import Progress, Selection, write_export
 from rowtide.frames import aggregate, with_columns
 from rowtide.functions import coordinates
@@ -16,6 +16,7 @@ from rowtide.sinks.scratch import spilled
 from rowtide.sources.archive import IS_EVENT, list_log_files, scan_files
 
 _CHANGE_TYPES = (Event.TABLE_MAP, *Event.ROWS, Event.PARTIAL_UPDATE)
+_EVENT_END = coordinates.coordinate("file_seq", "binlog_position")
 
 
 def export_archive(
@@ -44,8 +45,8 @@ def export_files(
     ranges: DataFrame | None = None,
     earlier: Progress | None = None,
 ) -> Progress:
-    """Export any DataFrame of log files, perhaps within per-source ``ranges`` or carrying on from ``earlier`` exports."""
-    with spilled(_decode(files, options, ranges)) as log:
+    """Export any log files, perhaps within per-source ``ranges`` or carrying on from ``earlier`` exports."""
+    with spilled(_decode(_scan_range(files, options, ranges), options)) as log:
         selection = Selection(
             row_events=log.where(decoding.IS_DECODED),
             table_maps=log.where(f"{is_type(Event.TABLE_MAP)} AND column_types IS NOT NULL"),
@@ -58,31 +59,38 @@ def export_files(
 def ranges_after(root: ExportRoot) -> DataFrame:
     """Per source, the ``range_start`` at which the finished exports under a root end, read from their folder names."""
     file, position = (f"regexp_extract(export_folder, '(.*)_([0-9]+)$', {group})" for group in (1, 2))
-    return aggregate(root.read(STATS), SOURCE, range_start=f"max({coordinates.bound(file, f'CAST({position} AS BIGINT)')})")
+    head = coordinates.bound(file, f"CAST({position} AS BIGINT)")
+    return aggregate(root.read(STATS), SOURCE, range_start=f"max({head})")
 
 
-def _decode(files: DataFrame, options: ExportOptions, ranges: DataFrame | None) -> DataFrame:
-    """One pass over the files that yields all that the export needs: changes, maps, faults and possible last events.
+def _scan_range(files: DataFrame, options: ExportOptions, ranges: DataFrame | None) -> DataFrame:
+    """The log from the top of the range's first file up to its stop. Files outside the range aren't opened.
 
-    Files outside the range aren't opened and unwanted events aren't decoded. Maps count from the top of the first
-    file, so an event has a schema version even if the start lies between it and its map.
+    Starting at the top gives an event its schema version even if the range starts between it and its map.
     """
     files = with_columns(with_range(files, options, ranges), file_seq=coordinates.file_number("binlog_filename"))
     files = files.where("(file_seq < range_start.file_seq OR file_seq > range_stop.file_seq) IS NOT TRUE")
-    needs_every_event = options.stop or options.gtid_set or (ranges is not None and "range_stop" in ranges.columns)
-    log = scan_files(files, None if needs_every_event else _CHANGE_TYPES).where(coordinates.starts_between("NULL", "range_stop"))
+    stops_early = options.stop or (ranges is not None and "range_stop" in ranges.columns)
+    return scan_files(files, None if stops_early or options.gtid_set else _CHANGE_TYPES).where(BEFORE_STOP)
+
+
+def _decode(log: DataFrame, options: ExportOptions) -> DataFrame:
+    """All that the export needs from one pass: selected changes, maps, faults and the last event of each file."""
     log = with_columns(
         flag_executed(decoding.with_control_fields(log), options),
         is_wanted=is_wanted(options),
-        may_be_head=f"""{IS_EVENT} AND inner_ix = 0 AND {IN_RANGE}
-                        AND (is_last OR {coordinates.coordinate("file_seq", "binlog_position")} >= range_stop) IS TRUE""",
+        in_range=IN_RANGE,
+        may_be_head=f"{IS_EVENT} AND inner_ix = 0 AND {IN_RANGE} AND (is_last OR {_EVENT_END} >= range_stop) IS TRUE",
     )
-    is_change = f"is_wanted AND {IN_RANGE} AND NOT is_executed"
-    log = decoding.decode_rows(log, where=is_change)
-    log = decoding.with_layouts(log, where="is_wanted" if options.wrapped_values else f"is_wanted AND {is_type(Event.TABLE_MAP)}")
-    log = decoding.with_fault(decoding.wrap_values(log) if options.wrapped_values else log)
-    log = with_columns(log, fault=f"if({IN_RANGE} AND (fault <> 'partial_update' OR {is_change}), fault, NULL)")
-    return log.where(f"{decoding.IS_DECODED} OR column_types IS NOT NULL OR fault IS NOT NULL OR may_be_head").selectExpr(
+    is_selected = "is_wanted AND in_range AND NOT is_executed"
+    log = decoding.with_fault(decoding.decode_rows(log, where=is_selected))
+    log = with_columns(log, fault=f"if(in_range AND (fault <> 'partial_update' OR {is_selected}), fault, NULL)")
+    if options.wrapped_values:
+        log = decoding.wrap_values(decoding.with_layouts(log, where="is_wanted"))
+    else:
+        log = decoding.with_layouts(log, where=f"is_wanted AND {is_type(Event.TABLE_MAP)}")
+    needed = log.where(f"{decoding.IS_DECODED} OR column_types IS NOT NULL OR fault IS NOT NULL OR may_be_head")
+    return needed.selectExpr(
         *FILE,
         "start_position",
         "binlog_position",

@@ -29,15 +29,16 @@ class ChangeTable:
         self._days = BatchTable(spark, f"{folder}/days", "source_id BIGINT, load_day DATE, delivered_rows BIGINT")
 
     def load(self, deliveries: DataFrame, through: date = date.max, days_per_batch: int = 7) -> None:
-        """Merge the days up to ``through`` that aren't finished yet, oldest first. A day must be over when it is loaded.
+        """Merge the unfinished days up to ``through``, oldest first. A day must be over when it is loaded.
 
-        A nightly run finds one such day. A backlog is worked off ``days_per_batch`` days at a time, with the same result.
+        A nightly run finds one such day. A backlog is taken ``days_per_batch`` days at a time, with the same result.
         """
         dated = with_columns(deliveries, load_day=utc_day("unix_seconds(inserted_at)"))
         pending = dated.select("load_day").distinct().join(self._days.read(), "load_day", "left_anti")
         for days in batched(sorted(day for (day,) in pending.collect() if day <= through), days_per_batch):
             span = f"inserted_at BETWEEN TIMESTAMP '{days[0]} 00:00:00Z' AND TIMESTAMP '{days[-1]} 23:59:59.999999Z'"
-            increment, number = dated.where(span).where(dated.load_day.isin(*days)), self._days.next_number()
+            increment = dated.where(span).where(dated.load_day.isin(*days))
+            number = self._days.next_number()
             self._events.write(new_events(increment, self._events.read(before=number)), number)
             self._days.write(aggregate(increment, _LOAD, delivered_rows="count(*)"), number)
 
@@ -48,14 +49,20 @@ class ChangeTable:
         """Per source and day: what was delivered, what was new, what came late, and where the table then ended."""
         place = struct("file_seq", "binlog_position", "binlog_filename")
         events = self.events()
-        days = self._days.read().join(aggregate(events, _LOAD, new_events="count(*)", last=f"max({place})"), list(_LOAD), "left")
+        days = (
+            self._days.read()
+            .join(aggregate(events, _LOAD, new_events="count(*)", last=f"max({place})"), list(_LOAD), "left")
+        )
         days = with_columns(
             days.fillna(0, ["new_events"]),
             total_events=f"sum(new_events) {over(SOURCE, ['load_day'], UP_TO_HERE)}",
             head=f"max(last) {over(SOURCE, ['load_day'], UP_TO_HERE)}",
             head_before=f"max(last) {over(SOURCE, ['load_day'], BEFORE_HERE)}",
         )
-        late = join_by_block(events, days.select(*_LOAD, "head_before"), _LOAD, "file_seq").where(f"{place} < head_before")
+        late = (
+            join_by_block(events, days.select(*_LOAD, "head_before"), _LOAD, "file_seq")
+            .where(f"{place} < head_before")
+        )
         return days.join(aggregate(late, _LOAD, late="count(*)"), list(_LOAD), "left").selectExpr(
             *_LOAD,
             "delivered_rows",

@@ -17,7 +17,7 @@ class Mirror:
         self._table.upsert(snapshots.dumped_rows(dumps), self._table.next_number())
 
     def merge(self, writes: DataFrame) -> None:
-        """Apply the inserts, updates and deletes that the rows don't reflect yet. Successive merges must follow the log."""
+        """Apply the writes that the rows don't reflect yet. Successive merges must follow the log."""
         self._table.upsert(snapshots.changed_target_rows(self._table.read(), writes), self._table.next_number())
 
     def rows(self) -> DataFrame:

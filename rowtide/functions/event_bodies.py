@@ -77,7 +77,9 @@ def previous_gtid_entries() -> str:
         gno_start=f"try_cast({unsigned('rest', '24 + 16 * i', 8)} AS BIGINT)",
         gno_end=f"try_cast({unsigned('rest', '32 + 16 * i', 8)} - 1 AS BIGINT)",
     )
-    entry = struct(uuid=uuid("rest", 0), intervals=f"transform(array_repeat(0, {interval_count}), (_, i) -> {interval})")
+    entry = struct(
+        uuid=uuid("rest", 0), intervals=f"transform(array_repeat(0, {interval_count}), (_, i) -> {interval})"
+    )
     advanced = struct(used="seen.used + 24 + 16 * size(entry.intervals)", entries="array_append(seen.entries, entry)")
     no_entries = """CAST(array() AS ARRAY<STRUCT<
         uuid: STRING, intervals: ARRAY<STRUCT<uuid: STRING, gno_start: BIGINT, gno_end: BIGINT>>>>)"""

@@ -90,7 +90,7 @@ def positional_image(cells: str) -> str:
 
 
 def named_image(cells: str, quoted_names: str) -> str:
-    """Cells as an image with one key per name. The names decide the width: surplus cells are dropped, missing ones null."""
+    """Cells as an image with one key per name. Surplus cells are dropped and missing ones are null."""
     return json_object(f"transform({quoted_names}, (name, n) -> concat(name, ':', coalesce(get({cells}, n), 'null')))")
 
 

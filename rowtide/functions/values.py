@@ -68,8 +68,11 @@ def typed_value(cell: str, declared: DeclaredType, bytes_as_hex: bool = False) -
     if declared.name == "timestamp":
         return f"try_cast(concat({text}, 'Z') AS TIMESTAMP)"
     if declared.name == "time":
-        hours, minutes, seconds = (f"try_cast(split_part(ltrim('-', {text}), ':', {n}) AS DECIMAL(12,6))" for n in (1, 2, 3))
-        return f"if(startswith({text}, '-'), -1, 1) * CAST(({hours} * 3600 + {minutes} * 60 + {seconds}) * 1000000 AS BIGINT)"
+        hours, minutes, seconds = (
+            f"try_cast(split_part(ltrim('-', {text}), ':', {n}) AS DECIMAL(12,6))" for n in (1, 2, 3)
+        )
+        micros = f"CAST(({hours} * 3600 + {minutes} * 60 + {seconds}) * 1000000 AS BIGINT)"
+        return f"if(startswith({text}, '-'), -1, 1) * {micros}"
     if declared.name == "json":
         return f"unhex({text})" if bytes_as_hex else f"nullif({cell}, 'null')"
     if re.fullmatch(_BINARY_TYPES, declared.name):
@@ -111,7 +114,13 @@ def mysql_identifier(name: str) -> str:
 
 def mysql_string(text: str) -> str:
     """A MySQL string literal on one line."""
-    escapes = ((r"'\\'", r"'\\\\'"), (r"'\''", r"'\\\''"), ("chr(10)", r"'\\n'"), ("chr(13)", r"'\\r'"), ("chr(0)", r"'\\0'"))
+    escapes = (
+        (r"'\\'", r"'\\\\'"),
+        (r"'\''", r"'\\\''"),
+        ("chr(10)", r"'\\n'"),
+        ("chr(13)", r"'\\r'"),
+        ("chr(0)", r"'\\0'"),
+    )
     for character, escape in escapes:
         text = f"replace({text}, {character}, {escape})"
     return rf"concat('\'', {text}, '\'')"
@@ -124,7 +133,8 @@ def mysql_literal(cell: str, logged_type: str, declared_type: str) -> str:
     text = cell_text(cell)
     return rf"""CASE WHEN {cell} = 'null' THEN 'NULL'
                      WHEN {logged_type} = {ColumnType.JSON} THEN concat('CAST(', {mysql_string(cell)}, ' AS JSON)')
-                     WHEN startswith({cell}, '-') AND {declared_type} LIKE '%unsigned%' THEN coalesce({unwrapped}, {cell})
+                     WHEN startswith({cell}, '-') AND {declared_type} LIKE '%unsigned%'
+                         THEN coalesce({unwrapped}, {cell})
                      WHEN NOT startswith({cell}, '"') THEN upper({cell})
                      WHEN {declared_type} RLIKE {literal(rf"^(?:{_BINARY_TYPES})\b")} AND {is_hex_stand_in(text)}
                          THEN concat('X\'', {text}, '\'')

@@ -62,7 +62,9 @@ def _landmarks(log: DataFrame) -> DataFrame:
         **only_for(Event.PREVIOUS_GTIDS, {"earlier": f"filter({stored_set}, span -> span.gno_start <= span.gno_end)"}),
     }
     events = with_columns(log.where(f"{is_type(*GTID_TYPES)} OR is_last OR NOT {IS_EVENT}"), **fields)
-    return checkpointed(events.select(*FILE, "binlog_position", "inner_ix", "type_code", "is_last", "inserted_at", *fields))
+    return checkpointed(
+        events.select(*FILE, "binlog_position", "inner_ix", "type_code", "is_last", "inserted_at", *fields)
+    )
 
 
 def continuity(log: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def nest_rows(rows: DataFrame, event_columns: Sequence[str]) -> DataFrame:
     """The inverse of ``explode_rows``: pack rows, perhaps filtered or edited, into one array per event."""
     text = f"coalesce({images.update_pair('event_row_before', 'event_row')}, event_row)"
     in_order = f"sort_array(collect_list({struct('event_row_ix', text=text)})).text"
-    return aggregate(rows, event_columns, event_row_count="CAST(count(*) AS INT)", event_rows=images.json_array(in_order))
+    return aggregate(
+        rows, event_columns, event_row_count="CAST(count(*) AS INT)", event_rows=images.json_array(in_order)
+    )
 
 
 def replay_rows(row_events: DataFrame) -> DataFrame:
@@ -86,7 +88,9 @@ def undo_rows(row_events: DataFrame) -> DataFrame:
 def drop_idle_updates(row_events: DataFrame) -> DataFrame:
     """Remove the update pairs that change nothing, and the events that are left empty. Nothing is shuffled."""
     has_effect = f"size({images.changed_ordinals('pair.cells_before', 'pair.cells')}) > 0"
-    events = with_fields(row_events, struct(kept=f"if({IS_UPDATE}, filter({_cell_rows()}, pair -> {has_effect}), NULL)"))
+    events = with_fields(
+        row_events, struct(kept=f"if({IS_UPDATE}, filter({_cell_rows()}, pair -> {has_effect}), NULL)")
+    )
     events = with_columns(events, dropped_rows="coalesce(event_row_count - array_size(kept), 0)")
     pair = images.update_pair(positional_image("pair.cells_before"), positional_image("pair.cells"))
     return events.where("dropped_rows < event_row_count").selectExpr(
@@ -106,12 +110,19 @@ def _names_by_ordinal(catalog: DataFrame) -> DataFrame:
 
 def column_changes(row_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The audit trail of updates: one row per changed column, with its old and new JSON text."""
-    updates = row_events.where(is_type(*Event.UPDATES)).join(catalog.select(*TABLE, "key_ordinals"), list(TABLE), "left")
+    updates = (
+        row_events.where(is_type(*Event.UPDATES))
+        .join(catalog.select(*TABLE, "key_ordinals"), list(TABLE), "left")
+    )
     change = struct(
-        ordinal_position="n", old_value="if(get(included_before, n - 1), cells_before[n - 1], NULL)", new_value="cells[n - 1]"
+        ordinal_position="n",
+        old_value="if(get(included_before, n - 1), cells_before[n - 1], NULL)",
+        new_value="cells[n - 1]",
     )
     pairs = with_columns(explode_cells(updates), row_key=images.row_key("cells_before"))
-    changes = pairs.selectExpr("*", f"inline(transform({images.changed_ordinals('cells_before', 'cells')}, n -> {change}))")
+    changes = pairs.selectExpr(
+        "*", f"inline(transform({images.changed_ordinals('cells_before', 'cells')}, n -> {change}))"
+    )
     return changes.join(_names_by_ordinal(catalog), [*TABLE, "ordinal_position"], "left").selectExpr(
         *EVENT,
         "event_row_ix",

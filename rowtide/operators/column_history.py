@@ -25,26 +25,11 @@ def name_periods(versions: DataFrame, control_events: DataFrame, catalog: DataFr
     those are lost, or the source has yet to run a migration, it is ``fleet``: the names that most other versions with
     the very same layout have. Otherwise it is ``unknown`` and the names are null.
     """
-    statements = control_events.where(f"{is_type(Event.QUERY)} AND sql_text ILIKE '%ALTER%'")
-    alterations = with_fields(statements.drop(*TABLE), table_alteration("sql_text", "default_schema")).where("size(edits) > 0")
-    steps = union_all(
-        versions.selectExpr(*VERSION, *LOG_ORDER.columns, f"arrays_zip({listed(LAYOUT)}) AS layout"),
-        alterations.select(*SOURCE_TABLE, *LOG_ORDER.columns, "edits"),
-    )
-    newest_first = f"sort_array(collect_list({struct(*LOG_ORDER.columns, 'schema_version', 'layout', 'edits')}), false)"
-    tables = aggregate(steps, SOURCE_TABLE, steps=newest_first).join(catalog, list(TABLE), "left")
-
-    @F.arrow_udf("ARRAY<ARRAY<STRING>>")
-    def names_at_steps(todays_names: pa.Array, table_steps: pa.Array) -> pa.Array:
-        histories = zip(todays_names.to_pylist(), table_steps.to_pylist())
-        return pa.array((list(_walk_back(names or [], steps)) for names, steps in histories), pa.list_(pa.list_(pa.string())))
-
-    walked = tables.withColumn("own_names", names_at_steps("column_names", "steps")).withColumnRenamed("column_names", "catalog_names")
-    periods = walked.selectExpr("* EXCEPT (steps, own_names)", "inline(arrays_zip(steps, own_names))").select("*", "steps.*")
+    periods = _own_names(_steps(versions, control_events), catalog).repartition(*TABLE)
     support = f"count(own_names) {over([*TABLE, 'layout', 'own_names'])}"
     fleet_names = f"first(own_names) {over([*TABLE, 'layout'], ['support DESC', 'own_names'])}"
     periods = with_columns(
-        with_columns(periods.drop("steps").repartition(*TABLE), support=support),
+        with_columns(periods, support=support),
         column_names=f"coalesce(own_names, if(layout IS NULL, NULL, {fleet_names}))",
         column_types=f"last(layout.column_types, true) {over(SOURCE_TABLE, LOG_ORDER.columns, UP_TO_HERE)}",
     )
@@ -53,15 +38,50 @@ def name_periods(versions: DataFrame, control_events: DataFrame, catalog: DataFr
     return with_columns(periods, evidence=evidence).drop("own_names", "support", "layout", "edits")
 
 
+def _steps(versions: DataFrame, control_events: DataFrame) -> DataFrame:
+    """What is known of each table's past: its versions with their ``layout``, and statements with their ``edits``."""
+    statements = control_events.where(f"{is_type(Event.QUERY)} AND sql_text ILIKE '%ALTER%'").drop(*TABLE)
+    alterations = with_fields(statements, table_alteration("sql_text", "default_schema"))
+    return union_all(
+        versions.selectExpr(*VERSION, *LOG_ORDER.columns, f"arrays_zip({listed(LAYOUT)}) AS layout"),
+        alterations.where("size(edits) > 0").select(*SOURCE_TABLE, *LOG_ORDER.columns, "edits"),
+    )
+
+
+def _own_names(steps: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give each step the ``own_names`` that follow from its source's later steps. A table has few steps on a source."""
+
+    @F.arrow_udf("ARRAY<ARRAY<STRING>>")
+    def names_at_steps(catalog_names: pa.Array, histories: pa.Array) -> pa.Array:
+        tables = zip(catalog_names.to_pylist(), histories.to_pylist())
+        walks = [list(_walk_back(names or [], history)) for names, history in tables]
+        return pa.array(walks, pa.list_(pa.list_(pa.string())))
+
+    step = struct(*LOG_ORDER.columns, "schema_version", "layout", "edits")
+    return (
+        aggregate(steps, SOURCE_TABLE, history=f"sort_array(collect_list({step}), false)")
+        .join(catalog.withColumnRenamed("column_names", "catalog_names"), list(TABLE), "left")
+        .withColumn("own_names", names_at_steps("catalog_names", "history"))
+        .selectExpr("* EXCEPT (history, own_names)", "inline(arrays_zip(history, own_names))")
+        .selectExpr("* EXCEPT (history)", "history.*")
+    )
+
+
 def historic_catalog(periods: DataFrame) -> DataFrame:
     """A catalog keyed by schema version, which exports take in place of today's to name old images rightly."""
     names = "transform(column_names, (name, n) -> coalesce(name, concat('COLUMN_', n + 1))) AS column_names"
-    return periods.where("schema_version IS NOT NULL AND column_names IS NOT NULL").selectExpr(*VERSION, names, "table_info")
+    return (
+        periods.where("schema_version IS NOT NULL AND column_names IS NOT NULL")
+        .selectExpr(*VERSION, names, "table_info")
+    )
 
 
 def historic_names(periods: DataFrame) -> DataFrame:
-    """One row per version and column: the name it had, the name today's catalog would give it, and whether they differ."""
-    columns = periods.where("schema_version IS NOT NULL").selectExpr("*", "posexplode(column_types) AS (n, logged_type)")
+    """One row per version and column: the name it had, the one today's catalog gives it, and whether they differ."""
+    columns = (
+        periods.where("schema_version IS NOT NULL")
+        .selectExpr("*", "posexplode(column_types) AS (n, logged_type)")
+    )
     return columns.selectExpr(
         *VERSION,
         "n + 1 AS ordinal_position",
@@ -73,7 +93,7 @@ def historic_names(periods: DataFrame) -> DataFrame:
 
 
 def _walk_back(names: list[str], steps: list[dict]) -> Iterator[list[str] | None]:
-    """The names in force just after each of a table's steps, which come newest first; None where they cannot be told."""
+    """The names in force just after each of a table's steps, which come newest first; None where unknown."""
     unplaced, shapes = [], {}
     for step in steps:
         if step["layout"] is None:
@@ -81,7 +101,9 @@ def _walk_back(names: list[str], steps: list[dict]) -> Iterator[list[str] | None
             for edit in reversed(step["edits"]):
                 names, unplaced = _undo(edit, names, unplaced)
         elif names and (fitted := _fit(names, unplaced, shapes, step["layout"])):
-            names, unplaced, shapes = fitted, [], dict(zip(fitted, step["layout"]))
+            names = fitted
+            unplaced = []
+            shapes = dict(zip(fitted, step["layout"]))
             yield names
         else:
             yield None
@@ -89,7 +111,8 @@ def _walk_back(names: list[str], steps: list[dict]) -> Iterator[list[str] | None
 
 def _undo(edit: dict, names: list[str], unplaced: list[str]) -> tuple[list[str], list[str]]:
     """The columns before an edit: those whose order is known, and those that the statement doesn't place."""
-    earlier, later = edit["column"], (edit["new_name"] or edit["column"]).casefold()
+    earlier = edit["column"]
+    later = (edit["new_name"] or edit["column"]).casefold()
 
     def without(columns: list[str]) -> list[str]:
         return [name for name in columns if name is None or name.casefold() != later]

@@ -39,7 +39,9 @@ def decode_rows(log: DataFrame, rendering: Rendering = "json", where: str = "tru
             events = zip(*(column.to_pylist() for column in columns))
             yield pa.array([decode(*event) if event[0] else None for event in events], decoded_type)
 
-    chosen = (F.expr(f"if({IS_ROW_EVENT} AND {where}, {column}, NULL)") for column in ("type_code", "body", "table_map"))
+    chosen = (
+        F.expr(f"if({IS_ROW_EVENT} AND {where}, {column}, NULL)") for column in ("type_code", "body", "table_map")
+    )
     return with_columns(
         with_fields(log, decode_row_event(*chosen)),
         event_type=event_bodies.EVENT_TYPE,
@@ -86,7 +88,9 @@ def with_control_fields(log: DataFrame) -> DataFrame:
         log,
         **only_for(Event.GTID, {"gtid": event_bodies.GTID["gtid"]}),
         **only_for(Event.COMMIT, event_bodies.COMMIT),
-        **only_for(Event.QUERY, {"default_schema": event_bodies.QUERY["default_schema"], "sql_text": event_bodies.SQL_TEXT}),
+        **only_for(
+            Event.QUERY, {"default_schema": event_bodies.QUERY["default_schema"], "sql_text": event_bodies.SQL_TEXT}
+        ),
         **only_for(Event.ROTATE, event_bodies.ROTATE),
     )
 
@@ -97,7 +101,7 @@ def control_events(log: DataFrame) -> DataFrame:
 
 
 def with_fault(decoded_log: DataFrame) -> DataFrame:
-    """Gather in ``fault`` why a row of the log yields fewer changes than it holds: damage, or a form that isn't read."""
+    """Gather in ``fault`` why a row of the log yields fewer changes than it holds: damage, or an unsupported form."""
     partial_update = f"if({is_type(Event.PARTIAL_UPDATE)}, 'partial_update', NULL)"
     return with_columns(decoded_log, fault=f"coalesce(fault, decode_fault, {partial_update})")
 

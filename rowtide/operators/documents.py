@@ -35,7 +35,9 @@ def path_profile(values: DataFrame, column: str = "payload") -> DataFrame:
     def count_nodes(payloads: pa.Array) -> pa.Array:
         documents = (document_text(value or b"") for value in payloads.to_pylist())
         counts = ([(*node, count) for node, count in node_counts(text).items()] if text else [] for text in documents)
-        return pa.array(counts, pa.list_(pa.struct({"json_path": pa.string(), "value_type": pa.string(), "nodes": pa.int64()})))
+        return pa.array(
+            counts, pa.list_(pa.struct({"json_path": pa.string(), "value_type": pa.string(), "nodes": pa.int64()}))
+        )
 
     nodes = values.select(*TABLE, "column_name", F.inline(count_nodes(column)))
     keys = [*TABLE, "column_name", "json_path", "value_type"]

@@ -41,17 +41,22 @@ def attach_table_maps(packets: DataFrame, maps: DataFrame, *values: str) -> Data
 
 def table_map_lookup(packets: DataFrame) -> DataFrame:
     """Which map each row event is bound to. An event without one keeps its row."""
-    bound = attach_table_maps(packets, announced_maps(packets), "arrival AS map_arrival", "array_size(column_types) AS column_count")
+    bound = attach_table_maps(
+        packets, announced_maps(packets), "arrival AS map_arrival", "array_size(column_types) AS column_count"
+    )
     event_type = f"{event_bodies.EVENT_TYPE} AS event_type"
     return bound.selectExpr("source_id", "arrival", event_type, "table_id", "map_arrival", *TABLE, "column_count")
 
 
 def position_breaks(packets: DataFrame) -> DataFrame:
     """The packets that don't start where the previous one of their file ended: a gap, or bytes sent again."""
-    placed = attribute_files(packets).where(
-        f"binlog_filename IS NOT NULL AND binlog_position <> 0 AND NOT {is_type(Event.HEARTBEAT)}"
+    placed = (
+        attribute_files(packets)
+        .where(f"binlog_filename IS NOT NULL AND binlog_position <> 0 AND NOT {is_type(Event.HEARTBEAT)}")
+    )
+    linked = with_previous(
+        placed, ["source_id", "binlog_filename"], ARRIVAL_ORDER, "expected_position", "binlog_position"
     )
-    linked = with_previous(placed, ["source_id", "binlog_filename"], ARRIVAL_ORDER, "expected_position", "binlog_position")
     breaks = with_columns(linked, start_position="binlog_position - event_length")
     return breaks.where("start_position <> expected_position").selectExpr(
         "source_id",

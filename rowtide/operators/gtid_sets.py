@@ -67,7 +67,8 @@ def coverage(intervals: DataFrame, keys: Sequence[str], up_to: int) -> DataFrame
     before the shuffle, which reduces a run of consecutive transactions to its two ends.
     """
     line = [*keys, "uuid"]
-    up, down = struct(gno="gno_start - 1", step="1"), struct(gno="gno_end", step="-1")
+    up = struct(gno="gno_start - 1", step="1")
+    down = struct(gno="gno_end", step="-1")
     steps = aggregate(intervals.selectExpr(*line, f"inline(array({up}, {down}))"), [*line, "gno"], step="sum(step)")
     steps = with_columns(steps.where("step <> 0"), gno_block=_block_of("gno"))
     levels = with_running_total(steps, line, _NUMBER_ORDER, "depth", "step")
@@ -102,7 +103,9 @@ def capture_gaps(control_events: DataFrame) -> DataFrame:
     line = ["source_id", "uuid"]
     resume = struct(resume_filename="binlog_filename", resume_position="start_position")
     seen = aggregate(opener_gtids(control_events), [*line, "gno"], resume=f"min_by({resume}, {LOG_ORDER.place})")
-    seen = with_previous(with_columns(seen, gno_block=_block_of("gno")), line, _NUMBER_ORDER.reversed(), "next_gno", "gno")
+    seen = with_previous(
+        with_columns(seen, gno_block=_block_of("gno")), line, _NUMBER_ORDER.reversed(), "next_gno", "gno"
+    )
     return seen.where("next_gno - 1 > gno").selectExpr(
         *line, "gno + 1 AS gno_start", "next_gno - 1 AS gno_end", "next_gno - 1 - gno AS missing_count", "resume.*"
     )
@@ -132,7 +135,9 @@ def check_edits(updates: DataFrame, sets: DataFrame) -> DataFrame:
 def flag_additions(checked_edits: DataFrame) -> DataFrame:
     """Tell for each add whether its GTID was new to its set, or known from the set itself or from an earlier add."""
     adds = checked_edits.where("update_kind = 'add'")
-    firsts = aggregate(adds.where("rejection IS NULL AND NOT is_reported"), ["set_id", "uuid", "gno"], update_id="min(update_id)")
+    firsts = aggregate(
+        adds.where("rejection IS NULL AND NOT is_reported"), ["set_id", "uuid", "gno"], update_id="min(update_id)"
+    )
     flagged = adds.join(firsts.selectExpr("update_id", "'new' AS novelty"), "update_id", "left")
     return flagged.selectExpr("update_id", "set_id", "coalesce(rejection, novelty, 'known') AS status", "uuid", "gno")
 
@@ -148,5 +153,11 @@ def apply_edits(intervals: DataFrame, checked_edits: DataFrame) -> DataFrame:
     edited = aggregate(edits, line, edit_count="count(*)", last_put="max(if(update_kind = 'put', update_id, NULL))")
     decisive = join_by_block(edits, edited, line, "edit_block").where("last_put IS NULL OR update_id >= last_put")
     stored = intervals.join(edited, line, "left")
-    offered = union_all(stored.where("edit_count > 0 AND last_put IS NULL"), decisive.selectExpr("set_id", "inline(spans)"))
-    return stored.where("edit_count IS NULL").select("set_id", *INTERVAL).unionByName(merge_intervals(offered, ["set_id"]))
+    offered = union_all(
+        stored.where("edit_count > 0 AND last_put IS NULL"), decisive.selectExpr("set_id", "inline(spans)")
+    )
+    return (
+        stored.where("edit_count IS NULL")
+        .select("set_id", *INTERVAL)
+        .unionByName(merge_intervals(offered, ["set_id"]))
+    )

@@ -15,7 +15,7 @@ _LAST_FILE = 2**63 - 1
 
 
 def check_runs(runs: DataFrame) -> DataFrame:
-    """Parse each run's settings. ``status`` is ok, or the first of bad_range, bad_types and bad_gtid_set that applies."""
+    """Parse each run's settings. ``status`` is the first that applies of bad_range, bad_types, bad_gtid_set and ok."""
     settings = struct(
         range_start=coordinates.bound("from_file", "greatest(from_position, 0)"),
         range_stop=coordinates.parsed_bound("stop_at"),
@@ -27,7 +27,8 @@ def check_runs(runs: DataFrame) -> DataFrame:
     )
     known_types = f"array({listed(literal(name.lower()) for name in EVENT_TYPE_NAMES.values())})"
     status = f"""CASE WHEN NOT {coordinates.is_unset_or_matches("from_file", coordinates.FILE_PATTERN)}
-                        OR NOT {coordinates.is_unset_or_matches("stop_at", coordinates.COORDINATE_PATTERN)} THEN 'bad_range'
+                        OR NOT {coordinates.is_unset_or_matches("stop_at", coordinates.COORDINATE_PATTERN)}
+                          THEN 'bad_range'
                       WHEN size(array_except(allowed_types, {known_types})) > 0 THEN 'bad_types'
                       WHEN executed IS NULL THEN 'bad_gtid_set' ELSE 'ok' END"""
     return with_columns(with_fields(runs, settings), status=status)
@@ -43,11 +44,19 @@ def events_in_range(runs: DataFrame, events: DataFrame) -> DataFrame:
         runs, first_file="coalesce(range_start.file_seq, 0)", last_file=f"coalesce(range_stop.file_seq, {_LAST_FILE})"
     )
     spans = with_columns(spans.where("first_file <= last_file"), bits="length(bin(last_file - first_file))")
-    groups = with_columns(spans, file_group="explode(sequence(shiftright(first_file, bits), shiftright(last_file, bits)))")
+    groups = with_columns(
+        spans, file_group="explode(sequence(shiftright(first_file, bits), shiftright(last_file, bits)))"
+    )
     files = with_columns(events.select("source_id", "file_seq").distinct(), bits="explode(sequence(1, 63))")
-    run_files = with_columns(files, file_group="shiftright(file_seq, bits)").join(groups, ["source_id", "bits", "file_group"])
+    run_files = (
+        with_columns(files, file_group="shiftright(file_seq, bits)")
+        .join(groups, ["source_id", "bits", "file_group"])
+    )
     run_files = run_files.where("file_seq BETWEEN first_file AND last_file").select(*runs.columns, "file_seq")
-    return events.join(run_files, ["source_id", "file_seq"]).where(coordinates.starts_between("range_start", "range_stop"))
+    return (
+        events.join(run_files, ["source_id", "file_seq"])
+        .where(coordinates.starts_between("range_start", "range_stop"))
+    )
 
 
 def run_ranges(runs: DataFrame, row_events: DataFrame) -> DataFrame:
@@ -57,7 +66,7 @@ def run_ranges(runs: DataFrame, row_events: DataFrame) -> DataFrame:
 
 
 def selected_events(runs: DataFrame, transaction_events: DataFrame) -> DataFrame:
-    """The row events, which must have their ``gtid``, that each ok run keeps. A GTID set takes the place of the start."""
+    """The row events, which must have their ``gtid``, that each ok run keeps. A GTID set replaces the start."""
     accepted = with_columns(runs.where("status = 'ok'"), range_start="if(resumes_by_gtid, NULL, range_start)")
     return events_in_range(accepted, transaction_events).where(
         f"""(size(allowed_types) = 0 OR array_contains(allowed_types, lower({TYPE_NAME})))
@@ -101,11 +110,15 @@ def run_coverage(runs: DataFrame, row_events: DataFrame) -> DataFrame:
     )
     place = struct(*LOG_ORDER.columns, "binlog_filename")
     covered = with_columns(as_of_join(row_events, cuts, SOURCE, by_start), run_count="coalesce(run_count, 0)")
-    pieces = aggregate(covered, ["source_id", "bound", "run_count"], head=f"min({place})", tail=f"max({place})", events="count(*)")
+    pieces = aggregate(
+        covered, ["source_id", "bound", "run_count"], head=f"min({place})", tail=f"max({place})", events="count(*)"
+    )
 
     pieces = with_columns(pieces, is_change=f"NOT run_count <=> lag(run_count) {over(SOURCE, ['bound'])}")
     pieces = with_columns(pieces, stretch=f"count_if(is_change) {over(SOURCE, ['bound'], UP_TO_HERE)}")
-    stretches = aggregate(pieces, ["source_id", "stretch", "run_count"], head="min(head)", tail="max(tail)", event_count="sum(events)")
+    stretches = aggregate(
+        pieces, ["source_id", "stretch", "run_count"], head="min(head)", tail="max(tail)", event_count="sum(events)"
+    )
     return stretches.selectExpr(
         "source_id",
         "head.binlog_filename AS first_filename",

@@ -24,9 +24,15 @@ def schema_versions(table_maps: DataFrame, ordering: Ordering = LOG_ORDER) -> Da
     at most two maps per file and one per schema change.
     """
     maps = keep_first(_maps_near_changes(table_maps, ordering), [*SOURCE, *ordering.columns], ["inserted_at"])
-    layout, in_file, history = struct(*LAYOUT), ordering.in_block(SOURCE_TABLE), over(SOURCE_TABLE, ordering.columns)
+    layout = struct(*LAYOUT)
+    in_file = ordering.in_block(SOURCE_TABLE)
+    history = over(SOURCE_TABLE, ordering.columns)
     marked = mark_edges(
-        maps, SOURCE_TABLE, ordering, previous_map=f"lag({ordering.place}) {in_file}", is_repeat=f"lag({layout}) {in_file} = {layout}"
+        maps,
+        SOURCE_TABLE,
+        ordering,
+        previous_map=f"lag({ordering.place}) {in_file}",
+        is_repeat=f"lag({layout}) {in_file} = {layout}",
     )
     linked = with_columns(
         marked.where("opens_block OR closes_block OR NOT is_repeat"),
@@ -48,7 +54,9 @@ def _maps_near_changes(table_maps: DataFrame, ordering: Ordering) -> DataFrame:
     """
     place = ordering.rough_place
     spans = aggregate(table_maps, [*SOURCE_TABLE, *LAYOUT], begins=f"min({place})", ends=f"max({place})")
-    tables = aggregate(spans, SOURCE_TABLE, begins="sort_array(collect_list(begins))", ends="sort_array(collect_list(ends))")
+    tables = aggregate(
+        spans, SOURCE_TABLE, begins="sort_array(collect_list(begins))", ends="sort_array(collect_list(ends))"
+    )
     tables = tables.selectExpr(
         *SOURCE_TABLE,
         "concat(begins, ends) AS turning_points",
@@ -59,7 +67,7 @@ def _maps_near_changes(table_maps: DataFrame, ordering: Ordering) -> DataFrame:
 
 
 def with_catalog(versions: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
-    """Add each version's catalog entry. A catalog that has ``source_id`` or ``schema_version`` is matched on them too."""
+    """Add each version's catalog entry. A catalog with ``source_id`` or ``schema_version`` is matched on them too."""
     return versions.join(catalog, [column for column in VERSION if column in catalog.columns], how)
 
 
@@ -87,14 +95,18 @@ def schema_history(versions: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def catalog_entries(catalog: DataFrame) -> DataFrame:
     """Each catalogued table's width, primary key and columns, as JSON text."""
-    return catalog.selectExpr(*TABLE, "size(column_names) AS column_count", "to_json(key_names) AS primary_key", "table_info")
+    return catalog.selectExpr(
+        *TABLE, "size(column_names) AS column_count", "to_json(key_names) AS primary_key", "table_info"
+    )
 
 
 def column_maps(versions: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each version of a catalogued table, the JSON object from positional keys to column names."""
     keys = "transform(column_names, (_, n) -> concat('COLUMN_', n + 1))"
     return with_catalog(versions, catalog, "inner").selectExpr(
-        *VERSION, "size(column_names) AS column_count", f"to_json(map_from_arrays({keys}, column_names)) AS column_name_map"
+        *VERSION,
+        "size(column_names) AS column_count",
+        f"to_json(map_from_arrays({keys}, column_names)) AS column_name_map",
     )
 
 
@@ -129,7 +141,7 @@ def schema_diffs(versions: DataFrame) -> DataFrame:
         *VERSION,
         "previous_version",
         "n + 1 AS ordinal_position",
-        "CASE WHEN side.old IS NULL THEN 'added' WHEN side.new IS NULL THEN 'dropped' ELSE 'changed' END AS change_kind",
+        "if(side.old IS NULL, 'added', if(side.new IS NULL, 'dropped', 'changed')) AS change_kind",
         *(f"side.{age}.{array} AS {age}_{aspect}" for aspect, array in aspects for age in ("old", "new")),
     )
 
@@ -158,7 +170,9 @@ def version_ranges(versions: DataFrame, row_events: DataFrame) -> DataFrame:
 
 def catalog_drift(versions: DataFrame, row_events: DataFrame, catalog: DataFrame) -> DataFrame:
     """How each version disagrees with today's catalog, and how many events that may misname."""
-    disagreements = "filter(zip_with(null_bits, declared_nullable, (logged, declared) -> logged <> declared), differs -> differs)"
+    disagreements = (
+        "filter(zip_with(null_bits, declared_nullable, (logged, declared) -> logged <> declared), differs -> differs)"
+    )
     compared = with_catalog(with_traffic(versions, row_events), catalog).selectExpr(
         *VERSION,
         "size(column_types) AS logged_columns",
@@ -192,7 +206,10 @@ def change_statements(versions: DataFrame, control_events: DataFrame) -> DataFra
     alterations = control_events.where(f"{is_type(Event.QUERY)} AND sql_text ILIKE '%ALTER TABLE%'")
     # A statement meets only the tables whose name it has between backticks, rather than all tables of its source.
     quoted = with_columns(alterations, quoted="explode(array_distinct(split(sql_text, '`')))")
-    tables = versions.where("version_no = 2").selectExpr(*SOURCE_TABLE, "substring_index(event_table_name, '`', 1) AS quoted")
+    tables = (
+        versions.where("version_no = 2")
+        .selectExpr(*SOURCE_TABLE, "substring_index(event_table_name, '`', 1) AS quoted")
+    )
     names_table = """contains(sql_text, concat('`', event_schema_name, '`.`', event_table_name, '`'))
                      OR default_schema = event_schema_name AND contains(sql_text, concat('`', event_table_name, '`'))"""
     mentions = quoted.join(tables, ["source_id", "quoted"]).where(names_table)

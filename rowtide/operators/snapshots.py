@@ -12,8 +12,8 @@ from rowtide.operators.row_state import apply_writes, decisive_writes
 from rowtide.operators.writes import differing_ordinals
 
 # A target row reflects all events that end at or before its coordinate. A deleted row stays, with a null image.
-TARGET_SCHEMA = """source_id BIGINT, event_schema_name STRING, event_table_name STRING, row_key STRING, row_image STRING,
-                   origin STRING, applied_writes BIGINT, file_seq BIGINT, binlog_position BIGINT"""
+TARGET_SCHEMA = """source_id BIGINT, event_schema_name STRING, event_table_name STRING, row_key STRING,
+                   row_image STRING, origin STRING, applied_writes BIGINT, file_seq BIGINT, binlog_position BIGINT"""
 
 
 def dumped_rows(snapshots: DataFrame) -> DataFrame:
@@ -32,7 +32,10 @@ def reconcile(dumped: DataFrame, writes: DataFrame) -> DataFrame:
     """Compare each dumped row with the last write to its key at or before the coordinate at which it was read."""
     dump_after_writes = Ordering("file_seq", ("binlog_position", "is_dump", "inner_ix", "event_row_ix"))
     timeline = with_columns(union_all(writes, dumped), is_dump="write_type IS NULL")
-    rows = with_previous(timeline, ROW, dump_after_writes, "logged", struct("write_type", "row_values")).where("is_dump")
+    rows = (
+        with_previous(timeline, ROW, dump_after_writes, "logged", struct("write_type", "row_values"))
+        .where("is_dump")
+    )
     differences = bind("dump", image_cells("row_image"), differing_ordinals("logged.row_values", "dump"))
     return with_fields(rows, struct(differences=f"if(logged.row_values IS NULL, NULL, {differences})")).selectExpr(
         *ROW,
@@ -49,10 +52,14 @@ def changed_target_rows(target: DataFrame, writes: DataFrame) -> DataFrame:
     no rows. That is decided first within the row's own file and then between files, never over a whole hot key.
     """
     writes = writes.join(target.select(*SOURCE_TABLE).distinct(), list(SOURCE_TABLE), "left_semi")
-    stored = target.selectExpr(*ROW, "file_seq", "binlog_position", f"{struct('row_image', 'applied_writes')} AS stored")
+    stored = target.selectExpr(
+        *ROW, "file_seq", "binlog_position", f"{struct('row_image', 'applied_writes')} AS stored"
+    )
 
     stored_position = f"max(if(stored IS NULL, NULL, binlog_position)) {over([*ROW, 'file_seq'])}"
-    timeline = with_columns(union_all(writes, stored), is_applied=f"stored IS NULL AND binlog_position <= {stored_position}")
+    timeline = with_columns(
+        union_all(writes, stored), is_applied=f"stored IS NULL AND binlog_position <= {stored_position}"
+    )
     decisive = decisive_writes(timeline.where("is_applied IS NOT TRUE"), [*ROW, "file_seq"], stored="max(stored)")
     decisive = with_columns(decisive, is_applied=f"file_seq < max(if(stored IS NULL, NULL, file_seq)) {over(ROW)}")
 

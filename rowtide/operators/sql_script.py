@@ -24,43 +24,12 @@ def replay_script(row_events: DataFrame, control_events: DataFrame, name_periods
     Logged DDL is repeated in its place, and rows use the column names of their time. A row whose names are unknown
     becomes a SKIPPED comment that says where it is in the log.
     """
-    columns = f"""transform(column_names, (name, n) -> {
-        struct(
-            name=mysql_identifier("name"),
-            logged_type="get(column_types, n)",
-            declared_type="get(declared_types, CAST(array_position(catalog_names, name) AS INT) - 1)",
-            is_key="array_contains(key_names, name)",
-        )
-    })"""
-    usable = "size(column_names) = size(column_types) AND forall(column_names, name -> name IS NOT NULL)"
-    marks = name_periods.selectExpr(
-        *SOURCE_TABLE, *LOG_ORDER.columns, f"if({usable}, {columns}, NULL) AS columns", "size(key_names) AS key_width"
-    )
-    events = as_of_join(
-        committed_events(union_all(row_events, control_events)), marks, SOURCE_TABLE, LOG_ORDER, blocks=row_events
-    )
-    begin = f"array_repeat({_statement("'BEGIN'", "'BEGIN;'")}, if(event_no = 1, 1, 0))"
-    commit = f"array_repeat({_statement("'COMMIT'", "'COMMIT;'")}, if(event_no = event_total, 1, 0))"
-    changes = with_columns(
-        events,
-        statement_count="event_row_count + if(event_no = 1, 1, 0) + if(event_no = event_total, 1, 0)",
-        statements=f"concat({begin}, {_row_statements()}, {commit})",
-    )
-
-    is_definition = rf"{is_type(Event.QUERY)} AND NOT sql_text RLIKE r'(?i)^\s*(BEGIN|COMMIT|ROLLBACK|SAVEPOINT|XA)\b'"
-    use = f"if(default_schema <> '', concat('USE ', {mysql_identifier('default_schema')}, '; '), '')"
-    # The terminator gets its own line, in case the statement ends in a comment.
-    definition = _statement("'DDL'", f"concat({use}, sql_text, if(sql_text RLIKE '--|#', chr(10), ''), ';')")
-    definitions = with_columns(control_events.where(is_definition), statement_count="1", statements=f"array({definition})")
-    settings = with_columns(
-        control_events.select("source_id").distinct(),
-        file_seq="-1",
-        statement_count="1",
-        statements=f"array({_statement("'SET'", literal(SESSION_SETTINGS))})",
-    )
-
     kept = ["source_id", *LOG_ORDER.columns, "binlog_filename", "gtid", "statement_count", "statements"]
-    steps = union_all(changes.select(*kept), definitions.select(*kept), settings)
+    steps = union_all(
+        _changes(row_events, control_events, name_periods).select(*kept),
+        _definitions(control_events).select(*kept),
+        _session_settings(control_events),
+    )
     numbered = with_running_total(steps, SOURCE, LOG_ORDER, "statements_so_far", "statement_count")
     return numbered.selectExpr("*", "posexplode_outer(statements) AS (n, written)").selectExpr(
         "source_id",
@@ -72,6 +41,48 @@ def replay_script(row_events: DataFrame, control_events: DataFrame, name_periods
     )
 
 
+def _changes(row_events: DataFrame, control_events: DataFrame, name_periods: DataFrame) -> DataFrame:
+    """The ``statements`` of each committed row event. A transaction's first brings the BEGIN, its last the COMMIT."""
+    column = struct(
+        name=mysql_identifier("name"),
+        logged_type="get(column_types, n)",
+        declared_type="get(declared_types, CAST(array_position(catalog_names, name) AS INT) - 1)",
+        is_key="array_contains(key_names, name)",
+    )
+    all_named = "size(column_names) = size(column_types) AND forall(column_names, name -> name IS NOT NULL)"
+    marks = name_periods.selectExpr(
+        *SOURCE_TABLE,
+        *LOG_ORDER.columns,
+        f"if({all_named}, transform(column_names, (name, n) -> {column}), NULL) AS columns",
+        "size(key_names) AS key_width",
+    )
+    committed = committed_events(union_all(row_events, control_events))
+    begins, commits = "int(event_no = 1)", "int(event_no = event_total)"
+    begin, commit = (_statement(literal(word), literal(f"{word};")) for word in ("BEGIN", "COMMIT"))
+    return with_columns(
+        as_of_join(committed, marks, SOURCE_TABLE, LOG_ORDER, blocks=row_events),
+        statement_count=f"{begins} + event_row_count + {commits}",
+        statements=f"concat(array_repeat({begin}, {begins}), {_row_statements()}, array_repeat({commit}, {commits}))",
+    )
+
+
+def _definitions(control_events: DataFrame) -> DataFrame:
+    """The logged statements other than transaction control, each in the database that it ran in."""
+    controls_transaction = literal(r"(?i)^\s*(BEGIN|COMMIT|ROLLBACK|SAVEPOINT|XA)\b")
+    logged = control_events.where(f"{is_type(Event.QUERY)} AND NOT sql_text RLIKE {controls_transaction}")
+    use = f"if(default_schema <> '', concat('USE ', {mysql_identifier('default_schema')}, '; '), '')"
+    # The terminator gets its own line if the statement may end in a comment.
+    definition = _statement("'DDL'", f"concat({use}, sql_text, if(sql_text RLIKE '--|#', chr(10), ''), ';')")
+    return with_columns(logged, statement_count="1", statements=f"array({definition})")
+
+
+def _session_settings(control_events: DataFrame) -> DataFrame:
+    """Each source's first statement, placed before any file."""
+    statement = _statement("'SET'", literal(SESSION_SETTINGS))
+    sources = control_events.select("source_id").distinct()
+    return with_columns(sources, file_seq="-1", statement_count="1", statements=f"array({statement})")
+
+
 def _statement(kind: str, text: str) -> str:
     return struct(statement_kind=kind, statement=text)
 
@@ -81,27 +92,31 @@ def _row_statements() -> str:
 
     A row is found by its primary key if all of that is logged, and otherwise by every logged column.
     """
-
-    def logged_fields(image: str, mask: str) -> str:
-        value = bind("cell", f"flat[({image}) * column_count + n]", mysql_literal("cell", "c.logged_type", "c.declared_type"))
-        field = f"if(get({mask}, n), {struct(name='c.name', is_key='c.is_key', value=value)}, NULL)"
-        return f"array_compact(transform(columns, (c, n) -> {field}))"
-
-    def paired(fields: str, operator: str, separator: str) -> str:
-        return f"array_join(transform({fields}, f -> concat(f.name, ' {operator} ', f.value)), '{separator}')"
-
-    new = logged_fields(f"{IMAGES_PER_ROW} * r - 1", "included")
-    old = logged_fields(f"{IMAGES_PER_ROW} * (r - 1)", f"if({IS_UPDATE}, included_before, included)")
-    key = "filter(old, f -> f.is_key)"
-    condition = paired(bind("old", old, f"if(key_width > 0 AND size({key}) = key_width, {key}, old)"), "<=>", " AND ")
-    values = bind("new", new, "concat(' (', array_join(new.name, ', '), ') VALUES (', array_join(new.value, ', '), ')')")
-    text = f"""CASE WHEN event_type = 'INSERT' THEN concat('INSERT INTO ', {_TARGET}, {values}, ';')
-                    ELSE concat(if({IS_UPDATE}, concat('UPDATE ', {_TARGET}, ' SET ', {paired(new, "=", ", ")}),
-                                                concat('DELETE FROM ', {_TARGET})),
-                                ' WHERE ', {condition}, ' LIMIT 1;') END"""
+    new = _logged_fields(image=f"{IMAGES_PER_ROW} * r - 1", mask="included")
+    old = _logged_fields(image=f"{IMAGES_PER_ROW} * (r - 1)", mask=f"if({IS_UPDATE}, included_before, included)")
+    key = "filter(old, field -> field.is_key)"
+    finding = bind("old", old, f"if(key_width > 0 AND size({key}) = key_width, {key}, old)")
+    where = f"concat(' WHERE ', {_paired(finding, '<=>', ' AND ')}, ' LIMIT 1;')"
+    values = "concat(' (', array_join(new.name, ', '), ') VALUES (', array_join(new.value, ', '), ');')"
+    text = f"""CASE event_type
+                   WHEN 'INSERT' THEN concat('INSERT INTO ', {_TARGET}, {bind("new", new, values)})
+                   WHEN 'UPDATE' THEN concat('UPDATE ', {_TARGET}, ' SET ', {_paired(new, "=", ", ")}, {where})
+                   ELSE concat('DELETE FROM ', {_TARGET}, {where}) END"""
+    comment = f"""concat('-- skipped: ', event_type, ' of row ', r, ' at ', binlog_filename, ':', binlog_position,
+                         ' in ', translate({_TARGET}, concat(chr(10), chr(13)), '  '))"""
     can_write = f"""size(columns) = column_count AND array_max(included)
                     AND (NOT {IS_UPDATE} OR array_max(included_before))"""
-    skipped = f"""concat('-- skipped: ', event_type, ' of row ', r, ' at ', binlog_filename, ':', binlog_position, ' in ',
-                         translate({_TARGET}, concat(chr(10), chr(13)), '  '))"""
-    statement = f"if({can_write}, {_statement('event_type', text)}, {_statement("'SKIPPED'", skipped)})"
+    statement = f"if({can_write}, {_statement('event_type', text)}, {_statement(literal('SKIPPED'), comment)})"
     return bind("flat", images.event_cells(), f"transform(sequence(1, event_row_count), r -> {statement})")
+
+
+def _logged_fields(image: str, mask: str) -> str:
+    """The name and literal of each logged column in one of an event's images, which are counted from 0."""
+    cell = f"flat[({image}) * column_count + n]"
+    value = bind("cell", cell, mysql_literal("cell", "c.logged_type", "c.declared_type"))
+    field = f"if(get({mask}, n), {struct(name='c.name', is_key='c.is_key', value=value)}, NULL)"
+    return f"array_compact(transform(columns, (c, n) -> {field}))"
+
+
+def _paired(fields: str, operator: str, separator: str) -> str:
+    return f"array_join(transform({fields}, field -> concat(field.name, ' {operator} ', field.value)), '{separator}')"

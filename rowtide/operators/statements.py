@@ -14,7 +14,11 @@ from rowtide.sources.archive import IS_EVENT
 
 _ROWS_CHANGED = {
     name: f"coalesce(sum(event_row_count) FILTER (WHERE {is_type(*codes)}), 0)"
-    for name, codes in (("rows_inserted", Event.INSERTS), ("rows_updated", Event.UPDATES), ("rows_deleted", Event.DELETES))
+    for name, codes in (
+        ("rows_inserted", Event.INSERTS),
+        ("rows_updated", Event.UPDATES),
+        ("rows_deleted", Event.DELETES),
+    )
 }
 _RANKED_MEASURES = {"count_rank": "statement_count", "time_rank": "exec_seconds", "rows_rank": "rows_changed"}
 

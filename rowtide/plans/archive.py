@@ -21,9 +21,18 @@ def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table holds each event's body. The result shows its length and digest instead.
     """
-    folder, files = new_folder(spark, "event-log"), archived_files(spark, data_dir)
+    folder = new_folder(spark, "event-log")
+    files = archived_files(spark, data_dir)
     write_log_files(files, f"{folder}/logs")
-    header = ["start_position", "binlog_timestamp", "type_code", "type_name", "server_id", "event_length", "event_flags"]
+    header = [
+        "start_position",
+        "binlog_timestamp",
+        "type_code",
+        "type_name",
+        "server_id",
+        "event_length",
+        "event_flags",
+    ]
     log = scan_files(list_log_files(spark, f"{folder}/logs", register=files))
     log = log.selectExpr(*ARCHIVE_EVENT, *header, "body", "fault", f"{IS_EVENT} AS is_event")
     stored = PARQUET.write_and_read(log.where("is_event OR fault IS NOT NULL"), f"{folder}/log", "is_event")
@@ -38,7 +47,7 @@ def integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place in the archive at which an export would miss changes, with the reason and the table if it is known."""
+    """Every place in the archive at which an export would miss changes, with the reason and any known table."""
     log = scan_files(archived_files(spark, data_dir), (*Event.ROWS, Event.PARTIAL_UPDATE))
     faulty = decoding.with_fault(decoding.decode_rows(log, "count")).where("fault IS NOT NULL")
     return faulty.select("source_id", "binlog_filename", "start_position", "inner_ix", "fault", *TABLE)

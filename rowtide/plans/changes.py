@@ -33,7 +33,9 @@ def run_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of each log that no run, one run or several runs cover."""
-    return runs.run_coverage(runs.check_runs(read_table(spark, data_dir, "capture_runs")), staged.row_events(spark, data_dir))
+    return runs.run_coverage(
+        runs.check_runs(read_table(spark, data_dir, "capture_runs")), staged.row_events(spark, data_dir)
+    )
 
 
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,28 +30,38 @@ def canonical_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sets with their added transactions, and return which of those were new."""
     sets = _sets(spark, data_dir)
-    adds = checkpointed(gtid_sets.check_edits(read_table(spark, data_dir, "gtid_updates").where("update_kind = 'add'"), sets))
+    adds = checkpointed(
+        gtid_sets.check_edits(read_table(spark, data_dir, "gtid_updates").where("update_kind = 'add'"), sets)
+    )
     gtid_sets.apply_edits(gtid_sets.interval_table(sets), adds).write.parquet(new_folder(spark, "gtid-sets"))
     return gtid_sets.flag_additions(adds)
 
 
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sets as intervals, merge all adds and puts into that table, and set the unusable edits aside."""
-    folder, sets, updates = new_folder(spark, "gtid-sets"), _sets(spark, data_dir), read_table(spark, data_dir, "gtid_updates")
+    folder = new_folder(spark, "gtid-sets")
+    sets = _sets(spark, data_dir)
+    updates = read_table(spark, data_dir, "gtid_updates")
     table = BatchTable(spark, f"{folder}/intervals", "set_id BIGINT, uuid STRING, gno_start BIGINT, gno_end BIGINT")
     stored, edits = run_together(
-        spark, lambda: table.write(gtid_sets.interval_table(sets), 0), lambda: checkpointed(gtid_sets.check_edits(updates, sets))
+        spark,
+        lambda: table.write(gtid_sets.interval_table(sets), 0),
+        lambda: checkpointed(gtid_sets.check_edits(updates, sets)),
     )
     rejected = edits.where("rejection IS NOT NULL").select(*updates.columns, "rejection")
     merged, _ = run_together(
-        spark, lambda: table.write(gtid_sets.apply_edits(stored, edits), 1), lambda: rejected.write.parquet(f"{folder}/quarantine")
+        spark,
+        lambda: table.write(gtid_sets.apply_edits(stored, edits), 1),
+        lambda: rejected.write.parquet(f"{folder}/quarantine"),
     )
     return merged
 
 
 def containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two replicas of a poll, whether the second has caught up with the first."""
-    return replicas.compare_sets(replicas.poll_pairs(read_for_decoding(spark, data_dir, "gtid_reports")), _sets(spark, data_dir))
+    return replicas.compare_sets(
+        replicas.poll_pairs(read_for_decoding(spark, data_dir, "gtid_reports")), _sets(spark, data_dir)
+    )
 
 
 def replica_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +87,7 @@ def replica_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that each replica has yet to execute."""
     events = transactions.tag_row_events(staged.row_events(spark, data_dir), staged.control_events(spark, data_dir))
-    return replicas.pending_changes(_sets(spark, data_dir), events).select("replica_id", *EVENT, "set_id", "gtid", "event_type")
+    return (
+        replicas.pending_changes(_sets(spark, data_dir), events)
+        .select("replica_id", *EVENT, "set_id", "gtid", "event_type")
+    )

@@ -1,4 +1,4 @@
-"""Backfills of the streaming jobs: each plays the stored tables to its job, which stops and resumes between instalments."""
+"""Backfills: each plays the stored tables to a streaming job, which stops and resumes between instalments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,8 @@ _EXPORT_PARTS = 2
 def archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode log files in the order in which they were archived, into one table of changes."""
     folder = new_folder(spark, "archive-changes")
-    job, files = ArchiveChanges(spark, folder), read_table(spark, data_dir, "binlog_files")
+    job = ArchiveChanges(spark, folder)
+    files = read_table(spark, data_dir, "binlog_files")
     for inbox in backfill.play_log_files(files, folder, _INSTALMENTS, backfill.BY_ARCHIVING_TIME):
         job.run(watch_log_files(spark, inbox))
     return job.changes()
@@ -31,7 +32,8 @@ def archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export log files as they arrive, and show the ids and counts that each file holds per schema version."""
     folder = new_folder(spark, "archive-stream")
-    job, files = ArchiveExport(spark, folder, read_catalog(spark, data_dir)), read_table(spark, data_dir, "binlog_files")
+    job = ArchiveExport(spark, folder, read_catalog(spark, data_dir))
+    files = read_table(spark, data_dir, "binlog_files")
     for inbox in backfill.play_log_files(files, folder, _EXPORT_PARTS, backfill.BY_FILE):
         job.run(watch_log_files(spark, inbox), limits=CATCH_UP)
     return aggregate(

@@ -34,7 +34,11 @@ _LOCAL_JVM_OPTIONS = (
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
-    return SparkSession.builder.appName("rowtide").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return (
+        SparkSession.builder.appName("rowtide")
+        .config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+        .getOrCreate()
+    )
 
 
 def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

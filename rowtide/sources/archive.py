@@ -1,8 +1,8 @@
 """Archived log files, and the scan that turns them into a table of events.
 
 A ``files`` DataFrame has one row per file: ``source_id``, ``binlog_filename``, ``archived_at`` and either its
-``path`` and ``length`` or its ``content``. A file cannot be split, because only an event's length tells where the next one starts,
-so files are the unit of parallelism. Servers rotate them at 1 GiB at most.
+``content`` or its ``path`` and ``length``. A file cannot be split, because only an event's length tells where the next
+one starts, so files are the unit of parallelism. Servers rotate them at 1 GiB at most.
 """
 
 import io
@@ -56,7 +56,9 @@ def list_log_files(spark: SparkSession, folder: str, register: DataFrame | None
 def watch_log_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same files as a stream. Each is read once, so it must be complete when it appears."""
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**_LISTING_OPTIONS)
-    return _described((reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder))
+    return _described(
+        (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
+    )
 
 
 def _described(listing: DataFrame) -> DataFrame:

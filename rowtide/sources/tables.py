@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of values that are costly to decode, dealt out to all cores if it is stored in too few files to occupy them."""
+    """A table whose values are costly to decode, dealt out to all cores if it has too few files to occupy them."""
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)

@@ -20,9 +20,9 @@ from rowtide.streaming.runner import CATCH_UP, RunLimits, UnfinishedBatch, run_b
 class ArchiveChanges:
     """Decodes arriving files, in whatever order they come, into one table of changes for all source tables."""
 
-    _CHANGE_SCHEMA = """source_id BIGINT, binlog_filename STRING, binlog_position BIGINT, inner_ix INT, binlog_timestamp BIGINT,
-                        event_schema_name STRING, event_table_name STRING, event_type STRING, event_row_count INT,
-                        event_rows STRING"""
+    _CHANGE_SCHEMA = """source_id BIGINT, binlog_filename STRING, binlog_position BIGINT, inner_ix INT,
+                        binlog_timestamp BIGINT, event_schema_name STRING, event_table_name STRING, event_type STRING,
+                        event_row_count INT, event_rows STRING"""
     _FAULT_COLUMNS = {"start_position": "BIGINT", "type_code": "INT", "fault": "STRING", "body": "BINARY"}
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,7 +36,9 @@ class ArchiveChanges:
     def take_batch(self, files: DataFrame, number: int) -> None:
         """Changes and faults are stored by one write, so each file is read once and the two never disagree."""
         log = decoding.with_fault(decoding.decode_rows(scan_files(files, (*Event.ROWS, Event.PARTIAL_UPDATE))))
-        decoded = with_columns(log.where(f"{decoding.IS_DECODED} OR fault IS NOT NULL"), body="if(fault IS NULL, NULL, body)")
+        decoded = with_columns(
+            log.where(f"{decoding.IS_DECODED} OR fault IS NOT NULL"), body="if(fault IS NULL, NULL, body)"
+        )
         self._decoded.write(decoded, number)
 
     def changes(self) -> DataFrame:
@@ -68,13 +70,18 @@ class ArchiveExport:
         options, part = self._options, self._progress.next_part()
         earlier = self._progress.before(part)
         files = with_columns(files, file_seq=file_number("binlog_filename"))
-        behind = files.join(earlier.sources, "source_id").where(f"file_seq <= last_read.file_seq AND stream_batch < {stream_batch}")
+        behind = (
+            files.join(earlier.sources, "source_id")
+            .where(f"file_seq <= last_read.file_seq AND stream_batch < {stream_batch}")
+        )
         if late := behind.first():
             raise ValueError(f"source {late.source_id} went backwards: {late.binlog_filename} came after a later file")
 
         resume_at = coordinate("last_read.file_seq", "last_read.binlog_position")
         ranges = earlier.sources.selectExpr("source_id", f"{resume_at} AS range_start")
         root = ExportRoot(self.exports.spark, f"{self.exports.path}/part={part}")
-        self._progress.save(part, earlier, export_files(files, self._catalog, root, options, ranges, earlier), stream_batch)
+        self._progress.save(
+            part, earlier, export_files(files, self._catalog, root, options, ranges, earlier), stream_batch
+        )
         if options.stop and not with_range(files, options).where("file_seq >= range_stop.file_seq").isEmpty():
             raise UnfinishedBatch(f"stopped at {options.stop}")

@@ -36,12 +36,17 @@ BY_LOG_ORDER = DeliveryOrder(f"({BY_FILE.number} + binlog_position / (binlog_pos
 def play_tables(
     spark: SparkSession, data_dir: str, names: Sequence[str], folder: str, instalments: int, order: DeliveryOrder
 ) -> Iterator[str]:
-    """Deliver capture tables, in step with each other, to an inbox in a new ``folder``. Yield it after each instalment."""
-    tables, inbox = {name: read_table(spark, data_dir, name) for name in names}, f"{folder}/inbox"
+    """Deliver capture tables in step to an inbox in a new ``folder``. Yield the inbox after each instalment."""
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    inbox = f"{folder}/inbox"
     spans = _spans(union_all(*tables.values()), order)
 
     def prepare(name: str) -> None:
-        _cut(tables[name], spans, instalments, order).write.partitionBy("instalment").parquet(f"{folder}/prepared/{name}")
+        (
+            _cut(tables[name], spans, instalments, order).write
+            .partitionBy("instalment")
+            .parquet(f"{folder}/prepared/{name}")
+        )
 
     run_together(spark, *(partial(prepare, name) for name in names))
     for instalment in range(instalments):
@@ -54,14 +59,17 @@ def play_tables(
 
 def play_log_files(files: DataFrame, folder: str, instalments: int, order: DeliveryOrder) -> Iterator[str]:
     """Deliver a table of archived logs as files to an inbox in ``folder``. Yield it after each instalment."""
-    cut, inbox = _cut(files, _spans(files, order), instalments, order), f"{folder}/inbox"
+    cut = _cut(files, _spans(files, order), instalments, order)
+    inbox = f"{folder}/inbox"
     for instalment in range(instalments):
         write_log_files(cut.where(f"instalment = {instalment}"), inbox)
         yield inbox
 
 
 def _spans(rows: DataFrame, order: DeliveryOrder) -> DataFrame:
-    return aggregate(rows, order.per, span=struct(low=f"double(min({order.number}))", high=f"double(max({order.number}))"))
+    return aggregate(
+        rows, order.per, span=struct(low=f"double(min({order.number}))", high=f"double(max({order.number}))")
+    )
 
 
 def _cut(rows: DataFrame, spans: DataFrame, instalments: int, order: DeliveryOrder) -> DataFrame:

@@ -53,7 +53,9 @@ class FeedExport:
 
     def export_batch(self, packets: DataFrame, part: int) -> None:
         """Export one batch as one part, from the state before it. Doing so again replaces that part."""
-        spark, earlier, standing = self.exports.spark, self._progress.before(part), self._standing.read_latest(before=part)
+        spark = self.exports.spark
+        earlier = self._progress.before(part)
+        standing = self._standing.read_latest(before=part)
         root = ExportRoot(spark, f"{self.exports.path}/part={part}")
         with spilled(_placed(packets, standing, earlier)) as placed:
             usable = placed.where("fault IS NULL")

@@ -20,13 +20,15 @@ class SavedProgress:
         place_fields = ", ".join(f"{column}: {kind}" for column, kind in place.items())
         place_columns = ", ".join(f"{column} {kind}" for column, kind in {**place, "binlog_position": "BIGINT"}.items())
         self._sources = BatchTable(
-            spark, f"{folder}/sources", f"source_id BIGINT, last_read STRUCT<{place_fields}>, last_id BIGINT, stream_batch BIGINT"
+            spark,
+            f"{folder}/sources",
+            f"source_id BIGINT, last_read STRUCT<{place_fields}>, last_id BIGINT, stream_batch BIGINT",
         )
         self._versions = BatchTable(
             spark,
             f"{folder}/versions",
-            f"""source_id BIGINT, event_schema_name STRING, event_table_name STRING, binlog_filename STRING, {place_columns},
-                binlog_timestamp BIGINT, inserted_at TIMESTAMP,
+            f"""source_id BIGINT, event_schema_name STRING, event_table_name STRING, binlog_filename STRING,
+                {place_columns}, binlog_timestamp BIGINT, inserted_at TIMESTAMP,
                 column_types ARRAY<INT>, column_metas ARRAY<INT>, null_bits ARRAY<BOOLEAN>""",
         )
 

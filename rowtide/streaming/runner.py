@@ -28,12 +28,16 @@ class UnfinishedBatch(Exception):
     """Raised by a batch handler to end the run without an error, and have the next run offer the same batch again."""
 
 
-def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, limits: RunLimits) -> None:
+def run_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, limits: RunLimits
+) -> None:
     """Pass each micro-batch and its number to ``handle`` until the limits are reached.
 
     A batch in hand is always completed. If the handler fails, its own exception is raised here.
     """
-    busy, time_is_up, failures = threading.Lock(), threading.Event(), []
+    busy = threading.Lock()
+    time_is_up = threading.Event()
+    failures = []
 
     def guarded(batch: DataFrame, number: int) -> None:
         with busy:

@@ -66,7 +66,8 @@ class SchemaVersionFeed(StagedJob):
         self._versions = BatchTable(
             spark,
             f"{folder}/versions",
-            f"""{_PLACE}, {_TABLE}, schema_version STRING, version_no INT, previous_version STRING, binlog_timestamp BIGINT,
+            f"""{_PLACE}, binlog_timestamp BIGINT, {_TABLE},
+                schema_version STRING, version_no INT, previous_version STRING,
                 column_types ARRAY<INT>, column_metas ARRAY<INT>, null_bits ARRAY<BOOLEAN>""",
         )
 
@@ -113,7 +114,8 @@ class LagMonitor(FirstDeliveryJob):
     def __init__(self, spark: SparkSession, folder: str, period_seconds: int = 600):
         super().__init__(spark, folder)
         self._period_seconds = period_seconds
-        schema = "source_id BIGINT, period_start TIMESTAMP, event_count BIGINT, row_count BIGINT, min_lag BIGINT, max_lag BIGINT"
+        schema = """source_id BIGINT, period_start TIMESTAMP, event_count BIGINT, row_count BIGINT,
+                    min_lag BIGINT, max_lag BIGINT"""
         self._periods = UpsertTable(spark, f"{folder}/periods", schema, self._combine)
 
     def take_events(self, events: DataFrame, number: int) -> None:
@@ -193,13 +195,16 @@ class CommittedChanges(StagedJob):
         )
 
     def take_batch(self, deliveries: DataFrame, number: int) -> None:
-        place, held = LOG_ORDER.place, self._held.read_latest(before=number)
+        place = LOG_ORDER.place
+        held = self._held.read_latest(before=number)
         new = deliveries.join(aggregate(held, SOURCE, last_seen=f"max({place})"), "source_id", "left")
         offered = union_all(held, new.where(f"({place} <= last_seen) IS NOT TRUE").drop("last_seen"))
         events = keep_first(offered, [*SOURCE, *LOG_ORDER.columns], ["inserted_at"])
 
         open_from = f"max_by(if({is_type(*Event.OPENERS)}, {place}, NULL), if({IS_CONTROL_EVENT}, {place}, NULL))"
-        tails = aggregate(offered, SOURCE, hold_from=f"if({open_from}.file_seq = max(file_seq), {open_from}, max({place}))")
+        tails = aggregate(
+            offered, SOURCE, hold_from=f"if({open_from}.file_seq = max(file_seq), {open_from}, max({place}))"
+        )
         run_together(
             self.spark,
             lambda: self._released.write(transactions.committed_events(events), number),

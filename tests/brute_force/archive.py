@@ -1,4 +1,4 @@
-"""Jobs on archived files. Framing and bodies are read afresh here; row images come from the codec, tested on its own."""
+"""Jobs on archived files. Framing and bodies are read afresh here; row images come from the codec, tested apart."""
 
 import hashlib
 import json
@@ -19,7 +19,16 @@ from rowtide.codec.documents import compact_text
 from rowtide.codec.rows import RowDecoder
 from rowtide.model import EVENT_TYPE_NAMES
 from tests.brute_force import gtids
-from tests.brute_force.capture import EVENT_TYPES, changed_rows, compact, file_number, grouped, image, instant, rows_text
+from tests.brute_force.capture import (
+    EVENT_TYPES,
+    changed_rows,
+    compact,
+    file_number,
+    grouped,
+    image,
+    instant,
+    rows_text,
+)
 from tests.brute_force.schemas import unpacked
 
 _DECODERS = {rendering: RowDecoder(rendering) for rendering in ("json", "bytes")}
@@ -55,8 +64,13 @@ def read_map(event):
     event.table = tuple(body.text(body.number(1) + 1)[:-1] for _ in range(2))
     event.column_types = list(body.take(body.packed()))
     metadata = Cursor(body.take(body.packed()))
-    sizes = {**dict.fromkeys((4, 5, 17, 18, 19, 245, 249, 250, 251, 252, 255), 1), **dict.fromkeys((15, 16, 246, 247, 248, 254), 2)}
-    event.column_metas = [metadata.number(sizes.get(code, 0), "big" if code > 246 else "little") for code in event.column_types]
+    sizes = {
+        **dict.fromkeys((4, 5, 17, 18, 19, 245, 249, 250, 251, 252, 255), 1),
+        **dict.fromkeys((15, 16, 246, 247, 248, 254), 2),
+    }
+    event.column_metas = [
+        metadata.number(sizes.get(code, 0), "big" if code > 246 else "little") for code in event.column_types
+    ]
     event.null_bits = [bool(body.rest[n // 8] >> n % 8 & 1) for n in range(len(event.column_types))]
     event.layout = tuple(zip(event.column_types, event.column_metas, event.null_bits))
 
@@ -67,9 +81,9 @@ def bind_and_decode(events):
         event.table_id = int.from_bytes(event.body[:6], "little")
         if event.type_code == 19:
             read_map(event)
-            event.map = maps[event.table_id] = event
+            event.map = maps[event.body[:6]] = event
         elif event.type_code in (39, *EVENT_TYPES):
-            event.map = maps.get(event.table_id)
+            event.map = maps.get(event.body[:6])
             event.table = event.map and event.map.table
         if event.type_code in EVENT_TYPES:
             event.event_type = EVENT_TYPES[event.type_code]
@@ -109,7 +123,9 @@ def files(capture):
     found = sorted(capture.table("binlog_files"), key=lambda file: (file.source_id, file_number(file.binlog_filename)))
     for file in found:
         file.at, file.number = (file.source_id, file.binlog_filename), file_number(file.binlog_filename)
-        pieces, file.status, file.fault_offset = _cut(file.content, 4) if file.content[:4] == b"\xfebin" else ([], "bad_magic", 0)
+        pieces, file.status, file.fault_offset = (
+            _cut(file.content, 4) if file.content[:4] == b"\xfebin" else ([], "bad_magic", 0)
+        )
         description = next((raw[19:] for _, raw in pieces if raw[4] == 15), None)
         file.checksummed = bool(description) and description[description[71] :][:1] == b"\1"
         file.outer, file.events = [parse_event(raw, file.checksummed) for _, raw in pieces], []
@@ -187,20 +203,44 @@ def _undecodable(found):
 def _rows(capture, event_type):
     for event in changes(capture):
         for row_ix, (before, cells) in enumerate(event.rows if event.event_type == event_type else (), 1):
-            yield event, (*event.at, row_ix, event.binlog_timestamp, event.table_id, *event.table), image(before), image(cells)
+            yield (
+                event,
+                (*event.at, row_ix, event.binlog_timestamp, event.table_id, *event.table),
+                image(before),
+                image(cells),
+            )
 
 
 def event_log(capture):
     for event in events(capture):
-        header = event.binlog_timestamp, event.type_code, _type_name(event), event.server_id, event.event_length, event.event_flags
+        header = (
+            event.binlog_timestamp,
+            event.type_code,
+            _type_name(event),
+            event.server_id,
+            event.event_length,
+            event.event_flags,
+        )
         yield *event.at, event.start_position, *header, len(event.body), hashlib.md5(event.body).hexdigest()
 
 
 def integrity(capture):
     for file in files(capture):
-        failures = sum(file.checksummed and struct.pack("<I", zlib.crc32(event.raw[:-4])) != event.raw[-4:] for event in file.outer)
-        broken, partial = sum(event.inner is None for event in file.outer), sum(event.type_code == 39 for event in file.events)
-        yield *file.at, file.status, file.fault_offset, len(file.outer), failures, broken, _undecodable(file.events), partial
+        failures = sum(
+            file.checksummed and struct.pack("<I", zlib.crc32(event.raw[:-4])) != event.raw[-4:] for event in file.outer
+        )
+        broken = sum(event.inner is None for event in file.outer)
+        partial = sum(event.type_code == 39 for event in file.events)
+        yield (
+            *file.at,
+            file.status,
+            file.fault_offset,
+            len(file.outer),
+            failures,
+            broken,
+            _undecodable(file.events),
+            partial,
+        )
 
 
 def faults(capture):
@@ -220,7 +260,9 @@ def inserted_rows(capture):
 
 
 def updated_rows(capture):
-    return [(*lead, event.mask_before, event.mask, before, row) for event, lead, before, row in _rows(capture, "UPDATE")]
+    return [
+        (*lead, event.mask_before, event.mask, before, row) for event, lead, before, row in _rows(capture, "UPDATE")
+    ]
 
 
 def deleted_rows(capture):
@@ -304,11 +346,21 @@ def compressed_transactions(capture):
             if event.type_code == 40:
                 gtid = _gtid(previous) if previous and previous.type_code == 33 else None
                 sizes = [len(inner.rows) for inner in event.inner or () if inner.rows]
-                yield *event.at[:3], gtid, *event.sizes, event.inner is not None, len(event.inner or ()), len(sizes), sum(sizes)
+                yield (
+                    *event.at[:3],
+                    gtid,
+                    *event.sizes,
+                    event.inner is not None,
+                    len(event.inner or ()),
+                    len(sizes),
+                    sum(sizes),
+                )
 
 
 def statement_log(capture):
-    return [(*event.at, event.binlog_timestamp, event.type_code, *_statement(event)) for event in events(capture, 2, 29)]
+    return [
+        (*event.at, event.binlog_timestamp, event.type_code, *_statement(event)) for event in events(capture, 2, 29)
+    ]
 
 
 def transaction_markers(capture):
@@ -344,9 +396,16 @@ def file_catalog(capture):
         description, earlier = [None] * 4, None
         if event := _first(file, 15):
             body = Cursor(event.body)
-            description = body.number(2), body.text(50).rstrip("\0"), body.number(4), "CRC32" if file.checksummed else "NONE"
+            description = (
+                body.number(2),
+                body.text(50).rstrip("\0"),
+                body.number(4),
+                "CRC32" if file.checksummed else "NONE",
+            )
         if event := _first(file, 35):
-            earlier = ",".join(server + "".join(f":{a}-{b}" for _, a, b in spans) for server, spans in _stored_entries(event))
+            earlier = ",".join(
+                server + "".join(f":{a}-{b}" for _, a, b in spans) for server, spans in _stored_entries(event)
+            )
         successors = [(None, None), *(head_of(event) for event in file.outer if event.type_code == 4)]
         yield *file.at, file.number, *description, earlier, *successors[-1]
 
@@ -369,7 +428,9 @@ def continuity(capture):
                 link = "rotate"
             if _first(previous, 35) and _first(file, 35):
                 known = [_first(previous, 35), *(event for event in previous.events if event.type_code == 33)]
-                missing = gtids.size(gtids.minus(_spans(_first(file, 35)), [span for event in known for span in _spans(event)]))
+                missing = gtids.size(
+                    gtids.minus(_spans(_first(file, 35)), [span for event in known for span in _spans(event)])
+                )
             yield *file.at, previous.binlog_filename, file.number - previous.number - 1, link, missing
 
 

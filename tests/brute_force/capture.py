@@ -185,7 +185,8 @@ class Capture:
         found = []
         for event in self.events:
             for row_ix, (before, cells) in enumerate(event.rows, 1):
-                own, old = own_values(event, before, cells), before and masked(before, event.included_before)
+                own = own_values(event, before, cells)
+                old = before and masked(before, event.included_before)
                 key, old_key = self.row_key(event.table, own), self.row_key(event.table, before or cells)
                 if event.event_type == "DELETE":
                     halves = [("DELETE", key, None, own, None)]

@@ -34,7 +34,14 @@ def events(capture, placed_only=False):
 
 def file_attribution(capture):
     for event in events(capture):
-        yield event.source_id, event.place, event.binlog_filename, event.binlog_position, event.binlog_timestamp, event.type_code
+        yield (
+            event.source_id,
+            event.place,
+            event.binlog_filename,
+            event.binlog_position,
+            event.binlog_timestamp,
+            event.type_code,
+        )
 
 
 def table_map_lookup(capture):
@@ -50,7 +57,15 @@ def position_breaks(capture):
         for previous, event in pairwise(found):
             expected, start = previous.binlog_position, event.binlog_position - event.event_length
             if start != expected:
-                yield source_id, event.place, name, expected, start, "gap" if start > expected else "resend", abs(start - expected)
+                yield (
+                    source_id,
+                    event.place,
+                    name,
+                    expected,
+                    start,
+                    "gap" if start > expected else "resend",
+                    abs(start - expected),
+                )
 
 
 def silences(capture):
@@ -58,4 +73,11 @@ def silences(capture):
         for previous, row in pairwise(rows):
             if (silence := micros(row.received_at) - micros(previous.received_at)) > 10_000_000:
                 reconnected = _is_whole(row.packet) and row.packet[4] == 4 and row.packet[13:17] == bytes(4)
-                yield row.source_id, row.arrival, previous.received_at, row.received_at, silence // 5_000_000, reconnected
+                yield (
+                    row.source_id,
+                    row.arrival,
+                    previous.received_at,
+                    row.received_at,
+                    silence // 5_000_000,
+                    reconnected,
+                )

@@ -85,7 +85,9 @@ def _replicas(capture):
 
 
 def _openers(capture):
-    return grouped((event for event in capture.controls if event.type_code == 33 and event.gtid), lambda event: event.source_id)
+    return grouped(
+        (event for event in capture.controls if event.type_code == 33 and event.gtid), lambda event: event.source_id
+    )
 
 
 def reported_intervals(capture):
@@ -134,7 +136,12 @@ def containment(capture):
 
 
 def replica_progress(capture):
-    movements = {(False, False): "equal", (True, False): "advanced", (False, True): "regressed", (True, True): "diverged"}
+    movements = {
+        (False, False): "equal",
+        (True, False): "advanced",
+        (False, True): "regressed",
+        (True, True): "diverged",
+    }
     for replica, reports in _replicas(capture).items():
         yield reports[0].set_id, *replica, None, None, None, "first"
         for old, new in pairwise(reports):

@@ -92,7 +92,11 @@ def chain_breaks(capture):
             elif previous.kind == "DELETE":
                 kind = "write_on_deleted"
             else:
-                kind = len(write.old) == len(previous.values) and _unequal(write.old, previous.values) and "before_mismatch"
+                kind = (
+                    len(write.old) == len(previous.values)
+                    and _unequal(write.old, previous.values)
+                    and "before_mismatch"
+                )
             if kind:
                 yield *key, *write.event.at[1:], write.row_ix, kind, *previous.event.at[1:]
 

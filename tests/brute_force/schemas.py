@@ -42,7 +42,14 @@ def version_ranges(capture):
     ends = {_identity(version.previous): version.at[1:] for version in capture.versions if version.previous}
     for version in capture.versions:
         events, end = traffic[_identity(version)], ends.get(_identity(version), (None, None))
-        yield *_identity(version), version.number, *version.at[1:], *end, len(events), sum(len(event.rows) for event, _ in events)
+        yield (
+            *_identity(version),
+            version.number,
+            *version.at[1:],
+            *end,
+            len(events),
+            sum(len(event.rows) for event, _ in events),
+        )
 
 
 def column_layouts(capture):
@@ -50,7 +57,15 @@ def column_layouts(capture):
         for n, (code, meta, nullable) in enumerate(version.layout, 1):
             high, low = divmod(meta, 256)
             precision = {246: low, 16: high * 8 + low, 17: meta, 18: meta, 19: meta}.get(code)
-            yield *_identity(version), n, code, *unpacked(code, meta), precision, high if code == 246 else None, nullable
+            yield (
+                *_identity(version),
+                n,
+                code,
+                *unpacked(code, meta),
+                precision,
+                high if code == 246 else None,
+                nullable,
+            )
 
 
 def schema_diffs(capture):
@@ -64,7 +79,9 @@ def schema_diffs(capture):
 
 
 def change_statements(capture):
-    alters = [event for event in capture.controls if event.type_code == 2 and "ALTER TABLE" in (event.sql_text or "").upper()]
+    alters = [
+        event for event in capture.controls if event.type_code == 2 and "ALTER TABLE" in (event.sql_text or "").upper()
+    ]
     for version in capture.versions:
         if version.previous:
             schema, table = version.table
@@ -72,7 +89,9 @@ def change_statements(capture):
                 (*event.at[1:], event.sql_text)
                 for event in alters
                 if event.source_id == version.source_id and version.previous_map.place < event.place < version.place
-                if f"`{schema}`.`{table}`" in event.sql_text or (f"`{table}`" in event.sql_text and event.default_schema == schema)
+                if f"`{schema}`.`{table}`" in event.sql_text or (
+                    f"`{table}`" in event.sql_text and event.default_schema == schema
+                )
             ]
             yield *_identity(version), *(candidates[-1] if candidates else [None] * 3)
 

@@ -24,9 +24,12 @@ def archive_export(capture):
 def feed_export(capture):
     events = list(feed.events(capture, placed_only=True))
     sendings = grouped(
-        (event for event in events if event.rows), lambda event: (event.source_id, event.binlog_filename, event.binlog_position)
+        (event for event in events if event.rows),
+        lambda event: (event.source_id, event.binlog_filename, event.binlog_position),
+    )
+    return exported(
+        capture, [copies[0] for copies in sendings.values()], [event for event in events if event.type_code == 19]
     )
-    return exported(capture, [copies[0] for copies in sendings.values()], [event for event in events if event.type_code == 19])
 
 
 def schema_versions(capture):

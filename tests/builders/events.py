@@ -25,7 +25,9 @@ def format_description(checksummed=True):
 def table_map(table_id, table, layout):
     names = b"".join(bytes([len(name.encode())]) + name.encode() + b"\0" for name in table)
     sizes = {**dict.fromkeys((4, 5, 17, 18, 19, 245, 252, 255), 1), **dict.fromkeys((15, 16, 246, 254), 2)}
-    metadata = b"".join(meta.to_bytes(sizes.get(code, 0), "big" if code == 254 else "little") for code, meta, _ in layout)
+    metadata = b"".join(
+        meta.to_bytes(sizes.get(code, 0), "big" if code == 254 else "little") for code, meta, _ in layout
+    )
     codes, _, nullable = zip(*layout)
     columns = packed(len(layout)) + bytes(codes) + packed(len(metadata)) + metadata + bitmap(nullable)
     return 19, little(table_id, 8) + names + columns + b"\x01\x01\x00"
@@ -34,7 +36,9 @@ def table_map(table_id, table, layout):
 def rows_event(code, table_id, layout, rows, included=None, included_before=None, all_hex=False):
     """``rows`` are (before, cells), the cells being JSON texts and ``before`` None unless this is an update."""
     masks = [mask or [True] * len(layout) for mask in ([included_before, included] if code in (24, 31) else [included])]
-    body = little(table_id, 8) + (b"\x04\0ab" if code >= 30 else b"") + packed(len(layout)) + b"".join(map(bitmap, masks))
+    body = (
+        little(table_id, 8) + (b"\x04\0ab" if code >= 30 else b"") + packed(len(layout)) + b"".join(map(bitmap, masks))
+    )
     for row in rows:
         for cells, mask in zip(row[-len(masks) :], masks):
             logged = [(column, cell) for column, cell, flag in zip(layout, cells, mask) if flag]
@@ -45,7 +49,14 @@ def rows_event(code, table_id, layout, rows, included=None, included_before=None
 
 def query(sql, schema="", exec_time=0):
     status = b"\x00\x01\x02"
-    return 2, struct.pack("<IIBHH", 2**32 - 1, exec_time, len(schema.encode()), 0, 3) + status + schema.encode() + b"\0" + sql
+    return (
+        2,
+        struct.pack("<IIBHH", 2**32 - 1, exec_time, len(schema.encode()), 0, 3)
+        + status
+        + schema.encode()
+        + b"\0"
+        + sql,
+    )
 
 
 def rows_query(sql):
@@ -60,7 +71,9 @@ def gtid(text):
 def previous_gtids(entries):
     body = little(len(entries), 8)
     for server, spans in entries:
-        body += uuid.UUID(server).bytes + little(len(spans), 8) + b"".join(struct.pack("<QQ", a, b + 1) for a, b in spans)
+        body += (
+            uuid.UUID(server).bytes + little(len(spans), 8) + b"".join(struct.pack("<QQ", a, b + 1) for a, b in spans)
+        )
     return 35, body
 
 
@@ -86,7 +99,10 @@ def framed(event, start=0, timestamp=MOMENT, checksummed=True):
 def compressed(events):
     plain = b"".join(framed(event, checksummed=False) for event in events)
     data = zstandard.compress(plain)
-    fields = (packed(field) + packed(len(packed(value))) + packed(value) for field, value in ((2, 0), (3, len(plain)), (1, len(data))))
+    fields = (
+        packed(field) + packed(len(packed(value))) + packed(value)
+        for field, value in ((2, 0), (3, len(plain)), (1, len(data)))
+    )
     return 40, b"".join(fields) + b"\0" + data
 
 
@@ -97,7 +113,9 @@ def log_file(events, checksummed=True):
     return content
 
 
-def inserting(number, table=("shop", "notes"), layout=(BIGINT, VARCHAR), server="0" * 8 + "-0000" * 3 + "-" + "0" * 11 + "a"):
+def inserting(
+    number, table=("shop", "notes"), layout=(BIGINT, VARCHAR), server="0" * 8 + "-0000" * 3 + "-" + "0" * 11 + "a"
+):
     """The events of a transaction that inserts one row with the given id."""
     cells = [str(number), *['"note"'] * (len(layout) - 1)]
     change = [table_map(7, table, layout), rows_event(30, 7, layout, [(None, cells)])]

@@ -127,7 +127,9 @@ class OddCapture:
 
     def _cells(self, columns, mask=None):
         return [
-            "null" if (mask and not mask[n]) or (column.name != "id" and self._chance(0.15)) else self._pick(*column.cells)
+            "null"
+            if (mask and not mask[n]) or (column.name != "id" and self._chance(0.15))
+            else self._pick(*column.cells)
             for n, column in enumerate(columns)
         ]
 
@@ -137,17 +139,23 @@ class OddCapture:
         columns = TABLES[table][0]
         columns = self._pick(*[columns] * 8, columns[:-1] or columns, [*columns, PRICE])
         code = self._pick(23, 30, 24, 31, 31, 31, 25, 32)
-        before, after = ([n == 0 or self._chance(share) for n in range(len(columns))] for share in self.random.choices((1, 0.4), k=2))
+        before, after = (
+            [n == 0 or self._chance(share) for n in range(len(columns))] for share in self.random.choices((1, 0.4), k=2)
+        )
         rows = []
         for _ in range(self._pick(1, 1, 2, 3)):
             old = self._cells(columns)
             new = [kept if self._chance(0.8) else other for kept, other in zip(old, self._cells(columns))]
-            old, new = ([cell if flag else "null" for cell, flag in zip(*side)] for side in ((old, before), (new, after)))
+            old, new = (
+                [cell if flag else "null" for cell, flag in zip(*side)] for side in ((old, before), (new, after))
+            )
             rows.append((old if code in (24, 31) else None, new))
         return table, layout_of(columns), {"code": code, "rows": rows, "included": after, "included_before": before}
 
     def _gtid(self):
-        return f"{self._pick(*SERVERS)}:{self._pick(0, LAST_NUMBER, 2**20, 2**20 - 1, *self.random.sample(range(40), 12))}"
+        return (
+            f"{self._pick(*SERVERS)}:{self._pick(0, LAST_NUMBER, 2**20, 2**20 - 1, *self.random.sample(range(40), 12))}"
+        )
 
     def _stage(self, source_id):
         place = {"file": 999_998, "source_id": source_id, "timestamp": MOMENT - 70_000}
@@ -161,17 +169,29 @@ class OddCapture:
                 self.tables[name].append(build(position, **fields, **place, delay=delay + later))
 
         for _ in range(self.size):
-            add("control_events", staged_event, **self._pick({"type_code": 34}, *[{"type_code": 33, "gtid": self._gtid()}] * 5))
+            add(
+                "control_events",
+                staged_event,
+                **self._pick({"type_code": 34}, *[{"type_code": 33, "gtid": self._gtid()}] * 5),
+            )
             for _ in range(self._pick(0, 1, 1, 1, 2, 4)):
                 table, layout, change = self._change()
                 add("table_maps", staged_map, layout=layout, table=table)
                 add("row_events", staged_rows, **change, table=table)
             schema, name = self._pick(*TABLES)
-            sql = self._pick(f"alter table `{name}` ADD x int", f"ALTER TABLE `{schema}`.`{name}` DROP x", f"ANALYZE `{name}`")
+            sql = self._pick(
+                f"alter table `{name}` ADD x int", f"ALTER TABLE `{schema}`.`{name}` DROP x", f"ANALYZE `{name}`"
+            )
             statement = {"type_code": 2, "sql_text": sql, "default_schema": self._pick(schema, "")}
             add("control_events", staged_event, **self._pick(statement, *[{"type_code": 16, "xid": position % 7}] * 2))
             if self._chance(0.1):
-                add("control_events", staged_event, type_code=4, next_filename=f"db.a-bin.{place['file'] + 1}", next_position=4)
+                add(
+                    "control_events",
+                    staged_event,
+                    type_code=4,
+                    next_filename=f"db.a-bin.{place['file'] + 1}",
+                    next_position=4,
+                )
                 place["file"], position = place["file"] + self._pick(1, 1, 70), 4
 
     def _catalog(self):
@@ -189,8 +209,17 @@ class OddCapture:
             (table, layout, change), table_id = self._change(), self._pick(1, 2, 2**48 - 1)
             announced = self._pick(*[layout] * 14, [*layout, (3, 0, True)], [(14, 0, True), *layout[1:]])
             code, body = encode.rows_event(table_id=table_id, layout=layout, **change)
-            found += [encode.rows_query(b"UPDATE t SET a = '\xff\xe2\x82'"), encode.table_map(table_id, table, announced)]
-            found += self._pick(*[[(code, body)]] * 12, [(code, body)] * 2, [(code, body[:-1])], [(code, b"\x09" + body[1:])], [(39, body)])
+            found += [
+                encode.rows_query(b"UPDATE t SET a = '\xff\xe2\x82'"),
+                encode.table_map(table_id, table, announced),
+            ]
+            found += self._pick(
+                *[[(code, body)]] * 12,
+                [(code, body)] * 2,
+                [(code, body[:-1])],
+                [(code, b"\x09" + body[1:])],
+                [(39, body)],
+            )
         xa_id = self._pick(b"a", b"\xff")
         decision = self._pick(b"XA COMMIT", b"xa rollback") + b" X'%s',X'',1" % xa_id.hex().encode()
         endings = encode.xa_prepare(xa_id, one_phase=self._chance(0.2)), encode.query(decision), (77, b"")
@@ -200,19 +229,28 @@ class OddCapture:
         files = []
         for source_id, number in ((10 + n % 2, 999_995 + n) for n in range(self.size // 3)):
             name = f"my_log.{number + self._pick(2, 2, 1)}"
-            earlier = [(server, [(30, LAST_NUMBER), (1, self._pick(1, 9))][: self._pick(0, 1, 2)]) for server in SERVERS[::-1]]
+            earlier = [
+                (server, [(30, LAST_NUMBER), (1, self._pick(1, 9))][: self._pick(0, 1, 2)]) for server in SERVERS[::-1]
+            ]
             found = [encode.previous_gtids(earlier[: self._pick(0, 1, 2, 2)])] * self._chance(0.8)
             for _ in range(self._pick(0, 4, 6)):
                 inner = self._transaction()
                 packed = encode.compressed(inner)
                 found += [self._pick((34, bytes(25)), *[encode.gtid(self._gtid())] * 4)]
                 found += self._pick(*[inner] * 5, *[[packed]] * 3, [(40, packed[1][:-2])])
-            content = encode.log_file(found + self._pick([], [(3, b"")], *[[encode.rotate(name)]] * 3), checksummed=source_id == 10)
+            content = encode.log_file(
+                found + self._pick([], [(3, b"")], *[[encode.rotate(name)]] * 3), checksummed=source_id == 10
+            )
             damaged = content[:-3], content + bytes(40), content + b"\1", content[:30] + b"x" + content[31:]
             files.append((source_id, number, self._pick(*[content] * 4, *damaged)))
         files += [(10, 7, b""), (11, 8, b"\xfebin"), (12, 1, b"not a log")]
         return [
-            {"source_id": source_id, "binlog_filename": f"my_log.{number}", "archived_at": self._moment(), "content": content}
+            {
+                "source_id": source_id,
+                "binlog_filename": f"my_log.{number}",
+                "archived_at": self._moment(),
+                "content": content,
+            }
             for source_id, number, content in files
         ]
 
@@ -228,13 +266,17 @@ class OddCapture:
             for event in [encode.gtid(self._gtid()), *self._transaction()]:
                 sent.append(encode.framed(event, position, MOMENT + step))
                 position += len(sent[-1])
-            packets += sent + self._pick([], [], [encode.framed((27, b"feed.0"), 4)], packets[-40:-25] if step > 20 else [])
+            packets += (
+                sent + self._pick([], [], [encode.framed((27, b"feed.0"), 4)], packets[-40:-25] if step > 20 else [])
+            )
         rows, arrival, received_at = [], 0, instant(MOMENT)
         for packet in packets:
             arrival += self._pick(*[1] * 30, 200_000)
             received_at += timedelta(seconds=self._pick(*[0.5] * 9, -1, 10, 10.000001, 60))
             row = {"source_id": source_id, "arrival": arrival, "received_at": received_at}
-            rows += [{**row, "packet": self._pick(*[packet] * 40, packet[:-1], packet[:7], b"")}] * self._pick(*[1] * 30, 0, 2, 2)
+            rows += [{**row, "packet": self._pick(*[packet] * 40, packet[:-1], packet[:7], b"")}] * self._pick(
+                *[1] * 30, 0, 2, 2
+            )
         return rows
 
     def _snapshots(self):
@@ -242,7 +284,15 @@ class OddCapture:
         for key in ("1", "2", "3", "-4", "99"):
             event = self._pick(*(event for event in self.tables["row_events"] if event["source_id"] == 1))
             image = staged_rows(0, 30, [(None, [key, *self._cells(columns[1:])])])["event_rows"][1:-1]
-            rows += [{**event, "event_schema_name": "shop", "event_table_name": "baskets", "row_key": f"[{key}]", "row_image": image}] * 2
+            rows += [
+                {
+                    **event,
+                    "event_schema_name": "shop",
+                    "event_table_name": "baskets",
+                    "row_key": f"[{key}]",
+                    "row_image": image,
+                }
+            ] * 2
         return rows
 
     def _run(self, run_id):
@@ -253,7 +303,9 @@ class OddCapture:
             "source_id": self._pick(1, 1, 2, 9),
             "from_file": self._pick(None, "", "x.5", *[start["binlog_filename"]] * 6, "a:b.1"),
             "from_position": self._pick(None, -5, start["start_position"], start["start_position"] + 1),
-            "stop_at": self._pick(None, None, "", name, *[f"{name}:{position}"] * 3, f"x.{10**30}:{10**30}", f"{name}:"),
+            "stop_at": self._pick(
+                None, None, "", name, *[f"{name}:{position}"] * 3, f"x.{10**30}:{10**30}", f"{name}:"
+            ),
             "excluded_dbs": self._pick(None, "", "tmp , Shop,", "lab"),
             "excluded_objects": self._pick(None, "shop.*", " *.baskets,crm.payments"),
             "include_event_types": self._pick(None, None, None, "", "extupdaterows , WRITEROWS", "Unknown", "Rows"),
@@ -276,7 +328,9 @@ class OddCapture:
         return {"set_id": set_id, **replica, "polled_at": polled_at, "gtid_set": self._set()}
 
     def _edit(self, update_id):
-        kind, text = self._pick(*[("add", self._gtid())] * 6, ("put", self._entry()), (self._pick("add", "put"), self._set()))
+        kind, text = self._pick(
+            *[("add", self._gtid())] * 6, ("put", self._entry()), (self._pick("add", "put"), self._set())
+        )
         set_id = self._pick(0, 1, 1, 1, 999, self.random.randrange(self.size))
         return {"update_id": update_id << 17, "set_id": set_id, "update_kind": kind, "gtid_text": text}
 

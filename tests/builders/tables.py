@@ -75,5 +75,8 @@ def staged_map(position, layout, table=NOTES, **place):
 
 def staged_rows(position, code, rows, included=None, included_before=None, table=NOTES, **place):
     everything = [True] * len(rows[0][1])
-    masks = {"included": included or everything, "included_before": (included_before or everything) if code in (24, 31) else None}
+    masks = {
+        "included": included or everything,
+        "included_before": (included_before or everything) if code in (24, 31) else None,
+    }
     return staged_event(position, table=table, type_code=code, event_rows=rows_text(rows), **masks, **place)

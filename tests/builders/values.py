@@ -16,7 +16,13 @@ def little(number, size):
 
 
 def packed(number):
-    return bytes([number]) if number < 251 else b"\xfc" + little(number, 2) if number < 65536 else b"\xfe" + little(number, 8)
+    return (
+        bytes([number])
+        if number < 251
+        else b"\xfc" + little(number, 2)
+        if number < 65536
+        else b"\xfe" + little(number, 8)
+    )
 
 
 def decimal_bytes(text, precision, scale):
@@ -66,13 +72,20 @@ def _container(node, large):
     start = 2 * word + len(keys) * (word + 2) + len(node) * (word + 1)
     entries, heap = b"", b""
     for key in keys:
-        entries, heap = entries + little(start + len(heap), word) + little(len(key), 2), heap + key
+        entries = entries + little(start + len(heap), word) + little(len(key), 2)
+        heap = heap + key
     for value in (_tagged(member[1] if is_object else member, large) for member in node):
         if 4 <= value[0] <= (8 if large else 6):
             entries += value.ljust(word + 1, b"\0")
         else:
             entries, heap = entries + value[:1] + little(start + len(heap), word), heap + value[1:]
-    return bytes([(0 if is_object else 2) + large]) + little(len(node), word) + little(start + len(heap), word) + entries + heap
+    return (
+        bytes([(0 if is_object else 2) + large])
+        + little(len(node), word)
+        + little(start + len(heap), word)
+        + entries
+        + heap
+    )
 
 
 def _string_bytes(text):
@@ -86,7 +99,8 @@ def _string_bytes(text):
 
 def _temporal_bytes(code, meta, text):
     whole, _, micros = text.partition(".")
-    fields, fraction_size = [int(field) for field in re.findall(r"\d+", whole)], (meta + 1) // 2
+    fields = [int(field) for field in re.findall(r"\d+", whole)]
+    fraction_size = (meta + 1) // 2
     fraction = int(micros[: 2 * fraction_size] or 0).to_bytes(fraction_size)
     sign = -1 if text.startswith("-") else 1
     clock = fields[-3] << 12 | fields[-2] << 6 | fields[-1]

@@ -11,7 +11,9 @@ from tests.builders.tables import write_tables
 @pytest.fixture(scope="session")
 def spark():
     """The time zone is deliberately not UTC: no result may depend on it."""
-    session = local_session(settings={"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Pacific/Chatham"})
+    session = local_session(
+        settings={"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Pacific/Chatham"}
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -15,7 +15,8 @@ from tests.comparing import assert_rows, rows_of
 
 def test_cells_and_images_keep_their_text_whatever_it_imitates(spark):
     images = [[left, right] for left in DOCUMENTS + TEXTS for right in DOCUMENTS]
-    inserts, updates = [(None, cells) for cells in images], list(zip(images, reversed(images)))
+    inserts = [(None, cells) for cells in images]
+    updates = list(zip(images, reversed(images)))
     row_events = frame(spark, "row_events", [staged_rows(10, 30, inserts), staged_rows(20, 31, updates)])
     assert rows_of(changes.explode_cells(row_events), "cells_before", "cells") == inserts + updates
     nested = changes.nest_rows(changes.explode_rows(row_events), ["binlog_position"])
@@ -33,7 +34,11 @@ def test_the_catalog_decides_names_and_width(spark):
     assert rows_of(named, "id", "schema_version", "event_rows") == [
         (1, None, '[{"COLUMN_1":1}]'),
         (2, "db.a-bin.000001.20", r'[{"id":"1","a.\"é\"\\":null}]'),
-        (3, "db.a-bin.000001.20", r'[{"before":{"id":1,"a.\"é\"\\":1.50},"after":{"id":1,"a.\"é\"\\":{"COLUMN_1":2}}}]'),
+        (
+            3,
+            "db.a-bin.000001.20",
+            r'[{"before":{"id":1,"a.\"é\"\\":1.50},"after":{"id":1,"a.\"é\"\\":{"COLUMN_1":2}}}]',
+        ),
     ]
 
 
@@ -85,7 +90,10 @@ def test_operators_for_staged_events_work_on_an_archive(spark):
 
 
 def test_a_catalog_from_information_schema(spark):
-    names = "TABLE_SCHEMA TABLE_NAME COLUMN_NAME COLUMN_TYPE IS_NULLABLE COLUMN_KEY COLUMN_DEFAULT EXTRA ORDINAL_POSITION".split()
-    columns = [("shop", "notes", f"c{n}", "int", "NO", "PRI" if n in (2, 10) else "", "0", "", n) for n in range(11, 0, -1)]
+    names = """TABLE_SCHEMA TABLE_NAME COLUMN_NAME COLUMN_TYPE IS_NULLABLE COLUMN_KEY COLUMN_DEFAULT EXTRA
+               ORDINAL_POSITION""".split()
+    columns = [
+        ("shop", "notes", f"c{n}", "int", "NO", "PRI" if n in (2, 10) else "", "0", "", n) for n in range(11, 0, -1)
+    ]
     catalog = describe_tables(from_information_schema(spark.createDataFrame(columns, names)))
     assert rows_of(catalog, "column_names", "key_ordinals") == [([f"c{n}" for n in range(1, 12)], [2, 10])]

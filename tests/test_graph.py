@@ -20,7 +20,9 @@ def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, edges_per_t
     links = [*pairwise(range(1500)), *((2000, n) for n in range(2001, 2300))]
     links += [tuple(draw.sample(range(3000, 3400), 2)) for _ in range(200)]
     edges = [(1, str(a), str(b)) for a, b in links] + [(2, "0", "2000")]
-    labelled = connected_components(spark.createDataFrame(edges, "scope INT, node STRING, other STRING"), ["scope"], edges_per_task)
+    labelled = connected_components(
+        spark.createDataFrame(edges, "scope INT, node STRING, other STRING"), ["scope"], edges_per_task
+    )
 
     found = [sorted(row[:2] for row in rows) for rows in grouped(rows_of(labelled), lambda row: row[::2]).values()]
     ends = [{(scope, a), (scope, b)} for scope, a, b in edges]
@@ -29,12 +31,19 @@ def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, edges_per_t
 
 
 def test_chains_are_followed_to_their_ends(spark):
-    nodes = spark.range(700).selectExpr("1 AS scope", "id AS node", "if(id % 300 = 0, NULL, id - 1) AS parent", "id AS origin")
-    assert_rows(follow_chains(nodes, ["scope"]).select("node", "origin", "depth"), [(n, n - n % 300, n % 300 + 1) for n in range(700)])
+    nodes = (
+        spark.range(700)
+        .selectExpr("1 AS scope", "id AS node", "if(id % 300 = 0, NULL, id - 1) AS parent", "id AS origin")
+    )
+    assert_rows(
+        follow_chains(nodes, ["scope"]).select("node", "origin", "depth"),
+        [(n, n - n % 300, n % 300 + 1) for n in range(700)],
+    )
 
 
 @pytest.mark.parametrize(
-    ("operator", "twin"), [(dependencies.replay_levels, replay.levels), (dependencies.conflict_groups, replay.conflict_groups)]
+    ("operator", "twin"),
+    [(dependencies.replay_levels, replay.levels), (dependencies.conflict_groups, replay.conflict_groups)],
 )
 def test_replay_plans_do_not_depend_on_how_much_a_task_may_hold(spark, odd, operator, twin):
     tables = (read(spark, odd.folder) for read in (staged.row_events, staged.control_events, read_catalog))

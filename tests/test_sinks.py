@@ -19,7 +19,10 @@ from tests.comparing import assert_rows
 def test_text_formats_keep_every_value(spark, tmp_path, file_format):
     texts = [None, "", " padded ", 'a,"b"\\', "two\nlines\r\n", "\\N", "null", "#", "é😀"]
     written = [(text, datetime(2024, 9, 28, 14, 0, 0, n + 1, UTC)) for n, text in enumerate(texts)]
-    assert_rows(file_format.write_and_read(spark.createDataFrame(written, "text STRING, at TIMESTAMP"), f"{tmp_path}/out"), written)
+    assert_rows(
+        file_format.write_and_read(spark.createDataFrame(written, "text STRING, at TIMESTAMP"), f"{tmp_path}/out"),
+        written,
+    )
 
 
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):
@@ -34,7 +37,9 @@ def test_an_unfinished_batch_is_not_read(spark, tmp_path):
 
 
 def test_upserts_count_once_across_compactions_and_repeats(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id BIGINT, n BIGINT", lambda rows: aggregate(rows, ["id"], n="sum(n)"), compact_every=2)
+    table = UpsertTable(
+        spark, str(tmp_path), "id BIGINT, n BIGINT", lambda rows: aggregate(rows, ["id"], n="sum(n)"), compact_every=2
+    )
     for number in (0, 1, 1, 2, 2, 3, 4):
         table.upsert(spark.range(number + 1).selectExpr("id", "1L AS n"), number)
     assert_rows(table.read(), [(key, 5 - key) for key in range(5)])

@@ -13,7 +13,11 @@ from tests.comparing import rows_of
 def for_sqlite(statement):
     """SQLite spells three things differently: escapes in strings, null-safe equality and single-row changes."""
     escapes = {"n": "\n", "r": "\r", "'": "''", "\\": "\\"}
-    statement = re.sub(r"\\(.)", lambda found: escapes[found[1]], statement).replace("<=>", "IS").removeprefix("USE `shop`; ")
+    statement = (
+        re.sub(r"\\(.)", lambda found: escapes[found[1]], statement)
+        .replace("<=>", "IS")
+        .removeprefix("USE `shop`; ")
+    )
     return re.sub(r"(?s) WHERE (.*) LIMIT 1;", r" WHERE rowid = (SELECT min(rowid) FROM notes WHERE \1);", statement)
 
 
@@ -41,12 +45,19 @@ def test_executing_the_script_rebuilds_the_table(spark, tmp_path):
             tables["row_events"].append(staged_rows(start + 20, *step[1:]))
             tables["control_events"] += [staged_event(start + 30, type_code=16, xid=1)] * (step is not steps[-1])
     catalog = catalog_rows(NOTES, {"id": "bigint", "note": "text", "stars": "int unsigned"})
-    script = replay.script(spark, write_tables(tmp_path, table_columns=catalog, **tables)).orderBy("statement_no").collect()
+    script = (
+        replay.script(spark, write_tables(tmp_path, table_columns=catalog, **tables))
+        .orderBy("statement_no")
+        .collect()
+    )
 
     database = sqlite3.connect(":memory:", autocommit=True)
     database.executescript("ATTACH ':memory:' AS shop; CREATE TABLE shop.notes (id, text);")
     database.executescript("\n".join(for_sqlite(row.statement) for row in script if row.statement_kind != "SET"))
-    assert database.execute("SELECT id, note, stars FROM notes ORDER BY id").fetchall() == [(1, awkward, 2**32 - 1), (20, "moved", 4)]
+    assert (
+        database.execute("SELECT id, note, stars FROM notes ORDER BY id").fetchall()
+        == [(1, awkward, 2**32 - 1), (20, "moved", 4)]
+    )
     database.close()
 
 
@@ -68,7 +79,9 @@ def test_literals(spark):
 
 def test_the_script_has_every_committed_row_once_and_in_order(spark, capture):
     script = grouped(replay.script(spark, capture.folder).orderBy("statement_no").collect(), lambda row: row.source_id)
-    committed = (found for found in capture.transactions if found.events and found.closer and found.closer.type_code == 16)
+    committed = (
+        found for found in capture.transactions if found.events and found.closer and found.closer.type_code == 16
+    )
     for source_id, transactions in grouped(committed, lambda found: found.opener.source_id).items():
         expected = []
         for found in transactions:
@@ -77,7 +90,9 @@ def test_the_script_has_every_committed_row_once_and_in_order(spark, capture):
         assert [row.statement_no for row in rows] == list(range(1, len(rows) + 1))
         assert all(row.statement.startswith("--") or row.statement.endswith(";") for row in rows)
         assert expected == [
-            row.statement_kind if row.statement_kind in ("BEGIN", "COMMIT") else (row.binlog_filename, row.binlog_position)
+            row.statement_kind
+            if row.statement_kind in ("BEGIN", "COMMIT")
+            else (row.binlog_filename, row.binlog_position)
             for row in rows
             if row.statement_kind not in ("SET", "DDL")
         ]

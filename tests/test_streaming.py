@@ -73,7 +73,9 @@ def test_the_time_limit_lets_the_batch_in_hand_finish_and_loses_none(spark, inbo
             time.sleep(seconds_per_batch)
             seen.extend(rows_of(batch, "binlog_filename"))
 
-        run_batches(watch_log_files(spark, str(inbox), files_per_batch=1), handle, str(inbox.parent / "checkpoint"), limits)
+        run_batches(
+            watch_log_files(spark, str(inbox), files_per_batch=1), handle, str(inbox.parent / "checkpoint"), limits
+        )
 
     run(4, RunLimits(max_seconds=3, follow=True))
     assert len(seen) <= 1 and not spark.streams.active
@@ -92,10 +94,15 @@ def test_a_damaged_file_does_not_stop_the_change_stream(spark, inbox):
 
 
 def test_a_feed_keeps_its_file_and_maps_between_batches_and_drops_resent_events(spark, tmp_path):
-    table_map, first, second = framed(inserting(1)[2], 100), framed(inserting(10)[3], 200), framed(inserting(20)[3], 300)
+    table_map = framed(inserting(1)[2], 100)
+    first = framed(inserting(10)[3], 200)
+    second = framed(inserting(20)[3], 300)
     batches = [{1: first, 2: framed(rotate("bin.1")), 3: table_map, 4: first}, {5: first, 6: second[:-1], 7: second}]
     for number in (0, 1, 1):
-        packets = [{"source_id": 1, "arrival": n, "received_at": instant(MOMENT), "packet": data} for n, data in batches[number].items()]
+        packets = [
+            {"source_id": 1, "arrival": n, "received_at": instant(MOMENT), "packet": data}
+            for n, data in batches[number].items()
+        ]
         job = FeedExport(spark, str(tmp_path), notes_catalog(spark))
         job.export_batch(frame(spark, "feed_packets", packets), number)
     assert exported(job.exports) == [(1, 10), (2, 20)]
@@ -126,7 +133,9 @@ def test_a_transaction_is_held_across_batches_until_it_commits(spark, tmp_path):
     assert take_each_twice(job, batch([first], [opener]), batch([first, second], [])).isEmpty()
     job.take_batch(batch([], [commit]), 2)
     job.take_batch(batch([first, second], [opener, commit]), 3)
-    assert_rows(job.result().select("binlog_position", "xid", "event_no", "event_total"), [(20, 9, 1, 2), (30, 9, 2, 2)])
+    assert_rows(
+        job.result().select("binlog_position", "xid", "event_no", "event_total"), [(20, 9, 1, 2), (30, 9, 2, 2)]
+    )
 
 
 def test_a_late_write_does_not_revive_a_deleted_row(spark, tmp_path):
@@ -137,7 +146,9 @@ def test_a_late_write_does_not_revive_a_deleted_row(spark, tmp_path):
 
 
 def test_a_late_event_revises_its_period_and_a_repeat_does_not(spark, tmp_path):
-    prompt, repeat, late = (staged_rows(at, 30, [(None, ["1"])], delay=delay) for at, delay in ((10, 1), (10, 9000), (20, 5000)))
+    prompt, repeat, late = (
+        staged_rows(at, 30, [(None, ["1"])], delay=delay) for at, delay in ((10, 1), (10, 9000), (20, 5000))
+    )
     batches = frame(spark, "row_events", [prompt]), frame(spark, "row_events", [repeat, late])
     periods = take_each_twice(staged.LagMonitor(spark, str(tmp_path)), *batches)
     assert rows_of(periods, "event_count", "min_lag", "max_lag") == [(2, 10**6, 5000 * 10**6)]

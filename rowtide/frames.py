@@ -30,11 +30,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by key expressions, and keep Spark from merging the partitions however few bytes they hold.
+    """Partition by keys, and keep Spark from merging the partitions however few bytes they hold.
 
     This is for writing one folder per key, which takes time per folder rather than per byte.
     """
-    return rows.repartition(shuffle_partitions(rows), *map(F.expr, keys))
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def spread_in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same for keys whose rows may be many: partitions are ranges of even size, and sorted."""
+    return rows.repartitionByRange(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
 
 
 def union_all(*parts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rowtide.frames import aggregate, with_columns
 from rowtide.functions.sql import struct
-from rowtide.sinks.scratch import checkpointed
+from rowtide.sinks.scratch import checkpointed, stored
 
 # The most edges that one task is ever given to hold in memory.
 EDGES_PER_TASK = 1_000_000
@@ -26,18 +26,18 @@ def connected_components(edges: DataFrame, scope: Sequence[str], edges_per_task:
     nodes = [*scope, "node"]
     edges, merges = checkpointed(_simplified(edges, scope)), []
     while not aggregate(edges, scope, edge_count="count(*)").where(f"edge_count > {edges_per_task}").isEmpty():
-        leaders = checkpointed(_leaders(edges, scope, seed=len(merges)))
+        leaders = stored(_leaders(edges, scope, seed=len(merges)))
         for end in ("node", "other"):
             moved = edges.join(leaders.withColumnRenamed("node", end), [*scope, end])
             edges = moved.drop(end).withColumnRenamed("leader", end)
-        edges = checkpointed(_simplified(edges, scope))
+        edges = stored(_simplified(edges, scope))
         merges.append(leaders)
 
     labelled = edges.selectExpr(*nodes, "other AS component").schema
     components = edges.groupBy(*scope).applyInArrow(_label_components, labelled)
     for leaders in reversed(merges):
         followers = leaders.join(components.withColumnRenamed("node", "leader"), [*scope, "leader"], "left")
-        components = checkpointed(followers.selectExpr(*nodes, "coalesce(component, leader) AS component"))
+        components = stored(followers.selectExpr(*nodes, "coalesce(component, leader) AS component"))
     return components
 
 
@@ -82,5 +82,5 @@ def follow_chains(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
                 depth="if(parent IS NULL, depth, depth + reached.depth)",
                 parent="if(parent IS NULL, NULL, reached.parent)",
             ).select(*nodes.columns)
-        nodes = checkpointed(jumped)
+        nodes = stored(jumped)
     return nodes

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.sinks import folders
+from rowtide.sinks.formats import PARQUET
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,6 +35,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back. For the state of a loop.
+
+    A checkpoint keeps the planner's size estimate, which the joins of each pass multiply until planning stalls.
+    """
+    return PARQUET.write_and_read(rows, new_folder(rows.sparkSession, "pass"))
+
+
 @contextmanager
 def spilled(rows: DataFrame) -> Iterator[DataFrame]:
     """Rows held as Parquet for the length of a block. For wide rows, of which later steps each read a few columns.
@@ -42,9 +51,9 @@ def spilled(rows: DataFrame) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     own_folder = new_folder(spark, "spill")
-    rows.write.mode("errorifexists").parquet(own_folder)
+    written = PARQUET.write_and_read(rows, own_folder)
     try:
-        yield spark.read.schema(rows.schema).parquet(own_folder)
+        yield written
     finally:
         file_system, path = folders.resolve(spark, own_folder)
         file_system.delete(path, True)

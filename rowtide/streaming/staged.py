@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.frames import aggregate, keep_first, union_all, with_columns
 from rowtide.functions import gtid
-from rowtide.functions.sql import is_type, over
+from rowtide.functions.sql import listed, over, struct
 from rowtide.functions.times import CAPTURE_LAG, period_start
 from rowtide.model import SOURCE, SOURCE_TABLE, Event
 from rowtide.operators import gtid_sets, schemas, transactions, writes
@@ -20,6 +20,7 @@ from rowtide.operators.reports import log_heads
 from rowtide.parallel import run_together
 from rowtide.sinks.batch_tables import BatchTable, UpsertTable
 from rowtide.sinks.event_tables import EventLedger, new_events
+from rowtide.sources.staged import first_deliveries
 from rowtide.streaming.runner import CATCH_UP, RunLimits, run_batches
 
 _PLACE = "source_id BIGINT, binlog_filename STRING, file_seq BIGINT, binlog_position BIGINT, inner_ix INT"
@@ -195,21 +196,29 @@ class CommittedChanges(StagedJob):
         )
 
     def take_batch(self, deliveries: DataFrame, number: int) -> None:
-        place = LOG_ORDER.place
         held = self._held.read_latest(before=number)
-        new = deliveries.join(aggregate(held, SOURCE, last_seen=f"max({place})"), "source_id", "left")
-        offered = union_all(held, new.where(f"({place} <= last_seen) IS NOT TRUE").drop("last_seen"))
-        events = keep_first(offered, [*SOURCE, *LOG_ORDER.columns], ["inserted_at"])
-
-        open_from = f"max_by(if({is_type(*Event.OPENERS)}, {place}, NULL), if({IS_CONTROL_EVENT}, {place}, NULL))"
-        tails = aggregate(
-            offered, SOURCE, hold_from=f"if({open_from}.file_seq = max(file_seq), {open_from}, max({place}))"
-        )
+        last_seen = aggregate(held, SOURCE, last_seen=f"max({LOG_ORDER.place})")
+        new = deliveries.join(last_seen, "source_id", "left").where(f"({LOG_ORDER.place} <= last_seen) IS NOT TRUE")
+        offered = union_all(held, new.drop("last_seen"))
         run_together(
             self.spark,
-            lambda: self._released.write(transactions.committed_events(events), number),
-            lambda: self._held.write(events.join(tails, "source_id").where(f"{place} >= hold_from"), number),
+            lambda: self._released.write(transactions.committed_events(first_deliveries(offered)), number),
+            lambda: self._held.write(first_deliveries(self._to_hold(offered)), number),
+        )
+
+    @staticmethod
+    def _to_hold(events: DataFrame) -> DataFrame:
+        place = LOG_ORDER.place
+        last_control = struct("type_code", place=place)
+        ends = aggregate(
+            events,
+            SOURCE,
+            last_event=f"max({place})",
+            control=f"max_by({last_control}, if({IS_CONTROL_EVENT}, {place}, NULL))",
         )
+        is_open = f"control.type_code IN ({listed(Event.OPENERS)}) AND control.place.file_seq = last_event.file_seq"
+        tails = ends.selectExpr("source_id", f"if({is_open}, control.place, last_event) AS hold_from")
+        return events.join(tails, "source_id").where(f"{place} >= hold_from")
 
     def result(self) -> DataFrame:
         return self._released.read()

@@ -14,7 +14,7 @@ from tests.brute_force.capture import grouped
 from tests.comparing import assert_rows, rows_of
 
 
-@pytest.mark.parametrize("edges_per_task", [20, 10_000])
+@pytest.mark.parametrize("edges_per_task", [1, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, edges_per_task):
     draw = random.Random(5)
     links = [*pairwise(range(1500)), *((2000, n) for n in range(2001, 2300))]

@@ -25,6 +25,7 @@ from rowtide.streaming.archive import ArchiveExport
 from rowtide.streaming.feed import FeedExport
 from rowtide.streaming.runner import RunLimits
 
+_NOT_JOBS = ("inputs", "sql")
 _OPTION_HELP = {
     "start": "FILE[:POSITION] at which to begin",
     "stop": "FILE[:POSITION] before which to end",
@@ -38,7 +39,7 @@ _OPTION_HELP = {
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The jobs in ``rowtide.plans``, by ``module.function``."""
-    names = (found.name for found in pkgutil.iter_modules(plans.__path__) if not found.ispkg)
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__) if found.name not in _NOT_JOBS)
     modules = (importlib.import_module(f"{plans.__name__}.{name}") for name in names)
     return {
         f"{module.__name__.rpartition('.')[2]}.{name}": job
@@ -53,8 +54,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "jobs":
-        for name, job in ready_made_jobs().items():
-            print(f"{name:36} {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in ready_made_jobs().items()}
+        print("\n".join(f"{name:36} {purpose}" for name, purpose in purposes.items()))
     elif arguments.command == "run":
         ready_made_jobs()[arguments.job](_session(), arguments.input).write.parquet(arguments.output)
     else:

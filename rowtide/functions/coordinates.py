@@ -18,6 +18,11 @@ def coordinate(file_seq: str, position: str) -> str:
     return struct(file_seq=f"CAST({file_seq} AS BIGINT)", position=f"CAST({position} AS BIGINT)")
 
 
+def rough_place(major: str, minor: str) -> str:
+    """One double that never decreases along the order of two integers of any size. Close neighbours may tie."""
+    return f"({major} + {minor} / (abs(double({minor})) + 65536) / 2)"
+
+
 def bound(name: str, position: str) -> str:
     """The coordinate that a file name and a position set. No name is no bound (null); no position is 0."""
     file_seq = f"coalesce({file_number(name)}, {_LARGEST_BIGINT})"

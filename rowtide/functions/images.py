@@ -24,6 +24,16 @@ def event_cells() -> str:
     return _split_event(_CELL_BOUNDARY, f"event_row_count * {IMAGES_PER_ROW} * column_count")
 
 
+def cell_rows() -> str:
+    """An event's changed rows, each with its ``event_row_ix``, ``cells`` and, for an update, ``cells_before``."""
+    row = struct(
+        event_row_ix="r",
+        cells_before=f"if({IS_UPDATE}, slice(flat, (2 * r - 2) * column_count + 1, column_count), NULL)",
+        cells=f"slice(flat, ({IMAGES_PER_ROW} * r - 1) * column_count + 1, column_count)",
+    )
+    return bind("flat", event_cells(), f"transform(sequence(1, event_row_count), r -> {row})")
+
+
 def event_images() -> str:
     """All images of an event as JSON text. An update gives its before image, then its after image."""
     pieces = _split_event(_IMAGE_BOUNDARY, f"event_row_count * {IMAGES_PER_ROW}")

@@ -12,19 +12,9 @@ from rowtide.model import EVENT, SOURCE, TABLE, Event
 from rowtide.operators.ordered import LOG_ORDER, with_running_total
 
 
-def _cell_rows() -> str:
-    """An event's changed rows, each with its ``cells`` and, for an update, its ``cells_before``."""
-    row = struct(
-        event_row_ix="r",
-        cells_before=f"if({IS_UPDATE}, slice(flat, (2 * r - 2) * column_count + 1, column_count), NULL)",
-        cells=f"slice(flat, ({IMAGES_PER_ROW} * r - 1) * column_count + 1, column_count)",
-    )
-    return bind("flat", images.event_cells(), f"transform(sequence(1, event_row_count), r -> {row})")
-
-
 def explode_cells(row_events: DataFrame) -> DataFrame:
     """One row per changed row, with ``event_row_ix``, ``cells`` and, for an update, ``cells_before``."""
-    return row_events.selectExpr("* EXCEPT (event_rows)", f"inline({_cell_rows()})")
+    return row_events.selectExpr("* EXCEPT (event_rows)", f"inline({images.cell_rows()})")
 
 
 def explode_rows(row_events: DataFrame) -> DataFrame:
@@ -89,7 +79,7 @@ def drop_idle_updates(row_events: DataFrame) -> DataFrame:
     """Remove the update pairs that change nothing, and the events that are left empty. Nothing is shuffled."""
     has_effect = f"size({images.changed_ordinals('pair.cells_before', 'pair.cells')}) > 0"
     events = with_fields(
-        row_events, struct(kept=f"if({IS_UPDATE}, filter({_cell_rows()}, pair -> {has_effect}), NULL)")
+        row_events, struct(kept=f"if({IS_UPDATE}, filter({images.cell_rows()}, pair -> {has_effect}), NULL)")
     )
     events = with_columns(events, dropped_rows="coalesce(event_row_count - array_size(kept), 0)")
     pair = images.update_pair(positional_image("pair.cells_before"), positional_image("pair.cells"))

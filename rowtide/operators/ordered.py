@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from rowtide.frames import aggregate, keep_first, union_all, with_columns
+from rowtide.functions.coordinates import rough_place
 from rowtide.functions.sql import UP_TO_HERE, over, struct
 
 
@@ -33,8 +34,8 @@ class Ordering:
 
     @property
     def rough_place(self) -> str:
-        """One number that never decreases in ascending order. Neighbours may tie, but it aggregates without a sort."""
-        return f"({self.block} + atan({self.within[0]} / 1e6) / 4)"
+        """A number that never decreases in ascending order. Unlike ``place``, it aggregates without a sort."""
+        return rough_place(self.block, self.within[0])
 
     def then(self, *columns: str) -> "Ordering":
         return replace(self, within=(*self.within, *columns))

@@ -7,6 +7,7 @@ from rowtide.functions import layouts
 from rowtide.functions.sql import is_type, over, struct
 from rowtide.model import LAYOUT, SOURCE, SOURCE_TABLE, TABLE, Event
 from rowtide.operators.ordered import LOG_ORDER, Ordering, as_of_join, mark_edges
+from rowtide.sinks.scratch import broadcast_if_small
 
 VERSION = (*SOURCE_TABLE, "schema_version")
 
@@ -62,8 +63,11 @@ def _maps_near_changes(table_maps: DataFrame, ordering: Ordering) -> DataFrame:
         "concat(begins, ends) AS turning_points",
         "size(filter(ends, (ending, n) -> ending >= get(begins, n + 1))) > 0 AS alternates",
     )
-    needed = table_maps.join(tables, list(SOURCE_TABLE)).where(f"alternates OR array_contains(turning_points, {place})")
-    return needed.drop("turning_points", "alternates")
+    return (
+        table_maps.join(broadcast_if_small(tables), list(SOURCE_TABLE))
+        .where(f"alternates OR array_contains(turning_points, {place})")
+        .drop("turning_points", "alternates")
+    )
 
 
 def with_catalog(versions: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.frames import union_all
 from rowtide.model import EVENT, TABLE
-from rowtide.operators import changes, filters, naming, runs, schemas, transactions
+from rowtide.operators import changes, filters, naming, runs, transactions
+from rowtide.plans import inputs
 from rowtide.sinks.formats import JSON
 from rowtide.sinks.scratch import new_folder
 from rowtide.sources import staged
@@ -45,7 +46,7 @@ def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every changed row of a catalogued table under its real column names."""
-    versions = schemas.schema_versions(staged.table_maps(spark, data_dir))
+    versions = inputs.versions(spark, data_dir)
     return naming.named_rows(staged.row_events(spark, data_dir), versions, read_catalog(spark, data_dir))
 
 

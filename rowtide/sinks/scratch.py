@@ -35,6 +35,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(summary: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """Compute a narrow summary now, and mark it for broadcast if it proves small. A larger one is joined by shuffle.
+
+    Left alone, Spark takes a summary to be as large as its input, and shuffles the other side before it learns better.
+    """
+    summary = checkpointed(summary)
+    return summary.hint("broadcast") if summary.count() <= most_rows else summary
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back. For the state of a loop.
 

@@ -10,12 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.frames import aggregate, union_all, with_columns
-from rowtide.functions.coordinates import file_number
+from rowtide.functions.coordinates import file_number, rough_place
 from rowtide.functions.sql import struct
 from rowtide.model import SOURCE
 from rowtide.parallel import run_together
 from rowtide.sinks import folders
 from rowtide.sinks.log_files import write_log_files
+from rowtide.sinks.scratch import broadcast_if_small
 from rowtide.sources.tables import read_table
 
 
@@ -30,7 +31,7 @@ BY_STAGING_TIME = DeliveryOrder("unix_micros(inserted_at)")
 BY_ARCHIVING_TIME = DeliveryOrder("unix_micros(archived_at)")
 BY_ARRIVAL = DeliveryOrder("arrival", SOURCE)
 BY_FILE = DeliveryOrder(file_number("binlog_filename"), SOURCE)
-BY_LOG_ORDER = DeliveryOrder(f"({BY_FILE.number} + binlog_position / (binlog_position + 65536D))", SOURCE)
+BY_LOG_ORDER = DeliveryOrder(rough_place(BY_FILE.number, "binlog_position"), SOURCE)
 
 
 def play_tables(
@@ -67,9 +68,8 @@ def play_log_files(files: DataFrame, folder: str, instalments: int, order: Deliv
 
 
 def _spans(rows: DataFrame, order: DeliveryOrder) -> DataFrame:
-    return aggregate(
-        rows, order.per, span=struct(low=f"double(min({order.number}))", high=f"double(max({order.number}))")
-    )
+    span = struct(low=f"double(min({order.number}))", high=f"double(max({order.number}))")
+    return broadcast_if_small(aggregate(rows, order.per, span=span))
 
 
 def _cut(rows: DataFrame, spans: DataFrame, instalments: int, order: DeliveryOrder) -> DataFrame:

@@ -20,6 +20,7 @@ from rowtide.operators.reports import log_heads
 from rowtide.parallel import run_together
 from rowtide.sinks.batch_tables import BatchTable, UpsertTable
 from rowtide.sinks.event_tables import EventLedger, new_events
+from rowtide.sinks.scratch import broadcast_if_small
 from rowtide.sources.staged import first_deliveries
 from rowtide.streaming.runner import CATCH_UP, RunLimits, run_batches
 
@@ -218,7 +219,7 @@ class CommittedChanges(StagedJob):
         )
         is_open = f"control.type_code IN ({listed(Event.OPENERS)}) AND control.place.file_seq = last_event.file_seq"
         tails = ends.selectExpr("source_id", f"if({is_open}, control.place, last_event) AS hold_from")
-        return events.join(tails, "source_id").where(f"{place} >= hold_from")
+        return events.join(broadcast_if_small(tails), "source_id").where(f"{place} >= hold_from")
 
     def result(self) -> DataFrame:
         return self._released.read()

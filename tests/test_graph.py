@@ -7,8 +7,8 @@ import pytest
 
 from rowtide.operators import dependencies
 from rowtide.operators.graph import connected_components, follow_chains
+from rowtide.plans.inputs import keyed_events
 from rowtide.sources import staged
-from rowtide.sources.catalog import read_catalog
 from tests.brute_force import replay
 from tests.brute_force.capture import grouped
 from tests.comparing import assert_rows, rows_of
@@ -46,5 +46,5 @@ def test_chains_are_followed_to_their_ends(spark):
     [(dependencies.replay_levels, replay.levels), (dependencies.conflict_groups, replay.conflict_groups)],
 )
 def test_replay_plans_do_not_depend_on_how_much_a_task_may_hold(spark, odd, operator, twin):
-    tables = (read(spark, odd.folder) for read in (staged.row_events, staged.control_events, read_catalog))
-    assert_rows(operator(dependencies.key_dependencies(*tables), edges_per_task=15), twin(odd))
+    edges = dependencies.key_dependencies(keyed_events(spark, odd.folder), staged.control_events(spark, odd.folder))
+    assert_rows(operator(edges, edges_per_task=15), twin(odd))

@@ -20,9 +20,7 @@ TESTED_ELSEWHERE = {
     "archive.statement_digests",
     "exports.historically_named_events",
     "replay.script",
-    "rows.staged_writes",
     "schemas.historic_column_names",
-    "schemas.name_periods",
     "workload.distinct_rows",
     "workload.hot_rows",
     "workload.hourly_forecast",

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rowtide.operators import naming, row_state, schemas, writes
-from rowtide.plans import archive, changes
+from rowtide.plans import archive, changes, workload
 from rowtide.plans import schemas as schema_jobs
 from rowtide.sources import staged
 from rowtide.sources.catalog import read_catalog
@@ -26,8 +26,9 @@ def test_jobs_read_only_the_columns_and_types_that_they_need(spark, fleet, capsy
     assert "EqualTo(type_code,2)" in plan_of(schema_jobs.change_statements(spark, fleet.folder), capsys)
 
 
-def test_counting_rows_shuffles_no_images(spark, fleet, capsys):
-    plan = plan_of(changes.transaction_summary(spark, fleet.folder), capsys)
+@pytest.mark.parametrize("job", [changes.transaction_summary, workload.hot_rows])
+def test_counting_rows_or_keys_shuffles_no_images(spark, fleet, capsys, job):
+    plan = plan_of(job(spark, fleet.folder), capsys)
     shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert shuffled and not any("event_rows" in columns for columns in shuffled)
 

@@ -79,7 +79,7 @@ def _session() -> SparkSession:
 def _export(spark: SparkSession, arguments: argparse.Namespace, options: ExportOptions) -> ExportRoot:
     catalog = describe_tables(spark.read.parquet(arguments.catalog))
     if arguments.command == "export-archive":
-        return export_archive(spark, arguments.input, catalog, arguments.output, options)
+        return export_archive(spark, arguments.input, catalog, arguments.output, options, resume=arguments.resume)
     if arguments.command == "export-staged":
         return export_staged(*staged.all_deliveries(spark, arguments.input), catalog, arguments.output, options)
     limits = RunLimits(arguments.max_seconds, follow=not arguments.catch_up)
@@ -115,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
         for option in dataclasses.fields(ExportOptions):
             kind = {"action": "store_true"} if option.type is bool else {"default": option.default}
             command.add_argument(f"--{option.name.replace('_', '-')}", help=_OPTION_HELP[option.name], **kind)
+        if name == "export-archive":
+            command.add_argument("--resume", action="store_true", help="start where the exports in OUTPUT end")
         if name.startswith("follow"):
             command.add_argument("--max-seconds", type=float, default=RunLimits.max_seconds, help="0 for no limit")
             command.add_argument("--catch-up", action="store_true", help="end as soon as the input at hand is done")

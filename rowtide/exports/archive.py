@@ -26,14 +26,17 @@ def export_archive(
     output_folder: str,
     options: ExportOptions = ExportOptions(),
     register: DataFrame | None = None,
+    resume: bool = False,
 ) -> ExportRoot:
     """Export the log files under ``<log_folder>/<source_id>/``, each source into a folder named for where it ends.
 
     Damaged files, undecodable events and partial JSON updates are quarantined with a warning; anything else that goes
-    wrong raises. Running the same export again replaces its output. See ``list_log_files`` for ``register``.
+    wrong raises. Running the same export again replaces its output, unless ``resume`` has each source start where
+    its last export in the output folder ended. See ``list_log_files`` for ``register``.
     """
     root = ExportRoot(spark, output_folder)
-    export_files(list_log_files(spark, log_folder, register), catalog, root, options)
+    ranges = ranges_after(root) if resume else None
+    export_files(list_log_files(spark, log_folder, register), catalog, root, options, ranges)
     return root
 
 

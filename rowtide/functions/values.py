@@ -127,12 +127,14 @@ def mysql_string(text: str) -> str:
 
 
 def mysql_literal(cell: str, logged_type: str, declared_type: str) -> str:
-    """A cell as a MySQL literal. ``declared_type`` may be null for a column that the catalog no longer has."""
+    """A cell as a MySQL 8 literal that equals the stored value. ``declared_type`` is null for a dropped column."""
     ranges = " ".join(f"WHEN {code} THEN {256**size}" for code, size in ColumnType.INTEGER_BYTES.items())
     unwrapped = f"CAST(try_cast({cell} AS DECIMAL(21,0)) + CASE {logged_type} {ranges} END AS STRING)"
     text = cell_text(cell)
     return rf"""CASE WHEN {cell} = 'null' THEN 'NULL'
                      WHEN {logged_type} = {ColumnType.JSON} THEN concat('CAST(', {mysql_string(cell)}, ' AS JSON)')
+                     WHEN {logged_type} = {ColumnType.FLOAT} THEN concat('CAST(', {cell}, ' AS FLOAT)')
+                     WHEN {logged_type} = {ColumnType.DECIMAL} AND {cell} RLIKE '^"-?[0-9.]+"$' THEN {text}
                      WHEN startswith({cell}, '-') AND {declared_type} LIKE '%unsigned%'
                          THEN coalesce({unwrapped}, {cell})
                      WHEN NOT startswith({cell}, '"') THEN upper({cell})

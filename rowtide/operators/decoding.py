@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from rowtide.codec.rows import DECODED_SCHEMA, LAYOUT_SCHEMA, Rendering, RowDecoder, read_layout
+from rowtide.codec.batching import in_chunks
+from rowtide.codec.rows import DECODED_SCHEMA, LAYOUT_SCHEMA, Decoded, Rendering, RowDecoder, read_layout
 from rowtide.frames import with_columns, with_fields
 from rowtide.functions import event_bodies, images
 from rowtide.functions.event_bodies import only_for
@@ -37,7 +38,10 @@ def decode_rows(log: DataFrame, rendering: Rendering = "json", where: str = "tru
         decode = RowDecoder(rendering).decode
         for columns in batches:
             events = zip(*(column.to_pylist() for column in columns))
-            yield pa.array([decode(*event) if event[0] else None for event in events], decoded_type)
+            results = (decode(*event) if event[0] else Decoded() for event in events)
+            # The JSON of a wide table with few logged columns is a hundred times its bytes, so batches are cut anew.
+            for chunk in in_chunks(results, lambda result: len(result.event_rows or "")):
+                yield pa.array(chunk, decoded_type)
 
     chosen = (
         F.expr(f"if({IS_ROW_EVENT} AND {where}, {column}, NULL)") for column in ("type_code", "body", "table_map")

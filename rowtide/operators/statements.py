@@ -58,7 +58,7 @@ def statement_digests(log: DataFrame) -> DataFrame:
     """One row per statement shape, ranked by how often it ran, how long it took and how many rows it changed.
 
     Equal measures share a rank. The log records a time only for statements that it holds as such, like DDL, so the
-    shapes behind row changes have 0 ``exec_seconds``.
+    shapes behind row changes have 0 ``exec_seconds``. Where a server doesn't log those, its rows count under BEGIN.
     """
     effects = _effects(log, Event.QUERY, Event.ROWS_QUERY, Event.ANNOTATE_ROWS)
     digests = aggregate(

@@ -7,6 +7,7 @@ one starts, so files are the unit of parallelism. Servers rotate them at 1 GiB a
 
 import io
 from collections.abc import Collection, Iterator
+from itertools import repeat
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from rowtide.codec.framing import RECORD_SCHEMA, split_file
+from rowtide.codec.batching import in_chunks
+from rowtide.codec.framing import LENGTH_FIELD, RECORD_SCHEMA, split_file
 from rowtide.frames import with_columns
 from rowtide.functions import event_bodies
 from rowtide.functions.coordinates import file_number
@@ -29,9 +31,6 @@ IS_EVENT = "type_code IS NOT NULL"
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.*[0-9]"}
 _TASK_BYTES = 1 << 27
-_BATCH_RECORDS = 20_000
-_BATCH_BYTES = 1 << 25
-_LENGTH_FIELD = 6
 
 
 def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +105,8 @@ def scan_files(files: DataFrame, types: Collection[int] | None = None) -> DataFr
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owners, records in _records_in_chunks(batch, wanted):
+            for chunk in in_chunks(_records(batch, wanted), lambda owned: owned[1][LENGTH_FIELD] or 0):
+                owners, records = map(list, zip(*chunk))
                 columns = batch.select(carried_names).take(owners).columns + pa.array(records, record_type).flatten()
                 yield pa.RecordBatch.from_arrays(columns, carried_names + record_type.names)
 
@@ -125,20 +125,11 @@ def read_log(files: DataFrame, types: Collection[int] | None = None) -> DataFram
     return scan_files(files, types).where(IS_EVENT if types is None else is_type(*types))
 
 
-def _records_in_chunks(files: pa.RecordBatch, wanted: frozenset[int]) -> Iterator[tuple[list[int], list[tuple]]]:
-    """The records of some files with the row number of each one's file, in chunks of bounded size."""
-    owners, records, size = [], [], 0
+def _records(files: pa.RecordBatch, wanted: frozenset[int]) -> Iterator[tuple[int, tuple]]:
+    """The records of some files, each with the row number of its file."""
     for owner in range(files.num_rows):
         with _open(files, owner) as stream:
-            for record in split_file(stream, wanted):
-                owners.append(owner)
-                records.append(record)
-                size += record[_LENGTH_FIELD] or 0
-                if size >= _BATCH_BYTES or len(records) >= _BATCH_RECORDS:
-                    yield owners, records
-                    owners, records, size = [], [], 0
-    if records:
-        yield owners, records
+            yield from zip(repeat(owner), split_file(stream, wanted))
 
 
 def _open(files: pa.RecordBatch, row: int) -> BinaryIO:

@@ -1,5 +1,6 @@
 """Running a stream batch by batch, and ending it cleanly."""
 
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunLimits:
@@ -54,8 +57,8 @@ def run_batches(
     try:
         query.awaitTermination(limits.max_seconds or None)
         time_is_up.set()
-        busy.acquire()
-        busy.release()
+        with busy:
+            logger.info("ending the run with checkpoint %s", checkpoint)
     except StreamingQueryException:
         if not failures:
             raise

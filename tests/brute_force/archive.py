@@ -328,7 +328,7 @@ def typed_changes(capture):
     declared = [column.column_type for column in capture.catalog[table]]
     for event in changes(capture):
         if event.table == table:
-            rows = json.loads(_DECODERS["bytes"].decode(event.type_code, event.body, event.map.body)[3])
+            rows = json.loads(_DECODERS["bytes"].decode(event.type_code, event.body, event.map.body).event_rows)
             for row_ix, row in enumerate(rows, 1):
                 sides = {"UPDATE": row, "INSERT": {"after": row}, "DELETE": {"before": row}}[event.event_type]
                 for side, values in sides.items():

@@ -100,7 +100,7 @@ def test_staged_images_come_back_exactly_from_their_encoding(fleet):
     for event in fleet.events:
         if layout := announced.get((*event.at[:2], event.start_position, event.table)):
             encoded = events.rows_event(event.type_code, 1, layout, event.rows, event.included, event.included_before)
-            assert decode(layout, encoded)[3] == event.event_rows
+            assert decode(layout, encoded).event_rows == event.event_rows
             checked += 1
     assert checked > len(fleet.events) / 2
 
@@ -108,7 +108,7 @@ def test_staged_images_come_back_exactly_from_their_encoding(fleet):
 def test_decoded_archive_images_encode_to_their_original_bytes(fleet):
     decoder = RowDecoder("bytes")
     for event in archive.changes(fleet):
-        text = decoder.decode(event.type_code, event.body, event.map.body)[3]
+        text = decoder.decode(event.type_code, event.body, event.map.body).event_rows
         rows = changed_rows(SimpleNamespace(event_type=event.event_type, event_rows=text))
         masks = [mask and [flag == "1" for flag in mask] for mask in (event.mask, event.mask_before)]
         plain_code = event.type_code - 7 * (event.type_code >= 30)
@@ -121,7 +121,9 @@ def test_null_bitmap_covers_only_the_logged_columns():
     layout, mask = [BIGINT] * 9, [False] * 8 + [True]
     event = events.rows_event(30, 1, layout, [(None, ["null"] * 8 + ["5"])], mask)
     assert event[1].endswith(b"\x09\x00\x01" + b"\x00" + struct.pack("<q", 5))
-    assert json.loads(decode(layout, event)[3]) == [{**{f"COLUMN_{n}": None for n in range(1, 9)}, "COLUMN_9": 5}]
+    assert (
+        json.loads(decode(layout, event).event_rows) == [{**{f"COLUMN_{n}": None for n in range(1, 9)}, "COLUMN_9": 5}]
+    )
 
 
 @pytest.mark.parametrize("rendering", ["json", "bytes", "count"])
@@ -129,11 +131,11 @@ def test_undecodable_events_name_their_fault(rendering):
     layout = [BIGINT, VARCHAR]
     code, body = events.rows_event(30, 1, layout, [(None, ["1", '"abc"'])])
     nothing_logged = events.rows_event(30, 1, layout, [], [False, False])[1] + b"\0"
-    assert RowDecoder(rendering).decode(code, body, None)[4] == "no_table_map"
-    assert decode([BIGINT], (code, body), rendering)[4] == "map_mismatch"
-    assert decode([BIGINT, (14, 0, True)], (code, body), rendering)[4] == "unsupported_column"
+    assert RowDecoder(rendering).decode(code, body, None).decode_fault == "no_table_map"
+    assert decode([BIGINT], (code, body), rendering).decode_fault == "map_mismatch"
+    assert decode([BIGINT, (14, 0, True)], (code, body), rendering).decode_fault == "unsupported_column"
     assert (
-        {decode(layout, (code, cut), rendering)[4] for cut in (body[:-1], body + b"\0", b"", nothing_logged)}
+        {decode(layout, (code, cut), rendering).decode_fault for cut in (body[:-1], body + b"\0", b"", nothing_logged)}
         == {"bad_images"}
     )
 
@@ -147,8 +149,8 @@ def test_counting_and_rendering_agree_on_any_bytes(columns, data):
     layout = [(*column, True) for column in columns]
     event = 23, events.rows_event(23, 1, layout, [])[1] + data
     counted, rendered = decode(layout, event, "count"), decode(layout, event)
-    assert counted[2::2] == rendered[2::2]
-    assert rendered[4] or len(json.loads(rendered[3])) == rendered[2]
+    assert counted == rendered._replace(event_rows=None)
+    assert rendered.decode_fault or len(json.loads(rendered.event_rows)) == rendered.event_row_count
 
 
 def test_wide_and_cut_table_maps():

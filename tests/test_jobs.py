@@ -1,8 +1,8 @@
 """Every job that has one right answer gives the answer of its brute-force twin, and of its SQL if it has any."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from functools import cache
 from importlib.resources import files
 
 import duckdb
@@ -34,9 +34,15 @@ def by_brute_force(name, capture):
     return list(getattr(importlib.import_module(f"tests.brute_force.{module}"), function)(capture))
 
 
-@cache
-def by_spark(spark, name, capture):
-    return rows_of(JOBS[name](spark, capture.folder))
+@pytest.fixture(scope="module")
+def by_spark(request, spark):
+    """The results of all selected jobs. On small input they mostly wait, so a few are run at a time."""
+    selected = (item.callspec.params for item in request.session.items if "by_spark" in item.fixturenames)
+    runs = dict.fromkeys((params["name"], request.getfixturevalue(params["capture"])) for params in selected)
+    pool = ThreadPoolExecutor(4)
+    results = {run: pool.submit(lambda name, capture: rows_of(JOBS[name](spark, capture.folder)), *run) for run in runs}
+    yield lambda name, capture: results[name, capture].result()
+    pool.shutdown(cancel_futures=True)
 
 
 def by_sql(name, capture):
@@ -48,12 +54,12 @@ def by_sql(name, capture):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - TESTED_ELSEWHERE))
-def test_job_agrees_with_brute_force(spark, capture, name):
+def test_job_agrees_with_brute_force(by_spark, capture, name):
     expected = by_brute_force(name, capture)
     assert expected, "the input gives this job nothing to do"
-    assert_same_rows(by_spark(spark, name, capture), expected)
+    assert_same_rows(by_spark(name, capture), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if files(sql).joinpath(f"{name.split('.')[1]}.sql").is_file()])
-def test_job_agrees_with_its_sql(spark, capture, name):
-    assert_same_rows(by_spark(spark, name, capture), by_sql(name, capture))
+def test_job_agrees_with_its_sql(by_spark, capture, name):
+    assert_same_rows(by_spark(name, capture), by_sql(name, capture))

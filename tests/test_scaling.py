@@ -1,16 +1,21 @@
 """Properties of the plans that decide whether a job would hold up on a large cluster."""
 
+import os
 import re
+import struct
 
 import pytest
 
-from rowtide.operators import naming, row_state, schemas, writes
+from rowtide.model import Event
+from rowtide.operators import decoding, naming, row_state, schemas, writes
 from rowtide.plans import archive, changes, workload
 from rowtide.plans import schemas as schema_jobs
 from rowtide.sources import staged
+from rowtide.sources.archive import list_log_files, read_log
 from rowtide.sources.catalog import read_catalog
-from tests.builders.events import BIGINT
+from tests.builders.events import BIGINT, framed, inserting, log_file, rows_event, table_map
 from tests.builders.tables import frame, notes_catalog, staged_map
+from tests.comparing import rows_of
 
 EVENTS = 60_000
 TASKS = 16
@@ -47,6 +52,31 @@ def test_row_events_are_decoded_once_and_never_shuffled(spark, fleet, capsys):
     assert not re.search(r"\) Exchange\nInput .*body", plan)
 
 
+def test_a_file_beyond_two_gibibytes_is_streamed(spark, tmp_path):
+    """The file is mostly holes: events of a type that nobody reads, with bodies that are never written."""
+    (tmp_path / "1").mkdir()
+    with open(tmp_path / "1" / "bin.1", "wb") as file:
+        file.write(log_file([], checksummed=False))
+        while file.tell() < 2**31:
+            file.write(struct.pack("<IBIIIH", 0, 28, 1, 1 << 23, 0, 0))
+            file.seek((1 << 23) - 19, os.SEEK_CUR)
+        file.write(b"".join(framed(event, checksummed=False) for event in inserting(1)[2:4]))
+        size = file.tell()
+    events = decoding.row_events(read_log(list_log_files(spark, str(tmp_path)), Event.ROWS))
+    assert rows_of(events, "binlog_position", "event_row_count") == [(size, 1)]
+
+
+def test_images_that_swell_a_hundredfold_are_decoded_whole(spark):
+    layout, only_key = [BIGINT] * 1000, [True] + [False] * 999
+    deleted = rows_event(32, 1, layout, [(None, ["1"] * 1000)] * 200, only_key)
+    content = log_file([table_map(1, ("shop", "wide"), layout), *[deleted] * 25])
+    files = frame(spark, "binlog_files", [{"source_id": 1, "binlog_filename": "bin.1", "content": content}])
+    ((row_count, text_bytes),) = rows_of(
+        decoding.row_events(read_log(files)), "sum(json_array_length(event_rows))", "sum(octet_length(event_rows))"
+    )
+    assert row_count == 25 * 200 and text_bytes > 100 * len(content)
+
+
 @pytest.fixture
 def skewed_events(spark):
     """One source and table. A third of the deliveries are copies of one event, and a third update one row."""

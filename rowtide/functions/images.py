@@ -67,14 +67,20 @@ def _split(values: str, boundary: str, expected_pieces: str) -> str:
 
 
 def _split_outside_documents(values: str, boundary: str) -> str:
-    """Mark the boundaries at nesting depth 0 with a control character, which JSON text never holds, and cut there."""
-    marked = f"if(scan.depth = 0, regexp_replace(part, {literal(f'^(?:{boundary})')}, chr(1)), part)"
-    braces = f"regexp_replace(marked, {literal(_ALL_BUT_BRACES)}, '')"
-    deepening = bind("braces", braces, "length(braces) - 2 * length(replace(braces, '{'))")
-    step = bind("marked", marked, struct(done="concat(scan.done, marked)", depth=f"scan.depth + {deepening}"))
-    parts = f"split({values}, {literal(f'(?={boundary})')})"
-    start = struct(done="''", depth="0")
-    return f"aggregate({parts}, {start}, (scan, part) -> {step}, scan -> split(scan.done, chr(1)))"
+    """Cut before every boundary, then rejoin the parts that begin inside a document.
+
+    Those are the parts after the one that leaves the n-th brace open, up to the one that closes an n-th brace.
+    """
+    braces = f"regexp_replace(part, {literal(_ALL_BUT_BRACES)}, '')"
+    balance = bind("braces", braces, "length(braces) - 2 * length(replace(braces, '{'))")
+    opening, closing = (f"flatten(transform(balances, (net, n) -> array_repeat(n, {sign}net)))" for sign in "+-")
+    inside = f"flatten(zip_with({opening}, {closing}, (opens, closes) -> sequence(opens + 1, closes)))"
+    inside = bind("balances", f"transform(parts, part -> {balance})", inside)
+    rejoined = "array_join(slice(parts, cuts[k] + 1, cut - cuts[k]), '')"
+    piece = f"regexp_replace({rejoined}, {literal(f'^(?:{boundary})')}, '')"
+    cuts = f"array_except(sequence(0, size(parts)), {inside})"
+    pieces = bind("cuts", cuts, f"transform(slice(cuts, 2, size(cuts)), (cut, k) -> {piece})")
+    return bind("parts", f"split({values}, {literal(f'(?={boundary})')})", pieces)
 
 
 def json_string(text: str) -> str:

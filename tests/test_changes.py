@@ -23,6 +23,14 @@ def test_cells_and_images_keep_their_text_whatever_it_imitates(spark):
     assert_rows(nested, rows_of(row_events, "binlog_position", "event_row_count", "event_rows"))
 
 
+def test_a_very_long_event_of_such_documents_is_split_whole(spark):
+    rows = [
+        (None, [str(n), DOCUMENTS[n % len(DOCUMENTS)], '"' + "\\\\" * (n == 7) * 100_000 + '"']) for n in range(30_000)
+    ]
+    row_events = frame(spark, "row_events", [staged_rows(10, 30, rows)])
+    assert rows_of(changes.explode_cells(row_events), "cells_before", "cells") == rows
+
+
 def test_the_catalog_decides_names_and_width(spark):
     row_events = [
         staged_rows(10, 30, [(None, ["1"])]),

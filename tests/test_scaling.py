@@ -135,7 +135,7 @@ def test_no_task_gets_a_hot_source_row_or_group_of_copies(spark, like_a_cluster,
     results = {
         "named_events": lambda: naming.named_events(skewed_events, versions, catalog),
         "current_rows": lambda: row_state.current_rows(keyed),
-        "row_history": lambda: row_state.row_history(keyed, partial_width=1),
+        "row_history": lambda: row_state.row_history(keyed, row_state.partially_updated_tables(skewed_events)),
         "chain_breaks": lambda: writes.chain_breaks(keyed),
     }
     assert 0 < most_rows_shuffled_to_one_task(results[job](), job) < 1.5 * EVENTS / TASKS

@@ -12,6 +12,7 @@ from rowtide.model import SOURCE
 from rowtide.operators.ordered import join_by_block
 from rowtide.sinks.batch_tables import BatchTable
 from rowtide.sinks.event_tables import new_events
+from rowtide.sinks.scratch import checkpointed
 from rowtide.sources.tables import SCHEMAS
 
 _LOAD = ("source_id", "load_day")
@@ -29,20 +30,30 @@ class ChangeTable:
         self._days = BatchTable(spark, f"{folder}/days", "source_id BIGINT, load_day DATE, delivered_rows BIGINT")
 
     def load(self, deliveries: DataFrame, through: date = date.max, days_per_batch: int = 7) -> None:
-        """Merge the unfinished days up to ``through``, oldest first. A day must be over when it is loaded.
+        """Merge the days up to ``through`` that have more deliveries than are recorded, oldest first.
 
         A nightly run finds one such day. A backlog is taken ``days_per_batch`` days at a time, with the same result.
+        A day that has grown since it was loaded is merged again.
         """
         dated = with_columns(deliveries, load_day=utc_day("unix_seconds(inserted_at)"))
-        pending = dated.select("load_day").distinct().join(self._days.read(), "load_day", "left_anti")
-        for days in batched(sorted(day for (day,) in pending.collect() if day <= through), days_per_batch):
-            span = f"inserted_at BETWEEN TIMESTAMP '{days[0]} 00:00:00Z' AND TIMESTAMP '{days[-1]} 23:59:59.999999Z'"
-            increment = dated.where(span).where(dated.load_day.isin(*days))
+        unrecorded = checkpointed(
+            aggregate(dated, _LOAD, staged_rows="count(*)")
+            .join(self._recorded_days(), list(_LOAD), "left")
+            .selectExpr(*_LOAD, "staged_rows - coalesce(delivered_rows, 0) AS delivered_rows")
+            .where("delivered_rows > 0")
+        )
+        pending = sorted(day for (day,) in unrecorded.select("load_day").distinct().collect() if day <= through)
+        for days in batched(pending, days_per_batch):
             number = self._days.next_number()
-            self._events.write(new_events(increment, self._events.read(before=number)), number)
-            self._days.write(aggregate(increment, _LOAD, delivered_rows="count(*)"), number)
+            span = f"inserted_at BETWEEN TIMESTAMP '{days[0]} 00:00:00Z' AND TIMESTAMP '{days[-1]} 23:59:59.999999Z'"
+            self._events.write(new_events(dated.where(span), self._events.read(before=number)), number)
+            self._days.write(unrecorded.where(unrecorded.load_day.isin(*days)), number)
+
+    def _recorded_days(self) -> DataFrame:
+        return aggregate(self._days.read(), _LOAD, delivered_rows="sum(delivered_rows)")
 
     def events(self) -> DataFrame:
+        """The events of all finished loads."""
         return self._events.read(before=self._days.next_number())
 
     def load_report(self) -> DataFrame:
@@ -50,7 +61,7 @@ class ChangeTable:
         place = struct("file_seq", "binlog_position", "binlog_filename")
         events = self.events()
         days = (
-            self._days.read()
+            self._recorded_days()
             .join(aggregate(events, _LOAD, new_events="count(*)", last=f"max({place})"), list(_LOAD), "left")
         )
         days = with_columns(

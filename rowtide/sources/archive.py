@@ -24,7 +24,7 @@ from rowtide.functions import event_bodies
 from rowtide.functions.coordinates import file_number
 from rowtide.functions.sql import is_type
 from rowtide.model import Event
-from rowtide.sources.tables import read_for_decoding
+from rowtide.sources.tables import read_for_decoding, watch_folder
 
 IS_EVENT = "type_code IS NOT NULL"
 
@@ -54,10 +54,8 @@ def list_log_files(spark: SparkSession, folder: str, register: DataFrame | None
 
 def watch_log_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same files as a stream. Each is read once, so it must be complete when it appears."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**_LISTING_OPTIONS)
-    return _described(
-        (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
-    )
+    reader = watch_folder(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
+    return _described(reader.options(**_LISTING_OPTIONS).load(folder))
 
 
 def _described(listing: DataFrame) -> DataFrame:

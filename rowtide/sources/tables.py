@@ -1,6 +1,7 @@
 """The capture tables: Parquet datasets named ``<table>.parquet`` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _STAGED_EVENT = """source_id BIGINT, binlog_filename STRING, start_position BIGINT, binlog_position BIGINT,
                    binlog_timestamp BIGINT"""
@@ -39,9 +40,12 @@ def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
+def watch_folder(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that are added under a folder, however old. By default Spark skips those a week late."""
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A capture table as a stream of the files that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return watch_folder(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -6,6 +6,7 @@ from rowtide.exports.archive import export_files
 from rowtide.exports.options import ExportOptions
 from rowtide.exports.outputs import ExportRoot
 from rowtide.exports.selection import with_range
+from rowtide.exports.writing import Progress
 from rowtide.frames import with_columns
 from rowtide.functions.coordinates import coordinate, file_number
 from rowtide.model import Event
@@ -67,21 +68,22 @@ class ArchiveExport:
 
     def export_batch(self, files: DataFrame, stream_batch: int) -> None:
         """Export what a batch holds beyond the saved progress, so that a batch offered again adds nothing twice."""
-        options, part = self._options, self._progress.next_part()
-        earlier = self._progress.before(part)
         files = with_columns(files, file_seq=file_number("binlog_filename"))
-        behind = (
-            files.join(earlier.sources, "source_id")
-            .where(f"file_seq <= last_read.file_seq AND stream_batch < {stream_batch}")
-        )
-        if late := behind.first():
-            raise ValueError(f"source {late.source_id} went backwards: {late.binlog_filename} came after a later file")
+        part = self._progress.next_part()
+        earlier = self._progress.before(part)
+        _expect_log_order(files, earlier, stream_batch)
 
         resume_at = coordinate("last_read.file_seq", "last_read.binlog_position")
         ranges = earlier.sources.selectExpr("source_id", f"{resume_at} AS range_start")
-        root = ExportRoot(self.exports.spark, f"{self.exports.path}/part={part}")
-        self._progress.save(
-            part, earlier, export_files(files, self._catalog, root, options, ranges, earlier), stream_batch
-        )
-        if options.stop and not with_range(files, options).where("file_seq >= range_stop.file_seq").isEmpty():
-            raise UnfinishedBatch(f"stopped at {options.stop}")
+        reached = export_files(files, self._catalog, self.exports.part(part), self._options, ranges, earlier)
+        self._progress.save(part, earlier, reached, stream_batch)
+
+        if self._options.stop and with_range(files, self._options).where("file_seq >= range_stop.file_seq").first():
+            raise UnfinishedBatch(f"stopped at {self._options.stop}")
+
+
+def _expect_log_order(files: DataFrame, earlier: Progress, stream_batch: int) -> None:
+    """Only a batch that is offered again may hold files that its source has already passed."""
+    is_behind = f"file_seq <= last_read.file_seq AND stream_batch < {stream_batch}"
+    if late := files.join(earlier.sources, "source_id").where(is_behind).first():
+        raise ValueError(f"source {late.source_id} went backwards: {late.binlog_filename} came after a later file")

@@ -53,10 +53,9 @@ class FeedExport:
 
     def export_batch(self, packets: DataFrame, part: int) -> None:
         """Export one batch as one part, from the state before it. Doing so again replaces that part."""
-        spark = self.exports.spark
         earlier = self._progress.before(part)
         standing = self._standing.read_latest(before=part)
-        root = ExportRoot(spark, f"{self.exports.path}/part={part}")
+        root = self.exports.part(part)
         with spilled(_placed(packets, standing, earlier)) as placed:
             usable = placed.where("fault IS NULL")
             with spilled(self._decoded(usable, standing)) as decoded:
@@ -64,7 +63,7 @@ class FeedExport:
             in_force = union_all(standing, usable.where(f"{_IS_ROTATE} OR {_IS_MAP}"))
             slot = ["source_id", f"if({_IS_MAP}, table_id, NULL)"]
             run_together(
-                spark,
+                self.exports.spark,
                 lambda: self._standing.write(keep_first(in_force, slot, ["arrival DESC"]), part),
                 lambda: self._exported.record(root.read(EVENTS), part),
                 lambda: self._progress.save(part, earlier, reached, part),

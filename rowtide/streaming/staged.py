@@ -12,7 +12,7 @@ from rowtide.frames import aggregate, keep_first, union_all, with_columns
 from rowtide.functions import gtid
 from rowtide.functions.sql import listed, over, struct
 from rowtide.functions.times import CAPTURE_LAG, period_start
-from rowtide.model import SOURCE, SOURCE_TABLE, Event
+from rowtide.model import EVENT, SOURCE, SOURCE_TABLE, Event
 from rowtide.operators import gtid_sets, schemas, transactions, writes
 from rowtide.operators.decoding import IS_CONTROL_EVENT
 from rowtide.operators.ordered import LOG_ORDER
@@ -77,14 +77,19 @@ class SchemaVersionFeed(StagedJob):
         """The maps that opened the known versions are read again with the batch.
 
         Having no staging time, they count as the first deliveries. A repeat of any other old map follows the opening
-        map of its own version and has its layout, so it opens nothing.
+        map of its own version and has its layout, so it opens nothing. A version that would precede a known one is an
+        error.
         """
         maps = union_all(deliveries, self._versions.read(before=number))
+        history = over(SOURCE_TABLE, LOG_ORDER.columns)
         versions = with_columns(
             schemas.schema_versions(with_columns(maps, is_new="schema_version IS NULL")),
-            previous_version=f"lag(schema_version) {over(SOURCE_TABLE, LOG_ORDER.columns)}",
+            previous_version=f"lag(schema_version) {history}",
         )
-        self._versions.write(versions.where("is_new"), number)
+        is_late = f"is_new AND NOT lead(is_new) {history}"
+        complaint = "concat('a map came out of log order: ', schema_version)"
+        checked = with_columns(versions, is_new=f"if({is_late}, raise_error({complaint}), is_new)")
+        self._versions.write(checked.where("is_new"), number)
 
     def result(self) -> DataFrame:
         return self._versions.read().selectExpr(
@@ -121,6 +126,7 @@ class LagMonitor(FirstDeliveryJob):
         self._periods = UpsertTable(spark, f"{folder}/periods", schema, self._combine)
 
     def take_events(self, events: DataFrame, number: int) -> None:
+        """Each event counts as a period of its own, which the table combines with the stored one."""
         contributions = events.selectExpr(
             "source_id",
             f"{period_start('binlog_timestamp', self._period_seconds)} AS period_start",
@@ -182,6 +188,7 @@ class CommittedChanges(StagedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self._ledger = EventLedger(spark, f"{folder}/delivered")
         change = f"{_TABLE}, event_type STRING, gtid STRING, xid BIGINT"
         # Each source's open transaction or, if it has none, its last event: that tells new events from repeats.
         self._held = BatchTable(
@@ -199,14 +206,23 @@ class CommittedChanges(StagedJob):
     def take_batch(self, deliveries: DataFrame, number: int) -> None:
         held = self._held.read_latest(before=number)
         last_seen = aggregate(held, SOURCE, last_seen=f"max({LOG_ORDER.place})")
-        new = deliveries.join(last_seen, "source_id", "left").where(f"({LOG_ORDER.place} <= last_seen) IS NOT TRUE")
-        offered = union_all(held, new.drop("last_seen"))
+        placed = with_columns(
+            deliveries.join(last_seen, "source_id", "left"), is_behind=f"({LOG_ORDER.place} <= last_seen) IS TRUE"
+        )
+        offered = union_all(held, placed.where("NOT is_behind"))
         run_together(
             self.spark,
+            lambda: self._expect_repeats(placed.where("is_behind"), number),
             lambda: self._released.write(transactions.committed_events(first_deliveries(offered)), number),
             lambda: self._held.write(first_deliveries(self._to_hold(offered)), number),
+            lambda: self._ledger.record(deliveries, number),
         )
 
+    def _expect_repeats(self, passed_over: DataFrame, number: int) -> None:
+        """An event from behind a source's last must be a repeat. A new one would be missing from its transaction."""
+        if late := new_events(passed_over, self._ledger.before(number)).select(*EVENT).first():
+            raise ValueError("an event came out of log order: source {}, {}:{}".format(*late))
+
     @staticmethod
     def _to_hold(events: DataFrame) -> DataFrame:
         place = LOG_ORDER.place

@@ -1,8 +1,10 @@
 """Stops, restarts and repeated batches. That the streams end up with the right rows is tested with the other jobs."""
 
+import os
 import time
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from rowtide.exports.options import ExportOptions
 from rowtide.exports.outputs import EVENTS, QUARANTINE, SCHEMA_CHANGES
@@ -93,6 +95,16 @@ def test_a_damaged_file_does_not_stop_the_change_stream(spark, inbox):
     assert_rows(job.quarantine().select("binlog_filename", "fault"), [("bin.1", "bad_magic"), ("bin.2", "truncated")])
 
 
+def test_a_file_that_is_years_late_is_still_read(spark, inbox):
+    job = ArchiveChanges(spark, str(inbox.parent / "job"))
+    for number, age in ((2, 0), (1, 10**8)):
+        path = inbox / "1" / f"bin.{number}"
+        path.write_bytes(log_file(inserting(number)))
+        os.utime(path, (0, time.time() - age))
+        job.run(watch_log_files(spark, str(inbox)))
+    assert_rows(job.changes().select("binlog_filename"), [("bin.1",), ("bin.2",)])
+
+
 def test_a_feed_keeps_its_file_and_maps_between_batches_and_drops_resent_events(spark, tmp_path):
     table_map = framed(inserting(1)[2], 100)
     first = framed(inserting(10)[3], 200)
@@ -121,6 +133,8 @@ def test_maps_repeated_in_a_later_batch_open_no_version(spark, tmp_path):
     batches = frame(spark, "table_maps", maps[:3]), frame(spark, "table_maps", maps)
     versions = take_each_twice(staged.SchemaVersionFeed(spark, str(tmp_path)), *batches)
     assert_rows(versions.selectExpr("version_no", "right(schema_version, 2)"), [(1, "10"), (2, "30"), (3, "50")])
+    with pytest.raises(SparkRuntimeException, match="out of log order"):
+        staged.SchemaVersionFeed(spark, str(tmp_path)).take_batch(frame(spark, "table_maps", [staged_map(15, WIDE)]), 2)
 
 
 def test_a_transaction_is_held_across_batches_until_it_commits(spark, tmp_path):
@@ -138,6 +152,15 @@ def test_a_transaction_is_held_across_batches_until_it_commits(spark, tmp_path):
     )
 
 
+def test_a_row_event_that_comes_after_its_commit_is_an_error(spark, tmp_path):
+    control = frame(spark, "control_events", [staged_event(10, type_code=34), staged_event(40, type_code=16, xid=9)])
+    events = union_all(frame(spark, "row_events", [staged_rows(20, 30, [(None, ["1"])])]), control)
+    job = staged.CommittedChanges(spark, str(tmp_path))
+    job.take_batch(events.where("type_code <> 30"), 0)
+    with pytest.raises(ValueError, match="out of log order: source 1, db.a-bin.000001:20"):
+        job.take_batch(events.where("type_code = 30"), 1)
+
+
 def test_a_late_write_does_not_revive_a_deleted_row(spark, tmp_path):
     insert, delete = (staged_rows(position, code, [(None, ["1", "null"])]) for position, code in ((10, 30), (20, 32)))
     job = staged.LatestWrites(spark, str(tmp_path), notes_catalog(spark))

@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in ready_made_jobs().items()}
         print("\n".join(f"{name:36} {purpose}" for name, purpose in purposes.items()))
     elif arguments.command == "run":
-        ready_made_jobs()[arguments.job](_session(), arguments.input).write.parquet(arguments.output)
+        _run(ready_made_jobs()[arguments.job], arguments.input, arguments.output)
     else:
         try:
             options = ExportOptions(**{name: getattr(arguments, name) for name in _OPTION_HELP})
@@ -66,6 +66,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         _print_summary(_export(_session(), arguments, options))
 
 
+def _run(job: Callable[..., DataFrame], data_dir: str, folder: str) -> None:
+    own_output = {"output": f"{folder}/written"} if "output" in inspect.signature(job).parameters else {}
+    job(_session(), data_dir, **own_output).write.parquet(f"{folder}/result")
+
+
 def _print_summary(root: ExportRoot) -> None:
     for export in summarize(root).orderBy(*EXPORT).toLocalIterator():
         folder = f"source_id={export.source_id}/export_folder={export.export_folder}"
@@ -99,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a ready-made job and write its result as Parquet")
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB")
     run.add_argument("--input", required=True, help="folder of capture tables")
-    run.add_argument("--output", required=True, help="new folder for the result")
+    run.add_argument("--output", required=True, help="new folder: gets result/ and, if the job writes, written/")
 
     exports = {
         "export-archive": "export the log files under INPUT/<source_id>/",

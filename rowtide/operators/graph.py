@@ -53,6 +53,7 @@ def _leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
 
 
 def _label_components(edges: pa.Table) -> pa.Table:
+    """One scope's components: hang the greater root of each edge under the lesser, flatten the trees, and repeat."""
     ends = pa.concat_arrays([*edges["node"].chunks, *edges["other"].chunks]).dictionary_encode()
     left, right = ends.indices.to_numpy().reshape(2, -1)
     root = np.arange(len(ends.dictionary))

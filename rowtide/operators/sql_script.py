@@ -59,8 +59,12 @@ def _changes(row_events: DataFrame, control_events: DataFrame, name_periods: Dat
     committed = committed_events(union_all(row_events, control_events))
     begins, commits = "int(event_no = 1)", "int(event_no = event_total)"
     begin, commit = (_statement(literal(word), literal(f"{word};")) for word in ("BEGIN", "COMMIT"))
+    # Partitioning by file here spares the numbering a shuffle of the statements.
+    described = as_of_join(
+        committed, marks, SOURCE_TABLE, LOG_ORDER, row_events, lambda rows: rows.repartition(*SOURCE, LOG_ORDER.block)
+    )
     return with_columns(
-        as_of_join(committed, marks, SOURCE_TABLE, LOG_ORDER, blocks=row_events),
+        described,
         statement_count=f"{begins} + event_row_count + {commits}",
         statements=f"concat(array_repeat({begin}, {begins}), {_row_statements()}, array_repeat({commit}, {commits}))",
     )

@@ -1,5 +1,4 @@
 """Ready-made jobs over a folder of capture tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-Jobs that write put their output in a new folder under ``spark.checkpoint.dir``. To choose the folder, or any
-other setting, call the operator, export or stream that the job is made of.
+Jobs that write also take ``output``, a new folder. Without it they make one under ``spark.checkpoint.dir``.
 """

@@ -16,12 +16,12 @@ from rowtide.sources.catalog import declared_columns, of_table, read_catalog
 _CHANGED_ROW = (*ARCHIVE_EVENT, "event_row_ix", "binlog_timestamp", "table_id", *TABLE)
 
 
-def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archive to files and scan them into a stored table of events, with a report of the damaged files.
 
     The table holds each event's body. The result shows its length and digest instead.
     """
-    folder = new_folder(spark, "event-log")
+    folder = output or new_folder(spark, "event-log")
     files = archived_files(spark, data_dir)
     write_log_files(files, f"{folder}/logs")
     header = [
@@ -53,7 +53,7 @@ def faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return faulty.select("source_id", "binlog_filename", "start_position", "inner_ix", "fault", *TABLE)
 
 
-def _decoded_rows(spark: SparkSession, data_dir: str, types: Collection[int]) -> DataFrame:
+def _decoded_rows(spark: SparkSession, data_dir: str, types: Collection[int], output: str | None) -> DataFrame:
     """The changed rows of some event types. One pass stores the decoded events and, beside them, a quarantine."""
     events = decoding.decode_rows(read_log(archived_files(spark, data_dir), types)).selectExpr(
         *ARCHIVE_EVENT,
@@ -70,24 +70,24 @@ def _decoded_rows(spark: SparkSession, data_dir: str, types: Collection[int]) ->
         f"if({decoding.IS_DECODED}, NULL, body) AS body",
         f"if({decoding.IS_DECODED}, 'decoded', 'quarantined') AS outcome",
     )
-    stored = PARQUET.write_and_read(events, new_folder(spark, "row-events"), "outcome")
+    stored = PARQUET.write_and_read(events, output or new_folder(spark, "row-events"), "outcome")
     return changes.explode_rows(stored.where("outcome = 'decoded'"))
 
 
-def inserted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def inserted_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every inserted row, with the mask of its logged columns."""
-    return _decoded_rows(spark, data_dir, Event.INSERTS).select(*_CHANGED_ROW, "included", "event_row")
+    return _decoded_rows(spark, data_dir, Event.INSERTS, output).select(*_CHANGED_ROW, "included", "event_row")
 
 
-def updated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def updated_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every update as a before and an after image. Each side's mask tells its unlogged columns from its nulls."""
-    rows = _decoded_rows(spark, data_dir, Event.UPDATES)
+    rows = _decoded_rows(spark, data_dir, Event.UPDATES, output)
     return rows.select(*_CHANGED_ROW, "included_before", "included", "event_row_before", "event_row")
 
 
-def deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def deleted_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every deleted row. It is ``restorable`` if all of its columns were logged."""
-    rows = with_columns(_decoded_rows(spark, data_dir, Event.DELETES), restorable="NOT contains(included, '0')")
+    rows = with_columns(_decoded_rows(spark, data_dir, Event.DELETES, output), restorable="NOT contains(included, '0')")
     return rows.select(*_CHANGED_ROW, "included", "restorable", "event_row")
 
 

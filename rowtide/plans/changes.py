@@ -24,11 +24,11 @@ def without_denied_tables(
     return staged.first_deliveries(filters.exclude_objects(log, databases, objects)).select(*EVENT, "type_code", *TABLE)
 
 
-def run_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The row events between each run's start and stop. Runs with a malformed range are written to a report."""
     checked = runs.check_runs(read_table(spark, data_dir, "capture_runs"))
     malformed = checked.where("status = 'bad_range'").select("run_id", "from_file", "from_position", "stop_at")
-    JSON.writer(malformed).save(new_folder(spark, "malformed-ranges"))
+    JSON.writer(malformed).save(output or new_folder(spark, "malformed-ranges"))
     return runs.run_ranges(checked, staged.row_events(spark, data_dir))
 
 

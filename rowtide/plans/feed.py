@@ -8,10 +8,10 @@ from rowtide.sources.feed import cut_packets, parse_packets, whole_packets
 from rowtide.sources.tables import read_table
 
 
-def file_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_attribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every whole packet its log coordinate, and set the cut ones aside."""
     packets = read_table(spark, data_dir, "feed_packets")
-    cut_packets(packets).write.parquet(new_folder(spark, "cut-packets"))
+    cut_packets(packets).write.parquet(output or new_folder(spark, "cut-packets"))
     placed = feed.attribute_files(whole_packets(packets))
     return placed.select("source_id", "arrival", "binlog_filename", "binlog_position", "binlog_timestamp", "type_code")
 

@@ -15,10 +15,10 @@ def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return gtid_sets.valid_reports(read_for_decoding(spark, data_dir, "gtid_reports"))
 
 
-def reported_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The reported sets as a table of intervals. Malformed reports are set aside with their text."""
     reports = read_for_decoding(spark, data_dir, "gtid_reports")
-    gtid_sets.malformed_reports(reports).write.parquet(new_folder(spark, "malformed-reports"))
+    gtid_sets.malformed_reports(reports).write.parquet(output or new_folder(spark, "malformed-reports"))
     return gtid_sets.written_intervals(reports)
 
 
@@ -27,19 +27,19 @@ def canonical_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return gtid_sets.canonical_sets(read_for_decoding(spark, data_dir, "gtid_reports"))
 
 
-def add_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the sets with their added transactions, and return which of those were new."""
     sets = _sets(spark, data_dir)
     adds = checkpointed(
         gtid_sets.check_edits(read_table(spark, data_dir, "gtid_updates").where("update_kind = 'add'"), sets)
     )
-    gtid_sets.apply_edits(gtid_sets.interval_table(sets), adds).write.parquet(new_folder(spark, "gtid-sets"))
+    gtid_sets.apply_edits(gtid_sets.interval_table(sets), adds).write.parquet(output or new_folder(spark, "gtid-sets"))
     return gtid_sets.flag_additions(adds)
 
 
-def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sets as intervals, merge all adds and puts into that table, and set the unusable edits aside."""
-    folder = new_folder(spark, "gtid-sets")
+    folder = output or new_folder(spark, "gtid-sets")
     sets = _sets(spark, data_dir)
     updates = read_table(spark, data_dir, "gtid_updates")
     table = BatchTable(spark, f"{folder}/intervals", "set_id BIGINT, uuid STRING, gno_start BIGINT, gno_end BIGINT")

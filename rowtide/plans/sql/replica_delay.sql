@@ -1,7 +1,7 @@
 WITH unexecuted AS (
     SELECT r.set_id, o.*
     FROM valid_reports r
-    JOIN controls o ON o.source_id = r.source_id AND o.type_code = 33 AND o.gno IS NOT NULL
+    JOIN controls o ON o.source_id = r.source_id AND o.type_code = 33
     ANTI JOIN merged_spans s ON s.set_id = r.set_id AND s.uuid = o.uuid AND o.gno BETWEEN s.gno_start AND s.gno_end
     QUALIFY row_number() OVER (PARTITION BY r.set_id ORDER BY o.place) = 1
 )

@@ -19,9 +19,9 @@ _INSTALMENTS = 3
 _EXPORT_PARTS = 2
 
 
-def archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode log files in the order in which they were archived, into one table of changes."""
-    folder = new_folder(spark, "archive-changes")
+    folder = output or new_folder(spark, "archive-changes")
     job = ArchiveChanges(spark, folder)
     files = read_table(spark, data_dir, "binlog_files")
     for inbox in backfill.play_log_files(files, folder, _INSTALMENTS, backfill.BY_ARCHIVING_TIME):
@@ -29,9 +29,9 @@ def archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.changes()
 
 
-def archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export log files as they arrive, and show the ids and counts that each file holds per schema version."""
-    folder = new_folder(spark, "archive-stream")
+    folder = output or new_folder(spark, "archive-stream")
     job = ArchiveExport(spark, folder, read_catalog(spark, data_dir))
     files = read_table(spark, data_dir, "binlog_files")
     for inbox in backfill.play_log_files(files, folder, _EXPORT_PARTS, backfill.BY_FILE):
@@ -46,42 +46,42 @@ def archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the packets of the replica connections as they arrive, and return the written events."""
-    folder = new_folder(spark, "feed-stream")
+    folder = output or new_folder(spark, "feed-stream")
     job = FeedExport(spark, folder, read_catalog(spark, data_dir))
     for inbox in backfill.play_tables(spark, data_dir, ["feed_packets"], folder, _EXPORT_PARTS, backfill.BY_ARRIVAL):
         job.run(watch_table(spark, inbox, "feed_packets"), CATCH_UP)
     return job.exports.read(EVENTS).drop("export_folder", "inner_ix")
 
 
-def schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Announce each schema version once as table maps arrive."""
-    job = staged.SchemaVersionFeed(spark, new_folder(spark, "schema-versions"))
+    job = staged.SchemaVersionFeed(spark, output or new_folder(spark, "schema-versions"))
     return _backfilled(job, data_dir, ["table_maps"], backfill.BY_LOG_ORDER)
 
 
-def row_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the last write to each row while events arrive late and repeated."""
-    job = staged.LatestWrites(spark, new_folder(spark, "latest-writes"), read_catalog(spark, data_dir))
+    job = staged.LatestWrites(spark, output or new_folder(spark, "latest-writes"), read_catalog(spark, data_dir))
     return _backfilled(job, data_dir, ["row_events"], backfill.BY_STAGING_TIME)
 
 
-def committed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def committed_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Release row events only once their transaction has committed, tagged with its ids."""
-    job = staged.CommittedChanges(spark, new_folder(spark, "committed-changes"))
+    job = staged.CommittedChanges(spark, output or new_folder(spark, "committed-changes"))
     return _backfilled(job, data_dir, ["row_events", "control_events"], backfill.BY_LOG_ORDER).drop("event_rows")
 
 
-def gtid_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def gtid_checkpoint(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each source's captured GTID set and head coordinate as control events arrive."""
-    job = staged.GtidCheckpoint(spark, new_folder(spark, "gtid-checkpoint"))
+    job = staged.GtidCheckpoint(spark, output or new_folder(spark, "gtid-checkpoint"))
     return _backfilled(job, data_dir, ["control_events"], backfill.BY_STAGING_TIME)
 
 
-def lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track each source's throughput and capture lag in ten-minute periods."""
-    job = staged.LagMonitor(spark, new_folder(spark, "lag-monitor"))
+    job = staged.LagMonitor(spark, output or new_folder(spark, "lag-monitor"))
     return _backfilled(job, data_dir, ["row_events"], backfill.BY_STAGING_TIME)
 
 

@@ -69,7 +69,7 @@ def _valid_reports(capture):
     return sorted(valid, key=lambda report: (report.polled_at, report.set_id))
 
 
-def _edits(capture):
+def parsed_edits(capture):
     for edit in sorted(capture.table("gtid_updates"), key=lambda edit: edit.update_id):
         spans = parse_entry(edit.gtid_text)
         is_single = spans and re.fullmatch(r"[^:]*:[0-9]+", edit.gtid_text)
@@ -86,7 +86,7 @@ def _replicas(capture):
 
 def _openers(capture):
     return grouped(
-        (event for event in capture.controls if event.type_code == 33 and event.gtid), lambda event: event.source_id
+        (event for event in capture.controls if event.type_code == 33), lambda event: event.source_id
     )
 
 
@@ -107,7 +107,7 @@ def canonical_sets(capture):
 
 def add_transactions(capture):
     sets = {report.set_id: report.spans for report in _valid_reports(capture)}
-    for edit, spans in _edits(capture):
+    for edit, spans in parsed_edits(capture):
         if edit.update_kind != "add":
             continue
         if spans is None:
@@ -122,7 +122,7 @@ def add_transactions(capture):
 
 def apply_updates(capture):
     sets = {report.set_id: report.spans for report in _valid_reports(capture)}
-    for edit, spans in _edits(capture):
+    for edit, spans in parsed_edits(capture):
         if spans and edit.set_id in sets:
             replaced = spans[0][0] if edit.update_kind == "put" else None
             sets[edit.set_id] = [span for span in sets[edit.set_id] if span[0] != replaced] + spans
@@ -160,7 +160,7 @@ def failover_check(capture):
 
 def capture_gaps(capture):
     for source_id, openers in _openers(capture).items():
-        seen = {parse_entry(event.gtid)[0][:2]: event for event in reversed(openers)}
+        seen = {parse_entry(event.gtid)[0][:2]: event for event in reversed(openers) if event.gtid}
         for (uuid, low), (next_uuid, high) in pairwise(sorted(seen)):
             if uuid == next_uuid and high > low + 1:
                 resume = seen[uuid, low]

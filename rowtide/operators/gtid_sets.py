@@ -20,7 +20,8 @@ _NUMBER_ORDER = Ordering("gno_block", ("gno",))
 
 
 def _block_of(number: str) -> str:
-    return f"shiftright({number}, 20)"
+    """Blocks of 16,384 consecutive numbers."""
+    return f"shiftright({number}, 14)"
 
 
 def parse_reports(reports: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from rowtide.model import ROW, SOURCE_TABLE
 from rowtide.operators.ordered import Ordering, with_previous
 from rowtide.operators.row_state import apply_writes, decisive_writes
 from rowtide.operators.writes import differing_ordinals
+from rowtide.sinks.scratch import broadcast_if_small
 
 # A target row reflects all events that end at or before its coordinate. A deleted row stays, with a null image.
 TARGET_SCHEMA = """source_id BIGINT, event_schema_name STRING, event_table_name STRING, row_key STRING,
@@ -51,7 +52,8 @@ def changed_target_rows(target: DataFrame, writes: DataFrame) -> DataFrame:
     Writes at or before a row's coordinate are already in it and are skipped, so merging the same writes again gives
     no rows. That is decided first within the row's own file and then between files, never over a whole hot key.
     """
-    writes = writes.join(target.select(*SOURCE_TABLE).distinct(), list(SOURCE_TABLE), "left_semi")
+    tables = broadcast_if_small(target.select(*SOURCE_TABLE).distinct())
+    writes = writes.join(tables, list(SOURCE_TABLE), "left_semi")
     stored = target.selectExpr(
         *ROW, "file_seq", "binlog_position", f"{struct('row_image', 'applied_writes')} AS stored"
     )

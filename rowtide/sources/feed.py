@@ -8,7 +8,7 @@ from rowtide.functions.times import period_number
 from rowtide.model import CHECKSUM_BYTES, HEADER_BYTES
 
 # Arrival numbers are distinct within a source, so a block holds at most this many packets.
-ARRIVALS_PER_BLOCK = 1 << 17
+ARRIVALS_PER_BLOCK = 1 << 14
 
 _FRAME_BYTES = HEADER_BYTES + CHECKSUM_BYTES
 

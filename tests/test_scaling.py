@@ -7,14 +7,14 @@ import struct
 import pytest
 
 from rowtide.model import Event
-from rowtide.operators import decoding, naming, row_state, schemas, writes
+from rowtide.operators import decoding, naming, row_state, schemas, snapshots, writes
 from rowtide.plans import archive, changes, workload
 from rowtide.plans import schemas as schema_jobs
 from rowtide.sources import staged
 from rowtide.sources.archive import list_log_files, read_log
 from rowtide.sources.catalog import read_catalog
 from tests.builders.events import BIGINT, framed, inserting, log_file, rows_event, table_map
-from tests.builders.tables import frame, notes_catalog, staged_map
+from tests.builders.tables import NOTES, frame, notes_catalog, staged_event, staged_map
 from tests.comparing import rows_of
 
 EVENTS = 60_000
@@ -127,15 +127,17 @@ def most_rows_shuffled_to_one_task(rows, name):
     return max(sizes)
 
 
-@pytest.mark.parametrize("job", ["named_events", "current_rows", "row_history", "chain_breaks"])
+@pytest.mark.parametrize("job", ["named_events", "current_rows", "row_history", "chain_breaks", "merge"])
 def test_no_task_gets_a_hot_source_row_or_group_of_copies(spark, like_a_cluster, skewed_events, job):
     catalog = notes_catalog(spark, "id")
     versions = schemas.schema_versions(frame(spark, "table_maps", [staged_map(5, [BIGINT], file=0)]))
     keyed = writes.row_writes(skewed_events, catalog)
+    dumps = frame(spark, "row_snapshots", [staged_event(5, table=NOTES, row_key="[1]", row_image='{"COLUMN_1":1}')])
     results = {
         "named_events": lambda: naming.named_events(skewed_events, versions, catalog),
         "current_rows": lambda: row_state.current_rows(keyed),
         "row_history": lambda: row_state.row_history(keyed, row_state.partially_updated_tables(skewed_events)),
         "chain_breaks": lambda: writes.chain_breaks(keyed),
+        "merge": lambda: snapshots.changed_target_rows(snapshots.dumped_rows(dumps), keyed),
     }
     assert 0 < most_rows_shuffled_to_one_task(results[job](), job) < 1.5 * EVENTS / TASKS

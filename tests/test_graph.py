@@ -42,9 +42,9 @@ def test_chains_are_followed_to_their_ends(spark):
 
 
 @pytest.mark.parametrize(
-    ("operator", "twin"),
-    [(dependencies.replay_levels, replay.levels), (dependencies.conflict_groups, replay.conflict_groups)],
+    ("operator", "twin", "edges_per_task"),
+    [(dependencies.replay_levels, replay.levels, 15), (dependencies.conflict_groups, replay.conflict_groups, 1)],
 )
-def test_replay_plans_do_not_depend_on_how_much_a_task_may_hold(spark, odd, operator, twin):
-    edges = dependencies.key_dependencies(keyed_events(spark, odd.folder), staged.control_events(spark, odd.folder))
-    assert_rows(operator(edges, edges_per_task=15), twin(odd))
+def test_replay_plans_do_not_depend_on_how_much_a_task_may_hold(spark, odd, operator, twin, edges_per_task):
+    touches = dependencies.key_touches(keyed_events(spark, odd.folder), staged.control_events(spark, odd.folder))
+    assert_rows(operator(touches, edges_per_task), twin(odd))

@@ -23,8 +23,9 @@ def is_type(*codes: int) -> str:
 def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """A window. List ``partition`` from coarse to fine: it is sorted finest first, as Spark's sorts are quickest when
     their first column decides."""
+    partitioning = f"PARTITION BY {listed(reversed(partition))}" if partition else ""
     ordering = f"ORDER BY {listed(order)}" if order else ""
-    return f"OVER (PARTITION BY {listed(reversed(partition))} {ordering} {frame})"
+    return f"OVER ({partitioning} {ordering} {frame})"
 
 
 def bind(name: str, value: str, body: str) -> str:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+
 _BATCH_ITEMS = 20_000
 _BATCH_BYTES = 1 << 25
 
@@ -17,3 +19,15 @@ def in_chunks(items: Iterable, size_of: Callable[[object], int]) -> Iterator[lis
             chunk, size = [], 0
     if chunk:
         yield chunk
+
+
+def in_tables(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather or cut batches into tables of ``rows`` rows, and one of the rest."""
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while len(held) >= rows:
+            yield held.slice(0, rows)
+            held = held.slice(rows)
+    if held:
+        yield held

@@ -1,11 +1,12 @@
 """Exact graph algorithms for chains of any length. No edge crosses from one ``scope``, such as a source, to another."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rowtide.codec.batching import in_tables
 from rowtide.frames import aggregate, with_columns
 from rowtide.functions.sql import struct
 from rowtide.sinks.scratch import checkpointed, stored
@@ -13,28 +14,30 @@ from rowtide.sinks.scratch import checkpointed, stored
 # The most edges that one task is ever given to hold in memory.
 EDGES_PER_TASK = 1_000_000
 
+_ENDS = ("node", "other")
 _JUMPS_PER_PASS = 3
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str], edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label the ends of ``(node, other)`` edges, which are strings, with one member of their ``component``.
+    """Label the ends of ``(node, other)`` edges with one member of their ``component``. Loops don't count as edges.
 
-    While any scope has too many edges for a task, every node merges into the neighbour with the least hash. That
-    removes a constant share of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020), and takes only aggregations and joins. Tasks finish what is left.
+    The graph is contracted until no edge is left. In each pass every node merges into the node of least hash that it
+    is known to reach, which removes a constant share of the nodes whatever the graph's shape (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). As a combiner, each task first rewrites the edges that
+    it happens to hold as stars, ``edges_per_task`` at a time, so that nodes see further than their neighbours.
     """
     nodes = [*scope, "node"]
-    edges, merges = checkpointed(_simplified(edges, scope)), []
-    while not aggregate(edges, scope, edge_count="count(*)").where(f"edge_count > {edges_per_task}").isEmpty():
-        leaders = stored(_leaders(edges, scope, seed=len(merges)))
-        for end in ("node", "other"):
-            moved = edges.join(leaders.withColumnRenamed("node", end), [*scope, end])
+    edges, merges = _simplified(edges, scope), []
+    while not (merges and edges.isEmpty()):
+        stars = stored(_as_stars(edges, scope, len(merges), edges_per_task))
+        merges.append(aggregate(stars, nodes, leader=f"min({struct('other_draw', 'other')}).other"))
+        edges = stars
+        for end in _ENDS:
+            moved = edges.join(merges[-1].withColumnRenamed("node", end), [*scope, end])
             edges = moved.drop(end).withColumnRenamed("leader", end)
-        edges = stored(_simplified(edges, scope))
-        merges.append(leaders)
+        edges = checkpointed(_simplified(edges, scope))
 
-    labelled = edges.selectExpr(*nodes, "other AS component").schema
-    components = edges.groupBy(*scope).applyInArrow(_label_components, labelled)
+    components = merges.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(merges):
         followers = leaders.join(components.withColumnRenamed("node", "leader"), [*scope, "leader"], "left")
         components = stored(followers.selectExpr(*nodes, "coalesce(component, leader) AS component"))
@@ -46,23 +49,31 @@ def _simplified(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return undirected.where("node <> other").distinct()
 
 
-def _leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    ends = (struct(draw=f"xxhash64({seed}, {end})", name=end) for end in ("node", "other"))
-    offers = edges.selectExpr(*scope, f"least({', '.join(ends)}) AS offer", "explode(array(node, other)) AS node")
-    return aggregate(offers, [*scope, "node"], leader="min(offer).name")
+def _as_stars(edges: DataFrame, scope: Sequence[str], seed: int, edges_per_task: int) -> DataFrame:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stars, in_tables(batches, edges_per_task))
 
+    drawn = with_columns(edges, **{f"{end}_draw": f"xxhash64({seed}, {end})" for end in _ENDS})
+    return drawn.mapInArrow(combine, drawn.drop("node_draw").schema)
 
-def _label_components(edges: pa.Table) -> pa.Table:
-    """One scope's components: hang the greater root of each edge under the lesser, flatten the trees, and repeat."""
-    ends = pa.concat_arrays([*edges["node"].chunks, *edges["other"].chunks]).dictionary_encode()
-    left, right = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """An edge from each node to the least draw that it reaches: hang each edge's greater root under the lesser."""
+    scope = edges.column_names[: edges.column_names.index("node")]
+    ends = pa.concat_tables(
+        (edges.select([f"{end}_draw", *scope, end]).rename_columns(["draw", *scope, "node"]) for end in _ENDS),
+        promote_options="default",
+    )
+    numbers = ends.to_pandas().groupby(ends.column_names, dropna=False).ngroup().to_numpy()
+    nodes = ends.take(np.unique(numbers, return_index=True)[1]).combine_chunks().to_batches()[0]
+    left, right = numbers.reshape(2, -1)
+    root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
             root = root[root]
-    scope = {name: pa.repeat(edges[name][0], len(root)) for name in edges.column_names if name not in ("node", "other")}
-    return pa.table({**scope, "node": ends.dictionary, "component": ends.dictionary.take(root)})
+    stars = nodes.drop_columns("draw").append_column("other", nodes["node"].take(root))
+    return stars.append_column("other_draw", nodes["draw"].take(root))
 
 
 def follow_chains(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -6,9 +6,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import corpus, licenses, mixing, packing, sharding
+from rowtide.llm import corpus, jaccard_join, language_model, licenses, mixing, packing, pii, quality, sharding
 from rowtide.llm.license_templates import FAMILY_NAMES
+from rowtide.llm.pii_examples import example_table
+from rowtide.llm.pii_patterns import PATTERN_KINDS
 from rowtide.llm.tokens import Vocabulary
+from rowtide.llm.vector_search import build_index, top_k
 from rowtide.sinks.scratch import checkpointed, new_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -32,6 +35,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_digests(packing.pack(documents(spark, data_dir), Vocabulary(VOCABULARY_FILE, END_ID)))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of the corpus, of which a seventh is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(documents(spark, data_dir), held_out)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of greatest inner product, with components in whole 64ths."""
+    quantized = "transform(embedding, x -> if(abs(double(x)) < double('inf'), floor(64 * double(x)), NULL)) AS vector"
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").selectExpr("vec_id", quantized)
+    return top_k(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses and best similarity. The base columns count only the four family names."""
     scanned = licenses.scan_licenses(documents(spark, data_dir))
@@ -47,6 +63,22 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as kind:start:end, with counts and a digest of those found by pattern."""
+
+    def spelt(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    docs = documents(spark, data_dir).select(corpus.doc_id(), "text")
+    found = pii.find_personal_data(docs, pii.train_tagger(example_table(spark)))
+    return found.selectExpr("doc_id", "spans", "filter(spans, span -> span.by_pattern) AS base").selectExpr(
+        "doc_id",
+        *(f"CAST(size(filter(base, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}" for kind in PATTERN_KINDS),
+        f"sha2({spelt('base')}, 256) AS base_sha256",
+        f"{spelt('spans')} AS spans",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the ``MIXTURE`` takes of each document, beside its source's size and target."""
     sized = documents(spark, data_dir).select("doc_id", "source", mixing.word_count().alias("size"))
@@ -67,3 +99,15 @@ def shard_listing(spark: SparkSession, data_dir: str, output: str | None = None)
         "slot",
         "CAST(NULL AS INT) AS grown_shard",
     )
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main statistics, whether it fails the fixed rules, and whether it is kept."""
+    statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = quality.judge_quality(documents(spark, data_dir))
+    return judged.select("doc_id", *statistics, "base_failed", "kept", "distance")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 85% of their four-word shingles."""
+    return jaccard_join.similarity_groups(documents(spark, data_dir), shingle_words=4, threshold=0.85)

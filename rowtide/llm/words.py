@@ -42,10 +42,14 @@ class Words:
         """Byte bounds of all lines, each with its line feed if it has one."""
         return np.union1d(np.flatnonzero(self.data == ord("\n")) + 1, self.text_bounds)
 
-    def numbered(self, table: bytes | None = None) -> tuple[np.ndarray, pa.Array]:
-        """Each word's number in a vocabulary, and that vocabulary, once the bytes are translated by ``table``."""
+    def column(self, table: bytes | None = None) -> pa.Array:
+        """The words as a binary column, with their bytes translated by ``table``."""
         joined = np.frombuffer(self.data.tobytes().translate(table, _WHITE_SPACE), np.uint8)
-        encoded = binary_column(joined, bounds_of(self.ends - self.starts)).dictionary_encode()
+        return binary_column(joined, bounds_of(self.ends - self.starts))
+
+    def numbered(self, table: bytes | None = None) -> tuple[np.ndarray, pa.Array]:
+        """The same as each word's number in a vocabulary, and that vocabulary."""
+        encoded = self.column(table).dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
 

@@ -15,7 +15,7 @@ from rowtide.llm.span_tagger import Span
 
 # In a form, # is a digit, and {w} a word, {W} a capitalised one, {b} a byte's value, {x} hexadecimal, {k} a key.
 _VALUES = {
-    "email": ("{w}@{w}.com", "{w}.{w}@{w}.org", "{w}.##@{w}#.{w}.com", "{W}_{w}#@{w}.co.uk", "{w} [at] {w} [dot] com"),
+    "email": ("{w}@{w}.com", "{w}.{w}@{w}.org", "{w}.##@{w}#.{w}.com", "{W}_{w}#@{w}.co.uk", "{w}[at]{w}[dot]com"),
     "ip": ("{b}.{b}.{b}.{b}",),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
     "phone": ("+# (###) ###-####", "(###) ###-####", "###-###-####", "+## ## #### ####", "+###########", "###.###.####"),
@@ -40,6 +40,7 @@ _HARMLESS = (
     "{w}. {W} {W},", "{w}: {W} {W}",
 )
 _COMMON_WORDS = ("the", "of", "and", "to", "a", "in", "is", "at", "my", "for", "on", "it", "de", "la", "und")
+_LONG_LINE_EVERY = 12
 _ENDINGS = ("", "", "", "", "", "", ",", ".")
 _NOISE = ("!!", "?", "...", "***", "###", "%%", ";", "&&")
 
@@ -47,7 +48,7 @@ _NOISE = ("!!", "?", "...", "***", "###", "%%", ";", "&&")
 def labelled_examples(count: int = 2500, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """One-line texts, each with its spans."""
     draw = random.Random(seed)
-    return [_example(draw) for _ in range(count)]
+    return [_example(draw) if number % _LONG_LINE_EVERY else (_long_line(draw), []) for number in range(1, count + 1)]
 
 
 def example_table(spark: SparkSession, count: int = 2500, seed: int = 0) -> DataFrame:
@@ -76,6 +77,13 @@ def _example(draw: random.Random) -> tuple[str, list[Span]]:
     return (text.upper() if is_shouted else text).rstrip(), spans
 
 
+def _long_line(draw: random.Random) -> str:
+    """Harmless words of one style. These teach the tagger that staying in a span never pays by itself."""
+    forms = draw.choice((["{w}"], ["{W}"], [*_COMMON_WORDS, *["{w}"] * 30], [draw.choice(_HARMLESS)]))
+    line = " ".join(_filled(draw.choice(forms), draw) for _ in range(40))
+    return line.upper() if draw.random() < 0.15 else line
+
+
 def _filled(form: str, draw: random.Random) -> str:
     def word() -> str:
         return "".join(draw.choice("bcdfghklmnprstvz") + draw.choice("aeiou") for _ in range(draw.randint(2, 5)))

@@ -44,7 +44,7 @@ def shape_features(shape: str) -> list[str]:
     features = ["word", f"outline {(outline or shape)[:9]}"]
     features += [f"opens {mark}" for mark in "(+\"'" if shape.startswith(mark)]
     features += [f"closes {mark}" for mark in ".,:)" if shape[len(shape.rstrip(string.punctuation)) :].startswith(mark)]
-    features += [f"holds {mark}" for mark in "@.-_/=:," if mark in core]
+    features += [f"holds {mark}" for mark in "@.-_/=:,[" if mark in core]
     if "0" in core:
         has_letters = "a" in core.lower()
         features += [f"length {len(core).bit_length()} {has_letters}", f"runs {len(outline).bit_length()} {has_letters}"]

@@ -75,7 +75,7 @@ class InvertedIndex:
         terms = np.searchsorted(self.terms, members)
         terms = terms[self.terms.take(terms, mode="clip") == members]
         starts, ends = np.searchsorted(self.entries, terms * len(self.sizes) + first), self.list_ends[terms]
-        in_order = np.argsort(ends - starts)[np.count_nonzero(starts == ends) :]
+        in_order = np.argsort(ends - starts)[np.count_nonzero(starts >= ends) :]
         return terms[in_order], starts[in_order], ends[in_order]
 
     def _probe(self, terms: np.ndarray, candidates: np.ndarray) -> np.ndarray:

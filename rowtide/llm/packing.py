@@ -27,6 +27,8 @@ PIECES = """doc_id BIGINT, copy INT, source STRING, doc_tokens BIGINT, start BIG
             offset BIGINT, ids BINARY"""
 
 _ID_BYTES_PER_SLICE = 2 << 20
+# Keeps a credit that exactly covers a packet from falling short by a rounding error.
+_ROUNDING = 1e-6
 
 
 class DeficitRoundRobin:
@@ -41,7 +43,7 @@ class DeficitRoundRobin:
     def sent(self, queues: np.ndarray, cycles: np.ndarray) -> np.ndarray:
         """The tokens that queues have sent after so many cycles: their credit less their deficit."""
         given = cycles * self.cycle_tokens
-        credit = self.weights[queues] * np.interp(given, self._credits, self._levels)
+        credit = self.weights[queues] * np.interp(given, self._credits, self._levels) + _ROUNDING
         emptied = (credit >= self.totals[queues]) | (given >= self.totals.sum())
         deficit = credit.astype(np.int64) % self.packet_tokens
         return np.where(emptied, self.totals[queues], credit.astype(np.int64) - deficit)
@@ -86,7 +88,7 @@ def pack(
     under ``packet_tokens``, in every ``windows_per_cycle`` windows; raise that to cut documents less often.
 
     A null text is empty, and packs as the end id alone. A null source is a source, and a null id an id. Rows that
-    repeat an id are all packed, and ``copy`` numbers them from 0. The result doesn't depend on the partitioning.
+    repeat an id are all packed, and ``source`` and ``copy`` tell them apart. The partitioning changes nothing.
     """
     if min(window, windows_per_cycle, packet_tokens, *(weights or {}).values()) <= 0:
         raise ValueError("window, windows_per_cycle, packet_tokens and all weights must be positive")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
@@ -50,18 +51,17 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has the end id alone.
     """
-    others = docs.drop("text", "doc_tokens", "ids").schema
-    schema = StructType([*others, StructField("doc_tokens", LongType()), StructField("ids", BinaryType())])
+    rows = corpus.wrapped(docs, text=corpus.text()).withColumn("row", F.col("row").withField("text", F.lit("")))
+    schema = StructType([rows.schema["row"], StructField("doc_tokens", LongType()), StructField("ids", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(vocabulary)
         for batch in slices(batches, "text", _TEXT_BYTES_PER_SLICE):
             ids, bounds = encoder.encode(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))
-            counted = batch.drop_columns("text").append_column("doc_tokens", pa.array(np.diff(bounds)))
-            yield counted.append_column("ids", binary_column(ids, bounds))
+            yield pa.record_batch([batch["row"], np.diff(bounds), binary_column(ids, bounds)], schema.names)
 
-    return docs.drop("doc_tokens", "ids").withColumn("text", corpus.text()).mapInArrow(encode, schema)
+    return corpus.unwrapped(rows.mapInArrow(encode, schema), "doc_tokens", "ids").drop("text")
 
 
 class _Encoder:

@@ -98,11 +98,14 @@ def _best(entries: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.Tab
     """One segment's best k for each query of a block. The tree finds them, and their exact scores rank them."""
     vectors, ids = _matrix(entries, dimensions), entries["vec_id"].to_numpy()
     queries, query_ids = _matrix(block, dimensions), block["vec_id"].to_numpy()
+    names = ["query_id", "vec_id", "score"]
+    results = [[query_ids[:0], ids[:0], np.empty(0, np.result_type(queries, vectors))]]
+    if not len(entries):
+        return pa.table(results[0], names)
     stored_columns = (entries[name].to_numpy() for name in ("parent_distance", "radius", "child"))
     tree = MTree(run_bounds(entries["page"].to_numpy()), lifted(vectors), *stored_columns)
     headings = directions(queries)
     in_order = np.argsort(tree.neighbourhood(headings))
-    results = [(query_ids[:0], ids[:0], np.empty(0, np.result_type(queries, vectors)))]
     for first in range(0, len(block), _QUERIES_PER_QUEUE):
         together = in_order[first : first + _QUERIES_PER_QUEUE]
         askers, found = tree.nearest(headings[together], k, query_ids[together], ids)
@@ -111,4 +114,4 @@ def _best(entries: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.Tab
             scores = vectors[own] @ queries[query]
             top = np.lexsort((ids[own], -scores))[:k]
             results.append((np.full(len(top), query_ids[query]), ids[own[top]], scores[top]))
-    return pa.table(list(map(np.concatenate, zip(*results))), ["query_id", "vec_id", "score"])
+    return pa.table(list(map(np.concatenate, zip(*results))), names)

@@ -54,7 +54,7 @@ def viterbi(chains: Chains, emissions: np.ndarray, transitions: np.ndarray) -> n
 def likelihood_gradients(
     chains: Chains, emissions: np.ndarray, transitions: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients of the labels' log likelihood in both scores: observed less expected counts, by forward-backward."""
+    """The gradients of the labels' log likelihood: observed counts less those that forward-backward expects."""
     moves, factors = np.exp(transitions[:-1]), np.exp(emissions - emissions.max(axis=0))
     factors[:, chains.firsts] *= np.exp(transitions[-1])[:, None]
     forward = factors / factors.sum(axis=0)

@@ -178,11 +178,11 @@ class _ShingleSets:
 
 
 def _segments(profiles: DataFrame, segment_shingles: int) -> DataFrame:
-    """Each linkable text's ``segment`` and ``rarest`` shingles. Texts go by their least hash, split if they are many."""
+    """Each linkable text's ``segment`` and ``rarest`` shingles. Texts go by their least hash, and crowds are split."""
     linkable = profiles.where("n_shared > 0")
     count = (linkable.agg(F.sum("n_shared")).first()[0] or 0) // segment_shingles + 1
     rows = checkpointed(
-        linkable.selectExpr("text_key", "n_shared", "array_min(shared) AS anchor", "slice(shared, 1, n_rarest) AS rarest")
+        with_columns(linkable, anchor="array_min(shared)", rarest="slice(shared, 1, n_rarest)").drop("shared")
     )
     crowded = aggregate(rows, ["anchor"], parts=f"ceil(sum(n_shared) / {segment_shingles})").where("parts > 1")
     return corpus.look_up(rows, crowded, "anchor", F.col("text_key"), "left").selectExpr(

@@ -124,7 +124,7 @@ def _merged_diagonals(hits: DataFrame) -> DataFrame:
 
 
 def _candidates(bands: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per document, the spans to verify. An edit spoils at most k of the template's k-grams, so the others must vote."""
+    """Per document, the spans to verify. An edit spoils at most k of the template's k-grams; the others must vote."""
     voted = bands.join(F.broadcast(templates), "template").where("votes >= length - k + 1 - k * most_edits")
     spans = with_columns(voted, first_word="greatest(first_diagonal, 0)", end_word="last_diagonal + length")
     span = struct("first_word", "end_word", "template", "label", "most_edits", template_words="words")

@@ -18,7 +18,9 @@ _VALUES = {
     "email": ("{w}@{w}.com", "{w}.{w}@{w}.org", "{w}.##@{w}#.{w}.com", "{W}_{w}#@{w}.co.uk", "{w}[at]{w}[dot]com"),
     "ip": ("{b}.{b}.{b}.{b}",),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
-    "phone": ("+# (###) ###-####", "(###) ###-####", "###-###-####", "+## ## #### ####", "+###########", "###.###.####"),
+    "phone": (
+        "+# (###) ###-####", "(###) ###-####", "###-###-####", "+## ## #### ####", "+###########", "###.###.####"
+    ),
     "national_id": ("###-##-####",),
     "secret": ("{x}", "{k}", "{w}_{k}"),
     "name": ("{W} {W}",),

@@ -51,7 +51,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses and best similarity. The base columns count only the four family names."""
     scanned = licenses.scan_licenses(documents(spark, data_dir))
-    return scanned.selectExpr("*", f"filter(matches, match -> match.template < {len(FAMILY_NAMES)}) AS base").selectExpr(
+    base = f"filter(matches, match -> match.template < {len(FAMILY_NAMES)}) AS base"
+    return scanned.selectExpr("*", base).selectExpr(
         "doc_id",
         "n_words",
         "CAST(size(base) AS BIGINT) AS n_base",

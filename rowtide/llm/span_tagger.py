@@ -47,7 +47,7 @@ def shape_features(shape: str) -> list[str]:
     features += [f"holds {mark}" for mark in "@.-_/=:,[" if mark in core]
     if "0" in core:
         has_letters = "a" in core.lower()
-        features += [f"length {len(core).bit_length()} {has_letters}", f"runs {len(outline).bit_length()} {has_letters}"]
+        features += f"length {len(core).bit_length()} {has_letters}", f"runs {len(outline).bit_length()} {has_letters}"
         features += [] if has_letters else [f"shape {core[:21]}", f"digits {min(core.count('0'), 21)}"]
     return features
 

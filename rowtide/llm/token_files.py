@@ -24,7 +24,9 @@ def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -
     return reader.load(folder).select("path", "length")
 
 
-def count_tokens(files: DataFrame, separator: int, dtype: np.dtype | str = "<u2", block_ids: int = 1 << 22) -> DataFrame:
+def count_tokens(
+    files: DataFrame, separator: int, dtype: np.dtype | str = "<u2", block_ids: int = 1 << 22
+) -> DataFrame:
     """One row per document: ``path``, ``document_no`` from 0, its ``start`` in ids, ``n_tokens`` and ``is_closed``.
 
     ``files`` has each file's fully qualified ``path`` and its ``length`` in bytes. ``n_tokens`` leaves the separator
@@ -67,7 +69,8 @@ def _separators(path: str, ids: int, block: int, block_ids: int, separator: int,
 def _closed_documents(separators: DataFrame, summaries: DataFrame) -> DataFrame:
     earlier = over(["path"], ["block"], BEFORE_HERE)
     carried = with_columns(summaries, found_before=f"sum(found) {earlier}", place_before=f"max(last_place) {earlier}")
-    stitched = with_columns(separators.join(carried, ["path", "block"]), start="coalesce(previous, place_before, -1) + 1")
+    start = "coalesce(previous, place_before, -1) + 1"
+    stitched = with_columns(separators.join(carried, ["path", "block"]), start=start)
     return stitched.selectExpr(
         "path",
         "coalesce(found_before, 0) + number AS document_no",

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rowtide.frames import aggregate, spread_by, with_columns
@@ -37,7 +36,8 @@ def build_index(vectors: DataFrame, segment_components: int = 1 << 21, leaf_size
     """Index every row, in segments of about ``segment_components`` numbers. Repeated rows are each a candidate."""
     rows = _usable(vectors)
     count, dimensions = rows.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
-    segments = max(count * (dimensions + 1) // segment_components + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    segments = max(count * (dimensions + 1) // segment_components + 1, cores)
 
     def load(segment: pa.Table) -> pa.Table:
         tree, held = MTree.bulk_load(lifted(_matrix(segment, dimensions)), leaf_size)

@@ -59,14 +59,16 @@ def test_a_crowd_a_chain_and_shared_passages_over_many_segments(spark, width, pe
     words, passage = words_of(prose(2, 400)), prose(3, 60)
     texts = [edited(prose(1, 120), n, n % 5) for n in range(150)]
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 7)]
-    texts += [f"{passage} {prose(n, n)}" for n in range(40)] + ["a b", "A  b", "a b c", "a b a b a b a b", "b a b a b a"]
+    texts += [f"{passage} {prose(n, n)}" for n in range(40)]
+    texts += ["a b", "A  b", "a b c", "a b a b a b a b", "b a b a b a"]
     rows = [Doc(len(texts) - n, text) for n, text in enumerate(texts)]
     found = similarity_groups(frame(spark, rows), width, percent / 100, segment_shingles=1500, block_bytes=9000)
     assert Counter(found.collect()) == plain_groups(rows, width, percent)
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
-    texts = [" ".join(f"{stem}{n}" for n in range(count)) for stem, count in (("a", 23), ("a", 20), ("b", 23), ("b", 19))]
+    lengths = ("a", 23), ("a", 20), ("b", 23), ("b", 19)
+    texts = [" ".join(f"{stem}{n}" for n in range(length)) for stem, length in lengths]
     found = similarity_groups(frame(spark, [Doc(n, text) for n, text in enumerate(texts)]), 4, 0.85)
     assert sorted(found.collect()) == [(0, 20, 0, 1), (1, 17, 0, 1), (2, 20, 2, 0), (3, 16, 3, 0)]
 
@@ -75,4 +77,5 @@ def test_one_whole_row_of_each_group_stays(awkward):
     kept = Counter(drop_near_duplicates(awkward.docs).collect())
     dropped = Counter(awkward.docs.collect()) - kept
     assert kept.total() == len(awkward.rows) - 3
-    assert Counter(row[:2] for row in dropped.elements()) == Counter([(5, "ONE"), (7, prose(7, 60)), (None, prose(7, 60))])
+    expected = [(5, "ONE"), (7, prose(7, 60)), (None, prose(7, 60))]
+    assert Counter(row[:2] for row in dropped.elements()) == Counter(expected)

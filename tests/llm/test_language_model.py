@@ -55,7 +55,8 @@ def test_any_order_gives_the_formula_in_many_small_blocks(spark, crawl, order):
 
 def test_the_model_beats_its_unigrams_on_held_out_text(spark, crawl):
     scores = queries.language_model_scores(spark, crawl.folder).where("held_out").collect()
-    assert {row.doc_id for row in scores} == {row.doc_id for row in crawl.rows if zlib.crc32(b"%d" % row.doc_id) % 7 == 2}
+    seventh = {row.doc_id for row in crawl.rows if zlib.crc32(b"%d" % row.doc_id) % 7 == 2}
+    assert {row.doc_id for row in scores} == seventh
     assert sum(row.score > row.base_score for row in scores) > 0.8 * len(scores)
 
 

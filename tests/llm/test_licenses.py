@@ -73,6 +73,7 @@ def test_fragments_and_shuffled_notices_fail_while_copies_count_apart(spark):
 def test_own_templates_of_any_length(spark):
     templates = [Template("it's ${odd}", "WTFPL"), Template("shared", "share and enjoy it all")]
     (found,) = matches(spark, ["wtfpl: Share, and enjoy it all. WTFPL"], templates, 4)
-    assert [(match.first_word, match.label) for match in found] == [(0, "it's ${odd}"), (1, "shared"), (6, "it's ${odd}")]
+    expected = [(0, "it's ${odd}"), (1, "shared"), (6, "it's ${odd}")]
+    assert [(match.first_word, match.label) for match in found] == expected
     with pytest.raises(ValueError, match="words"):
         matches(spark, ["text"], [Template("blank", "--")])

@@ -88,7 +88,8 @@ def test_viterbi_and_the_gradients_agree_with_trying_every_path():
 
 def test_the_tagger_alone_finds_held_out_spans(tagger):
     texts, spans = zip(*labelled_examples(1000, seed=99))
-    wanted, found = ({(n, span) for n, own in enumerate(all_) for span in own} for all_ in (spans, tagger.tag(pa.array(texts))))
+    wanted = {(n, span) for n, own in enumerate(spans) for span in own}
+    found = {(n, span) for n, own in enumerate(tagger.tag(pa.array(texts))) for span in own}
     assert len(wanted & found) > 0.95 * max(len(wanted), len(found))
 
 
@@ -112,7 +113,8 @@ def test_harmless_text_is_left_alone(tagger, crawl):
 
 
 def test_redaction_replaces_spans_and_merges_those_that_overlap(spark, tagger):
-    docs = [Doc(1, "é Mail nobody@example.com or +1 555 010 0199.\nCard 1234567890123456!"), Doc(2, "1.2.3.4@example.org")]
+    texts = "é Mail nobody@example.com or +1 555 010 0199.\nCard 1234567890123456!", "1.2.3.4@example.org"
+    docs = [Doc(n, text) for n, text in enumerate(texts)]
     redacted = [row.text for row in sorted(pii.redact(frame(spark, docs), tagger).collect())]
     assert redacted == ["é Mail [EMAIL] or [PHONE].\nCard [CARD]!", "[EMAIL]"]
 

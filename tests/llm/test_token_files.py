@@ -3,6 +3,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from rowtide.llm.token_files import count_tokens, list_token_files
+from tests.llm.corpora import cluttered
 
 # Its two bytes also stand side by side, out of step, where the ids 256 and 2 meet.
 SEPARATOR = 0x0201
@@ -41,7 +42,7 @@ def test_odd_listings(spark, tmp_path):
     path.write_bytes(np.array([4, 4, SEPARATOR], "<u2").tobytes())
 
     def counted(*rows):
-        files = spark.createDataFrame(list(rows), "path STRING, length BIGINT").selectExpr("*", "'x' AS block", "0 AS ids")
+        files = cluttered(spark.createDataFrame(list(rows), "path STRING, length BIGINT"))
         return [row[1:] for row in count_tokens(files, SEPARATOR).collect()]
 
     assert counted() == counted((None, 6), (path.as_uri(), None), ("file:/absent.bin", 0)) == []

@@ -5,6 +5,9 @@ import json
 import re
 import struct
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import chain, repeat
 
 from rowtide.codec.scalars import calendar_text, clock_text, decimal_digits, decimal_groups, quoted, shortest_digits
 from rowtide.model import ColumnType
@@ -19,6 +22,7 @@ _OPAQUE = 15
 _INTEGER_FORMATS = {5: "<h", 6: "<H", 7: "<i", 8: "<I", 9: "<q", 10: "<Q"}
 _LITERALS = ("null", "true", "false")
 
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _NODE_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
@@ -33,7 +37,7 @@ def document_text(payload: bytes) -> str | None:
             _parsed(text := payload.decode())
             return text
         return _binary_text(payload)
-    except (LookupError, ValueError, RecursionError, struct.error):
+    except (LookupError, ValueError, struct.error):
         return None
 
 
@@ -42,25 +46,58 @@ def compact_text(payload: bytes) -> str | None:
     text = document_text(payload)
     if text is None or not is_text(payload):
         return text
-    text = re.sub(r'("(?:[^"\\]++|\\.)*+")|\s+', lambda found: quoted(json.loads(found[1])) if found[1] else "", text)
+    text = re.sub(rf"({_QUOTED})|\s+", lambda found: quoted(json.loads(found[1])) if found[1] else "", text)
     return _encodable(text)
 
 
-def node_counts(text: str) -> Counter[tuple[str, str]]:
-    """How many nodes of a document have each path and type."""
-    counts, pending = Counter(), [("$", _parsed(text))]
-    while pending:
-        path, node = pending.pop()
-        counts[path, _NODE_TYPES[type(node)]] += 1
-        if isinstance(node, dict):
-            pending.extend((f'{path}."{_encodable(key)}"', member) for key, member in node.items())
-        elif isinstance(node, list):
-            pending.extend((f"{path}[*]", element) for element in node)
-    return counts
+def node_counts(text: str) -> Iterator[tuple[str, str, int]]:
+    """Each path and type of a document once, with its number of nodes.
+
+    Paths are spelt out shortest first and then forgotten, because together they grow with the square of the depth.
+    """
+    nodes, paths = {"$": [_parsed(text)]}, [(1, "$")]
+    while paths:
+        _, path = heappop(paths)
+        found = nodes.pop(path)
+        yield from ((path, *counted) for counted in Counter(_NODE_TYPES[type(node)] for node in found).items())
+        for step, child in chain.from_iterable(map(_children, found)):
+            if (below := path + step) not in nodes:
+                heappush(paths, (len(below), below))
+            nodes.setdefault(below, []).append(child)
+
+
+def _children(node: object) -> Iterable[tuple[str, object]]:
+    if isinstance(node, dict):
+        return ((f'."{_encodable(key)}"', member) for key, member in node.items())
+    return zip(repeat("[*]"), node) if isinstance(node, list) else ()
 
 
 def _parsed(text: str) -> object:
-    return json.loads(text, parse_int=float, parse_constant=_reject_constant)
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject_constant)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return _parsed_level_by_level(text, decoder)
+
+
+def _parsed_level_by_level(text: str, decoder: json.JSONDecoder) -> object:
+    """Decode each container when it closes, with ``[n]`` standing in for the n-th container inside it."""
+    stack, done = [([], [])], 0
+    for token in re.finditer(rf"{_QUOTED}|[][{{}}]", text):
+        if token[0] in "[{":
+            stack[-1][0].append(f"{text[done : token.start()]}[{len(stack[-1][1])}]")
+            stack.append(([], []))
+            done = token.start()
+        elif token[0] in "]}":
+            pieces, inner = stack.pop()
+            level = decoder.decode("".join(pieces) + text[done : token.end()])
+            for key, value in level.items() if isinstance(level, dict) else enumerate(level):
+                level[key] = inner[int(value[0])] if isinstance(value, list) else value
+            stack[-1][1].append(level)
+            done = token.end()
+    ((pieces, (document,)),) = stack
+    decoder.decode("".join(pieces) + text[done:])
+    return document
 
 
 def _reject_constant(name: str) -> None:

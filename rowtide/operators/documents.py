@@ -1,11 +1,15 @@
 """The values of JSON columns as queryable text, and the structure found in them."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.codec.batching import in_chunks
 from rowtide.codec.documents import compact_text, document_text, node_counts
 from rowtide.frames import aggregate, with_columns
+from rowtide.functions.sql import listed
 from rowtide.model import TABLE
 
 
@@ -30,15 +34,17 @@ def with_documents(values: DataFrame, column: str = "payload") -> DataFrame:
 
 def path_profile(values: DataFrame, column: str = "payload") -> DataFrame:
     """Per table, column, JSON path and type: how many nodes there are, and how many documents hold one."""
-
-    @F.arrow_udf("ARRAY<STRUCT<json_path: STRING, value_type: STRING, nodes: BIGINT>>")
-    def count_nodes(payloads: pa.Array) -> pa.Array:
-        documents = (document_text(value or b"") for value in payloads.to_pylist())
-        counts = ([(*node, count) for node, count in node_counts(text).items()] if text else [] for text in documents)
-        return pa.array(
-            counts, pa.list_(pa.struct({"json_path": pa.string(), "value_type": pa.string(), "nodes": pa.int64()}))
-        )
-
-    nodes = values.select(*TABLE, "column_name", F.inline(count_nodes(column)))
-    keys = [*TABLE, "column_name", "json_path", "value_type"]
+    names = [*TABLE, "column_name"]
+    keys = [*names, "json_path", "value_type"]
+
+    def count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = enumerate(document_text(value or b"") for value in batch[column].to_pylist())
+            counted = ((row, *counts) for row, text in documents if text for counts in node_counts(text))
+            for chunk in in_chunks(counted, lambda counts: len(counts[1])):
+                rows, *counts = map(list, zip(*chunk))
+                yield pa.record_batch([*batch.select(names).take(rows).columns, *counts], [*keys, "nodes"])
+
+    schema = listed([*(f"{key} STRING" for key in keys), "nodes BIGINT"])
+    nodes = values.select(*names, column).mapInArrow(count_nodes, schema)
     return aggregate(nodes, keys, node_count="sum(nodes)", document_count="count(*)")

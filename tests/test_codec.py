@@ -223,4 +223,5 @@ def test_text_documents_are_compacted_inside_images():
 
 
 def test_the_last_of_repeated_keys_counts():
-    assert node_counts('{"":1,"":[null,null]}') == {("$", "object"): 1, ('$.""', "array"): 1, ('$.""[*]', "null"): 2}
+    counts = node_counts('{"":1,"":[null,null]}')
+    assert list(counts) == [("$", "object", 1), ('$.""', "array", 1), ('$.""[*]', "null", 2)]

@@ -39,11 +39,11 @@ def test_canonical_text(spark):
 
 def test_containment_and_equality(spark):
     texts = ["", "U:1-191", "U:192-199", "U:1-191:192-199", "U:1-191:193-199", "U:2-199", "U:1-200", "U:1-199"]
-    supersets = ["01234567", "13467", "23567", "367", "3467", "3567", "6", "367"]
+    supersets = [range(8), [1, 3, 4, 6, 7], [2, 3, 5, 6, 7], [3, 6, 7], [3, 4, 6, 7], [3, 5, 6, 7], [6], [3, 6, 7]]
     pairs = list(product(range(len(texts)), repeat=2))
     sets = gtid_sets.valid_reports(reports(spark, *texts))
     compared = replicas.compare_sets(spark.createDataFrame(pairs, "left_id BIGINT, right_id BIGINT"), sets)
-    assert_rows(compared, [(a, b, str(b) in supersets[a], a == b or {a, b} == {3, 7}) for a, b in pairs])
+    assert_rows(compared, [(a, b, b in supersets[a], a == b or {a, b} == {3, 7}) for a, b in pairs])
 
 
 @pytest.mark.parametrize("times_applied", [1, 2])

@@ -5,28 +5,30 @@ from pyspark.sql import DataFrame
 from rowtide.frames import union_all, with_columns
 from rowtide.functions import images
 from rowtide.functions.images import IMAGES_PER_ROW, IS_UPDATE
-from rowtide.functions.sql import bind, is_type, literal, struct
+from rowtide.functions.sql import bind, is_type, literal, over, struct
 from rowtide.functions.values import mysql_identifier, mysql_literal
-from rowtide.model import SOURCE, SOURCE_TABLE, Event
+from rowtide.model import EVENT, SOURCE, SOURCE_TABLE, TABLE, Event
 from rowtide.operators.ordered import LOG_ORDER, as_of_join, with_running_total
-from rowtide.operators.transactions import committed_events
+from rowtide.operators.transactions import TRANSACTION, committed_events
 
 # Images hold instants in UTC and may hold zero dates and zero ids, which a strict session would refuse or replace.
 SESSION_SETTINGS = "SET NAMES utf8mb4, time_zone = '+00:00', sql_mode = 'NO_AUTO_VALUE_ON_ZERO';"
 
+# Changes to tables without transactions are closed by a statement instead of a commit event.
+_COMMITS = f"{is_type(Event.COMMIT)} OR sql_text RLIKE {literal(r'(?i)^\s*COMMIT\b')}"
 _TARGET = f"concat({mysql_identifier('event_schema_name')}, '.', {mysql_identifier('event_table_name')})"
 
 
-def replay_script(row_events: DataFrame, control_events: DataFrame, name_periods: DataFrame) -> DataFrame:
-    """One row per statement, numbered per source by ``statement_no``.
+def replay_script(changes: DataFrame, control_events: DataFrame) -> DataFrame:
+    """One row per statement, numbered per source by ``statement_no``, for the ``replayed_changes``.
 
     Each committed transaction becomes BEGIN, a statement per changed row, and COMMIT; other transactions are left out.
-    Logged DDL is repeated in its place, and rows use the column names of their time. A row whose names are unknown
-    becomes a SKIPPED comment that says where it is in the log.
+    Logged DDL is repeated in its place, and rows use the column names of their time. A withheld row becomes a SKIPPED
+    comment that says where it is in the log.
     """
     kept = ["source_id", *LOG_ORDER.columns, "binlog_filename", "gtid", "statement_count", "statements"]
     steps = union_all(
-        _changes(row_events, control_events, name_periods).select(*kept),
+        _change_statements(changes).select(*kept),
         _definitions(control_events).select(*kept),
         _session_settings(control_events),
     )
@@ -41,8 +43,14 @@ def replay_script(row_events: DataFrame, control_events: DataFrame, name_periods
     )
 
 
-def _changes(row_events: DataFrame, control_events: DataFrame, name_periods: DataFrame) -> DataFrame:
-    """The ``statements`` of each committed row event. A transaction's first brings the BEGIN, its last the COMMIT."""
+def replayed_changes(
+    row_events: DataFrame, control_events: DataFrame, name_periods: DataFrame, allow_partial: bool = False
+) -> DataFrame:
+    """The row events of committed transactions, with their ``columns`` and whether each ``is_withheld``.
+
+    An event whose column names are unknown cannot be written. Its whole transaction is then withheld, so that none is
+    committed by half, unless ``allow_partial`` says to withhold that event alone.
+    """
     column = struct(
         name=mysql_identifier("name"),
         logged_type="get(column_types, n)",
@@ -56,15 +64,30 @@ def _changes(row_events: DataFrame, control_events: DataFrame, name_periods: Dat
         f"if({all_named}, transform(column_names, (name, n) -> {column}), NULL) AS columns",
         "size(key_names) AS key_width",
     )
-    committed = committed_events(union_all(row_events, control_events))
-    begins, commits = "int(event_no = 1)", "int(event_no = event_total)"
-    begin, commit = (_statement(literal(word), literal(f"{word};")) for word in ("BEGIN", "COMMIT"))
-    # Partitioning by file here spares the numbering a shuffle of the statements.
+    committed = committed_events(union_all(row_events, control_events), _COMMITS)
+    # Partitioning by file here spares the windows over transactions and files a shuffle of their own.
     described = as_of_join(
         committed, marks, SOURCE_TABLE, LOG_ORDER, row_events, lambda rows: rows.repartition(*SOURCE, LOG_ORDER.block)
     )
+    lacks_names = f"""(size(columns) = column_count AND array_max(included)
+                       AND (NOT {IS_UPDATE} OR array_max(included_before))) IS NOT TRUE"""
+    is_lost = f"{'bool_and' if allow_partial else 'bool_or'}({lacks_names}) {over(TRANSACTION)}"
+    return with_columns(with_columns(described, is_lost=is_lost), is_withheld=f"is_lost OR {lacks_names}")
+
+
+def withheld_events(changes: DataFrame) -> DataFrame:
+    """What the script lacks of the ``replayed_changes``, with all that applying it by other means would take."""
+    images_and_masks = "event_rows", "included", "included_before"
+    withheld = changes.where("is_withheld")
+    return withheld.select(*EVENT, "transaction_position", "gtid", *TABLE, "event_type", *images_and_masks)
+
+
+def _change_statements(changes: DataFrame) -> DataFrame:
+    """A transaction's first event brings the BEGIN and its last the COMMIT, unless nothing is left between them."""
+    begins, commits = "int(event_no = 1 AND NOT is_lost)", "int(event_no = event_total AND NOT is_lost)"
+    begin, commit = (_statement(literal(word), literal(f"{word};")) for word in ("BEGIN", "COMMIT"))
     return with_columns(
-        described,
+        changes,
         statement_count=f"{begins} + event_row_count + {commits}",
         statements=f"concat(array_repeat({begin}, {begins}), {_row_statements()}, array_repeat({commit}, {commits}))",
     )
@@ -108,9 +131,7 @@ def _row_statements() -> str:
                    ELSE concat('DELETE FROM ', {_TARGET}, {where}) END"""
     comment = f"""concat('-- skipped: ', event_type, ' of row ', r, ' at ', binlog_filename, ':', binlog_position,
                          ' in ', translate({_TARGET}, concat(chr(10), chr(13)), '  '))"""
-    can_write = f"""size(columns) = column_count AND array_max(included)
-                    AND (NOT {IS_UPDATE} OR array_max(included_before))"""
-    statement = f"if({can_write}, {_statement('event_type', text)}, {_statement(literal('SKIPPED'), comment)})"
+    statement = f"if(is_withheld, {_statement(literal('SKIPPED'), comment)}, {_statement('event_type', text)})"
     return bind("flat", images.event_cells(), f"transform(sequence(1, event_row_count), r -> {statement})")
 
 

@@ -35,13 +35,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(summary: DataFrame, most_rows: int = 200_000) -> DataFrame:
+def broadcast_if_small(summary: DataFrame, most_rows: int = 200_000, weight: str = "1") -> DataFrame:
     """Compute a narrow summary now, and mark it for broadcast if it proves small. A larger one is joined by shuffle.
 
     Left alone, Spark takes a summary to be as large as its input, and shuffles the other side before it learns better.
+    A row that holds an array counts as ``weight`` rows.
     """
     summary = checkpointed(summary)
-    return summary.hint("broadcast") if summary.count() <= most_rows else summary
+    (size,) = summary.selectExpr(f"coalesce(sum(greatest({weight}, 1)), 0)").first()
+    return summary.hint("broadcast") if size <= most_rows else summary
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -53,14 +55,14 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def spilled(rows: DataFrame) -> Iterator[DataFrame]:
+def spilled(rows: DataFrame, *partition_columns: str) -> Iterator[DataFrame]:
     """Rows held as Parquet for the length of a block. For wide rows, of which later steps each read a few columns.
 
     The folder is made here under a random name, and removed when the block ends.
     """
     spark = rows.sparkSession
     own_folder = new_folder(spark, "spill")
-    written = PARQUET.write_and_read(rows, own_folder)
+    written = PARQUET.write_and_read(rows, own_folder, *partition_columns)
     try:
         yield written
     finally:

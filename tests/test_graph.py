@@ -1,4 +1,4 @@
-"""The graph algorithms, on the paths that they take when a source is too large for one task."""
+"""The graph algorithms, on graphs that are too large for one task."""
 
 import random
 from itertools import pairwise
@@ -7,6 +7,7 @@ import pytest
 
 from rowtide.operators import dependencies
 from rowtide.operators.graph import connected_components, follow_chains
+from rowtide.operators.levels import replay_levels
 from rowtide.plans.inputs import keyed_events
 from rowtide.sources import staged
 from tests.brute_force import replay
@@ -43,7 +44,7 @@ def test_chains_are_followed_to_their_ends(spark):
 
 @pytest.mark.parametrize(
     ("operator", "twin", "edges_per_task"),
-    [(dependencies.replay_levels, replay.levels, 15), (dependencies.conflict_groups, replay.conflict_groups, 1)],
+    [(replay_levels, replay.levels, 15), (dependencies.conflict_groups, replay.conflict_groups, 1)],
 )
 def test_replay_plans_do_not_depend_on_how_much_a_task_may_hold(spark, odd, operator, twin, edges_per_task):
     touches = dependencies.key_touches(keyed_events(spark, odd.folder), staged.control_events(spark, odd.folder))

@@ -3,19 +3,22 @@
 import os
 import re
 import struct
+from functools import cache
 
 import pytest
 
-from rowtide.model import Event
+from rowtide.model import FILE, TABLE, Event
 from rowtide.operators import decoding, naming, row_state, schemas, snapshots, writes
+from rowtide.operators.levels import replay_levels
 from rowtide.plans import archive, changes, workload
 from rowtide.plans import schemas as schema_jobs
+from rowtide.sinks.scratch import checkpointed
 from rowtide.sources import staged
 from rowtide.sources.archive import list_log_files, read_log
 from rowtide.sources.catalog import read_catalog
 from tests.builders.events import BIGINT, framed, inserting, log_file, rows_event, table_map
 from tests.builders.tables import NOTES, frame, notes_catalog, staged_event, staged_map
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 
 EVENTS = 60_000
 TASKS = 16
@@ -114,10 +117,10 @@ def like_a_cluster(spark):
         spark.conf.set(name, value)
 
 
-def most_rows_shuffled_to_one_task(rows, name):
-    context = rows.sparkSession.sparkContext
+def most_rows_shuffled_to_one_task(spark, build_rows, name):
+    context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", name)
-    rows.write.format("noop").mode("append").save()
+    build_rows().write.format("noop").mode("append").save()
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store, sizes = context.statusTracker(), context._jsc.sc().statusStore(), []
@@ -140,4 +143,20 @@ def test_no_task_gets_a_hot_source_row_or_group_of_copies(spark, like_a_cluster,
         "chain_breaks": lambda: writes.chain_breaks(keyed),
         "merge": lambda: snapshots.changed_target_rows(snapshots.dumped_rows(dumps), keyed),
     }
-    assert 0 < most_rows_shuffled_to_one_task(results[job](), job) < 1.5 * EVENTS / TASKS
+    assert 0 < most_rows_shuffled_to_one_task(spark, results[job], job) < 1.5 * EVENTS / TASKS
+
+
+def test_levels_of_one_source_are_exact_and_spread_over_tasks(spark, like_a_cluster):
+    """A third of the transactions write one hot row, and a third two rows each of one of many customers."""
+    count, touches, last_levels, expected = EVENTS // 2, [], {}, []
+    for n in range(count):
+        keys = [["hot", f"new {n}"], [f"{n % 500} {n % 7}", f"{n % 500} {7 + n % 11}"], [f"cold {n % 4000}"]][n % 3]
+        keys += ["hot"] * (n % 6000 == 1)
+        level = 1 + max(last_levels.get(key, 0) for key in keys)
+        last_levels.update(dict.fromkeys(keys, level))
+        touches += [(1, n // 200, f"bin.{n // 200}", *NOTES, n, key) for key in keys]
+        expected.append((n, level))
+    table = checkpointed(spark.createDataFrame(touches, [*FILE, *TABLE, "binlog_position", "row_key"]))
+    levels = cache(lambda: checkpointed(replay_levels(table)))
+    assert 0 < most_rows_shuffled_to_one_task(spark, levels, "levels") < 3 * len(touches) / TASKS
+    assert_rows(levels().select("binlog_position", "replay_level"), expected)

@@ -7,7 +7,7 @@ from rowtide.plans import replay
 from tests.brute_force.capture import grouped
 from tests.builders.events import BIGINT, VARCHAR
 from tests.builders.tables import NOTES, catalog_rows, staged_event, staged_map, staged_rows, write_tables
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 
 
 def for_sqlite(statement):
@@ -79,22 +79,46 @@ def test_literals(spark):
     assert rows_of(cells, mysql_literal("cell", "code", "declared")) == [(text,) for text in cases.values()]
 
 
-def test_the_script_has_every_committed_row_once_and_in_order(spark, capture):
-    script = grouped(replay.script(spark, capture.folder).orderBy("statement_no").collect(), lambda row: row.source_id)
-    committed = (
-        found for found in capture.transactions if found.events and found.closer and found.closer.type_code == 16
+def test_a_commit_statement_commits_and_no_transaction_is_committed_by_half(spark, tmp_path, caplog):
+    stranger = "shop", "uncatalogued"
+    closers = {50: (2, "COMMIT"), 150: (2, "ROLLBACK"), 250: (16, None)}
+    tables = {30: NOTES, 130: NOTES, 230: NOTES, 240: stranger}
+    write_tables(
+        tmp_path,
+        table_columns=catalog_rows(NOTES, {"id": "bigint"}),
+        table_maps=[staged_map(20, [BIGINT]), staged_map(220, [BIGINT], stranger)],
+        row_events=[staged_rows(at, 30, [(None, [str(at)])], table=table) for at, table in tables.items()],
+        control_events=[
+            *(staged_event(at - 40, type_code=34) for at in closers),
+            *(staged_event(at, type_code=code, sql_text=text) for at, (code, text) in closers.items()),
+        ],
     )
+    script = replay.script(spark, str(tmp_path), f"{tmp_path}/out").orderBy("statement_no")
+    assert [kind for (kind,) in rows_of(script, "statement_kind")] == "SET BEGIN INSERT COMMIT SKIPPED SKIPPED".split()
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert_rows(quarantine.select("event_rows"), [('[{"COLUMN_1":230}]',), ('[{"COLUMN_1":240}]',)])
+    assert "2 committed events are not in the scripts" in caplog.text
+
+
+def test_the_script_has_every_committed_row_once_and_in_order(spark, capture, tmp_path):
+    statements = replay.script(spark, capture.folder, str(tmp_path)).orderBy("statement_no").collect()
+    script = grouped(statements, lambda row: row.source_id)
+    withheld = {row[:3] for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()}
+    closed = (found for found in capture.transactions if found.events and found.closer)
+    committed = (found for found in closed if found.closer.type_code == 16 or found.closer.sql_text == "COMMIT")
     for source_id, transactions in grouped(committed, lambda found: found.opener.source_id).items():
         expected = []
         for found in transactions:
-            expected += ["BEGIN", *(event.at[1:] for event in found.events for _ in event.rows), "COMMIT"]
+            (is_withheld,) = {event.at in withheld for event in found.events}
+            changes = [(*event.at[1:], is_withheld) for event in found.events for _ in event.rows]
+            expected += changes if is_withheld else ["BEGIN", *changes, "COMMIT"]
         rows = script[source_id]
         assert [row.statement_no for row in rows] == list(range(1, len(rows) + 1))
         assert all(row.statement.startswith("--") or row.statement.endswith(";") for row in rows)
         assert expected == [
             row.statement_kind
             if row.statement_kind in ("BEGIN", "COMMIT")
-            else (row.binlog_filename, row.binlog_position)
+            else (row.binlog_filename, row.binlog_position, row.statement_kind == "SKIPPED")
             for row in rows
             if row.statement_kind not in ("SET", "DDL")
         ]

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide import plans
 from rowtide.exports.archive import export_archive
+from rowtide.exports.loading import load_exports
 from rowtide.exports.options import ExportOptions
 from rowtide.exports.outputs import EXPORT, ExportRoot
+from rowtide.exports.ranges import source_ranges
 from rowtide.exports.staged import export_staged
 from rowtide.exports.writing import summarize
 from rowtide.session import build_session
 from rowtide.sources import staged
-from rowtide.sources.archive import watch_log_files
+from rowtide.sources.archive import list_log_files
 from rowtide.sources.catalog import describe_tables
-from rowtide.sources.tables import watch_table
 from rowtide.streaming.archive import ArchiveExport
 from rowtide.streaming.feed import FeedExport
 from rowtide.streaming.runner import RunLimits
@@ -58,6 +59,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name:36} {purpose}" for name, purpose in purposes.items()))
     elif arguments.command == "run":
         _run(ready_made_jobs()[arguments.job], arguments.input, arguments.output)
+    elif arguments.command == "load-exports":
+        loaded = load_exports(_session(), arguments.input, arguments.output)
+        print(f"{loaded.changes().count()} events loaded, {loaded.quarantine().count()} folders quarantined")
     else:
         try:
             options = ExportOptions(**{name: getattr(arguments, name) for name in _OPTION_HELP})
@@ -82,21 +86,25 @@ def _session() -> SparkSession:
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace, options: ExportOptions) -> ExportRoot:
-    catalog = describe_tables(spark.read.parquet(arguments.catalog))
+    catalog, ranges = describe_tables(spark.read.parquet(arguments.catalog)), _ranges(spark, arguments)
+    source, target = arguments.input, arguments.output
     if arguments.command == "export-archive":
-        return export_archive(spark, arguments.input, catalog, arguments.output, options, resume=arguments.resume)
+        return export_archive(spark, source, catalog, target, options, resume=arguments.resume, ranges=ranges)
     if arguments.command == "export-staged":
-        return export_staged(*staged.all_deliveries(spark, arguments.input), catalog, arguments.output, options)
-    limits = RunLimits(arguments.max_seconds, follow=not arguments.catch_up)
-    if arguments.command == "follow-archive":
-        job = ArchiveExport(spark, arguments.output, catalog, options)
-        job.run(watch_log_files(spark, arguments.input, arguments.files_per_batch), limits)
-    else:
-        job = FeedExport(spark, arguments.output, catalog, options)
-        job.run(watch_table(spark, arguments.input, "feed_packets", arguments.files_per_batch), limits)
+        return export_staged(*staged.all_deliveries(spark, source), catalog, target, options, ranges)
+    continuous_export = ArchiveExport if arguments.command == "follow-archive" else FeedExport
+    job = continuous_export(spark, target, catalog, options, ranges)
+    job.run(source, RunLimits(arguments.max_seconds, not arguments.catch_up, arguments.bytes_per_batch))
     return job.exports
 
 
+def _ranges(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+    if not arguments.per_source:
+        return None
+    files = list_log_files(spark, arguments.input) if arguments.command.endswith("archive") else None
+    return source_ranges(spark.read.csv(arguments.per_source, header=True, multiLine=True), files)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowtide", description="Change-data-capture jobs for MySQL binary logs.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -105,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB")
     run.add_argument("--input", required=True, help="folder of capture tables")
     run.add_argument("--output", required=True, help="new folder: gets result/ and, if the job writes, written/")
+    load = commands.add_parser("load-exports", help="load the folders of many exports into one change table")
+    load.add_argument("--input", required=True, help="folder of exports")
+    load.add_argument("--output", required=True, help="folder for the change table and schema history")
 
     exports = {
         "export-archive": "export the log files under INPUT/<source_id>/",
@@ -117,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True)
         command.add_argument("--catalog", required=True, help="Parquet table of the column catalog")
         command.add_argument("--output", required=True, help="folder for the exports")
+        command.add_argument("--per-source", help="CSV of source_id and its own start (may be 'now'), stop or gtid_set")
         for option in dataclasses.fields(ExportOptions):
             kind = {"action": "store_true"} if option.type is bool else {"default": option.default}
             command.add_argument(f"--{option.name.replace('_', '-')}", help=_OPTION_HELP[option.name], **kind)
@@ -125,5 +137,5 @@ def _parser() -> argparse.ArgumentParser:
         if name.startswith("follow"):
             command.add_argument("--max-seconds", type=float, default=RunLimits.max_seconds, help="0 for no limit")
             command.add_argument("--catch-up", action="store_true", help="end as soon as the input at hand is done")
-            command.add_argument("--files-per-batch", type=int)
+            command.add_argument("--bytes-per-batch", type=int, default=RunLimits.bytes_per_batch, help="0 for all")
     return parser

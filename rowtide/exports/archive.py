@@ -3,20 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.exports.options import ExportOptions
-from rowtide.exports.outputs import STATS, ExportRoot
-from rowtide.exports.selection import BEFORE_STOP, IN_RANGE, flag_executed, is_wanted, with_range
+from rowtide.exports.outputs import FOLDER_COORDINATE, MANIFEST, SCHEMA_CHANGES, STATS, ExportRoot, ExportRun
+from rowtide.exports.selection import (
+    BEFORE_STOP,
+    IN_RANGE,
+    flag_executed,
+    is_wanted,
+    offers,
+    skips_transactions,
+    starting_after,
+    with_range,
+)
 from rowtide.exports.writing import Progress, Selection, write_export
-from rowtide.frames import aggregate, with_columns
+from rowtide.frames import aggregate, union_all, with_columns
 from rowtide.functions import coordinates
-from rowtide.functions.sql import is_type
+from rowtide.functions.sql import is_type, listed
 from rowtide.model import FILE, LAYOUT, SOURCE, TABLE, Event
-from rowtide.operators import decoding
+from rowtide.operators import decoding, schemas
 from rowtide.operators.reports import log_heads
-from rowtide.sinks.scratch import spilled
+from rowtide.sinks.scratch import checkpointed, spilled
 from rowtide.sources.archive import IS_EVENT, list_log_files, scan_files
 
-_CHANGE_TYPES = (Event.TABLE_MAP, *Event.ROWS, Event.PARTIAL_UPDATE)
+_CHANGE_TYPES = (Event.TABLE_MAP, *Event.ROWS, *Event.UNDECODED)
 _EVENT_END = coordinates.coordinate("file_seq", "binlog_position")
+# What an export needs of a log. Each kind is stored apart, so that its readers skip the others.
+_KINDS = {
+    "rows": decoding.IS_DECODED,
+    "maps": f"""{is_type(Event.TABLE_MAP)} AND column_types IS NOT NULL
+                AND NOT is_executed AND (in_range OR NOT from_now)""",
+    "heads": "may_be_head",
+    "faults": "fault IS NOT NULL",
+}
 
 
 def export_archive(
@@ -27,43 +44,49 @@ def export_archive(
     options: ExportOptions = ExportOptions(),
     register: DataFrame | None = None,
     resume: bool = False,
+    ranges: DataFrame | None = None,
 ) -> ExportRoot:
     """Export the log files under ``<log_folder>/<source_id>/``, each source into a folder named for where it ends.
 
     Damaged files, undecodable events and partial JSON updates are quarantined with a warning; anything else that goes
-    wrong raises. Running the same export again replaces its output, unless ``resume`` has each source start where
-    its last export in the output folder ended. See ``list_log_files`` for ``register``.
+    wrong raises. Running the same export again replaces its output, unless ``resume`` has each source carry on from
+    its last export in the output folder, with ids and schema versions too. ``ranges.source_ranges`` gives sources
+    starts and stops of their own. See ``list_log_files`` for ``register``.
     """
-    root = ExportRoot(spark, output_folder)
-    ranges = ranges_after(root) if resume else None
-    export_files(list_log_files(spark, log_folder, register), catalog, root, options, ranges)
+    root, earlier = ExportRoot(spark, output_folder), None
+    if resume:
+        ranges, earlier = ranges_after(root, ranges), _progress_of(root)
+    export_files(list_log_files(spark, log_folder, register), catalog, root.next_run(), options, ranges, earlier)
     return root
 
 
 def export_files(
     files: DataFrame,
     catalog: DataFrame,
-    root: ExportRoot,
+    run: ExportRun,
     options: ExportOptions = ExportOptions(),
     ranges: DataFrame | None = None,
     earlier: Progress | None = None,
+    known_faults: DataFrame | None = None,
 ) -> Progress:
-    """Export any log files, perhaps within per-source ``ranges`` or carrying on from ``earlier`` exports."""
-    with spilled(_decode(_scan_range(files, options, ranges), options)) as log:
-        selection = Selection(
-            row_events=log.where(decoding.IS_DECODED),
-            table_maps=log.where(f"{is_type(Event.TABLE_MAP)} AND column_types IS NOT NULL"),
-            heads=log_heads(log.where("may_be_head")),
-            faults=decoding.faults(log),
-        )
-        return write_export(selection, catalog, root, earlier=earlier)
+    """Export any log files, perhaps within per-source ``ranges`` or carrying on from ``earlier`` exports.
+
+    ``known_faults`` are quarantined together with those found in the files.
+    """
+    with spilled(_decode(_scan_range(files, options, ranges), options, ranges), "kind") as log:
+        rows, maps, heads, faults = (log.where(f"kind = '{kind}'") for kind in _KINDS)
+        faults = faults if known_faults is None else union_all(faults, known_faults)
+        return write_export(Selection(rows, maps, log_heads(heads), faults), catalog, run, earlier=earlier)
+
+
+def ranges_after(root: ExportRoot, within: DataFrame | None = None) -> DataFrame:
+    """Per source, the ``range_start`` at which the exports under a root end, read from their folder names."""
+    return starting_after(aggregate(root.read(STATS), SOURCE, ended=f"max({FOLDER_COORDINATE})"), within)
 
 
-def ranges_after(root: ExportRoot) -> DataFrame:
-    """Per source, the ``range_start`` at which the finished exports under a root end, read from their folder names."""
-    file, position = (f"regexp_extract(export_folder, '(.*)_([0-9]+)$', {group})" for group in (1, 2))
-    head = coordinates.bound(file, f"CAST({position} AS BIGINT)")
-    return aggregate(root.read(STATS), SOURCE, range_start=f"max({head})")
+def _progress_of(root: ExportRoot) -> Progress:
+    sources = aggregate(root.read(MANIFEST), SOURCE, last_id="max(last_seq_id)")
+    return Progress(sources, checkpointed(schemas.schema_versions(schemas.opening_maps(root.read(SCHEMA_CHANGES)))))
 
 
 def _scan_range(files: DataFrame, options: ExportOptions, ranges: DataFrame | None) -> DataFrame:
@@ -73,14 +96,14 @@ def _scan_range(files: DataFrame, options: ExportOptions, ranges: DataFrame | No
     """
     files = with_columns(with_range(files, options, ranges), file_seq=coordinates.file_number("binlog_filename"))
     files = files.where("(file_seq < range_start.file_seq OR file_seq > range_stop.file_seq) IS NOT TRUE")
-    stops_early = options.stop or (ranges is not None and "range_stop" in ranges.columns)
-    return scan_files(files, None if stops_early or options.gtid_set else _CHANGE_TYPES).where(BEFORE_STOP)
+    needs_all = options.stop or offers(ranges, "range_stop") or skips_transactions(options, ranges)
+    return scan_files(files, None if needs_all else _CHANGE_TYPES).where(BEFORE_STOP)
 
 
-def _decode(log: DataFrame, options: ExportOptions) -> DataFrame:
-    """All that the export needs from one pass: selected changes, maps, faults and the last event of each file."""
+def _decode(log: DataFrame, options: ExportOptions, ranges: DataFrame | None) -> DataFrame:
+    """All that the export needs from one pass, by ``kind``. A GTID holds up to the next, whatever statements follow."""
     log = with_columns(
-        flag_executed(decoding.with_control_fields(log), options),
+        flag_executed(decoding.with_control_fields(log), options, ranges, deciding=is_type(*Event.OPENERS)),
         is_wanted=is_wanted(options),
         in_range=IN_RANGE,
         may_be_head=f"{IS_EVENT} AND inner_ix = 0 AND {IN_RANGE} AND (is_last OR {_EVENT_END} >= range_stop) IS TRUE",
@@ -92,8 +115,9 @@ def _decode(log: DataFrame, options: ExportOptions) -> DataFrame:
         log = decoding.wrap_values(decoding.with_layouts(log, where="is_wanted"))
     else:
         log = decoding.with_layouts(log, where=f"is_wanted AND {is_type(Event.TABLE_MAP)}")
-    needed = log.where(f"{decoding.IS_DECODED} OR column_types IS NOT NULL OR fault IS NOT NULL OR may_be_head")
-    return needed.selectExpr(
+    kinds = listed(f"if({applies}, '{kind}', NULL)" for kind, applies in _KINDS.items())
+    return log.selectExpr(
+        f"explode(array_compact(array({kinds}))) AS kind",
         *FILE,
         "start_position",
         "binlog_position",
@@ -107,7 +131,6 @@ def _decode(log: DataFrame, options: ExportOptions) -> DataFrame:
         "event_row_count",
         "event_rows",
         *LAYOUT,
-        "may_be_head",
         "next_filename",
         "next_position",
         "fault",

@@ -1,11 +1,10 @@
 """Loading staged deliveries, day by day, into one lasting change table."""
 
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.frames import aggregate, with_columns
+from rowtide.frames import aggregate, union_all, with_columns
 from rowtide.functions.sql import BEFORE_HERE, UP_TO_HERE, over, struct
 from rowtide.functions.times import utc_day
 from rowtide.model import SOURCE
@@ -16,6 +15,7 @@ from rowtide.sinks.scratch import checkpointed
 from rowtide.sources.tables import SCHEMAS
 
 _LOAD = ("source_id", "load_day")
+_LOADED_FILE = (*_LOAD, "file_seq")
 
 
 class ChangeTable:
@@ -27,30 +27,40 @@ class ChangeTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._events = BatchTable(spark, f"{folder}/events", f"{SCHEMAS['row_events']}, file_seq BIGINT, load_day DATE")
-        self._days = BatchTable(spark, f"{folder}/days", "source_id BIGINT, load_day DATE, delivered_rows BIGINT")
+        self._days = BatchTable(
+            spark, f"{folder}/days", "source_id BIGINT, load_day DATE, file_seq BIGINT, delivered_rows BIGINT, load INT"
+        )
 
-    def load(self, deliveries: DataFrame, through: date = date.max, days_per_batch: int = 7) -> None:
-        """Merge the days up to ``through`` that have more deliveries than are recorded, oldest first.
+    def load(self, deliveries: DataFrame, through: date = date.max) -> None:
+        """Merge, one by one from the oldest, the days up to ``through`` that have more deliveries than are recorded.
 
-        A nightly run finds one such day. A backlog is taken ``days_per_batch`` days at a time, with the same result.
-        A day that has grown since it was loaded is merged again.
+        A day that has grown since it was loaded is merged again. Each merge reads only the earlier loads that share a
+        log file with it, which is usually the day before.
         """
         dated = with_columns(deliveries, load_day=utc_day("unix_seconds(inserted_at)"))
         unrecorded = checkpointed(
-            aggregate(dated, _LOAD, staged_rows="count(*)")
-            .join(self._recorded_days(), list(_LOAD), "left")
-            .selectExpr(*_LOAD, "staged_rows - coalesce(delivered_rows, 0) AS delivered_rows")
-            .where("delivered_rows > 0")
+            aggregate(dated, _LOADED_FILE, staged_rows="count(*)")
+            .join(self._recorded(_LOADED_FILE), list(_LOADED_FILE), "left")
+            .selectExpr(*_LOADED_FILE, "staged_rows - coalesce(delivered_rows, 0) AS delivered_rows")
+            .where(f"delivered_rows > 0 AND load_day <= DATE '{through}'")
         )
-        pending = sorted(day for (day,) in unrecorded.select("load_day").distinct().collect() if day <= through)
-        for days in batched(pending, days_per_batch):
+        loads = dict(self._days.read().select("load", "load_day").distinct().collect())
+        for day, sharing_days in self._sharing_days(unrecorded):
             number = self._days.next_number()
-            span = f"inserted_at BETWEEN TIMESTAMP '{days[0]} 00:00:00Z' AND TIMESTAMP '{days[-1]} 23:59:59.999999Z'"
-            self._events.write(new_events(dated.where(span), self._events.read(before=number)), number)
-            self._days.write(unrecorded.where(unrecorded.load_day.isin(*days)), number)
+            earlier = [folder for load, folder in self._events.finished(number).items() if loads[load] in sharing_days]
+            span = f"inserted_at BETWEEN TIMESTAMP '{day} 00:00:00Z' AND TIMESTAMP '{day} 23:59:59.999999Z'"
+            self._events.write(new_events(dated.where(span), self._events.read_folders(earlier)), number)
+            self._days.write(with_columns(unrecorded.where(f"load_day = DATE '{day}'"), load=str(number)), number)
+            loads[number] = day
+
+    def _sharing_days(self, unrecorded: DataFrame) -> list[tuple[date, list[date]]]:
+        """Each day to merge, with the days on which any of its files had deliveries."""
+        all_days = union_all(self._days.read(), unrecorded).selectExpr("source_id", "file_seq", "load_day AS other_day")
+        shared = unrecorded.join(all_days, ["source_id", "file_seq"])
+        return sorted(aggregate(shared, ["load_day"], other_days="collect_set(other_day)").collect())
 
-    def _recorded_days(self) -> DataFrame:
-        return aggregate(self._days.read(), _LOAD, delivered_rows="sum(delivered_rows)")
+    def _recorded(self, keys: tuple[str, ...]) -> DataFrame:
+        return aggregate(self._days.read(), keys, delivered_rows="sum(delivered_rows)")
 
     def events(self) -> DataFrame:
         """The events of all finished loads."""
@@ -61,7 +71,7 @@ class ChangeTable:
         place = struct("file_seq", "binlog_position", "binlog_filename")
         events = self.events()
         days = (
-            self._recorded_days()
+            self._recorded(_LOAD)
             .join(aggregate(events, _LOAD, new_events="count(*)", last=f"max({place})"), list(_LOAD), "left")
         )
         days = with_columns(

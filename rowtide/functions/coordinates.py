@@ -13,6 +13,12 @@ def file_number(name: str) -> str:
     return f"try_cast(substring_index({name}, '.', -1) AS BIGINT)"
 
 
+def next_file(name: str) -> str:
+    """The name of the file that follows, padded alike."""
+    number, width = f"string({file_number(name)} + 1)", f"length(substring_index({name}, '.', -1))"
+    return f"concat(left({name}, length({name}) - {width}), repeat('0', {width} - length({number})), {number})"
+
+
 def coordinate(file_seq: str, position: str) -> str:
     """A value that compares in log order."""
     return struct(file_seq=f"CAST({file_seq} AS BIGINT)", position=f"CAST({position} AS BIGINT)")

@@ -79,6 +79,8 @@ class Event:
     EXTENDED_ROWS = (30, 31, 32)
     OPENERS = (GTID, ANONYMOUS_GTID)
     CLOSERS = (COMMIT, QUERY)
+    # Events that stand for changes but yield none, with the fault that reports each.
+    UNDECODED = {20: "old_row_event", 21: "old_row_event", 22: "old_row_event", 26: "incident", 39: "partial_update"}
 
 
 class ColumnType:

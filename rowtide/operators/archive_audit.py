@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 
 from rowtide.frames import aggregate, union_all, with_columns
 from rowtide.functions import event_bodies, gtid
+from rowtide.functions.coordinates import next_file
 from rowtide.functions.event_bodies import only_for
 from rowtide.functions.sql import is_type, over, struct
 from rowtide.functions.times import utc_day
 from rowtide.model import FILE, SOURCE, TABLE, Event
-from rowtide.operators.decoding import IS_ROW_EVENT, decode_rows
+from rowtide.operators.decoding import IS_ROW_EVENT, decode_rows, with_fault
 from rowtide.operators.gtid_sets import collect_sets, opener_intervals
 from rowtide.operators.ordered import LOG_ORDER
 from rowtide.operators.reports import log_heads
-from rowtide.sinks.scratch import checkpointed
+from rowtide.sinks.scratch import broadcast_if_small, checkpointed
 from rowtide.sources.archive import IS_EVENT
 
 GTID_TYPES = (Event.GTID, Event.PREVIOUS_GTIDS)
@@ -99,17 +100,34 @@ def continuity(log: DataFrame) -> DataFrame:
     )
 
 
+def faults(log: DataFrame) -> DataFrame:
+    """Every place at which an export would miss changes. A gap in a source's files is named by its first."""
+    judged = with_fault(decode_rows(log, "count")).where(f"fault IS NOT NULL OR NOT {IS_EVENT}")
+    places = checkpointed(judged.select(*FILE, "start_position", "inner_ix", "type_code", "fault", *TABLE))
+    previous = f"lag({struct('file_seq', 'binlog_filename')}) {LOG_ORDER.over_blocks(SOURCE)}"
+    files = with_columns(places.where(f"NOT {IS_EVENT}"), previous=previous)
+    gaps = files.where("file_seq > previous.file_seq + 1").selectExpr(
+        "source_id",
+        f"{next_file('previous.binlog_filename')} AS binlog_filename",
+        "0L AS start_position",
+        "0 AS inner_ix",
+        "'missing_file' AS fault",
+        "file_seq - previous.file_seq - 1 AS missing_files",
+    )
+    return union_all(places.where("fault IS NOT NULL").drop("file_seq", "type_code"), gaps)
+
+
+def archive_ends(log: DataFrame) -> DataFrame:
+    """Each source's ``log_heads``, with the ``intervals`` of the transactions executed up to there, if any."""
+    events = _landmarks(log)
+    bases = aggregate(events.where("earlier IS NOT NULL"), SOURCE, base_place=f"max({LOG_ORDER.place})")
+    placed = events.join(broadcast_if_small(bases), "source_id", "left")
+    since = placed.where(f"({LOG_ORDER.place} < base_place) IS NOT TRUE")
+    spans = union_all(since.selectExpr("source_id", "inline(earlier)"), opener_intervals(since))
+    return log_heads(events.where("is_last")).join(collect_sets(spans, SOURCE), "source_id", "left")
+
+
 def resume_points(log: DataFrame) -> DataFrame:
     """Where each source's archive ends, as a coordinate and as the set of transactions executed up to there."""
-    events = _landmarks(log)
-    bases = aggregate(
-        events.where("earlier IS NOT NULL"),
-        SOURCE,
-        base_place=f"max({LOG_ORDER.place})",
-        base=f"max_by(earlier, {LOG_ORDER.place})",
-    )
-    since = events.join(bases.drop("base"), "source_id", "left").where(f"({LOG_ORDER.place} < base_place) IS NOT TRUE")
-    executed = collect_sets(union_all(bases.selectExpr("source_id", "inline(base)"), opener_intervals(since)), SOURCE)
-    heads = log_heads(events.where("is_last")).join(executed, "source_id", "left")
     gtid_set = f"coalesce({gtid.canonical_text('intervals')}, '') AS gtid_set"
-    return heads.selectExpr("source_id", "head_filename", "head_position", gtid_set)
+    return archive_ends(log).selectExpr("source_id", "head_filename", "head_position", gtid_set)

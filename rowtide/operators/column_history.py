@@ -31,11 +31,31 @@ def name_periods(versions: DataFrame, control_events: DataFrame, catalog: DataFr
     periods = with_columns(
         with_columns(periods, support=support),
         column_names=f"coalesce(own_names, if(layout IS NULL, NULL, {fleet_names}))",
-        column_types=f"last(layout.column_types, true) {over(SOURCE_TABLE, LOG_ORDER.columns, UP_TO_HERE)}",
     )
-    evidence = """CASE WHEN column_names IS NULL THEN 'unknown' WHEN own_names IS NULL THEN 'fleet'
-                       WHEN own_names = catalog_names THEN 'catalog' ELSE 'ddl' END"""
-    return with_columns(periods, evidence=evidence).drop("own_names", "support", "layout", "edits")
+    evidence = """CASE WHEN column_names IS NULL THEN 'unknown'
+                       WHEN layout IS NOT NULL AND own_names IS NULL THEN 'fleet'
+                       WHEN column_names = catalog_names THEN 'catalog' ELSE 'ddl' END"""
+    return with_columns(_renamed_forward(periods), evidence=evidence).drop("own_names", "support", "layout", "edits")
+
+
+def _renamed_forward(periods: DataFrame) -> DataFrame:
+    """Give each period its ``version_in_force`` and ``column_types``.
+
+    As long as statements leave every column in its place, the names after them are that version's, renamed.
+    """
+    own = struct("schema_version", "column_names", column_types="layout.column_types")
+    version = f"last(if(layout IS NULL, NULL, {own}), true) {over(SOURCE_TABLE, LOG_ORDER.columns, UP_TO_HERE)}"
+    since = over([*SOURCE_TABLE, "version.schema_version"], LOG_ORDER.columns, UP_TO_HERE)
+    periods = with_columns(with_columns(periods, version=version), edits=f"flatten(collect_list(edits) {since})")
+    stays_put = "forall(edits, edit -> edit.action NOT IN ('ADD', 'DROP') AND NOT edit.places)"
+    rename = "transform(names, name -> if(lower(name) = lower(edit.column), coalesce(edit.new_name, name), name))"
+    forward = f"aggregate(edits, version.column_names, (names, edit) -> {rename})"
+    return with_columns(
+        periods,
+        version_in_force="version.schema_version",
+        column_types="version.column_types",
+        column_names=f"coalesce(if({stays_put}, {forward}, NULL), column_names)",
+    ).drop("version")
 
 
 def _steps(versions: DataFrame, control_events: DataFrame) -> DataFrame:
@@ -67,13 +87,11 @@ def _own_names(steps: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def historic_catalog(periods: DataFrame) -> DataFrame:
-    """A catalog keyed by schema version, which exports take in place of today's to name old images rightly."""
+def historically_named_versions(periods: DataFrame) -> DataFrame:
+    """Versions that bring their own names in place of a catalog's. A rename repeats its version under new names."""
     names = "transform(column_names, (name, n) -> coalesce(name, concat('COLUMN_', n + 1))) AS column_names"
-    return (
-        periods.where("schema_version IS NOT NULL AND column_names IS NOT NULL")
-        .selectExpr(*VERSION, names, "table_info")
-    )
+    versioned = periods.where("version_in_force IS NOT NULL")
+    return versioned.selectExpr(*SOURCE_TABLE, *LOG_ORDER.columns, "version_in_force AS schema_version", names)
 
 
 def historic_names(periods: DataFrame) -> DataFrame:
@@ -100,6 +118,8 @@ def _walk_back(names: list[str], steps: list[dict]) -> Iterator[list[str] | None
             yield None if unplaced or not names else names
             for edit in reversed(step["edits"]):
                 names, unplaced = _undo(edit, names, unplaced)
+                if edit["new_name"] in shapes:
+                    shapes[edit["column"]] = shapes.pop(edit["new_name"])
         elif names and (fitted := _fit(names, unplaced, shapes, step["layout"])):
             names = fitted
             unplaced = []

@@ -14,9 +14,9 @@ from rowtide.frames import with_columns, with_fields
 from rowtide.functions import event_bodies, images
 from rowtide.functions.event_bodies import only_for
 from rowtide.functions.layouts import REAL_TYPES
-from rowtide.functions.sql import bind, is_type
+from rowtide.functions.sql import bind, is_type, listed
 from rowtide.functions.values import wrapped_cell
-from rowtide.model import Event
+from rowtide.model import ARCHIVE_EVENT, Event
 
 IS_ROW_EVENT = is_type(*Event.ROWS)
 IS_DECODED = "event_row_count IS NOT NULL"
@@ -106,11 +106,10 @@ def control_events(log: DataFrame) -> DataFrame:
 
 def with_fault(decoded_log: DataFrame) -> DataFrame:
     """Gather in ``fault`` why a row of the log yields fewer changes than it holds: damage, or an unsupported form."""
-    partial_update = f"if({is_type(Event.PARTIAL_UPDATE)}, 'partial_update', NULL)"
-    return with_columns(decoded_log, fault=f"coalesce(fault, decode_fault, {partial_update})")
+    by_type = listed(f"{code}, '{fault}'" for code, fault in Event.UNDECODED.items())
+    return with_columns(decoded_log, fault=f"coalesce(fault, decode_fault, decode(type_code, {by_type}))")
 
 
 def faults(log: DataFrame) -> DataFrame:
     """The rows that have a fault, by file and offset, with the bytes that a repair would need."""
-    located = ("source_id", "binlog_filename", "start_position", "inner_ix", "type_code", "fault", "body")
-    return log.where("fault IS NOT NULL").select(*located)
+    return log.where("fault IS NOT NULL").select(*ARCHIVE_EVENT, "start_position", "type_code", "fault", "body")

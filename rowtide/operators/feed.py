@@ -1,11 +1,20 @@
 """Making sense of a replica feed. ``packets`` are as ``rowtide.sources.feed`` parses them."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from rowtide.frames import with_columns
+from rowtide.codec.batching import in_chunks
+from rowtide.codec.framing import LENGTH_FIELD, RECORD_SCHEMA, split_payload
+from rowtide.frames import union_all, with_columns
 from rowtide.functions import event_bodies
+from rowtide.functions.binary import byte_range, unsigned
+from rowtide.functions.coordinates import coordinate, file_number
 from rowtide.functions.sql import is_type
-from rowtide.model import SOURCE, TABLE, Event
+from rowtide.model import CHECKSUM_BYTES, SOURCE, TABLE, Event
 from rowtide.operators.decoding import IS_ROW_EVENT, with_layouts
 from rowtide.operators.ordered import ARRIVAL_ORDER, as_of_join, with_previous
 
@@ -13,6 +22,29 @@ HEARTBEAT_SECONDS = 5
 
 MAP_SLOT = ("source_id", "table_id")
 
+# Where a packet with its file leaves the connection. For a Rotate that is the place it announces.
+FILE_REACHED, POSITION_REACHED = (
+    f"if({is_type(Event.ROTATE)}, {event_bodies.ROTATE[f'next_{part}']}, binlog_{part})"
+    for part in ("filename", "position")
+)
+COORDINATE = coordinate(file_number(FILE_REACHED), POSITION_REACHED)
+
+_CHANGE_TYPES = (*Event.ROWS, *Event.UNDECODED)
+
+
+def strip_checksums(packets: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Take the checksum off each ``body`` whose source's latest format description, among ``descriptions``, has one.
+
+    The Rotate that a server makes up to name a file precedes that file's description, so its checksum is tried instead.
+    """
+    announced = f"{event_bodies.FORMAT_DESCRIPTION['checksum_type']} = 'CRC32' AS is_announced"
+    marks = descriptions.where(is_type(Event.FORMAT_DESCRIPTION)).selectExpr(*SOURCE, *ARRIVAL_ORDER.columns, announced)
+    trailer = f"event_length - {CHECKSUM_BYTES}"
+    adds_up = f"crc32({byte_range('packet', 0, trailer)}) = {unsigned('packet', trailer, CHECKSUM_BYTES)}"
+    has_checksum = f"if({is_type(Event.ROTATE)} AND binlog_position = 0, {adds_up}, is_announced)"
+    body = f"if({has_checksum}, {byte_range('body', 0, f'length(body) - {CHECKSUM_BYTES}')}, body)"
+    return with_columns(as_of_join(packets, marks, SOURCE, ARRIVAL_ORDER), body=body).drop("is_announced")
+
 
 def attribute_files(packets: DataFrame, rotations: DataFrame | None = None) -> DataFrame:
     """Give each packet the ``binlog_filename`` that its source's latest earlier Rotate announced.
@@ -39,6 +71,40 @@ def attach_table_maps(packets: DataFrame, maps: DataFrame, *values: str) -> Data
     return as_of_join(packets.where(IS_ROW_EVENT), marks, MAP_SLOT, ARRIVAL_ORDER)
 
 
+def bound_events(packets: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The maps and changes in packets and in their compressed transactions, each with its ``table_map`` and table.
+
+    An outer change takes its map from the ``earlier`` packets, and an inner one from its own transaction.
+    """
+    maps = earlier.where(is_type(Event.TABLE_MAP)).selectExpr(*MAP_SLOT, *ARRIVAL_ORDER.columns, "body AS table_map")
+    events = union_all(
+        as_of_join(packets.where(is_type(*_CHANGE_TYPES)), maps, MAP_SLOT, ARRIVAL_ORDER),
+        with_columns(packets.where(is_type(Event.TABLE_MAP)), table_map="body"),
+        _inner_events(packets.where(is_type(Event.COMPRESSED_TRANSACTION))),
+    )
+    return with_columns(events, **event_bodies.mapped_table("table_map"))
+
+
+def _inner_events(payloads: DataFrame) -> DataFrame:
+    """The maps and changes inside compressed transactions, and a row with the ``fault`` of each that is damaged."""
+    record = StructType.fromDDL(RECORD_SCHEMA)
+    record_type = to_arrow_type(record)
+    own = ["inner_ix", "binlog_timestamp", "type_code", "body", "table_map", "fault"]
+    carried = payloads.drop(*own, "table_id").schema
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            opened = enumerate(split_payload(body.as_py(), (Event.TABLE_MAP, *_CHANGE_TYPES)) for body in batch["body"])
+            owned = ((row, event) for row, events in opened for event in events)
+            for chunk in in_chunks(owned, lambda item: item[1][LENGTH_FIELD]):
+                rows, events = map(list, zip(*chunk))
+                fields = pa.RecordBatch.from_struct_array(pa.array(events, record_type)).select(own)
+                outer = batch.select(carried.names).take(rows)
+                yield pa.record_batch(outer.columns + fields.columns, carried.names + own)
+
+    return payloads.mapInArrow(unpack, StructType([*carried, *(record[name] for name in own)]))
+
+
 def table_map_lookup(packets: DataFrame) -> DataFrame:
     """Which map each row event is bound to. An event without one keeps its row."""
     bound = attach_table_maps(

@@ -10,8 +10,10 @@ from rowtide.model import EVENT, EVENT_TYPE_NAMES, SOURCE
 from rowtide.operators.filters import is_denied, list_items
 from rowtide.operators.ordered import LOG_ORDER, Ordering, as_of_join, with_row_number
 from rowtide.operators.replicas import has_executed
+from rowtide.sinks.scratch import broadcast_if_small
 
 _LAST_FILE = 2**63 - 1
+_RANGE = ("run_id", "source_id", "range_start", "range_stop")
 
 
 def check_runs(runs: DataFrame) -> DataFrame:
@@ -61,14 +63,17 @@ def events_in_range(runs: DataFrame, events: DataFrame) -> DataFrame:
 
 def run_ranges(runs: DataFrame, row_events: DataFrame) -> DataFrame:
     """Each well-formed run's stretch of the log, its events numbered from 1. Lists and GTID sets are ignored."""
-    selected = events_in_range(runs.where("status <> 'bad_range'"), row_events)
+    selected = events_in_range(runs.where("status <> 'bad_range'").select(*_RANGE), row_events)
     return with_row_number(selected, ["source_id", "run_id"], LOG_ORDER, "id").select("run_id", "id", *EVENT)
 
 
 def selected_events(runs: DataFrame, transaction_events: DataFrame) -> DataFrame:
     """The row events, which must have their ``gtid``, that each ok run keeps. A GTID set replaces the start."""
     accepted = with_columns(runs.where("status = 'ok'"), range_start="if(resumes_by_gtid, NULL, range_start)")
-    return events_in_range(accepted, transaction_events).where(
+    lists = ("allowed_types", "denied_databases", "denied_objects", "executed")
+    weight = " + ".join(f"size({name})" for name in lists)
+    filters = broadcast_if_small(accepted.select("run_id", "resumes_by_gtid", *lists), weight=weight)
+    return events_in_range(accepted.select(*_RANGE), transaction_events).join(filters, "run_id").where(
         f"""(size(allowed_types) = 0 OR array_contains(allowed_types, lower({TYPE_NAME})))
             AND NOT ({is_denied("denied_databases", "denied_objects")})
             AND NOT (resumes_by_gtid AND {has_executed("executed")})"""

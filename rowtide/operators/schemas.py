@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rowtide.frames import aggregate, keep_first, with_columns
 from rowtide.functions import layouts
+from rowtide.functions.coordinates import file_number
 from rowtide.functions.sql import is_type, over, struct
 from rowtide.model import LAYOUT, SOURCE, SOURCE_TABLE, TABLE, Event
 from rowtide.operators.ordered import LOG_ORDER, Ordering, as_of_join, mark_edges
@@ -64,14 +65,16 @@ def _maps_near_changes(table_maps: DataFrame, ordering: Ordering) -> DataFrame:
         "size(filter(ends, (ending, n) -> ending >= get(begins, n + 1))) > 0 AS alternates",
     )
     return (
-        table_maps.join(broadcast_if_small(tables), list(SOURCE_TABLE))
+        table_maps.join(broadcast_if_small(tables, weight="size(turning_points)"), list(SOURCE_TABLE))
         .where(f"alternates OR array_contains(turning_points, {place})")
         .drop("turning_points", "alternates")
     )
 
 
-def with_catalog(versions: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
-    """Add each version's catalog entry. A catalog with ``source_id`` or ``schema_version`` is matched on them too."""
+def with_catalog(versions: DataFrame, catalog: DataFrame | None, how: str = "left") -> DataFrame:
+    """Add each version's catalog entry, unless they bring their own. A catalog may also be keyed by source."""
+    if catalog is None:
+        return versions
     return versions.join(catalog, [column for column in VERSION if column in catalog.columns], how)
 
 
@@ -81,7 +84,7 @@ def attach_versions(events: DataFrame, versions: DataFrame, *values: str) -> Dat
     return as_of_join(events, marks, SOURCE_TABLE, LOG_ORDER)
 
 
-def schema_history(versions: DataFrame, catalog: DataFrame) -> DataFrame:
+def schema_history(versions: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """The versions as an export lists them, with layout and catalog entry as JSON text."""
     return with_catalog(versions, catalog).selectExpr(
         "source_id",
@@ -97,6 +100,27 @@ def schema_history(versions: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def opening_maps(history: DataFrame) -> DataFrame:
+    """The maps that opened the versions of a ``schema_history``.
+
+    A label doesn't say where in a compressed transaction its map stood, so they are placed before all inner events.
+    """
+    file, position = (f"regexp_extract(schema_version, '(.*)[.]([0-9]+)$', {group})" for group in (1, 2))
+    return history.selectExpr(
+        *SOURCE_TABLE,
+        f"{file} AS binlog_filename",
+        f"{file_number(file)} AS file_seq",
+        f"CAST({position} AS BIGINT) AS binlog_position",
+        f"CAST(id - {2**31} AS INT) AS inner_ix",
+        "binlog_timestamp",
+        "created_at AS inserted_at",
+        "from_json(column_types, 'ARRAY<INT>') AS column_types",
+        "from_json(column_meta, 'ARRAY<INT>') AS column_metas",
+        "from_json(null_bits, 'ARRAY<BOOLEAN>') AS null_bits",
+        "table_info",
+    )
+
+
 def catalog_entries(catalog: DataFrame) -> DataFrame:
     """Each catalogued table's width, primary key and columns, as JSON text."""
     return catalog.selectExpr(

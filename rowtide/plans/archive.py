@@ -48,9 +48,7 @@ def integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place in the archive at which an export would miss changes, with the reason and any known table."""
-    log = scan_files(archived_files(spark, data_dir), (*Event.ROWS, Event.PARTIAL_UPDATE))
-    faulty = decoding.with_fault(decoding.decode_rows(log, "count")).where("fault IS NOT NULL")
-    return faulty.select("source_id", "binlog_filename", "start_position", "inner_ix", "fault", *TABLE)
+    return archive_audit.faults(scan_files(archived_files(spark, data_dir), (*Event.ROWS, *Event.UNDECODED)))
 
 
 def _decoded_rows(spark: SparkSession, data_dir: str, types: Collection[int], output: str | None) -> DataFrame:

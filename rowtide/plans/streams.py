@@ -2,42 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.exports.outputs import EVENTS
-from rowtide.frames import aggregate, union_all
+from rowtide.exports.outputs import EVENTS, EXPORT
+from rowtide.exports.ranges import archive_midpoints, feed_midpoints
+from rowtide.exports.writing import summarize
+from rowtide.frames import aggregate, union_all, with_columns
 from rowtide.model import SOURCE, TABLE
 from rowtide.sinks.scratch import new_folder
-from rowtide.sources.archive import watch_log_files
 from rowtide.sources.catalog import read_catalog
+from rowtide.sources.feed import whole_packets
 from rowtide.sources.staged import watch_deliveries
-from rowtide.sources.tables import read_table, watch_table
+from rowtide.sources.tables import read_table
 from rowtide.streaming import backfill, staged
 from rowtide.streaming.archive import ArchiveChanges, ArchiveExport
 from rowtide.streaming.feed import FeedExport
 from rowtide.streaming.runner import CATCH_UP
 
-_INSTALMENTS = 3
-_EXPORT_PARTS = 2
-
 
 def archive_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode log files in the order in which they were archived, into one table of changes."""
     folder = output or new_folder(spark, "archive-changes")
     job = ArchiveChanges(spark, folder)
     files = read_table(spark, data_dir, "binlog_files")
-    for inbox in backfill.play_log_files(files, folder, _INSTALMENTS, backfill.BY_ARCHIVING_TIME):
-        job.run(watch_log_files(spark, inbox))
+    for inbox in backfill.play_log_files(files, folder, backfill.BY_ARCHIVING_TIME):
+        job.run(inbox)
     return job.changes()
 
 
 def archive_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export log files as they arrive, and show the ids and counts that each file holds per schema version."""
+    """Export log files as they arrive, and show the ids and counts that each file holds per schema version.
+
+    The first two runs stop each source in the middle of its middle file, and the third takes it up there.
+    """
     folder = output or new_folder(spark, "archive-stream")
-    job = ArchiveExport(spark, folder, read_catalog(spark, data_dir))
-    files = read_table(spark, data_dir, "binlog_files")
-    for inbox in backfill.play_log_files(files, folder, _EXPORT_PARTS, backfill.BY_FILE):
-        job.run(watch_log_files(spark, inbox), limits=CATCH_UP)
+    files, catalog = read_table(spark, data_dir, "binlog_files"), read_catalog(spark, data_dir)
+    stops = archive_midpoints(files)
+    instalments = backfill.play_log_files(files, folder, backfill.BY_FILE)
+    for inbox, ranges in zip(instalments, (stops, stops, None), strict=True):
+        job = ArchiveExport(spark, folder, catalog, ranges=ranges)
+        job.run(inbox, CATCH_UP)
     return aggregate(
-        job.exports.read_finished(EVENTS),
+        job.exports.read(EVENTS),
         [*SOURCE, "binlog_filename", "schema_version", *TABLE],
         first_seq_id="min(id)",
         last_seq_id="max(id)",
@@ -50,11 +54,26 @@ def feed_export(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Export the packets of the replica connections as they arrive, and return the written events."""
     folder = output or new_folder(spark, "feed-stream")
     job = FeedExport(spark, folder, read_catalog(spark, data_dir))
-    for inbox in backfill.play_tables(spark, data_dir, ["feed_packets"], folder, _EXPORT_PARTS, backfill.BY_ARRIVAL):
-        job.run(watch_table(spark, inbox, "feed_packets"), CATCH_UP)
+    for inbox in backfill.play_tables(_tables(spark, data_dir, ["feed_packets"]), folder, backfill.BY_ARRIVAL):
+        job.run(inbox, CATCH_UP)
     return job.exports.read(EVENTS).drop("export_folder", "inner_ix")
 
 
+def feed_in_two_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export each source's feed up to the middle of its middle file, then the rest, and count what each run wrote."""
+    folder = output or new_folder(spark, "feed-runs")
+    tables, catalog = _tables(spark, data_dir, ["feed_packets"]), read_catalog(spark, data_dir)
+    stops = feed_midpoints(whole_packets(tables["feed_packets"]))
+    (inbox,) = backfill.play_tables(tables, folder, backfill.BY_ARRIVAL, instalments=1)
+    written = []
+    for run_no, ranges in enumerate((stops, None), 1):
+        job = FeedExport(spark, folder, catalog, ranges=ranges)
+        exports = summarize(job.run(inbox, CATCH_UP)).join(job.heads(), list(EXPORT))
+        written.append(with_columns(stops.join(exports, "source_id", "left"), run_no=str(run_no)))
+    counts = ["event_count", "row_count"]
+    return union_all(*written).fillna(0, counts).select("source_id", "run_no", "last_arrival", "export_folder", *counts)
+
+
 def schema_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Announce each schema version once as table maps arrive."""
     job = staged.SchemaVersionFeed(spark, output or new_folder(spark, "schema-versions"))
@@ -85,7 +104,11 @@ def lag_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -
     return _backfilled(job, data_dir, ["row_events"], backfill.BY_STAGING_TIME)
 
 
+def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def _backfilled(job: staged.StagedJob, data_dir: str, tables: list[str], order: backfill.DeliveryOrder) -> DataFrame:
-    for inbox in backfill.play_tables(job.spark, data_dir, tables, job.folder, _INSTALMENTS, order):
+    for inbox in backfill.play_tables(_tables(job.spark, data_dir, tables), job.folder, order):
         job.run(union_all(*(watch_deliveries(job.spark, inbox, table) for table in tables)))
     return job.result()

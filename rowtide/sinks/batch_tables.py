@@ -84,8 +84,8 @@ class UpsertTable:
         else:
             self.copies.write(self.combine(self._parts(before=number).unionByName(rows)), number)
 
-    def read(self) -> DataFrame:
-        return self.combine(self._parts())
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.combine(self._parts(before))
 
     def _parts(self, before: int | None = None) -> DataFrame:
         copied = max(self.copies.finished(before), default=-1)

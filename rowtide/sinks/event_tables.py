@@ -1,36 +1,47 @@
 """Telling new events from those that an earlier batch has already delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rowtide.frames import keep_first
-from rowtide.model import EVENT
-from rowtide.sinks.batch_tables import BatchTable
+from rowtide.frames import aggregate, keep_first, union_all, with_columns
+from rowtide.model import ARCHIVE_EVENT, EVENT
+from rowtide.sinks.batch_tables import BatchTable, UpsertTable
+from rowtide.sinks.scratch import checkpointed
 
+_NAMED_FILE = ["source_id", "binlog_filename"]
+_HOMED_FILE = "source_id BIGINT, binlog_filename STRING, home BIGINT"
 
-def new_events(deliveries: DataFrame, stored: DataFrame, delivery_order: str = "inserted_at") -> DataFrame:
-    """The first delivery of each event whose coordinate isn't among the stored ones.
 
-    A repeat bears the timestamp of its original, so only stored events from the oldest delivered timestamp on are
-    read, and Parquet's statistics skip the rest. No event is too late, yet the usual batch reads little history.
-    """
-    oldest = deliveries.agg(F.min("binlog_timestamp")).scalar()
-    seen = stored.where(F.col("binlog_timestamp") >= oldest).selectExpr(*EVENT, "true AS was_seen")
+def new_events(deliveries: DataFrame, stored: DataFrame, delivery_order: str = "inserted_at") -> DataFrame:
+    """The first delivery of each event whose source, file and position aren't among the stored ones."""
+    seen = stored.selectExpr(*EVENT, "true AS was_seen")
     # Spark would move an anti join ahead of the removal of repeats, and shuffle every copy.
-    matched = keep_first(deliveries, EVENT, [delivery_order]).join(seen, list(EVENT), "left")
+    matched = keep_first(deliveries, ARCHIVE_EVENT, [delivery_order]).join(seen, list(EVENT), "left")
     return matched.where("was_seen IS NULL").drop("was_seen")
 
 
 class EventLedger:
-    """The coordinates of the events that each batch delivered."""
+    """The positions delivered so far in each log file.
+
+    A batch stores afresh all positions of the files that it touches, and becomes their *home*. An index of the homes
+    lets the next one read just the state of its own files, however late an event comes and however long the history is.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(
-            spark, path, "source_id BIGINT, binlog_filename STRING, binlog_position BIGINT, binlog_timestamp BIGINT"
+        self._positions = BatchTable(spark, f"{path}/positions", f"{_HOMED_FILE}, binlog_position BIGINT")
+        self._homes = UpsertTable(
+            spark, f"{path}/homes", _HOMED_FILE, lambda homes: aggregate(homes, _NAMED_FILE, home="max(home)")
         )
 
-    def record(self, events: DataFrame, number: int) -> None:
-        self._table.write(events.select(*self._table.schema.names).distinct(), number)
-
-    def before(self, number: int) -> DataFrame:
-        return self._table.read(before=number)
+    def of_files(self, events: DataFrame, before: int) -> DataFrame:
+        """What the batches before a number delivered in the files of some events."""
+        folders = self._positions.finished(before)
+        if not folders:
+            return self._positions.read_folders([])
+        homes = checkpointed(self._homes.read(before).join(events.select(*_NAMED_FILE).distinct(), _NAMED_FILE))
+        stored = self._positions.read_folders([folders[home] for (home,) in homes.select("home").distinct().collect()])
+        return stored.join(homes, homes.columns, "left_semi")
+
+    def record(self, events: DataFrame, known: DataFrame, number: int) -> None:
+        """Store a batch's events together with what was ``known`` of their files."""
+        positions = union_all(known, events).select(*EVENT).distinct()
+        self._homes.upsert(self._positions.write(with_columns(positions, home=f"{number}L"), number), number)

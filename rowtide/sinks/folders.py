@@ -21,6 +21,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    file_system, hadoop_path = resolve(spark, path)
+    return [status.getPath().toString() for status in file_system.listStatus(hadoop_path) if status.isDirectory()]
+
+
 def create(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = resolve(spark, path)
     file_system.mkdirs(hadoop_path)

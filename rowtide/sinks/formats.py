@@ -18,8 +18,8 @@ class FileFormat:
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.name).options(**self.write_options)
 
-    def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-        return spark.read.format(self.name).options(**self.read_options).schema(schema).load(path)
+    def read(self, spark: SparkSession, path: str | list[str], schema: StructType | str, **options: str) -> DataFrame:
+        return spark.read.format(self.name).options(**self.read_options | options).schema(schema).load(path)
 
     def write_and_read(self, rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
         """Write rows to a new ``path`` and return what a consumer finds there."""

@@ -7,12 +7,13 @@ one starts, so files are the unit of parallelism. Servers rotate them at 1 GiB a
 
 import io
 from collections.abc import Collection, Iterator
-from itertools import repeat
+from fnmatch import fnmatchcase
+from itertools import chain, repeat
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -24,12 +25,16 @@ from rowtide.functions import event_bodies
 from rowtide.functions.coordinates import file_number
 from rowtide.functions.sql import is_type
 from rowtide.model import Event
+from rowtide.sinks import folders
+from rowtide.sinks.scratch import checkpointed
 from rowtide.sources.tables import read_for_decoding, watch_folder
 
+FILE_SCHEMA = "source_id BIGINT, binlog_filename STRING, archived_at TIMESTAMP, path STRING, length BIGINT"
 IS_EVENT = "type_code IS NOT NULL"
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.*[0-9]"}
+_FILE_NAMES = "*.*[0-9]"
+_LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": _FILE_NAMES}
 _TASK_BYTES = 1 << 27
 
 
@@ -41,20 +46,35 @@ def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_log_files(spark: SparkSession, folder: str, register: DataFrame | None = None) -> DataFrame:
     """The files at ``<folder>/<source_id>/<name>.<number>``, with their modification time as ``archived_at``.
 
-    An archive's own ``register`` of its files overrides those times. It also brings in files that are empty or have
-    gone missing, which Spark's listing leaves out; they are then reported as damaged.
+    An archive's own ``register`` of its files overrides those times. It also brings in files that have gone
+    missing. Those, like the empty ones, are then reported as damaged.
     """
     listing = _described(spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(folder))
     if register is None:
-        return listing
+        return listing.unionByName(checkpointed(empty_log_files(spark, folder)))
     names = ["source_id", "binlog_filename"]
     known = listing.join(register.selectExpr(*names, "archived_at AS registered_at"), names, "full")
     return known.selectExpr(*names, "coalesce(registered_at, archived_at) AS archived_at", "path", "length")
 
 
-def watch_log_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def empty_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of no length, which Spark's readers leave out. Tasks look for them, each in some sources' folders."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for source_folder in chain.from_iterable(batch["folder"].to_pylist() for batch in batches):
+            file_system, inner_path = locate(source_folder)
+            for entry in file_system.get_file_info(FileSelector(inner_path, recursive=True)):
+                if entry.size == 0 and fnmatchcase(entry.base_name, f"[!._]{_FILE_NAMES}"):
+                    path = source_folder + entry.path.removeprefix(inner_path)
+                    yield pa.record_batch({"path": [path], "modificationTime": [entry.mtime], "length": [0]})
+
+    sources = spark.createDataFrame(pa.table({"folder": pa.array(folders.subfolders(spark, folder), pa.string())}))
+    return _described(sources.mapInArrow(search, "path STRING, modificationTime TIMESTAMP, length BIGINT"))
+
+
+def watch_log_files(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The same files as a stream. Each is read once, so it must be complete when it appears."""
-    reader = watch_folder(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
+    reader = watch_folder(spark, bytes_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
     return _described(reader.options(**_LISTING_OPTIONS).load(folder))
 
 

@@ -10,11 +10,10 @@ from rowtide.model import CHECKSUM_BYTES, HEADER_BYTES
 # Arrival numbers are distinct within a source, so a block holds at most this many packets.
 ARRIVALS_PER_BLOCK = 1 << 14
 
-_FRAME_BYTES = HEADER_BYTES + CHECKSUM_BYTES
 
-
-def parse_packets(packets: DataFrame) -> DataFrame:
+def parse_packets(packets: DataFrame, checksummed: bool = True) -> DataFrame:
     """Each packet once, with its header fields and body. ``is_whole`` is false if it was cut in transit."""
+    frame_bytes = HEADER_BYTES + CHECKSUM_BYTES * checksummed
     parsed = with_columns(
         packets,
         binlog_timestamp=unsigned("packet", 0, 4),
@@ -22,8 +21,8 @@ def parse_packets(packets: DataFrame) -> DataFrame:
         event_length="length(packet)",
         binlog_position=unsigned("packet", 13, 4),
         table_id=unsigned("packet", HEADER_BYTES, 6),
-        body=byte_range("packet", HEADER_BYTES, f"length(packet) - {_FRAME_BYTES}"),
-        is_whole=f"length(packet) >= {_FRAME_BYTES} AND length(packet) = {unsigned('packet', 9, 4)}",
+        body=byte_range("packet", HEADER_BYTES, f"length(packet) - {frame_bytes}"),
+        is_whole=f"length(packet) >= {frame_bytes} AND length(packet) = {unsigned('packet', 9, 4)}",
     )
     # Repeats are exact copies, so the last two keys change nothing. They let filters on them run before the shuffle.
     once = parsed.dropDuplicates(["source_id", "arrival", "type_code", "is_whole"])

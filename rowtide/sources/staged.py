@@ -46,9 +46,9 @@ def all_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [deliveries(spark, data_dir, table) for table in _DERIVED]
 
 
-def watch_deliveries(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_deliveries(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The deliveries in a staged table as a stream."""
-    return with_derived_columns(watch_table(spark, data_dir, table, files_per_batch), table)
+    return with_derived_columns(watch_table(spark, data_dir, table, bytes_per_batch), table)
 
 
 def row_events(spark: SparkSession, data_dir: str) -> DataFrame:

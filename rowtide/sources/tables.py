@@ -40,12 +40,12 @@ def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
-def watch_folder(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def watch_folder(spark: SparkSession, bytes_per_batch: int | None = None) -> DataStreamReader:
     """A reader of the files that are added under a folder, however old. By default Spark skips those a week late."""
     reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
     """A capture table as a stream of the files that are added to it."""
-    return watch_folder(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return watch_folder(spark, bytes_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -1,24 +1,52 @@
-"""Jobs on log files as they arrive in a folder. ``files`` is a stream from ``sources.archive.watch_log_files``."""
+"""Jobs on log files as they arrive under ``<log_folder>/<source_id>/``."""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.exports.archive import export_files
 from rowtide.exports.options import ExportOptions
 from rowtide.exports.outputs import ExportRoot
-from rowtide.exports.selection import with_range
+from rowtide.exports.selection import offers, starting_after, with_range
 from rowtide.exports.writing import Progress
-from rowtide.frames import with_columns
+from rowtide.frames import union_all, with_columns
 from rowtide.functions.coordinates import coordinate, file_number
 from rowtide.model import Event
 from rowtide.operators import decoding
 from rowtide.operators.ordered import LOG_ORDER
 from rowtide.sinks.batch_tables import BatchTable
-from rowtide.sources.archive import scan_files
+from rowtide.sources.archive import FILE_SCHEMA, empty_log_files, scan_files, watch_log_files
 from rowtide.streaming.progress import SavedProgress
-from rowtide.streaming.runner import CATCH_UP, RunLimits, UnfinishedBatch, run_batches
+from rowtide.streaming.runner import CATCH_UP, RunLimits, run_batches
+
+_NAMED_FILE = ["source_id", "binlog_filename"]
+
+
+class FileJob(ABC):
+    """A job that is given each file once. Create it on the same folder again to resume."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._checkpoint = f"{folder}/checkpoint"
+        self._empty_files = BatchTable(spark, f"{folder}/empty_files", FILE_SCHEMA)
+
+    def run(self, log_folder: str, limits: RunLimits = CATCH_UP) -> None:
+        """Spark starts a batch for an empty file but leaves it out, so each batch also gets those not yet seen."""
 
+        def with_empty_files(files: DataFrame, number: int) -> None:
+            seen = self._empty_files.read(before=number)
+            unseen = empty_log_files(self.spark, log_folder).join(seen, _NAMED_FILE, "left_anti")
+            self.take_batch(union_all(files, self._empty_files.write(unseen, number)), number)
 
-class ArchiveChanges:
+        files = watch_log_files(self.spark, log_folder, limits.bytes_per_batch)
+        run_batches(files, with_empty_files, self._checkpoint, limits)
+
+    @abstractmethod
+    def take_batch(self, files: DataFrame, number: int) -> None:
+        """Take in one micro-batch. Taking it again, as happens after a failure, has the same outcome."""
+
+
+class ArchiveChanges(FileJob):
     """Decodes arriving files, in whatever order they come, into one table of changes for all source tables."""
 
     _CHANGE_SCHEMA = """source_id BIGINT, binlog_filename STRING, binlog_position BIGINT, inner_ix INT,
@@ -27,16 +55,13 @@ class ArchiveChanges:
     _FAULT_COLUMNS = {"start_position": "BIGINT", "type_code": "INT", "fault": "STRING", "body": "BINARY"}
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._checkpoint = f"{folder}/checkpoint"
+        super().__init__(spark, folder)
         fault_schema = ", ".join(f"{name} {kind}" for name, kind in self._FAULT_COLUMNS.items())
         self._decoded = BatchTable(spark, f"{folder}/decoded", f"{self._CHANGE_SCHEMA}, {fault_schema}")
 
-    def run(self, files: DataFrame, limits: RunLimits = CATCH_UP) -> None:
-        run_batches(files, self.take_batch, self._checkpoint, limits)
-
     def take_batch(self, files: DataFrame, number: int) -> None:
         """Changes and faults are stored by one write, so each file is read once and the two never disagree."""
-        log = decoding.with_fault(decoding.decode_rows(scan_files(files, (*Event.ROWS, Event.PARTIAL_UPDATE))))
+        log = decoding.with_fault(decoding.decode_rows(scan_files(files, (*Event.ROWS, *Event.UNDECODED))))
         decoded = with_columns(
             log.where(f"{decoding.IS_DECODED} OR fault IS NOT NULL"), body="if(fault IS NULL, NULL, body)"
         )
@@ -49,41 +74,60 @@ class ArchiveChanges:
         return decoding.faults(self._decoded.read())
 
 
-class ArchiveExport:
+class ArchiveExport(FileJob):
     """Exports arriving files in parts, with ids and schema versions that carry on from part to part.
 
-    Each source's files must arrive in log order. A run that reaches its stop coordinate exports up to there and ends;
-    the next run takes up the rest, even from the middle of a file.
+    Each source's files must arrive in log order. A source is exported up to the stop that ``options`` or its row of
+    ``ranges`` set, and the others go on. The next run takes up the rest, even from the middle of a file.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, options: ExportOptions = ExportOptions()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: DataFrame,
+        options: ExportOptions = ExportOptions(),
+        ranges: DataFrame | None = None,
+    ):
+        super().__init__(spark, folder)
         self.exports = ExportRoot(spark, f"{folder}/exports")
-        self._catalog = catalog
-        self._options = options
-        self._checkpoint = f"{folder}/checkpoint"
+        self._catalog, self._options, self._ranges = catalog, options, ranges
         self._progress = SavedProgress(spark, f"{folder}/progress", LOG_ORDER)
+        # The files at or past their source's stop, each with the batch that brought it.
+        self._held = BatchTable(spark, f"{folder}/progress/held", f"{FILE_SCHEMA}, brought_by BIGINT")
 
-    def run(self, files: DataFrame, limits: RunLimits = RunLimits()) -> None:
-        run_batches(files, self.export_batch, self._checkpoint, limits)
+    def run(self, log_folder: str, limits: RunLimits = RunLimits()) -> None:
+        """Export what earlier runs stopped short of, then what has arrived since."""
+        held = self._held.read_latest(before=self._progress.next_part())
+        if (last_batch := held.selectExpr("max(brought_by)").first()[0]) is not None:
+            self._export_part(held, last_batch)
+        super().run(log_folder, limits)
 
-    def export_batch(self, files: DataFrame, stream_batch: int) -> None:
-        """Export what a batch holds beyond the saved progress, so that a batch offered again adds nothing twice."""
-        files = with_columns(files, file_seq=file_number("binlog_filename"))
+    def take_batch(self, files: DataFrame, number: int) -> None:
+        part = self._progress.next_part()
+        arrived = with_columns(files.where("length > 0"), brought_by=f"{number}L")
+        _expect_log_order(arrived, self._progress.before(part), number)
+        offered = union_all(self._held.read_latest(before=part), arrived).dropDuplicates(_NAMED_FILE)
+        # An empty file is seen only once, so it is reported wherever it lies in its source's log.
+        empty = files.where("length = 0").selectExpr(*_NAMED_FILE, "0L AS start_position", "'bad_magic' AS fault")
+        self._export_part(offered, number, empty)
+
+    def _export_part(self, files: DataFrame, stream_batch: int, known_faults: DataFrame | None = None) -> None:
+        """Export what files hold beyond the saved progress, so that a batch offered again adds nothing twice."""
         part = self._progress.next_part()
         earlier = self._progress.before(part)
-        _expect_log_order(files, earlier, stream_batch)
-
         resume_at = coordinate("last_read.file_seq", "last_read.binlog_position")
-        ranges = earlier.sources.selectExpr("source_id", f"{resume_at} AS range_start")
-        reached = export_files(files, self._catalog, self.exports.part(part), self._options, ranges, earlier)
+        ranges = starting_after(earlier.sources.selectExpr("source_id", f"{resume_at} AS ended"), self._ranges)
+        run = self.exports.next_run(part)
+        reached = export_files(files, self._catalog, run, self._options, ranges, earlier, known_faults)
+        may_stop = self._options.stop or offers(self._ranges, "range_stop")
+        is_held = f"length > 0 AND {file_number('binlog_filename')} >= range_stop.file_seq" if may_stop else "false"
+        self._held.write(with_range(files, self._options, self._ranges).where(is_held), part)
         self._progress.save(part, earlier, reached, stream_batch)
 
-        if self._options.stop and with_range(files, self._options).where("file_seq >= range_stop.file_seq").first():
-            raise UnfinishedBatch(f"stopped at {self._options.stop}")
-
 
 def _expect_log_order(files: DataFrame, earlier: Progress, stream_batch: int) -> None:
     """Only a batch that is offered again may hold files that its source has already passed."""
-    is_behind = f"file_seq <= last_read.file_seq AND stream_batch < {stream_batch}"
+    is_behind = f"{file_number('binlog_filename')} <= last_read.file_seq AND stream_batch < {stream_batch}"
     if late := files.join(earlier.sources, "source_id").where(is_behind).first():
         raise ValueError(f"source {late.source_id} went backwards: {late.binlog_filename} came after a later file")

@@ -3,11 +3,11 @@
 The rows are delivered unchanged, in instalments, to an inbox that the job watches. The caller runs the job after each.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rowtide.frames import aggregate, union_all, with_columns
 from rowtide.functions.coordinates import file_number, rough_place
@@ -17,7 +17,6 @@ from rowtide.parallel import run_together
 from rowtide.sinks import folders
 from rowtide.sinks.log_files import write_log_files
 from rowtide.sinks.scratch import broadcast_if_small
-from rowtide.sources.tables import read_table
 
 
 class DeliveryOrder(NamedTuple):
@@ -35,30 +34,26 @@ BY_LOG_ORDER = DeliveryOrder(rough_place(BY_FILE.number, "binlog_position"), SOU
 
 
 def play_tables(
-    spark: SparkSession, data_dir: str, names: Sequence[str], folder: str, instalments: int, order: DeliveryOrder
+    tables: Mapping[str, DataFrame], folder: str, order: DeliveryOrder, instalments: int = 3
 ) -> Iterator[str]:
-    """Deliver capture tables in step to an inbox in a new ``folder``. Yield the inbox after each instalment."""
-    tables = {name: read_table(spark, data_dir, name) for name in names}
-    inbox = f"{folder}/inbox"
+    """Deliver named capture tables in step to an inbox in a new ``folder``. Yield the inbox after each instalment."""
     spans = _spans(union_all(*tables.values()), order)
+    spark, inbox = spans.sparkSession, f"{folder}/inbox"
 
     def prepare(name: str) -> None:
-        (
-            _cut(tables[name], spans, instalments, order).write
-            .partitionBy("instalment")
-            .parquet(f"{folder}/prepared/{name}")
-        )
+        cut = _cut(tables[name], spans, instalments, order)
+        cut.write.partitionBy("instalment").parquet(f"{folder}/prepared/{name}")
 
-    run_together(spark, *(partial(prepare, name) for name in names))
+    run_together(spark, *(partial(prepare, name) for name in tables))
     for instalment in range(instalments):
-        for name in names:
+        for name in tables:
             folders.create(spark, f"{inbox}/{name}.parquet")
             for prepared in folders.matching(spark, f"{folder}/prepared/{name}/instalment={instalment}"):
                 folders.publish(spark, prepared, f"{inbox}/{name}.parquet/{instalment}")
         yield inbox
 
 
-def play_log_files(files: DataFrame, folder: str, instalments: int, order: DeliveryOrder) -> Iterator[str]:
+def play_log_files(files: DataFrame, folder: str, order: DeliveryOrder, instalments: int = 3) -> Iterator[str]:
     """Deliver a table of archived logs as files to an inbox in ``folder``. Yield it after each instalment."""
     cut = _cut(files, _spans(files, order), instalments, order)
     inbox = f"{folder}/inbox"

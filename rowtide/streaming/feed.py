@@ -3,114 +3,181 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.exports.options import ExportOptions
-from rowtide.exports.outputs import EVENTS, ExportRoot
-from rowtide.exports.selection import is_wanted
-from rowtide.exports.writing import Progress, Selection, write_export
-from rowtide.frames import keep_first, union_all, with_columns
+from rowtide.exports.outputs import EVENTS, FOLDER_COORDINATE, QUARANTINE, ExportRoot
+from rowtide.exports.selection import is_wanted, offers, skips_transactions, with_range
+from rowtide.exports.writing import Selection, write_export
+from rowtide.frames import aggregate, keep_first, union_all, with_columns
 from rowtide.functions.sql import is_type
-from rowtide.model import EVENT, TABLE, Event
+from rowtide.model import ARCHIVE_EVENT, EVENT, SOURCE, TABLE, Event
 from rowtide.operators import decoding, feed
 from rowtide.operators.ordered import ARRIVAL_ORDER
 from rowtide.operators.reports import log_heads
 from rowtide.parallel import run_together
 from rowtide.sinks.batch_tables import BatchTable
 from rowtide.sinks.event_tables import EventLedger, new_events
-from rowtide.sinks.scratch import spilled
+from rowtide.sinks.scratch import broadcast_if_small, spilled
 from rowtide.sources.feed import parse_packets
+from rowtide.sources.tables import SCHEMAS, watch_table
 from rowtide.streaming.progress import SavedProgress
 from rowtide.streaming.runner import RunLimits, run_batches
 
+_EVENT_ORDER = ARRIVAL_ORDER.then("inner_ix")
 _IS_ROTATE = is_type(Event.ROTATE)
 _IS_MAP = is_type(Event.TABLE_MAP)
+_HOLDS_CHANGES = is_type(*Event.ROWS, *Event.UNDECODED, Event.COMPRESSED_TRANSACTION)
 
 
 class FeedExport:
     """Tracks files and table maps through a stream of ``feed_packets``, and exports the changes in parts.
 
     Each source's packets must come in arrival order. Events that a server sends again after a reconnect are exported
-    once. Of the ``options``, the lists and ``wrapped_values`` apply; where a feed starts and stops is the connection's
-    business.
+    once. Compressed transactions are opened, and whatever stands for changes but yields none is quarantined. Packets
+    are taken to have checksums unless ``always_checksummed`` is off; then their latest format description decides.
+
+    A source ends with its first packet at or past the stop that ``options`` or its row of ``ranges`` set. Its later
+    packets are held for a run with a later stop or none, and the other sources go on. Where a feed starts, and which
+    transactions it skips, is the connection's business.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, options: ExportOptions = ExportOptions()):
-        if options.start or options.stop or options.gtid_set:
-            raise ValueError("a feed export takes no start, stop or GTID set")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: DataFrame,
+        options: ExportOptions = ExportOptions(),
+        ranges: DataFrame | None = None,
+        always_checksummed: bool = True,
+    ):
+        has_start = offers(ranges, "range_start") and not ranges.where("range_start IS NOT NULL").isEmpty()
+        if options.start or has_start or skips_transactions(options, ranges):
+            raise ValueError("a feed export takes no start or GTID set")
         self.exports = ExportRoot(spark, f"{folder}/exports")
-        self._catalog = catalog
-        self._options = options
+        self._catalog, self._options, self._ranges = catalog, options, ranges
+        self._always_checksummed = always_checksummed
         self._checkpoint = f"{folder}/checkpoint"
-        self._progress = SavedProgress(spark, f"{folder}/progress", ARRIVAL_ORDER)
-        # The packets that are still in force: each source's last Rotate, and its last map for each table id.
+        self._progress = SavedProgress(spark, f"{folder}/progress", _EVENT_ORDER)
+        # The packets still in force: each source's last Rotate and format description, and last map of each table id.
         self._standing = BatchTable(
             spark,
             f"{folder}/progress/standing",
             "source_id BIGINT, arrival_block BIGINT, arrival BIGINT, type_code INT, table_id BIGINT, body BINARY",
         )
         self._exported = EventLedger(spark, f"{folder}/progress/exported")
+        self._held = BatchTable(spark, f"{folder}/progress/held", SCHEMAS["feed_packets"])
+        # One row: the last batch of the stream that is done, and the first part whose held packets are still waiting.
+        self._position = BatchTable(spark, f"{folder}/progress/position", "stream_batch BIGINT, held_from BIGINT")
 
-    def run(self, packets: DataFrame, limits: RunLimits = RunLimits()) -> None:
+    def run(self, inbox: str, limits: RunLimits = RunLimits()) -> ExportRoot:
+        """Export what is held, then what arrives in ``<inbox>/feed_packets.parquet``. Returns this run's parts."""
+        spark, first_part = self.exports.spark, self._progress.next_part()
+        stream_batch, held_from = self._position_before(first_part)
+        waiting = [folder for part, folder in self._held.finished(first_part).items() if part >= held_from]
+        if not (held := self._held.read_folders(waiting)).isEmpty():
+            self._export_part(held, first_part, stream_batch, held_from=first_part)
+        packets = watch_table(spark, inbox, "feed_packets", limits.bytes_per_batch)
         run_batches(packets, self.export_batch, self._checkpoint, limits)
+        return ExportRoot(spark, self.exports.path, range(first_part, self._progress.next_part()))
+
+    def export_batch(self, packets: DataFrame, stream_batch: int) -> None:
+        """Export a batch as the next part, unless it is done. After a failure, that replaces the unfinished part."""
+        part = self._progress.next_part()
+        last_done, held_from = self._position_before(part)
+        if stream_batch > last_done:
+            self._export_part(packets, part, stream_batch, held_from)
+
+    def heads(self) -> DataFrame:
+        """Each source's ``last_arrival`` read so far, and the ``export_folder`` that its coordinate names."""
+        sources = self._progress.before(self._progress.next_part()).sources
+        return sources.selectExpr("source_id", "last_read.arrival AS last_arrival", "export_folder")
+
+    def outcomes(self) -> DataFrame:
+        """The exported events, and the quarantined ones that stand for changes, each with its ``status``."""
+        events = self.exports.read(EVENTS)
+        status = f"if({decoding.IS_ROW_EVENT}, 'undecodable', fault) AS status"
+        return union_all(
+            events.selectExpr(*ARCHIVE_EVENT, "'exported' AS status", "id", *TABLE, "event_type", "event_rows"),
+            self.exports.read(QUARANTINE).where(_HOLDS_CHANGES).selectExpr(*ARCHIVE_EVENT, status),
+        )
+
+    def _position_before(self, part: int) -> tuple[int, int]:
+        return self._position.read_latest(before=part).first() or (-1, 0)
 
-    def export_batch(self, packets: DataFrame, part: int) -> None:
-        """Export one batch as one part, from the state before it. Doing so again replaces that part."""
-        earlier = self._progress.before(part)
-        standing = self._standing.read_latest(before=part)
-        root = self.exports.part(part)
-        with spilled(_placed(packets, standing, earlier)) as placed:
+    def _export_part(self, packets: DataFrame, part: int, stream_batch: int, held_from: int) -> None:
+        spark, run = self.exports.spark, self.exports.next_run(part)
+        earlier, standing = self._progress.before(part), self._standing.read_latest(before=part)
+        with spilled(self._placed(packets, standing, earlier.sources)) as received:
+            placed, held = self._cut_at_stops(received, packets, earlier.sources)
             usable = placed.where("fault IS NULL")
+            known = self._exported.of_files(usable, before=part)
             with spilled(self._decoded(usable, standing)) as decoded:
-                reached = write_export(self._select(placed, decoded, part), self._catalog, root, ARRIVAL_ORDER, earlier)
-            in_force = union_all(standing, usable.where(f"{_IS_ROTATE} OR {_IS_MAP}"))
-            slot = ["source_id", f"if({_IS_MAP}, table_id, NULL)"]
+                selection = Selection(
+                    row_events=new_events(decoded.where(decoding.IS_DECODED), known, "arrival"),
+                    table_maps=feed.announced_maps(decoded).where("column_types IS NOT NULL"),
+                    heads=log_heads(decoding.with_control_fields(usable), _EVENT_ORDER),
+                    faults=union_all(placed, decoded).where("fault IS NOT NULL"),
+                )
+                reached = write_export(selection, self._catalog, run, _EVENT_ORDER, earlier)
+            position = spark.range(1).selectExpr(f"{stream_batch}L AS stream_batch", f"{held_from}L AS held_from")
             run_together(
-                self.exports.spark,
-                lambda: self._standing.write(keep_first(in_force, slot, ["arrival DESC"]), part),
-                lambda: self._exported.record(root.read(EVENTS), part),
-                lambda: self._progress.save(part, earlier, reached, part),
+                spark,
+                lambda: self._standing.write(_still_standing(union_all(standing, usable)), part),
+                lambda: self._exported.record(run.read(EVENTS), known, part),
+                lambda: self._held.write(held, part),
+                lambda: self._position.write(position.coalesce(1), part),
             )
+        self._progress.save(part, earlier, reached, stream_batch)
+
+    def _placed(self, packets: DataFrame, standing: DataFrame, sources: DataFrame) -> DataFrame:
+        """A batch's packets in the shape of a log, with a ``fault`` on those that cannot be used.
+
+        Packets before a source's first Rotate have no file. Of those, only changes are worth reporting.
+        """
+        last_read = broadcast_if_small(sources.select("source_id", "last_read"))
+        parsed = with_columns(
+            parse_packets(packets, self._always_checksummed).join(last_read, "source_id", "left"),
+            fault="CASE WHEN NOT is_whole THEN 'cut_packet' WHEN arrival <= last_read.arrival THEN 'out_of_order' END",
+        )
+        if not self._always_checksummed:
+            parsed = feed.strip_checksums(parsed, descriptions=union_all(parsed.where("fault IS NULL"), standing))
+        attributed = feed.attribute_files(parsed, rotations=union_all(parsed.where("fault IS NULL"), standing))
+        has_place = f"binlog_filename IS NOT NULL OR {_IS_ROTATE}"
+        return attributed.where(f"fault IS NOT NULL OR {has_place} OR {_HOLDS_CHANGES}").selectExpr(
+            *EVENT,
+            *ARRIVAL_ORDER.columns,
+            "binlog_position - event_length AS start_position",
+            "0 AS inner_ix",
+            "binlog_timestamp",
+            "received_at AS inserted_at",
+            "type_code",
+            "table_id",
+            "if(is_whole, body, packet) AS body",
+            f"coalesce(fault, if({has_place}, NULL, 'no_file')) AS fault",
+        )
+
+    def _cut_at_stops(self, placed: DataFrame, packets: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The placed packets up to each source's stop, which an earlier part may have reached, and the raw rest."""
+        if not (self._options.stop or offers(self._ranges, "range_stop")):
+            return placed, packets.where("false")
+        reached = union_all(
+            placed.where("fault IS NULL").selectExpr("source_id", "arrival", f"{feed.COORDINATE} AS place"),
+            sources.selectExpr("source_id", "last_read.arrival", f"{FOLDER_COORDINATE} AS place"),
+        )
+        at_stop = with_range(reached, self._options, self._ranges).where("place >= range_stop")
+        cuts = broadcast_if_small(aggregate(at_stop, SOURCE, cut="min(arrival)"))
+        within = placed.join(cuts, "source_id", "left").where("(arrival > cut) IS NOT TRUE").drop("cut")
+        return within, packets.join(cuts, "source_id").where("arrival > cut")
 
     def _decoded(self, packets: DataFrame, standing: DataFrame) -> DataFrame:
-        """The wanted row events, each decoded or with a fault."""
-        events = feed.attach_table_maps(packets, feed.announced_maps(union_all(packets, standing)), "table_map")
-        events = decoding.with_fault(decoding.decode_rows(events.where(is_wanted(self._options))))
+        """The wanted maps and changes, inner ones included. Each change is decoded or has a fault."""
+        events = feed.bound_events(packets, union_all(packets, standing))
+        events = events.where(f"{is_wanted(self._options)} OR fault IS NOT NULL")
+        events = decoding.with_fault(decoding.decode_rows(events))
         if self._options.wrapped_values:
             events = decoding.wrap_values(decoding.with_layouts(events))
-        events = with_columns(events, body="if(fault IS NULL, NULL, body)")
+        events = with_columns(events, body=f"if({decoding.IS_DECODED}, NULL, body)")
         return events.select(*packets.columns, *TABLE, "event_type", "column_count", "event_row_count", "event_rows")
 
-    def _select(self, placed: DataFrame, decoded: DataFrame, part: int) -> Selection:
-        usable = placed.where("fault IS NULL")
-        in_log = usable.where(f"binlog_position > 0 OR {is_type(Event.ROTATE, Event.TABLE_MAP, *Event.ROWS)}")
-        return Selection(
-            row_events=new_events(decoded.where(decoding.IS_DECODED), self._exported.before(part), "arrival"),
-            table_maps=feed.announced_maps(usable).where(f"column_types IS NOT NULL AND {is_wanted(self._options)}"),
-            heads=log_heads(decoding.with_control_fields(in_log), ARRIVAL_ORDER),
-            faults=union_all(placed, decoded).where("fault IS NOT NULL"),
-        )
-
 
-def _placed(packets: DataFrame, standing: DataFrame, earlier: Progress) -> DataFrame:
-    """A batch's packets in the shape of a log, with a ``fault`` on those that cannot be used.
-
-    Packets before a source's first Rotate have no file. Of those, only row events are worth reporting.
-    """
-    parsed = parse_packets(packets).join(earlier.sources.select("source_id", "last_read"), "source_id", "left")
-    parsed = with_columns(
-        parsed,
-        fault="CASE WHEN NOT is_whole THEN 'cut_packet' WHEN arrival <= last_read.arrival THEN 'out_of_order' END",
-        body="if(is_whole, body, packet)",
-    )
-    attributed = feed.attribute_files(parsed, rotations=union_all(parsed.where("fault IS NULL"), standing))
-    has_place = f"binlog_filename IS NOT NULL OR {_IS_ROTATE}"
-    return attributed.where(f"fault IS NOT NULL OR {has_place} OR {decoding.IS_ROW_EVENT}").selectExpr(
-        *EVENT,
-        *ARRIVAL_ORDER.columns,
-        "binlog_position - event_length AS start_position",
-        "0 AS inner_ix",
-        "binlog_timestamp",
-        "received_at AS inserted_at",
-        "type_code",
-        "table_id",
-        "body",
-        f"coalesce(fault, if({has_place}, NULL, 'no_file')) AS fault",
-    )
+def _still_standing(packets: DataFrame) -> DataFrame:
+    lasting = packets.where(is_type(Event.ROTATE, Event.FORMAT_DESCRIPTION, Event.TABLE_MAP))
+    return keep_first(lasting, ["source_id", "type_code", f"if({_IS_MAP}, table_id, NULL)"], ["arrival DESC"])

@@ -22,7 +22,8 @@ class SavedProgress:
         self._sources = BatchTable(
             spark,
             f"{folder}/sources",
-            f"source_id BIGINT, last_read STRUCT<{place_fields}>, last_id BIGINT, stream_batch BIGINT",
+            f"""source_id BIGINT, export_folder STRING, last_read STRUCT<{place_fields}>, last_id BIGINT,
+                stream_batch BIGINT""",
         )
         self._versions = BatchTable(
             spark,

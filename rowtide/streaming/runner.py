@@ -18,17 +18,21 @@ class RunLimits:
     Attributes:
         max_seconds: No further batch is begun after this long; 0 sets no limit.
         follow: Wait for more input instead of ending once the input at hand is done.
+        bytes_per_batch: A batch takes the oldest files up to this size, or one larger file, and leaves the rest for
+            later batches. That lets the time limit end a run on a backlog.
     """
 
     max_seconds: float = 60
     follow: bool = False
+    bytes_per_batch: int | None = 1 << 30
 
 
-CATCH_UP = RunLimits(max_seconds=0)
+# All input at hand in one batch, so that it doesn't matter in which order its files were written.
+CATCH_UP = RunLimits(max_seconds=0, bytes_per_batch=None)
 
 
-class UnfinishedBatch(Exception):
-    """Raised by a batch handler to end the run without an error, and have the next run offer the same batch again."""
+class _TimeIsUp(Exception):
+    """Ends the run without an error, and has the next run offer the same batch again."""
 
 
 def run_batches(
@@ -46,7 +50,7 @@ def run_batches(
         with busy:
             try:
                 if time_is_up.is_set():
-                    raise UnfinishedBatch("the time limit is reached")
+                    raise _TimeIsUp
                 handle(batch, number)
             except Exception as failure:
                 failures.append(failure)
@@ -64,5 +68,5 @@ def run_batches(
             raise
     finally:
         query.stop()
-    if failures and not isinstance(failures[0], UnfinishedBatch):
+    if failures and not isinstance(failures[0], _TimeIsUp):
         raise failures[0]

@@ -52,8 +52,12 @@ class FirstDeliveryJob(StagedJob):
 
     def take_batch(self, deliveries: DataFrame, number: int) -> None:
         ledger = EventLedger(self.spark, f"{self.folder}/delivered")
-        events = new_events(deliveries, ledger.before(number))
-        run_together(self.spark, lambda: self.take_events(events, number), lambda: ledger.record(deliveries, number))
+        known = ledger.of_files(deliveries, before=number)
+        run_together(
+            self.spark,
+            lambda: self.take_events(new_events(deliveries, known), number),
+            lambda: ledger.record(deliveries, known, number),
+        )
 
     @abstractmethod
     def take_events(self, events: DataFrame, number: int) -> None:
@@ -97,17 +101,21 @@ class SchemaVersionFeed(StagedJob):
         )
 
 
-class LatestWrites(FirstDeliveryJob):
-    """Keeps each row's last write in log order. Deleted rows stay as markers, so that no late write revives them."""
+class LatestWrites(StagedJob):
+    """Keeps each row's last write in log order. Deleted rows stay as markers, so that no late write revives them.
+
+    A repeated write loses to its first delivery or to a later write, so no record of past events is needed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
         self._catalog = catalog
-        schema = f"{_PLACE}, {_TABLE}, row_key STRING, event_row_ix INT, is_deleted BOOLEAN, row_image STRING"
+        schema = f"""{_PLACE}, {_TABLE}, row_key STRING, event_row_ix INT, is_deleted BOOLEAN, row_image STRING,
+                     inserted_at TIMESTAMP"""
         self._rows = UpsertTable(spark, f"{folder}/rows", schema, writes.last_writes)
 
-    def take_events(self, events: DataFrame, number: int) -> None:
-        self._rows.upsert(writes.describe_writes(writes.row_writes(events, self._catalog)), number)
+    def take_batch(self, deliveries: DataFrame, number: int) -> None:
+        self._rows.upsert(writes.describe_writes(writes.row_writes(deliveries, self._catalog)), number)
 
     def result(self) -> DataFrame:
         return self._rows.read().select(
@@ -204,23 +212,24 @@ class CommittedChanges(StagedJob):
         )
 
     def take_batch(self, deliveries: DataFrame, number: int) -> None:
-        held = self._held.read_latest(before=number)
-        last_seen = aggregate(held, SOURCE, last_seen=f"max({LOG_ORDER.place})")
+        held, known = self._held.read_latest(before=number), self._ledger.of_files(deliveries, before=number)
+        last_seen = broadcast_if_small(aggregate(held, SOURCE, last_seen=f"max({LOG_ORDER.place})"))
         placed = with_columns(
             deliveries.join(last_seen, "source_id", "left"), is_behind=f"({LOG_ORDER.place} <= last_seen) IS TRUE"
         )
         offered = union_all(held, placed.where("NOT is_behind"))
         run_together(
             self.spark,
-            lambda: self._expect_repeats(placed.where("is_behind"), number),
+            lambda: self._expect_repeats(placed.where("is_behind"), known),
             lambda: self._released.write(transactions.committed_events(first_deliveries(offered)), number),
             lambda: self._held.write(first_deliveries(self._to_hold(offered)), number),
-            lambda: self._ledger.record(deliveries, number),
+            lambda: self._ledger.record(deliveries, known, number),
         )
 
-    def _expect_repeats(self, passed_over: DataFrame, number: int) -> None:
+    @staticmethod
+    def _expect_repeats(passed_over: DataFrame, known: DataFrame) -> None:
         """An event from behind a source's last must be a repeat. A new one would be missing from its transaction."""
-        if late := new_events(passed_over, self._ledger.before(number)).select(*EVENT).first():
+        if late := new_events(passed_over, known).select(*EVENT).first():
             raise ValueError("an event came out of log order: source {}, {}:{}".format(*late))
 
     @staticmethod

@@ -155,7 +155,7 @@ def head_of(event):
     return event.body[8:].decode(errors="replace"), int.from_bytes(event.body[:8], "little")
 
 
-def _gtid(event):
+def gtid_of(event):
     return f"{uuid.UUID(bytes=event.body[1:17])}:{int.from_bytes(event.body[17:25], 'little')}"
 
 
@@ -167,9 +167,9 @@ def _stored_entries(event):
     return entries
 
 
-def _spans(event):
+def spans_of(event):
     if event.type_code == 33:
-        return gtids.parse_entry(_gtid(event))
+        return gtids.parse_entry(gtid_of(event))
     return [span for _, spans in _stored_entries(event) for span in spans]
 
 
@@ -244,15 +244,20 @@ def integrity(capture):
 
 
 def faults(capture):
+    by_type = {20: "old_row_event", 21: "old_row_event", 22: "old_row_event", 26: "incident", 39: "partial_update"}
     for file in files(capture):
         if file.status != "ok":
-            yield *file.at, file.fault_offset, 0, file.status, None, None
+            yield *file.at, file.fault_offset, 0, file.status, None, None, None
         for event in file.events:
             if event.type_code == 40 and event.inner is None:
-                yield *file.at, event.start_position, 0, "broken_payload", None, None
-            elif event.type_code in (39, *EVENT_TYPES) and not event.rows:
-                fault = "partial_update" if event.type_code == 39 else event.fault
-                yield *file.at, event.start_position, event.inner_ix, fault, *(event.table or (None, None))
+                yield *file.at, event.start_position, 0, "broken_payload", None, None, None
+            elif event.type_code in (*by_type, *EVENT_TYPES) and not event.rows:
+                fault, table = by_type.get(event.type_code) or event.fault, getattr(event, "table", None)
+                yield *file.at, event.start_position, event.inner_ix, fault, *(table or (None, None)), None
+    for previous, file in pairwise(files(capture)):
+        if previous.source_id == file.source_id and (missing := file.number - previous.number - 1):
+            base, digits = previous.binlog_filename.rsplit(".", 1)
+            yield file.source_id, f"{base}.{int(digits) + 1:0{len(digits)}}", 0, 0, "missing_file", None, None, missing
 
 
 def inserted_rows(capture):
@@ -344,7 +349,7 @@ def compressed_transactions(capture):
     for file in files(capture):
         for previous, event in pairwise([None, *file.outer]):
             if event.type_code == 40:
-                gtid = _gtid(previous) if previous and previous.type_code == 33 else None
+                gtid = gtid_of(previous) if previous and previous.type_code == 33 else None
                 sizes = [len(inner.rows) for inner in event.inner or () if inner.rows]
                 yield (
                     *event.at[:3],
@@ -367,7 +372,7 @@ def transaction_markers(capture):
     for event in events(capture, 33, 16, 38):
         fields = [None] * 7
         if event.type_code == 33:
-            fields[:2] = event.body[0], _gtid(event)
+            fields[:2] = event.body[0], gtid_of(event)
         elif event.type_code == 16:
             fields[2] = Cursor(event.body).number(8)
         else:
@@ -415,7 +420,7 @@ def log_head(capture):
         executed = []
         for event in found:
             if event.type_code in (33, 35):
-                executed = _spans(event) + (executed if event.type_code == 33 else [])
+                executed = spans_of(event) + (executed if event.type_code == 33 else [])
         yield source_id, *head_of([event for event in found if not event.inner_ix][-1]), gtids.text_of(executed)
 
 
@@ -429,7 +434,7 @@ def continuity(capture):
             if _first(previous, 35) and _first(file, 35):
                 known = [_first(previous, 35), *(event for event in previous.events if event.type_code == 33)]
                 missing = gtids.size(
-                    gtids.minus(_spans(_first(file, 35)), [span for event in known for span in _spans(event)])
+                    gtids.minus(spans_of(_first(file, 35)), [span for event in known for span in spans_of(event)])
                 )
             yield *file.at, previous.binlog_filename, file.number - previous.number - 1, link, missing
 

@@ -1,5 +1,6 @@
 """Export jobs."""
 
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
 from rowtide.model import EVENT_TYPE_NAMES
@@ -63,7 +64,8 @@ def exported(capture, events, maps):
 
 
 def staged_head(event):
-    return (event.next_filename, event.next_position) if event.type_code == 4 else event.at[1:]
+    announced = (event.next_filename, event.next_position) if event.type_code == 4 else (None,)
+    return event.at[1:] if None in announced else announced
 
 
 def named_events(capture):
@@ -123,7 +125,6 @@ def staged_changes(capture):
     versions = _by_source(_business(capture.versions))
     for source_id, log in _by_source(capture.events + capture.maps + capture.controls).items():
         events, last = kept[source_id], max(log, key=lambda event: event.place)
-        head = last.at[1:] if None in staged_head(last) else staged_head(last)
         unnamed = sum(
             not (version and capture.names(event.table))
             for event, version in with_versions(events, versions[source_id])
@@ -131,7 +132,7 @@ def staged_changes(capture):
         entries = {(event.binlog_filename, event.table) for event in events}
         yield (
             source_id,
-            "{}_{}".format(*head),
+            "{}_{}".format(*staged_head(last)),
             len(events),
             _row_count(events),
             unnamed,
@@ -186,6 +187,43 @@ def archive(capture):
     return exported(capture, _business(archived.changes(capture)), archived.events(capture, 19))
 
 
+def archive_from_now(capture):
+    for source_id, files in _by_source(archived.files(capture)).items():
+        now = datetime(2025, 3, 10, tzinfo=UTC)
+        past = [event for file in files if file.archived_at <= now for event in file.outer]
+        executed, remaining = [], []
+        for event in past:
+            if event.type_code in (33, 35):
+                executed = archived.spans_of(event) + (executed if event.type_code == 33 else [])
+        mode = "gtid" if gtids.size(executed) else "position" if past else "all"
+        for file in files:
+            gtid = None
+            for event in file.events:
+                if event.type_code in (33, 34):
+                    gtid = archived.gtid_of(event) if event.type_code == 33 else None
+                if not (event.place[:2] <= past[-1].place[:2] if mode == "position" else gtids.holds(executed, gtid)):
+                    remaining.append(event)
+        versions = find_versions(event for event in remaining if event.type_code == 19)
+        changes = (event for event in remaining if event.rows)
+        for number, (event, version) in enumerate(with_versions(changes, versions), 1):
+            yield source_id, number, mode, *event.at[1:], *_change(event, version)
+
+
+def _change(event, version):
+    return *event.table, event.event_type, version and version.label, len(event.rows)
+
+
+def loaded_runs(capture):
+    runs = _by_source(run for run in capture.runs if run.well_formed and not run.gtid_set)
+
+    def holders(event):
+        return [run.run_id for run in runs[event.source_id] if covers(run, event)]
+
+    versioned = with_versions(filter(holders, capture.events), find_versions(filter(holders, capture.maps)))
+    for number, (event, version) in numbered(versioned, lambda pair: pair[0].source_id):
+        yield event.source_id, number, *event.at[1:], *_change(event, version), min(holders(event)), len(holders(event))
+
+
 def archive_in_two_runs(capture):
     for source_id, files in _by_source(archived.files(capture)).items():
         middle = files[(len(files) - 1) // 2]

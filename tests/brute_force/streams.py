@@ -1,7 +1,16 @@
 """What the streaming jobs end up with, whatever the batches were."""
 
 from tests.brute_force import archive, feed, gtids
-from tests.brute_force.capture import find_versions, grouped, image, instant, micros, numbered, with_versions
+from tests.brute_force.capture import (
+    file_number,
+    find_versions,
+    grouped,
+    image,
+    instant,
+    micros,
+    numbered,
+    with_versions,
+)
 from tests.brute_force.exports import exported, staged_head
 from tests.brute_force.rows import by_key
 
@@ -32,6 +41,23 @@ def feed_export(capture):
     )
 
 
+def feed_in_two_runs(capture):
+    placed = {(event.source_id, event.place): event for event in feed.events(capture, placed_only=True)}
+    read = (event for event in feed.events(capture) if event.type_code == 4 or event.binlog_filename is not None)
+    for source_id, packets in grouped(read, lambda event: event.source_id).items():
+        places = [(file_number(name), position) for name, position in map(archive.head_of, packets)]
+        ends = sorted(dict(sorted(places)).items())
+        file, end = ends[(len(ends) - 1) // 2]
+        cut, seen = next(n for n, place in enumerate(places, 1) if place >= (file, end // 2)), set()
+        for run_no, own in enumerate((packets[:cut], packets[cut:]), 1):
+            changes = (placed.get((source_id, packet.place)) for packet in own)
+            sendings = grouped((event for event in changes if event and event.rows), archive.head_of)
+            sizes = [len(copies[0].rows) for place, copies in sendings.items() if place not in seen]
+            seen.update(sendings)
+            head = (own[-1].place, "{}_{}".format(*archive.head_of(own[-1]))) if own else (None, None)
+            yield source_id, run_no, *head, len(sizes), sum(sizes)
+
+
 def schema_versions(capture):
     for version in capture.versions:
         lineage = version.label, version.number, version.previous and version.previous.label

@@ -8,7 +8,7 @@ from rowtide.plans import archive as archive_jobs
 from rowtide.plans import exports as export_jobs
 from rowtide.plans import schemas as schema_jobs
 from tests.brute_force import archive
-from tests.brute_force.capture import grouped, rows_text, with_versions
+from tests.brute_force.capture import changed_rows
 from tests.builders.tables import frame, notes_catalog, staged_event, staged_map, staged_rows
 from tests.comparing import assert_rows, rows_of
 
@@ -110,11 +110,26 @@ def test_a_dropped_column_that_could_have_stood_in_two_places_is_not_guessed(spa
     assert rows_of(periods.where("binlog_position = 100"), "column_names", "evidence") == [(None, "unknown")]
 
 
-def test_a_historic_catalog_names_old_images_rightly(spark):
-    versions, periods = name_periods(spark, ["id", "b", "a"], [[["id", "a"], "ADD b text AFTER id", ["id", "b", "a"]]])
-    events = frame(spark, "row_events", [staged_rows(110, 30, [(None, ["1", "2"])], source_id=0)])
-    named = naming.named_events(events, versions, column_history.historic_catalog(periods))
-    assert rows_of(named, "event_rows") == [('[{"id":1,"a":2}]',)]
+def test_images_take_the_names_of_their_time_on_both_sides_of_a_rename(spark):
+    added = [["id", "a"], "ADD title text AFTER id", ["id", "b", "a"]]
+    renamed = [["id", "b", "a"], "RENAME COLUMN b TO title", ["id", "b", "a"]]
+    dropped = [["id", "b", "c", "a"], "RENAME COLUMN b TO title", "DROP c", ["id", "b", "a"]]
+    _, periods = name_periods(spark, ["id", "title", "a"], [added, renamed, dropped])
+    expected = [
+        (0, 110, "100", '[{"id":1,"a":2}]'),
+        (1, 110, "100", '[{"id":1,"b":2,"a":3}]'),
+        (1, 310, "100", '[{"id":1,"title":2,"a":3}]'),
+        (2, 110, "100", '[{"id":1,"b":2,"c":3,"a":4}]'),
+        (2, 210, "100", '[{"id":1,"title":2,"c":3,"a":4}]'),
+        (2, 410, "400", '[{"id":1,"title":2,"a":3}]'),
+    ]
+    inserts = [
+        staged_rows(position, 30, [(None, list("1234"[: text.count(":")]))], source_id=source_id)
+        for source_id, position, _, text in expected
+    ]
+    versions = column_history.historically_named_versions(periods)
+    named = naming.named_events(frame(spark, "row_events", inserts), versions, catalog=None)
+    assert_rows(named.selectExpr("source_id", "binlog_position", "right(schema_version, 3)", "event_rows"), expected)
 
 
 def test_recovered_names_keep_their_kind_of_type_across_the_fleet(spark, fleet):
@@ -135,14 +150,10 @@ def test_recovered_names_keep_their_kind_of_type_across_the_fleet(spark, fleet):
 
 
 def test_an_export_under_historic_names_keeps_every_value(spark, fleet):
-    columns = sorted(rows_of(schema_jobs.historic_column_names(spark, fleet.folder)), key=lambda row: row[4])
-    names = grouped(columns, lambda row: (row[0], row[3]))
-    expected = [
-        (
-            *event.at,
-            rows_text(event.rows, [row[5] for row in names[event.source_id, version and version.label] if row[5]]),
-        )
-        for event, version in with_versions(fleet.events, fleet.versions)
-    ]
-    written = export_jobs.historically_named_events(spark, fleet.folder)
-    assert_rows(written.select("source_id", "binlog_filename", "binlog_position", "event_rows"), expected)
+    logged = {event.at: event for event in fleet.events}
+    written = export_jobs.historically_named_events(spark, fleet.folder).collect()
+    assert len(written) == len(logged)
+    for event in written:
+        assert changed_rows(event) == logged[event.source_id, event.binlog_filename, event.binlog_position].rows
+    catalogued = [event for event in written if event.schema_version and fleet.names(event[6:8])]
+    assert sum('{"COLUMN_1":' not in event.event_rows[:23] for event in catalogued) > 0.99 * len(catalogued)

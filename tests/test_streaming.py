@@ -2,13 +2,16 @@
 
 import os
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from rowtide.exports.options import ExportOptions
 from rowtide.exports.outputs import EVENTS, QUARANTINE, SCHEMA_CHANGES
+from rowtide.exports.ranges import source_ranges
 from rowtide.frames import union_all
+from rowtide.sinks.event_tables import EventLedger
 from rowtide.sources.archive import watch_log_files
 from rowtide.streaming import staged
 from rowtide.streaming.archive import ArchiveChanges, ArchiveExport
@@ -16,7 +19,17 @@ from rowtide.streaming.feed import FeedExport
 from rowtide.streaming.progress import SavedProgress
 from rowtide.streaming.runner import CATCH_UP, RunLimits, run_batches
 from tests.brute_force.capture import instant
-from tests.builders.events import BIGINT, MOMENT, VARCHAR, framed, inserting, log_file, rotate
+from tests.builders.events import (
+    BIGINT,
+    MOMENT,
+    VARCHAR,
+    compressed,
+    format_description,
+    framed,
+    inserting,
+    log_file,
+    rotate,
+)
 from tests.builders.tables import frame, notes_catalog, staged_event, staged_map, staged_rows
 from tests.comparing import assert_rows, rows_of
 
@@ -31,13 +44,13 @@ def inbox(tmp_path):
 
 def run_export(spark, inbox, **options):
     job = ArchiveExport(spark, str(inbox.parent / "job"), notes_catalog(spark), ExportOptions(**options))
-    job.run(watch_log_files(spark, str(inbox)), CATCH_UP)
+    job.run(str(inbox), CATCH_UP)
     return job.exports
 
 
 def exported(root):
     """Each exported event's sequence id and the id of the row that it inserts."""
-    return rows_of(root.read_finished(EVENTS).orderBy("id"), "id", "int(get_json_object(event_rows, '$[0].id'))")
+    return rows_of(root.read(EVENTS).orderBy("id"), "id", "int(get_json_object(event_rows, '$[0].id'))")
 
 
 def test_a_run_stopped_inside_a_file_resumes_there(spark, inbox):
@@ -76,7 +89,7 @@ def test_the_time_limit_lets_the_batch_in_hand_finish_and_loses_none(spark, inbo
             seen.extend(rows_of(batch, "binlog_filename"))
 
         run_batches(
-            watch_log_files(spark, str(inbox), files_per_batch=1), handle, str(inbox.parent / "checkpoint"), limits
+            watch_log_files(spark, str(inbox), bytes_per_batch=1), handle, str(inbox.parent / "checkpoint"), limits
         )
 
     run(4, RunLimits(max_seconds=3, follow=True))
@@ -90,37 +103,110 @@ def test_a_damaged_file_does_not_stop_the_change_stream(spark, inbox):
     (inbox / "1" / "bin.1").write_bytes(b"junk")
     (inbox / "1" / "bin.2").write_bytes(log_file(inserting(1))[:-1])
     job = ArchiveChanges(spark, str(inbox.parent / "job"))
-    job.run(watch_log_files(spark, str(inbox)))
+    job.run(str(inbox))
     assert rows_of(job.changes(), "event_rows") == [('[{"COLUMN_1":1,"COLUMN_2":"note"}]',)]
     assert_rows(job.quarantine().select("binlog_filename", "fault"), [("bin.1", "bad_magic"), ("bin.2", "truncated")])
 
 
+def test_both_streams_quarantine_an_empty_file_once(spark, inbox):
+    changes = ArchiveChanges(spark, str(inbox.parent / "changes"))
+    for name, content in (("bin.2", b""), ("bin.3", log_file(inserting(1))), ("bin.1", b"")):
+        (inbox / "1" / name).write_bytes(content)
+        changes.run(str(inbox))
+        exports = run_export(spark, inbox)
+    for quarantine in (changes.quarantine(), exports.read(QUARANTINE)):
+        assert_rows(quarantine.select("binlog_filename", "fault"), [("bin.1", "bad_magic"), ("bin.2", "bad_magic")])
+
+
+def test_a_time_limit_ends_an_export_on_a_backlog(spark, inbox):
+    for number in (1, 2, 3):
+        (inbox / "1" / f"bin.{number}").write_bytes(log_file(inserting(number)))
+        os.utime(inbox / "1" / f"bin.{number}", (0, MOMENT + number))
+    job = ArchiveExport(spark, str(inbox.parent / "job"), notes_catalog(spark))
+    job.run(str(inbox), RunLimits(max_seconds=1.5, bytes_per_batch=1))
+    assert len(exported(job.exports)) < 3
+    job.run(str(inbox), CATCH_UP)
+    assert exported(job.exports) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_a_file_that_is_years_late_is_still_read(spark, inbox):
     job = ArchiveChanges(spark, str(inbox.parent / "job"))
     for number, age in ((2, 0), (1, 10**8)):
         path = inbox / "1" / f"bin.{number}"
         path.write_bytes(log_file(inserting(number)))
         os.utime(path, (0, time.time() - age))
-        job.run(watch_log_files(spark, str(inbox)))
+        job.run(str(inbox))
     assert_rows(job.changes().select("binlog_filename"), [("bin.1",), ("bin.2",)])
 
 
+def received(spark, packets, sources=(1,)):
+    """The same packets, by arrival number, from each source."""
+    rows = [{"arrival": n, "received_at": instant(MOMENT), "packet": data} for n, data in packets.items()]
+    return frame(spark, "feed_packets", [{"source_id": source_id, **row} for source_id in sources for row in rows])
+
+
 def test_a_feed_keeps_its_file_and_maps_between_batches_and_drops_resent_events(spark, tmp_path):
     table_map = framed(inserting(1)[2], 100)
     first = framed(inserting(10)[3], 200)
     second = framed(inserting(20)[3], 300)
     batches = [{1: first, 2: framed(rotate("bin.1")), 3: table_map, 4: first}, {5: first, 6: second[:-1], 7: second}]
     for number in (0, 1, 1):
-        packets = [
-            {"source_id": 1, "arrival": n, "received_at": instant(MOMENT), "packet": data}
-            for n, data in batches[number].items()
-        ]
         job = FeedExport(spark, str(tmp_path), notes_catalog(spark))
-        job.export_batch(frame(spark, "feed_packets", packets), number)
+        job.export_batch(received(spark, batches[number]), number)
     assert exported(job.exports) == [(1, 10), (2, 20)]
     assert_rows(job.exports.read(QUARANTINE).select("arrival", "fault"), [(1, "no_file"), (6, "cut_packet")])
 
 
+def test_a_repeated_coordinate_counts_once_whatever_its_time_and_batch(spark, tmp_path):
+    first, later = (framed(inserting(n)[3], 200, MOMENT + n) for n in (10, 70))
+    packets = [framed(rotate("bin.1")), framed(inserting(1)[2], 100), first, later]
+    for cut in (3, 4):
+        job = FeedExport(spark, str(tmp_path / str(cut)), notes_catalog(spark))
+        job.export_batch(received(spark, dict(enumerate(packets[:cut]))), 0)
+        job.export_batch(received(spark, dict(enumerate(packets[cut:], cut))), 1)
+        assert exported(job.exports) == [(1, 10)]
+
+
+def test_a_source_that_has_reached_its_stop_waits_while_the_others_go_on(spark, tmp_path):
+    opening = [framed(rotate("bin.1")), framed(inserting(1)[2], 100)]
+    packets = dict(enumerate([*opening, *(framed(inserting(n)[3], start) for n, start in enumerate((200, 300, 150)))]))
+    stops = source_ranges(spark.createDataFrame([(1, "bin.1:201")], "source_id INT, stop STRING"))
+    job = FeedExport(spark, str(tmp_path), notes_catalog(spark), ranges=stops)
+    for number, arrivals in enumerate(([0, 1, 2], [3, 4])):
+        job.export_batch(received(spark, {n: packets[n] for n in arrivals}, sources=(1, 2)), number)
+    assert_rows(job.heads().select("source_id", "last_arrival"), [(1, 2), (2, 4)])
+
+    (tmp_path / "feed_packets.parquet").mkdir()
+    for expected in ([(2, 1), (3, 2)], []):
+        assert exported(FeedExport(spark, str(tmp_path), notes_catalog(spark)).run(str(tmp_path), CATCH_UP)) == expected
+
+
+def test_a_feed_opens_compressed_transactions_and_follows_the_announced_checksums(spark, tmp_path):
+    # One payload is damaged on purpose, and one lacks its map.
+    changes = [inserting(1)[2], compressed(inserting(10)[1:]), compressed(inserting(11)[3:]), (40, b"\0junk")]
+    changes += [(39, bytes(12)), inserting(12)[3]]
+    job = FeedExport(spark, str(tmp_path), notes_catalog(spark), always_checksummed=False)
+    for number, checksummed in enumerate((True, False)):
+        logged = [format_description(checksummed), *changes]
+        packets = [framed(rotate(f"bin.{number}"), checksummed=not checksummed)]
+        packets += [framed(event, 1000 * n, checksummed=checksummed) for n, event in enumerate(logged, 1)]
+        job.export_batch(received(spark, dict(enumerate(packets, 100 * number))), number)
+    fates = [(3, "exported", '[{"id":10,"note":"note"}]'), (0, "exported", '[{"id":12,"note":"note"}]')]
+    fates += [(1, "undecodable", None), (0, "broken_payload", None), (0, "partial_update", None)]
+    outcomes = job.outcomes().select("binlog_filename", "inner_ix", "status", "event_rows")
+    assert_rows(outcomes, [(name, *fate) for name in ("bin.0", "bin.1") for fate in fates])
+
+
+def test_a_very_late_event_reads_only_the_state_of_its_own_file(spark, tmp_path):
+    ledger = EventLedger(spark, str(tmp_path))
+    for number, file in enumerate((1, 1, 2, 3)):
+        events = frame(spark, "control_events", [staged_event(10 + number, file, type_code=34)])
+        ledger.record(events, ledger.of_files(events, before=number), number)
+    known = ledger.of_files(frame(spark, "control_events", [staged_event(99, 1, type_code=34)]), before=4)
+    assert_rows(known.select("binlog_position"), [(10,), (11,)])
+    assert {Path(path).parents[1].name for path in known.inputFiles()} == {"batch=1"}
+
+
 def take_each_twice(job, *batches):
     for number, batch in enumerate(batches):
         job.take_batch(batch, number)

@@ -18,7 +18,7 @@ from rowtide.operators.graph import EDGES_PER_TASK, connected_components
 from rowtide.operators.ordered import as_of_join, block_offsets, join_by_block, with_previous, with_row_number
 from rowtide.sinks import folders
 from rowtide.sinks.formats import PARQUET
-from rowtide.sinks.scratch import checkpointed, new_folder
+from rowtide.sinks.scratch import checkpointed, passing_folder
 
 _NODE = "concat_ws(':', source_id, file_seq, binlog_position)"
 
@@ -47,7 +47,7 @@ def _junction_levels(junctions: DataFrame, edges_per_task: int) -> DataFrame:
     A group with more than ``edges_per_task`` edges is followed in *legs* of whole files. Each edge followed is filed
     under the leg that it leads into, so a pass reads only what concerns it and the total work stays linear.
     """
-    spark, folder = junctions.sparkSession, new_folder(junctions.sparkSession, "replay-levels")
+    spark, folder = junctions.sparkSession, passing_folder(junctions.sparkSession, "replay-levels")
     edges = PARQUET.write_and_read(_edges_by_leg(junctions, edges_per_task), f"{folder}/edges", "leg")
     folders.create(spark, f"{folder}/followed")
     for leg, size in sorted(edges.groupBy("leg").count().collect()):

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.sinks import folders
 from rowtide.sinks.formats import PARQUET
 
+MOST_BROADCAST_ROWS = 200_000
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session may leave it unset, and then gets a temporary one."""
@@ -35,23 +37,35 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(summary: DataFrame, most_rows: int = 200_000, weight: str = "1") -> DataFrame:
+def is_small(summary: DataFrame, weight: str = "1") -> bool:
+    """Whether narrow rows are few enough to broadcast. A row that holds an array counts as ``weight`` rows."""
+    return summary.selectExpr(f"coalesce(sum(greatest({weight}, 1)), 0)").first()[0] <= MOST_BROADCAST_ROWS
+
+
+def broadcast_if_small(summary: DataFrame, weight: str = "1") -> DataFrame:
     """Compute a narrow summary now, and mark it for broadcast if it proves small. A larger one is joined by shuffle.
 
     Left alone, Spark takes a summary to be as large as its input, and shuffles the other side before it learns better.
-    A row that holds an array counts as ``weight`` rows.
     """
     summary = checkpointed(summary)
-    (size,) = summary.selectExpr(f"coalesce(sum(greatest({weight}, 1)), 0)").first()
-    return summary.hint("broadcast") if size <= most_rows else summary
+    return summary.hint("broadcast") if is_small(summary, weight) else summary
+
+
+def passing_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` for intermediate results. It is made here, and removed when the application ends."""
+    own_folder = new_folder(spark, purpose)
+    file_system, path = folders.resolve(spark, own_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return own_folder
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back. For the state of a loop.
+    """Write rows to the shared folder and read them back. For wide rows, and for the state of a loop.
 
     A checkpoint keeps the planner's size estimate, which the joins of each pass multiply until planning stalls.
     """
-    return PARQUET.write_and_read(rows, new_folder(rows.sparkSession, "pass"))
+    return PARQUET.write_and_read(rows, f"{passing_folder(rows.sparkSession, 'stored')}/rows")
 
 
 @contextmanager

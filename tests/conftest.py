@@ -6,6 +6,7 @@ from rowtide.session import local_session
 from tests.brute_force.capture import Capture
 from tests.builders.odd_capture import OddCapture
 from tests.builders.tables import write_tables
+from tests.skew import TASKS
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +40,19 @@ def odd(spark, tmp_path_factory):
 @pytest.fixture(params=["odd", "fleet"])
 def capture(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def like_a_cluster(spark):
+    """Nothing is small enough to broadcast, and no partitions are merged."""
+    settings = {
+        "spark.sql.shuffle.partitions": TASKS,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -19,9 +19,9 @@ from rowtide.sources.catalog import read_catalog
 from tests.builders.events import BIGINT, framed, inserting, log_file, rows_event, table_map
 from tests.builders.tables import NOTES, frame, notes_catalog, staged_event, staged_map
 from tests.comparing import assert_rows, rows_of
+from tests.skew import TASKS, most_rows_shuffled_to_one_task
 
 EVENTS = 60_000
-TASKS = 16
 
 
 def plan_of(rows, capsys):
@@ -101,35 +101,6 @@ def skewed_events(spark):
     return staged.first_deliveries(staged.with_derived_columns(stored, "row_events"))
 
 
-@pytest.fixture
-def like_a_cluster(spark):
-    """Nothing is small enough to broadcast, and no partitions are merged."""
-    settings = {
-        "spark.sql.shuffle.partitions": TASKS,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-def most_rows_shuffled_to_one_task(spark, build_rows, name):
-    context = spark.sparkContext
-    context.setLocalProperty("spark.jobGroup.id", name)
-    build_rows().write.format("noop").mode("append").save()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store, sizes = context.statusTracker(), context._jsc.sc().statusStore(), []
-    for stage in {stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds}:
-        tasks = store.taskList(stage, 0, 1000)
-        sizes += [tasks.apply(n).taskMetrics().get().shuffleReadMetrics().recordsRead() for n in range(tasks.size())]
-    return max(sizes)
-
-
 @pytest.mark.parametrize("job", ["named_events", "current_rows", "row_history", "chain_breaks", "merge"])
 def test_no_task_gets_a_hot_source_row_or_group_of_copies(spark, like_a_cluster, skewed_events, job):
     catalog = notes_catalog(spark, "id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtide.frames import shuffle_partitions
 from rowtide.operators.ordered import Ordering, join_by_block
-from rowtide.sinks.scratch import checkpointed
+from rowtide.sinks.scratch import checkpointed, is_small
 
 # A seeded random order. It is cut into lanes, ranges of the draw, so that no task sorts a whole source.
 DRAW_ORDER = Ordering("lane", ("draw",))
@@ -50,14 +50,15 @@ def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, salt: Column, how: str = "inner", most_rows: int = 200_000
+    rows: DataFrame, table: DataFrame, key: str, salt: Column, how: str = "inner", weight: str = "1"
 ) -> DataFrame:
-    """Join rows, any share of which may have one key, to a narrow table with one row per key.
+    """Join rows, any share of which may have one key, to a table with one row per key.
 
-    The table is broadcast if it proves to have at most ``most_rows``. Otherwise each key's rows are split by ``salt``.
+    The table is broadcast if it proves small, each of its rows counting as ``weight`` narrow ones. Otherwise each key's
+    rows are split by ``salt``.
     """
     table = checkpointed(table)
-    if table.count() <= most_rows:
+    if is_small(table, weight):
         return rows.join(F.broadcast(table), key, how)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt), F.lit(lane_count(rows))))
     return join_by_block(salted, table, [key], "salt", how).drop("salt")

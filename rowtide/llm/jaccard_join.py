@@ -8,11 +8,16 @@
    has and a forest that spans them, so a large group's pairs are counted but never written.
 4. The forests' connected components are the groups.
 
+Counting links takes time for each one, which is quadratic in a crowd of near copies. Where only the groups are wanted,
+texts first ask their own and the next segment, and then only where they might meet a text of another group.
+
 Shingles are compared by 64-bit hashes, and whole texts by their MD5 digests.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +32,7 @@ from rowtide.llm.divide_skip import InvertedIndex, least_overlap
 from rowtide.llm.key_counts import BLOCK_BYTES, Exchange
 from rowtide.llm.words import LOWER_CASE, Words, gram_hashes, word_hashes
 from rowtide.operators.graph import connected_components
-from rowtide.sinks.scratch import checkpointed, stored
-
-SEGMENT_SHINGLES = 50_000
+from rowtide.sinks.scratch import broadcast_if_small, checkpointed, stored
 
 # Shingles that share a fingerprint only make their lists look longer, which costs time and never a link.
 _SPARE_BITS = 4
@@ -37,31 +40,44 @@ _PROFILES = "text_key STRING, n_shingles BIGINT, n_shared BIGINT, n_rarest BIGIN
 _FOREST = "node STRING, other STRING, links BIGINT"
 
 
-def similarity_groups(
-    docs: DataFrame,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
-    segment_shingles: int = SEGMENT_SHINGLES,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, the least id that its links lead to as ``component_id``, and ``n_links``.
+@dataclass(frozen=True)
+class Similarity:
+    """Documents link if they share ``threshold`` of all their distinct runs of ``shingle_words`` words.
+
+    A to Z are lowered, and a shorter text is one shingle. The two sizes bound a task's work and change no result.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    segment_shingles: int = 50_000
+    block_bytes: int = BLOCK_BYTES
 
-    A document's set is its distinct runs of ``shingle_words`` words, with A to Z lowered; a shorter text is one
-    shingle. Two documents link if their intersection is at least ``threshold`` of their union.
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.ratio <= 1:
+            raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
+
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
+
+def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, the least id that links lead to as ``component_id``, maybe ``n_links``.
 
     A text that is null or has no words has an empty set and no link. Repeated rows are copies like any others. Rows
     that share an id but not a text are separate documents. A null id links as usual but never names a component.
     """
     members = _members(docs)
-    texts = _grouped_texts(docs, members, shingle_words, threshold, segment_shingles, block_bytes)
-    return corpus.look_up(members, texts, "text_key", F.col("doc_id")).selectExpr(
+    texts = _grouped_texts(docs, members, similarity, count_links)
+    groups = corpus.look_up(members, texts, "text_key", F.col("doc_id")).selectExpr(
         "doc_id", "n_shingles", "if(n_shingles = 0, doc_id, component_id) AS component_id", "n_links"
     )
+    return groups if count_links else groups.drop("n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row, that of the least id, of each of the ``similarity_groups``, and all rows that have no link."""
-    texts = _grouped_texts(docs, _members(docs), shingle_words, threshold, SEGMENT_SHINGLES, BLOCK_BYTES)
+    texts = _grouped_texts(docs, _members(docs), similarity, count_links=False)
     linked = texts.where("n_links > 0").select("text_key", "component_id", "is_first")
     rows = corpus.wrapped(docs, doc_id=corpus.doc_id(), text_key=_text_key())
     judged = corpus.look_up(rows, linked, "text_key", F.col("doc_id"), "left")
@@ -77,18 +93,17 @@ def _members(docs: DataFrame) -> DataFrame:
     return stored(docs.select(corpus.doc_id(), _text_key(), F.octet_length(corpus.text()).alias("text_bytes")))
 
 
-def _grouped_texts(
-    docs: DataFrame, members: DataFrame, shingle_words: int, threshold: float, segment_shingles: int, block_bytes: int
-) -> DataFrame:
+def _grouped_texts(docs: DataFrame, members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """The result for each distinct text, and whether it ``is_first``: that of its component's first document."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = aggregate(members, ["text_key", "text_bytes"], copies="count(*)", first_id="min(doc_id)")
-    exchange = Exchange.sized_for(texts, "text_bytes + 32L", block_bytes)
-    profiles = stored(_profiles(docs, exchange, shingle_words, ratio))
+    exchange = Exchange.sized_for(texts, "text_bytes + 32L", similarity.block_bytes)
+    profiles = stored(_profiles(docs, exchange, similarity.shingle_words, similarity.ratio))
     linkable = profiles.where("n_shared > 0").join(texts.select("text_key", "copies"), "text_key")
-    forest = stored(_searched(linkable, _segments(profiles, segment_shingles), ratio, segment_shingles))
+    segments = _segments(profiles, similarity.segment_shingles)
+    search = partial(_searched, linkable, segments, similarity)
+    forest = search(_queries_for_all_pairs(segments) if count_links else _queries_nearby(segments))
+    if not count_links:
+        forest = forest.unionByName(search(_queries_across_groups(segments, connected_components(forest, scope=[]))))
 
     components = connected_components(forest, scope=[]).join(aggregate(forest, ["node"], links="sum(links)"), "node")
     linked = checkpointed(components.withColumnRenamed("node", "text_key").join(texts, "text_key"))
@@ -185,24 +200,48 @@ def _segments(profiles: DataFrame, segment_shingles: int) -> DataFrame:
         with_columns(linkable, anchor="array_min(shared)", rarest="slice(shared, 1, n_rarest)").drop("shared")
     )
     crowded = aggregate(rows, ["anchor"], parts=f"ceil(sum(n_shared) / {segment_shingles})").where("parts > 1")
+    own_part = "pmod(xxhash64(text_key), coalesce(parts, 1))"
     return corpus.look_up(rows, crowded, "anchor", F.col("text_key"), "left").selectExpr(
         "text_key",
         "n_shared",
-        f"pmod(pmod(anchor, {count}) + pmod(xxhash64(text_key), coalesce(parts, 1)), {count}) AS segment",
+        f"pmod(pmod(anchor, {count}) + {own_part}, {count}) AS segment",
+        f"pmod(pmod(anchor, {count}) + ({own_part} + 1) % coalesce(parts, 1), {count}) AS next_segment",
         "rarest",
     )
 
 
-def _roles(segments: DataFrame, segment_shingles: int) -> DataFrame:
-    """In which searches, each a ``target`` segment and a ``batch`` of its queries, a text is a query or is indexed.
+def _rarest_lists(segments: DataFrame) -> DataFrame:
+    return segments.selectExpr("* EXCEPT (rarest)", "explode(rarest) AS shingle")
 
-    A text asks only its own and later segments, so that each pair is looked at once.
-    """
-    lists = segments.selectExpr("text_key", "n_shared", "segment", "explode(rarest) AS shingle")
-    directory = lists.selectExpr("shingle", "segment AS target").distinct()
-    reached = lists.join(directory, "shingle").where("target >= segment")
-    queries = checkpointed(reached.select("text_key", "n_shared", "target").distinct())
-    loads = aggregate(queries, ["target"], batches=f"ceil(sum(n_shared) / {2 * segment_shingles})")
+
+def _routed(lists: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each row once for every ``target`` segment in which its shingle is among some text's rarest."""
+    return lists.join(_rarest_lists(segments).selectExpr("shingle", "segment AS target").distinct(), "shingle")
+
+
+def _queries_for_all_pairs(segments: DataFrame) -> DataFrame:
+    """A text asks only its own and later segments, so that each pair is looked at once."""
+    return _routed(_rarest_lists(segments), segments).where("target >= segment")
+
+
+def _queries_nearby(segments: DataFrame) -> DataFrame:
+    return with_columns(segments, target="explode(array(segment, next_segment))")
+
+
+def _queries_across_groups(segments: DataFrame, components: DataFrame) -> DataFrame:
+    """On each list, the texts outside its largest group ask. Of any two in different groups, one is such a text."""
+    labelled = segments.join(components.withColumnRenamed("node", "text_key"), "text_key", "left")
+    lists = _rarest_lists(with_columns(labelled, label="xxhash64(coalesce(component, text_key))"))
+    sizes = aggregate(lists, ["shingle", "label"], size="count(*)")
+    mixed = aggregate(sizes, ["shingle"], largest="max_by(label, size)", labels="count(*)").where("labels > 1")
+    outsiders = corpus.look_up(lists, mixed, "shingle", F.col("text_key")).where("label <> largest")
+    return _routed(outsiders, segments).where("target <> segment")
+
+
+def _roles(queries: DataFrame, segments: DataFrame, segment_shingles: int) -> DataFrame:
+    """In which searches, each a ``target`` segment and a ``batch`` of its queries, a text is a query or is indexed."""
+    queries = checkpointed(queries.select("text_key", "n_shared", "target").distinct())
+    loads = broadcast_if_small(aggregate(queries, ["target"], batches=f"ceil(sum(n_shared) / {2 * segment_shingles})"))
     asking = queries.join(loads, "target").selectExpr(
         "text_key", "target", "pmod(xxhash64(text_key, target), batches) AS batch", "true AS is_query"
     )
@@ -212,14 +251,14 @@ def _roles(segments: DataFrame, segment_shingles: int) -> DataFrame:
     return asking.unionByName(indexed)
 
 
-def _searched(linkable: DataFrame, segments: DataFrame, threshold: Fraction, segment_shingles: int) -> DataFrame:
+def _searched(linkable: DataFrame, segments: DataFrame, similarity: Similarity, queries: DataFrame) -> DataFrame:
     def search(texts: pa.Table) -> pa.Table:
         is_query = texts["is_query"]
-        return _forest(texts.filter(is_query), texts.filter(pc.invert(is_query)).sort_by("text_key"), threshold)
+        return _forest(texts.filter(is_query), texts.filter(pc.invert(is_query)).sort_by("text_key"), similarity.ratio)
 
     sets = linkable.select("text_key", "n_shingles", "copies", "shared")
-    searches = spread_by(sets.join(_roles(segments, segment_shingles), "text_key"), "target", "batch")
-    return searches.groupBy("target", "batch").applyInArrow(search, _FOREST)
+    searches = sets.join(_roles(queries, segments, similarity.segment_shingles), "text_key")
+    return stored(spread_by(searches, "target", "batch").groupBy("target", "batch").applyInArrow(search, _FOREST))
 
 
 def _forest(queries: pa.Table, segment: pa.Table, threshold: Fraction) -> pa.Table:

@@ -42,7 +42,8 @@ def scan_licenses(
     rows = docs.select(corpus.doc_id(), corpus.text()).withColumn("document", F.struct("doc_id", F.xxhash64("text")))
     hits = _hits(rows, known, sorted({min(gram_words, len(words)) for words in worded}))
     candidates = _candidates(_merged_diagonals(hits), known)
-    judged = corpus.look_up(rows, candidates, "document", F.col("doc_id"), "left", most_rows=50_000)
+    weight = "size(flatten(candidates.template_words))"
+    judged = corpus.look_up(rows, candidates, "document", F.col("doc_id"), "left", weight)
     return judged.select("doc_id", "candidates", _words()).selectExpr(
         "doc_id", "CAST(size(words) AS BIGINT) AS n_words", f"{_verified('candidates')} AS matches"
     )

@@ -16,7 +16,7 @@ from rowtide.frames import keep_first, with_columns
 from rowtide.functions.sql import listed
 from rowtide.llm import corpus, robust_covariance
 from rowtide.llm.arrays import slices
-from rowtide.llm.robust_covariance import MOST_BROADCAST_MODELS
+from rowtide.llm.robust_covariance import MODEL_WEIGHT
 from rowtide.llm.text_statistics import STATISTICS, measure
 from rowtide.sinks.scratch import stored
 
@@ -96,7 +96,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     offered = rows.select("cohorts").distinct().selectExpr("cohorts", "posexplode(cohorts) AS (width, cohort)")
     narrowest = keep_first(offered.join(models, "cohort"), ["cohorts"], ["width"])
-    modelled = corpus.look_up(rows, narrowest, "cohorts", F.col("doc_id"), "left", MOST_BROADCAST_MODELS)
+    modelled = corpus.look_up(rows, narrowest, "cohorts", F.col("doc_id"), "left", MODEL_WEIGHT)
     placed = with_columns(modelled, distance=f"sqrt({robust_covariance.squared_distance(len(_FEATURES))})")
     limit = robust_covariance.chi_square_quantile(1 - rules.tail, len(_FEATURES)) ** 0.5
     return with_columns(placed, kept=f"NOT base_failed AND coalesce(distance <= {limit}D, true)")

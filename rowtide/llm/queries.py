@@ -111,4 +111,4 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 85% of their four-word shingles."""
-    return jaccard_join.similarity_groups(documents(spark, data_dir), shingle_words=4, threshold=0.85)
+    return jaccard_join.similarity_groups(documents(spark, data_dir), jaccard_join.Similarity(4, threshold=0.85))

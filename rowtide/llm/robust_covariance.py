@@ -21,8 +21,8 @@ from rowtide.functions.sql import listed
 from rowtide.llm import corpus
 from rowtide.sinks.scratch import stored
 
-# A model's row is some hundred bytes.
-MOST_BROADCAST_MODELS = 20_000
+# How many narrow rows a model counts as, when deciding on a broadcast.
+MODEL_WEIGHT = "size(center)"
 
 _MODELS = "cohort STRING, center ARRAY<DOUBLE>, whitener ARRAY<DOUBLE>, log_determinant DOUBLE, gain DOUBLE"
 _SHELLS_PER_UNIT = 64
@@ -81,7 +81,7 @@ def _concentrated(points: DataFrame, models: DataFrame, dimensions: int, support
         }
         return pa.Table.from_pylist([model])
 
-    placed = corpus.look_up(points, models, "cohort", F.col("point"), most_rows=MOST_BROADCAST_MODELS)
+    placed = corpus.look_up(points, models, "cohort", F.col("point"), weight=MODEL_WEIGHT)
     placed = with_columns(placed, shell=f"floor(log1p({squared_distance(dimensions)}) * {_SHELLS_PER_UNIT})")
     terms = ["1D", *(f"point[{n}]" for n in range(dimensions))]
     products = listed(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*upper))

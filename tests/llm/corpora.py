@@ -52,7 +52,7 @@ AWKWARD = [
     Doc(3, " \t\n\v\f\r "),
     Doc(4, "one", None, None),
     Doc(5, "ONE", "de", ""),
-    Doc(6, "no\xa0break here\x1c ÉCOLE İ K 😀 \x00 ~ a~ <|endoftext|> <|ENDOFTEXT|>", "fr", "é"),
+    Doc(6, "no\xa0break\u2003here\x1c ÉCOLE İ \u212a 😀 \x00 ~ a~ <|endoftext|> <|ENDOFTEXT|>", "fr", "é"),
     Doc(7, prose(7, 60)),
     Doc(7, prose(7, 60)),
     Doc(7, prose(8, 45)),

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from rowtide.llm import queries
 from rowtide.llm.arrays import bounds_of
 from rowtide.llm.divide_skip import InvertedIndex, merge_skip
-from rowtide.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from rowtide.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_groups
 from tests.llm.corpora import Doc, edited, frame, lowered, prose, words_of
 
 SETS = st.lists(st.sets(st.integers(0, 12), min_size=1).map(sorted), min_size=1, max_size=12)
@@ -62,14 +62,16 @@ def test_a_crowd_a_chain_and_shared_passages_over_many_segments(spark, width, pe
     texts += [f"{passage} {prose(n, n)}" for n in range(40)]
     texts += ["a b", "A  b", "a b c", "a b a b a b a b", "b a b a b a"]
     rows = [Doc(len(texts) - n, text) for n, text in enumerate(texts)]
-    found = similarity_groups(frame(spark, rows), width, percent / 100, segment_shingles=1500, block_bytes=9000)
-    assert Counter(found.collect()) == plain_groups(rows, width, percent)
+    similarity = Similarity(width, percent / 100, segment_shingles=1500, block_bytes=9000)
+    counted, uncounted = (similarity_groups(frame(spark, rows), similarity, flag).collect() for flag in (True, False))
+    assert Counter(counted) == plain_groups(rows, width, percent)
+    assert sorted(uncounted) == sorted(row[:3] for row in counted)
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
     lengths = ("a", 23), ("a", 20), ("b", 23), ("b", 19)
     texts = [" ".join(f"{stem}{n}" for n in range(length)) for stem, length in lengths]
-    found = similarity_groups(frame(spark, [Doc(n, text) for n, text in enumerate(texts)]), 4, 0.85)
+    found = similarity_groups(frame(spark, [Doc(n, text) for n, text in enumerate(texts)]), Similarity(4, 0.85))
     assert sorted(found.collect()) == [(0, 20, 0, 1), (1, 17, 0, 1), (2, 20, 2, 0), (3, 16, 3, 0)]
 
 

@@ -22,7 +22,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group that shares 80% of its five-word shingles. Repeated rows are such a group."""
-    return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return jaccard_join.drop_near_duplicates(docs, jaccard_join.Similarity(shingle_words=5, threshold=0.8))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.frames import aggregate, union_all, with_columns, with_fields
+from rowtide.frames import aggregate, keep_first, union_all, with_columns, with_fields
 from rowtide.functions.sql import UP_TO_HERE, is_type, listed, over, struct
 from rowtide.functions.statement_text import table_alteration
 from rowtide.model import LAYOUT, SOURCE_TABLE, TABLE, Event
 from rowtide.operators.ordered import LOG_ORDER
 from rowtide.operators.schemas import VERSION
+from rowtide.sinks.scratch import broadcast_if_small, checkpointed
 
 
 def name_periods(versions: DataFrame, control_events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -25,13 +26,12 @@ def name_periods(versions: DataFrame, control_events: DataFrame, catalog: DataFr
     those are lost, or the source has yet to run a migration, it is ``fleet``: the names that most other versions with
     the very same layout have. Otherwise it is ``unknown`` and the names are null.
     """
-    periods = _own_names(_steps(versions, control_events), catalog).repartition(*TABLE)
-    support = f"count(own_names) {over([*TABLE, 'layout', 'own_names'])}"
-    fleet_names = f"first(own_names) {over([*TABLE, 'layout'], ['support DESC', 'own_names'])}"
-    periods = with_columns(
-        with_columns(periods, support=support),
-        column_names=f"coalesce(own_names, if(layout IS NULL, NULL, {fleet_names}))",
-    )
+    periods = checkpointed(_own_names(_steps(versions, control_events), catalog))
+    known = periods.where("layout IS NOT NULL AND own_names IS NOT NULL").withColumnRenamed("own_names", "fleet_names")
+    supported = aggregate(known, [*TABLE, "layout", "fleet_names"], support="count(*)")
+    favoured = keep_first(supported, [*TABLE, "layout"], ["support DESC", "fleet_names"])
+    periods = periods.join(broadcast_if_small(favoured, weight="size(layout)"), [*TABLE, "layout"], "left")
+    periods = with_columns(periods, column_names="coalesce(own_names, fleet_names)").drop("fleet_names")
     evidence = """CASE WHEN column_names IS NULL THEN 'unknown'
                        WHEN layout IS NOT NULL AND own_names IS NULL THEN 'fleet'
                        WHEN column_names = catalog_names THEN 'catalog' ELSE 'ddl' END"""

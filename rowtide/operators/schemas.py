@@ -8,7 +8,7 @@ from rowtide.functions.coordinates import file_number
 from rowtide.functions.sql import is_type, over, struct
 from rowtide.model import LAYOUT, SOURCE, SOURCE_TABLE, TABLE, Event
 from rowtide.operators.ordered import LOG_ORDER, Ordering, as_of_join, mark_edges
-from rowtide.sinks.scratch import broadcast_if_small
+from rowtide.sinks.scratch import broadcast_if_small, checkpointed
 
 VERSION = (*SOURCE_TABLE, "schema_version")
 
@@ -218,15 +218,16 @@ def catalog_drift(versions: DataFrame, row_events: DataFrame, catalog: DataFrame
 def fleet_layout_drift(table_maps: DataFrame) -> DataFrame:
     """Whether each source's current layout of a table is the one that most sources have. Maps may be repeated."""
     current = keep_first(table_maps, SOURCE_TABLE, [*(f"{column} DESC" for column in LOG_ORDER.columns), "inserted_at"])
-    counted = current.repartition(*TABLE).selectExpr(
-        *SOURCE_TABLE,
-        "size(column_types) AS column_count",
-        f"count(*) {over(TABLE)} AS source_count",
-        f"count(*) {over([*TABLE, *LAYOUT])} AS sources_alike",
-        f"{struct(*LAYOUT)} AS layout",
+    current = checkpointed(current.selectExpr(*SOURCE_TABLE, f"{struct(*LAYOUT)} AS layout"))
+    variants = with_columns(
+        aggregate(current, [*TABLE, "layout"], sources_alike="count(*)", first_source="min(source_id)"),
+        source_count=f"sum(sources_alike) {over(TABLE)}",
+        is_prevailing=f"row_number() {over(TABLE, ['sources_alike DESC', 'first_source'])} = 1",
+    )
+    counted = current.join(broadcast_if_small(variants, weight="size(layout.column_types)"), [*TABLE, "layout"])
+    return counted.selectExpr(
+        *SOURCE_TABLE, "size(layout.column_types) AS column_count", "source_count", "sources_alike", "is_prevailing"
     )
-    prevailing = f"first(layout) {over(TABLE, ['sources_alike DESC', 'source_id'])}"
-    return with_columns(counted, is_prevailing=f"layout = {prevailing}").drop("layout")
 
 
 def change_statements(versions: DataFrame, control_events: DataFrame) -> DataFrame:

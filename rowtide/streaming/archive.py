@@ -97,11 +97,21 @@ class ArchiveExport(FileJob):
         self._held = BatchTable(spark, f"{folder}/progress/held", f"{FILE_SCHEMA}, brought_by BIGINT")
 
     def run(self, log_folder: str, limits: RunLimits = RunLimits()) -> None:
-        """Export what earlier runs stopped short of, then what has arrived since."""
+        """Export what earlier runs stopped short of, and what has arrived since.
+
+        The former goes out with the first batch, or on its own if there is none or it may be long in coming.
+        """
+        first_part = self._progress.next_part()
+        if limits.follow:
+            self._export_held()
+        super().run(log_folder, limits)
+        if self._progress.next_part() == first_part:
+            self._export_held()
+
+    def _export_held(self) -> None:
         held = self._held.read_latest(before=self._progress.next_part())
         if (last_batch := held.selectExpr("max(brought_by)").first()[0]) is not None:
             self._export_part(held, last_batch)
-        super().run(log_folder, limits)
 
     def take_batch(self, files: DataFrame, number: int) -> None:
         part = self._progress.next_part()

@@ -12,7 +12,7 @@ from rowtide.functions.sql import struct
 from rowtide.sinks.scratch import checkpointed, stored
 
 # The most edges that one task is ever given to hold in memory.
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 250_000
 
 _ENDS = ("node", "other")
 _JUMPS_PER_PASS = 3
@@ -23,19 +23,18 @@ def connected_components(edges: DataFrame, scope: Sequence[str], edges_per_task:
 
     The graph is contracted until no edge is left. In each pass every node merges into the node of least hash that it
     is known to reach, which removes a constant share of the nodes whatever the graph's shape (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). As a combiner, each task first rewrites the edges that
-    it happens to hold as stars, ``edges_per_task`` at a time, so that nodes see further than their neighbours.
+    Todor, "In-database connected component analysis", 2020). As a combiner, each task first rewrites its share of
+    about ``edges_per_task`` edges as stars, so that nodes see further than their neighbours.
     """
     nodes = [*scope, "node"]
-    edges, merges = _simplified(edges, scope), []
-    while not (merges and edges.isEmpty()):
-        stars = stored(_as_stars(edges, scope, len(merges), edges_per_task))
+    edges, merges = checkpointed(_simplified(edges, scope)), []
+    while (edge_count := edges.count()) or not merges:
+        stars = stored(_as_stars(edges.coalesce(edge_count // edges_per_task + 1), scope, len(merges), edges_per_task))
         merges.append(aggregate(stars, nodes, leader=f"min({struct('other_draw', 'other')}).other"))
-        edges = stars
-        for end in _ENDS:
-            moved = edges.join(merges[-1].withColumnRenamed("node", end), [*scope, end])
-            edges = moved.drop(end).withColumnRenamed("leader", end)
-        edges = checkpointed(_simplified(edges, scope))
+        # The edges of a star shrink to a few before they are joined on its centre.
+        edges = stars.join(merges[-1], nodes).selectExpr(*scope, "leader AS node", "other").distinct()
+        edges = edges.join(merges[-1].withColumnRenamed("node", "other"), [*scope, "other"])
+        edges = checkpointed(_simplified(edges.selectExpr(*nodes, "leader AS other"), scope))
 
     components = merges.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(merges):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import TABLE
-from rowtide.operators import column_history, schemas, writes
+from rowtide.operators import column_history, naming, schemas, writes
 from rowtide.sources import staged
 from rowtide.sources.catalog import read_catalog
 
@@ -13,6 +13,11 @@ def versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.schema_versions(staged.table_maps(spark, data_dir))
 
 
+def counted_deliveries(spark: SparkSession, data_dir: str) -> naming.CountedDeliveries:
+    """The staged row events, ready to be numbered and named in one shuffle."""
+    return naming.count_deliveries(staged.deliveries(spark, data_dir, "row_events"))
+
+
 def name_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names in force from each schema version and ALTER statement on."""
     statements = staged.control_events(spark, data_dir)

@@ -41,12 +41,13 @@ def test_counting_rows_or_keys_shuffles_no_images(spark, fleet, capsys, job):
     assert shuffled and not any("event_rows" in columns for columns in shuffled)
 
 
-def test_naming_stays_in_the_jvm_and_shuffles_images_once_after_removing_repeats(spark, fleet, capsys):
+def test_naming_stays_in_the_jvm_and_shuffles_images_once(spark, fleet, capsys):
     versions = schemas.schema_versions(staged.table_maps(spark, fleet.folder))
-    events = naming.named_events(staged.row_events(spark, fleet.folder), versions, read_catalog(spark, fleet.folder))
+    deliveries = naming.count_deliveries(staged.deliveries(spark, fleet.folder, "row_events"))
+    events = naming.named_events(deliveries, versions, read_catalog(spark, fleet.folder))
     plan = plan_of(events, capsys)
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plan)
-    assert sum("event_rows" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan)) == 2
+    assert sum("event_rows" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan)) == 1
 
 
 def test_row_events_are_decoded_once_and_never_shuffled(spark, fleet, capsys):
@@ -81,7 +82,7 @@ def test_images_that_swell_a_hundredfold_are_decoded_whole(spark):
 
 
 @pytest.fixture
-def skewed_events(spark):
+def skewed_deliveries(spark):
     """One source and table. A third of the deliveries are copies of one event, and a third update one row."""
     image = """concat('{"COLUMN_1":', if(n % 3 = 1, 1, n), '}')"""
     stored = spark.range(0, EVENTS, 1, TASKS).selectExpr("if(id % 3 = 0, 0, id) AS n")
@@ -98,17 +99,17 @@ def skewed_events(spark):
         "array(true) AS included_before",
         f"""concat('[{{"before":', {image}, ',"after":', {image}, '}}]') AS event_rows""",
     )
-    return staged.first_deliveries(staged.with_derived_columns(stored, "row_events"))
+    return staged.with_derived_columns(stored, "row_events")
 
 
 @pytest.mark.parametrize("job", ["named_events", "current_rows", "row_history", "chain_breaks", "merge"])
-def test_no_task_gets_a_hot_source_row_or_group_of_copies(spark, like_a_cluster, skewed_events, job):
-    catalog = notes_catalog(spark, "id")
+def test_no_task_gets_a_hot_source_row_or_group_of_copies(spark, like_a_cluster, skewed_deliveries, job):
+    skewed_events, catalog = staged.first_deliveries(skewed_deliveries), notes_catalog(spark, "id")
     versions = schemas.schema_versions(frame(spark, "table_maps", [staged_map(5, [BIGINT], file=0)]))
     keyed = writes.row_writes(skewed_events, catalog)
     dumps = frame(spark, "row_snapshots", [staged_event(5, table=NOTES, row_key="[1]", row_image='{"COLUMN_1":1}')])
     results = {
-        "named_events": lambda: naming.named_events(skewed_events, versions, catalog),
+        "named_events": lambda: naming.named_events(naming.count_deliveries(skewed_deliveries), versions, catalog),
         "current_rows": lambda: row_state.current_rows(keyed),
         "row_history": lambda: row_state.row_history(keyed, row_state.partially_updated_tables(skewed_events)),
         "chain_breaks": lambda: writes.chain_breaks(keyed),

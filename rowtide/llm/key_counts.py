@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,7 +111,7 @@ def _keys(tallies: pa.Table) -> np.ndarray:
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each item's numbers in base 128, low digits first, with the top bit set on every digit but a number's last."""
+    """Each item's numbers in base 128, compressed. Low digits come first, and all but the last get the top bit."""
     digits = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
         digits += values >= 1 << bits
@@ -120,14 +121,18 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
         more = values > 127
         data[places] = values.astype(np.uint8) | more * np.uint8(128)
         places, values = places[more] + 1, values[more] >> 7
-    return binary_column(data, starts[bounds])
+    return _each(zstandard.ZstdCompressor(level=1).compress, binary_column(data, starts[bounds]))
 
 
 def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, byte_bounds = flat_bytes(column)
+    data, byte_bounds = flat_bytes(_each(zstandard.ZstdDecompressor().decompress, column))
     lasts = np.flatnonzero(data < 128)
     values, digits = data[lasts].astype(np.uint64), np.diff(lasts, prepend=-1)
     for back in range(1, digits.max(initial=0)):
         longer = np.flatnonzero(digits > back)
         values[longer] = values[longer] << 7 | data[lasts[longer] - back] & 127
     return values, np.searchsorted(lasts, byte_bounds)
+
+
+def _each(convert: Callable[[bytes], bytes], column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pa.array(map(convert, column.to_numpy(zero_copy_only=False)), pa.binary())

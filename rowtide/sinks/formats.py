@@ -5,6 +5,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from rowtide.functions.sql import identifier
+
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {**_TIMES, "header": "true", "escape": '"'}
 
@@ -24,7 +26,7 @@ class FileFormat:
     def write_and_read(self, rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
         """Write rows to a new ``path`` and return what a consumer finds there."""
         self.writer(rows).partitionBy(*partition_columns).save(path)
-        return self.read(rows.sparkSession, path, rows.schema).select(*rows.columns)
+        return self.read(rows.sparkSession, path, rows.schema).select(*map(identifier, rows.columns))
 
 
 PARQUET = FileFormat("parquet")

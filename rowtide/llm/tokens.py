@@ -14,13 +14,13 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from rowtide.llm import corpus
-from rowtide.llm.arrays import binary_column, bounds_of, ranges, slices
+from rowtide.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, slices
 from rowtide.llm.words import LOWER_CASE, Words
 
 _TEXT_BYTES_PER_SLICE = 4 << 20
 _WORDS_PER_CALL = 128
 _MOST_REMEMBERED_WORDS = 1_000_000
-_PROBE = " It's 42,  OR\t(so)\n\nthey - Say. "
+_PROBE = " It's 42,  OR\t(so)\n\nthey, - Say.No. "
 _DIVIDER = " ~ "
 
 
@@ -75,6 +75,7 @@ class _Encoder:
         self.by_word = len(self.divider) == 1 and self._ids(_PROBE) == self._encode_each(_PROBE.split())[0].tolist()
         self.specials = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.ignores_case = self._ids(_PROBE) == self._ids(_PROBE.lower())
+        self.splits_marks = self._ids(_PROBE) == self._ids(_PROBE.replace(",", " ,").replace(".", " ."))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,11 +83,11 @@ class _Encoder:
         if not self.by_word:
             ids, lengths = self._encode_each(texts.to_pylist())
             return ids, bounds_of(lengths)
-        words = Words(texts)
-        # Special tokens are recognised before the tokenizer lowers the case.
-        lowered = words.data.tobytes().lower()
-        case_matters = not self.ignores_case or any(special in lowered for special in self.specials)
-        numbers, distinct = words.numbered(None if case_matters else LOWER_CASE)
+        # Special tokens are recognised before the tokenizer splits the text or lowers its case.
+        lowered = flat_bytes(texts)[0].tobytes().lower()
+        is_plain = not any(special in lowered for special in self.specials)
+        words = Words(texts, marks_apart=is_plain and self.splits_marks)
+        numbers, distinct = words.numbered(LOWER_CASE if is_plain and self.ignores_case else None)
         entries = self._remember(distinct)
         starts, lengths = bounds_of(self.lengths)[entries][numbers], self.lengths[entries][numbers]
         return self.ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]

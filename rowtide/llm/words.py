@@ -1,5 +1,6 @@
 """The words of many texts at once. A word is a run of anything but ASCII white space."""
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +19,20 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]`` up to ``bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]`` up to ``bounds[t + 1]``.
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+    With ``marks_apart``, a comma or full stop after an ASCII letter also starts a new word.
+    """
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, marks_apart: bool = False):
         self.data, self.text_bounds = flat_bytes(texts)
         solid = np.zeros(len(self.data) + 2, bool)
         solid[1:-1] = (self.data != ord(" ")) & ((self.data < ord("\t")) | (self.data > ord("\r")))
         breaks = solid[:-1] != solid[1:]
         breaks[self.text_bounds] = True
+        if marks_apart:
+            marks = np.flatnonzero((self.data == ord(",")) | (self.data == ord(".")))
+            breaks[marks[np.isin(self.data[marks - 1], list(string.ascii_letters.encode()))]] = True
         self.starts = np.flatnonzero(breaks & solid[1:])
         self.ends = np.flatnonzero(breaks & solid[:-1])
         self.bounds = np.searchsorted(self.starts, self.text_bounds)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.frames import aggregate, with_columns
+from rowtide.frames import aggregate, union_all, with_columns
 from rowtide.functions.sql import listed
 from rowtide.llm import corpus
 from rowtide.sinks.scratch import stored
@@ -41,7 +41,8 @@ def squared_distance(dimensions: int) -> str:
 def fit(points: DataFrame, dimensions: int, support: float, least_points: int) -> DataFrame:
     """The model of each ``cohort`` with enough rows of ``point``, from the ``support`` share that is most concentrated.
 
-    The steps start at the medians and end once no determinant falls any more.
+    The steps start at the medians. A cohort leaves them once its determinant stops falling, so its model doesn't depend
+    on the other cohorts, and two that waver in turn cannot keep each other going.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
@@ -52,10 +53,13 @@ def fit(points: DataFrame, dimensions: int, support: float, least_points: int) -
         whitener=f"array({listed(f'{value}D' for value in np.eye(dimensions).ravel())})",
         log_determinant="double('inf')",
     )
+    settled = []
     while True:
-        models = stored(_concentrated(points, models, dimensions, support))
-        if models.where(F.col("gain") > _LEAST_GAIN).isEmpty():
-            return models.select("cohort", "center", "whitener")
+        stepped = stored(_concentrated(points, models, dimensions, support))
+        settled.append(stepped.where(f"gain <= {_LEAST_GAIN}"))
+        models = stepped.where(f"gain > {_LEAST_GAIN}")
+        if models.isEmpty():
+            return union_all(*settled).select("cohort", "center", "whitener")
 
 
 def _concentrated(points: DataFrame, models: DataFrame, dimensions: int, support: float) -> DataFrame:

@@ -12,7 +12,8 @@ from rowtide.sinks.batch_tables import BatchTable
 class SavedProgress:
     """Progress after each numbered *part* of an export. A part counts as done once its sources are saved.
 
-    Each source's row also names the ``stream_batch`` that last advanced it.
+    Each source's row also names the ``stream_batch`` that last advanced it. Only each table's current schema version is
+    kept, so the state doesn't grow with the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ordering: Ordering):
@@ -29,7 +30,7 @@ class SavedProgress:
             spark,
             f"{folder}/versions",
             f"""source_id BIGINT, event_schema_name STRING, event_table_name STRING, binlog_filename STRING,
-                {place_columns}, binlog_timestamp BIGINT, inserted_at TIMESTAMP,
+                {place_columns}, id BIGINT, binlog_timestamp BIGINT, inserted_at TIMESTAMP,
                 column_types ARRAY<INT>, column_metas ARRAY<INT>, null_bits ARRAY<BOOLEAN>""",
         )
 

@@ -11,6 +11,7 @@ from rowtide.exports.options import ExportOptions
 from rowtide.exports.outputs import EVENTS, QUARANTINE, SCHEMA_CHANGES
 from rowtide.exports.ranges import source_ranges
 from rowtide.frames import union_all
+from rowtide.operators.ordered import LOG_ORDER
 from rowtide.sinks.event_tables import EventLedger
 from rowtide.sources.archive import watch_log_files
 from rowtide.streaming import staged
@@ -63,6 +64,19 @@ def test_a_run_stopped_inside_a_file_resumes_there(spark, inbox):
     assert_rows(root.read(SCHEMA_CHANGES).select("id", "column_types"), [(1, "[8,15]"), (2, "[8]")])
 
 
+def test_an_export_keeps_only_current_versions_and_numbers_on_past_the_others(spark, inbox):
+    for number, layouts in enumerate(([WIDE, NARROW, WIDE], [WIDE, NARROW]), 1):
+        events = [event for layout in layouts for event in inserting(number, layout=layout)]
+        (inbox / "1" / f"bin.{number}").write_bytes(log_file(events))
+        root = run_export(spark, inbox)
+    history = root.read(SCHEMA_CHANGES)
+    assert_rows(history.select("id", "column_types"), [(1, "[8,15]"), (2, "[8]"), (3, "[8,15]"), (4, "[8]")])
+    labels = dict(rows_of(history, "id", "schema_version"))
+    assert rows_of(root.read(EVENTS).orderBy("id"), "schema_version") == [(labels[n],) for n in (1, 2, 3, 3, 4)]
+    saved = SavedProgress(spark, str(inbox.parent / "job" / "progress"), LOG_ORDER)
+    assert rows_of(saved.before(saved.next_part()).versions, "id") == [(4,)]
+
+
 def test_a_batch_that_failed_replaces_its_own_output_and_a_late_file_is_an_error(spark, inbox, monkeypatch):
     def lose_progress(*_):
         raise OSError("lost")

@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.frames import aggregate, keep_first, spread_by, with_columns
-from rowtide.llm import corpus, key_counts
-from rowtide.llm.arrays import bounds_of, flat_lists, list_column, opens_run, ranges
+from rowtide.llm import corpus, key_counts, memory
+from rowtide.llm.arrays import bounds_of, flat_lists, list_column, opens_run, owners, ranges
 from rowtide.llm.divide_skip import InvertedIndex, least_overlap
 from rowtide.llm.key_counts import BLOCK_BYTES, Exchange
 from rowtide.llm.words import LOWER_CASE, Words, gram_hashes, word_hashes
@@ -134,9 +134,10 @@ def _profiles(docs: DataFrame, exchange: Exchange, shingle_words: int, threshold
         return exchange.tally(block, 0, sets.fingerprints, sets.counts, bits)
 
     def profile(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _ShingleSets(block, shingle_words, bits).profiles(key_counts.counts_elsewhere(replies, 0), threshold)
+        with memory.borrowed():
+            return _ShingleSets(block, shingle_words, bits).profiles(key_counts.counts_elsewhere(replies, 0), threshold)
 
-    texts = docs.select(_text_key(), corpus.text())
+    texts = memory.in_small_batches(docs.select(_text_key(), corpus.text()))
     blocks = exchange.in_blocks(texts.mapInArrow(_without_copies, texts.schema), "text_key")
     replies = key_counts.replies_to(key_counts.tallies_of(blocks, tally))
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(profile, _PROFILES)
@@ -151,21 +152,33 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.take(np.fromiter(new.values(), np.int64))
 
 
+def _shingles(texts: pa.ChunkedArray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every shingle of some texts, repeats included, the number of its text and its hash."""
+    counts, words = _hashed_words(texts)
+    word_texts = owners(counts)
+    lengths = np.minimum(counts, shingle_words).astype(np.int32)[word_texts]
+    shingles = np.empty(len(words), np.uint64)
+    for length, hashes in enumerate(gram_hashes(words, shingle_words), 1):
+        np.copyto(shingles, hashes, where=lengths == length)
+    is_whole = ranges(1, counts) >= lengths
+    return word_texts[is_whole], shingles[is_whole]
+
+
+def _hashed_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of words, and the hashes of all words in lower case."""
+    words = Words(texts)
+    numbers, vocabulary = words.numbered(LOWER_CASE)
+    return words.counts, word_hashes(vocabulary)[numbers]
+
+
 class _ShingleSets:
     """The distinct shingles of a block's distinct texts, sorted by text and hash, and their fingerprints' counts."""
 
     def __init__(self, block: pa.Table, shingle_words: int, bits: int):
         self.block = pa.Table.from_batches(_without_copies(block.to_batches()))
-        words = Words(self.block["text"])
-        numbers, vocabulary = words.numbered(LOWER_CASE)
-        word_texts = words.texts()
-        lengths = np.minimum(words.counts, shingle_words)[word_texts]
-        shingles = np.empty(len(words), np.uint64)
-        for length, hashes in enumerate(gram_hashes(word_hashes(vocabulary)[numbers], shingle_words), 1):
-            np.copyto(shingles, hashes, where=lengths == length)
-        is_whole = ranges(1, words.counts) >= lengths
-        self.hashes, numbers = np.unique(shingles[is_whole], return_inverse=True)
-        pairs = np.sort(word_texts[is_whole].astype(np.int64) << 32 | numbers)
+        texts, shingles = _shingles(self.block["text"], shingle_words)
+        self.hashes, shingles = np.unique(shingles, return_inverse=True)
+        pairs = np.sort(texts.astype(np.int64) << 32 | shingles)
         pairs = pairs[opens_run(pairs)]
         self.texts, self.shingles = pairs >> 32, pairs & 0xFFFFFFFF
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.frames import spread_by
+from rowtide.llm import memory
 from rowtide.llm.arrays import binary_column, bounds_of, flat_bytes, run_bounds
 
 # About a million words, which a task handles in a few hundred megabytes.
@@ -64,11 +65,11 @@ class Exchange:
 
 
 def tallies_of(blocks: DataFrame, tally: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    return blocks.groupBy("block").applyInArrow(tally, _TALLIES)
+    return _per_group(blocks, "block", tally, _TALLIES)
 
 
 def replies_to(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("shard").applyInArrow(_replies, _REPLIES)
+    return _per_group(tallies, "shard", _replies, _REPLIES)
 
 
 def channel_totals(tallies: DataFrame, channel: int) -> DataFrame:
@@ -89,6 +90,14 @@ def counts_elsewhere(replies: pa.Table, channel: int) -> np.ndarray:
     return _unpacked(_on_channel(replies, channel).sort_by("shard")["counts"])[0].astype(np.int64)
 
 
+def _per_group(rows: DataFrame, key: str, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def computed(group: pa.Table) -> pa.Table:
+        with memory.borrowed():
+            return compute(group)
+
+    return rows.groupBy(key).applyInArrow(computed, schema)
+
+
 def _replies(shard: pa.Table) -> pa.Table:
     replies = []
     for channel in pc.unique(shard["channel"]).to_pylist():

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rowtide.llm import corpus
+from rowtide.llm import corpus, memory
 from rowtide.llm.arrays import slices
 from rowtide.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from rowtide.llm.span_tagger import Span, SpanTagger
@@ -44,7 +44,7 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([found for _, found in _scanned(texts, tagger)], _SPANS)
 
-    return docs.withColumn("spans", spans(corpus.text()))
+    return memory.in_small_batches(docs).withColumn("spans", spans(corpus.text()))
 
 
 def redact(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
@@ -52,7 +52,7 @@ def redact(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
     A null text stays null, and every row and other column stays as it is.
     """
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), _redacted_text(tagger)))
+    return memory.in_small_batches(docs).withColumn("text", F.when(F.col("text").isNotNull(), _redacted_text(tagger)))
 
 
 def _redacted_text(tagger: SpanTagger) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowtide.frames import keep_first, with_columns
 from rowtide.functions.sql import listed
-from rowtide.llm import corpus, robust_covariance
+from rowtide.llm import corpus, memory, robust_covariance
 from rowtide.llm.arrays import slices
 from rowtide.llm.robust_covariance import MODEL_WEIGHT
 from rowtide.llm.text_statistics import STATISTICS, measure
@@ -76,13 +76,14 @@ def _content() -> Column:
 
 def _measured(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _TEXT_BYTES_PER_SLICE):
-            carried = {name: batch[name] for name in ("doc_id", "content", "lang", "source")}
-            yield pa.record_batch(carried | measure(batch["text"]))
+        with memory.borrowed():
+            for batch in slices(batches, "text", _TEXT_BYTES_PER_SLICE):
+                carried = {name: batch[name] for name in ("doc_id", "content", "lang", "source")}
+                yield pa.record_batch(carried | measure(batch["text"]))
 
     origin = (F.col(name).cast("string") for name in ("lang", "source"))
     counts = listed(f"{name} BIGINT" for name in STATISTICS)
-    rows = docs.select(corpus.doc_id(), _content(), *origin, corpus.text())
+    rows = memory.in_small_batches(docs.select(corpus.doc_id(), _content(), *origin, corpus.text()))
     return rows.mapInArrow(count, f"doc_id BIGINT, content BIGINT, lang STRING, source STRING, {counts}")
 
 

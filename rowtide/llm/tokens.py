@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from rowtide.llm import corpus
+from rowtide.llm import corpus, memory
 from rowtide.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, slices
 from rowtide.llm.words import LOWER_CASE, Words
 
@@ -55,13 +55,18 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     schema = StructType([rows.schema["row"], StructField("doc_tokens", LongType()), StructField("ids", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(vocabulary)
-        for batch in slices(batches, "text", _TEXT_BYTES_PER_SLICE):
-            ids, bounds = encoder.encode(batch["text"])
-            ids, bounds = np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))
-            yield pa.record_batch([batch["row"], np.diff(bounds), binary_column(ids, bounds)], schema.names)
+        with memory.borrowed():
+            yield from _encoded(batches, vocabulary)
 
-    return corpus.unwrapped(rows.mapInArrow(encode, schema), "doc_tokens", "ids").drop("text")
+    return corpus.unwrapped(memory.in_small_batches(rows).mapInArrow(encode, schema), "doc_tokens", "ids").drop("text")
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    encoder = _Encoder(vocabulary)
+    for batch in slices(batches, "text", _TEXT_BYTES_PER_SLICE):
+        ids, bounds = encoder.encode(batch["text"])
+        ids, bounds = np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))
+        yield pa.record_batch({"row": batch["row"], "doc_tokens": np.diff(bounds), "ids": binary_column(ids, bounds)})
 
 
 class _Encoder:
@@ -99,7 +104,10 @@ class _Encoder:
         """Where each word is among the remembered ones, after encoding those that are new."""
         if len(self.words) > _MOST_REMEMBERED_WORDS:
             self._forget()
-        entries = pc.index_in(distinct, self.words).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the slice's words, which are far fewer than the remembered ones.
+        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = distinct.filter(entries < 0)
         entries[entries < 0] = len(self.words) + np.arange(len(new))
         groups = [self._encode_words(some) for some in batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)]

@@ -8,6 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.exports.many_folders import list_folders, read_folders
 from rowtide.exports.outputs import EVENTS, FOLDER, MANIFEST, SCHEMA_CHANGES, STATS, ExportRoot
 from rowtide.frames import aggregate, keep_first, union_all, with_columns
 from rowtide.functions.coordinates import file_number
@@ -17,7 +18,7 @@ from rowtide.operators import reports, schemas
 from rowtide.operators.naming import numbered_events
 from rowtide.parallel import run_together
 from rowtide.sinks.batch_tables import BatchTable
-from rowtide.sinks.scratch import broadcast_if_small, checkpointed
+from rowtide.sinks.scratch import broadcast_if_small, checkpointed, spilled
 
 logger = logging.getLogger(__name__)
 
@@ -39,10 +40,19 @@ class LoadedExports:
         )
 
     def load(self, root: ExportRoot) -> None:
-        number = self._verdicts.next_number()
-        events, history, manifest, stats = (
-            root.read_all(output, lenient=True) for output in (EVENTS, SCHEMA_CHANGES, MANIFEST, STATS)
+        """The events are needed several times, so their many small files are first gathered into a few large ones."""
+        listing = list_folders(root.spark, root.path, root.parts)
+        events, *others = (
+            read_folders(listing, output, root.path, lenient=True)
+            for output in (EVENTS, SCHEMA_CHANGES, MANIFEST, STATS)
         )
+        with spilled(events) as gathered:
+            self._load(root, gathered, *others)
+
+    def _load(
+        self, root: ExportRoot, events: DataFrame, history: DataFrame, manifest: DataFrame, stats: DataFrame
+    ) -> None:
+        number = self._verdicts.next_number()
         verdicts = checkpointed(_verdicts(events, manifest, stats))
         for fault, count in sorted(verdicts.where("fault IS NOT NULL").groupBy("fault").count().collect()):
             logger.warning("%d folders of %s are not loaded: %s", count, root.path, fault.replace("_", " "))

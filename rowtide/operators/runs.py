@@ -10,9 +10,11 @@ from rowtide.model import EVENT, EVENT_TYPE_NAMES, SOURCE
 from rowtide.operators.filters import is_denied, list_items
 from rowtide.operators.ordered import LOG_ORDER, Ordering, as_of_join, with_row_number
 from rowtide.operators.replicas import has_executed
-from rowtide.sinks.scratch import broadcast_if_small
+from rowtide.sinks.scratch import broadcast_if_small, checkpointed
 
 _LAST_FILE = 2**63 - 1
+# Runs are matched with events by pages of 2^14 bytes of a file.
+_PAGE_BITS = 14
 _RANGE = ("run_id", "source_id", "range_start", "range_stop")
 
 
@@ -39,9 +41,13 @@ def check_runs(runs: DataFrame) -> DataFrame:
 def events_in_range(runs: DataFrame, events: DataFrame) -> DataFrame:
     """One row per checked run and event of its source within its range.
 
-    Runs are first matched with files, and only then with those files' events, so neither join has a whole source
-    under one key. For the first, a run looks up at most two aligned groups of files that are as wide as it is.
+    Runs are first matched with files, and then with the events on those pages of each file that they reach. So no join
+    has a whole source under one key, and a short run isn't held against all of a long file. To find its files, a run
+    looks up at most two aligned groups of them that are as wide as it is.
     """
+    file = ["source_id", "file_seq"]
+    events = with_columns(events, page=f"shiftright(start_position, {_PAGE_BITS})")
+    extents = checkpointed(aggregate(events, file, low="min(page)", high="max(page)", pages="collect_set(page)"))
     spans = with_columns(
         runs, first_file="coalesce(range_start.file_seq, 0)", last_file=f"coalesce(range_stop.file_seq, {_LAST_FILE})"
     )
@@ -49,15 +55,24 @@ def events_in_range(runs: DataFrame, events: DataFrame) -> DataFrame:
     groups = with_columns(
         spans, file_group="explode(sequence(shiftright(first_file, bits), shiftright(last_file, bits)))"
     )
-    files = with_columns(events.select("source_id", "file_seq").distinct(), bits="explode(sequence(1, 63))")
+    files = with_columns(extents.select(*file), bits="explode(sequence(1, 63))")
     run_files = (
         with_columns(files, file_group="shiftright(file_seq, bits)")
         .join(groups, ["source_id", "bits", "file_group"])
     )
     run_files = run_files.where("file_seq BETWEEN first_file AND last_file").select(*runs.columns, "file_seq")
+    start, stop = (
+        f"if({bound}.file_seq = file_seq, shiftright({bound}.position, {_PAGE_BITS}), NULL)"
+        for bound in ("range_start", "range_stop")
+    )
+    reached = with_columns(run_files.join(extents, file), low=f"greatest(low, {start})", high=f"least(high, {stop})")
+    # Where events lie far apart, the pages that have any are fewer than those in range.
+    pages = "explode(if(high - low < size(pages), sequence(low, high), pages))"
+    run_pages = with_columns(reached.where("low <= high"), page=pages).select(*runs.columns, "file_seq", "page")
     return (
-        events.join(run_files, ["source_id", "file_seq"])
+        events.join(run_pages, [*file, "page"])
         .where(coordinates.starts_between("range_start", "range_stop"))
+        .drop("page")
     )
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from rowtide.session import bound_python_batches
 from rowtide.sinks import folders
 from rowtide.sources.archive import locate
 
@@ -19,6 +20,7 @@ def write_log_files(files: DataFrame, folder: str) -> None:
     """
     root = folders.qualified(files.sparkSession, folder)
     folders.create(files.sparkSession, root)
+    bound_python_batches(files.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = locate(root)

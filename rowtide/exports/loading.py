@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.exports.many_folders import list_folders, read_folders
 from rowtide.exports.outputs import EVENTS, FOLDER, MANIFEST, SCHEMA_CHANGES, STATS, ExportRoot
-from rowtide.frames import aggregate, keep_first, union_all, with_columns
+from rowtide.frames import aggregate, union_all, with_columns
 from rowtide.functions.coordinates import file_number
 from rowtide.functions.sql import listed, over
 from rowtide.model import ARCHIVE_EVENT
@@ -52,6 +52,7 @@ class LoadedExports:
     def _load(
         self, root: ExportRoot, events: DataFrame, history: DataFrame, manifest: DataFrame, stats: DataFrame
     ) -> None:
+        """Versioning and numbering each pass over their input several times, so that is prepared once and stored."""
         number = self._verdicts.next_number()
         verdicts = checkpointed(_verdicts(events, manifest, stats))
         for fault, count in sorted(verdicts.where("fault IS NOT NULL").groupBy("fault").count().collect()):
@@ -60,12 +61,14 @@ class LoadedExports:
         events, history = (
             with_columns(rows, folder=f"struct({listed(FOLDER)})").join(sound, "folder") for rows in (events, history)
         )
-        versions = checkpointed(schemas.schema_versions(schemas.opening_maps(history)))
-        run_together(
-            root.spark,
-            lambda: self._changes.write(numbered_events(_once_each(events), versions), number),
-            lambda: self._history.write(schemas.schema_history(versions), number),
-        )
+        with spilled(history) as parsed:
+            versions = checkpointed(schemas.schema_versions(schemas.opening_maps(parsed)))
+        with spilled(_once_each(events)) as different:
+            run_together(
+                root.spark,
+                lambda: self._changes.write(numbered_events(different, versions), number),
+                lambda: self._history.write(schemas.schema_history(versions), number),
+            )
         self._verdicts.write(verdicts, number)
 
     def changes(self) -> DataFrame:
@@ -98,6 +101,12 @@ def _verdicts(events: DataFrame, manifest: DataFrame, stats: DataFrame) -> DataF
 
 
 def _once_each(events: DataFrame) -> DataFrame:
-    counted = with_columns(events, export_count=f"count(*) {over(ARCHIVE_EVENT)}")
-    firsts = keep_first(counted, ARCHIVE_EVENT, ["part", "run"]).withColumnRenamed("run", "run_id")
-    return with_columns(firsts.drop("id", "schema_version"), file_seq=file_number("binlog_filename"))
+    """Each event's first copy, with their number. Both windows have the same order, so one sort serves them."""
+    order, every_copy = ["part", "run"], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    counted = with_columns(
+        events,
+        export_count=f"count(*) {over(ARCHIVE_EVENT, order, every_copy)}",
+        copy_no=f"row_number() {over(ARCHIVE_EVENT, order)}",
+    )
+    firsts = counted.where("copy_no = 1").withColumnRenamed("run", "run_id")
+    return with_columns(firsts.drop("id", "schema_version", "copy_no"), file_seq=file_number("binlog_filename"))

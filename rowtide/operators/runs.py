@@ -69,8 +69,9 @@ def events_in_range(runs: DataFrame, events: DataFrame) -> DataFrame:
     # Where events lie far apart, the pages that have any are fewer than those in range.
     pages = "explode(if(high - low < size(pages), sequence(low, high), pages))"
     run_pages = with_columns(reached.where("low <= high"), page=pages).select(*runs.columns, "file_seq", "page")
+    # The pages are few and narrow beside the events, which pass by them without being sorted.
     return (
-        events.join(run_pages, [*file, "page"])
+        events.join(run_pages.hint("shuffle_hash"), [*file, "page"])
         .where(coordinates.starts_between("range_start", "range_stop"))
         .drop("page")
     )

@@ -1,9 +1,11 @@
 """Exports of many runs: the tasks handle their folders, and a run meets only the events near its range."""
 
+import re
 from pathlib import Path
 
 import pytest
 
+from rowtide.exports import loading
 from rowtide.exports.loading import load_exports
 from rowtide.exports.many_folders import list_folders, read_folders, write_folders
 from rowtide.exports.outputs import EVENTS, EXPORT, MANIFEST, SCHEMA_CHANGES, STATS, ExportRoot
@@ -80,3 +82,31 @@ def test_short_runs_are_not_held_against_all_of_a_long_file(spark, monkeypatch):
     assert_rows(counts, [*((n, 20) for n in range(100)), (100, 2)])
     monkeypatch.setattr(coordinates, "starts_between", lambda *bounds: "true")
     assert runs.events_in_range(checked, events).count() < 4 * 2000
+
+
+def test_events_meet_their_runs_without_being_sorted(spark, like_a_cluster, capsys):
+    checked = runs.check_runs(settings(spark, [(0, 200)])).select("run_id", "source_id", "range_start", "range_stop")
+    selected = runs.events_in_range(checked, inserts(spark, [50, 150, 950]))
+    selected.explain()
+    assert not re.search(r"Sort \[.*\bpage#", capsys.readouterr().out)
+    assert_rows(selected.select("binlog_position"), [(50,), (150,)])
+
+
+def test_a_load_reads_each_exported_row_once(spark, tmp_path, monkeypatch):
+    seen = {output.name: spark.sparkContext.accumulator(0) for output in (EVENTS, MANIFEST, SCHEMA_CHANGES, STATS)}
+
+    def counting(listing, output, root, lenient):
+        rows, tally = read_folders(listing, output, root, lenient), seen[output.name]
+        return rows.mapInArrow(lambda batches: (tally.add(len(batch)) or batch for batch in batches), rows.schema)
+
+    monkeypatch.setattr(loading, "read_folders", counting)
+    root = export_ranges(
+        settings(spark, [(0, 200), (0, 300)]),
+        inserts(spark, [50]),
+        frame(spark, "table_maps", [staged_map(20, [BIGINT])]),
+        notes_catalog(spark, "id"),
+        str(tmp_path / "exports"),
+    )
+    changes = load_exports(spark, root.path, str(tmp_path / "loaded")).changes()
+    assert_rows(changes.select("id", "run_id", "export_count"), [(1, 0, 2)])
+    assert [tally.value for tally in seen.values()] == [2, 2, 2, 2]

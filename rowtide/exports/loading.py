@@ -13,7 +13,7 @@ from rowtide.exports.outputs import EVENTS, FOLDER, MANIFEST, SCHEMA_CHANGES, ST
 from rowtide.frames import aggregate, union_all, with_columns
 from rowtide.functions.coordinates import file_number
 from rowtide.functions.sql import listed, over
-from rowtide.model import ARCHIVE_EVENT
+from rowtide.model import EVENT
 from rowtide.operators import reports, schemas
 from rowtide.operators.naming import numbered_events
 from rowtide.parallel import run_together
@@ -57,10 +57,9 @@ class LoadedExports:
         verdicts = checkpointed(_verdicts(events, manifest, stats))
         for fault, count in sorted(verdicts.where("fault IS NOT NULL").groupBy("fault").count().collect()):
             logger.warning("%d folders of %s are not loaded: %s", count, root.path, fault.replace("_", " "))
-        sound = broadcast_if_small(verdicts.where("fault IS NULL").selectExpr(f"struct({listed(FOLDER)}) AS folder"))
-        events, history = (
-            with_columns(rows, folder=f"struct({listed(FOLDER)})").join(sound, "folder") for rows in (events, history)
-        )
+        # Every folder with events has a verdict, and the faulty ones stay few however many folders there are.
+        events = _by_folder(events, verdicts.where("fault IS NOT NULL"), "left_anti")
+        history = _by_folder(history, verdicts.where("fault IS NULL"), "left_semi")
         with spilled(history) as parsed:
             versions = checkpointed(schemas.schema_versions(schemas.opening_maps(parsed)))
         with spilled(_once_each(events)) as different:
@@ -100,13 +99,22 @@ def _verdicts(events: DataFrame, manifest: DataFrame, stats: DataFrame) -> DataF
     return aggregate(union_all(entries, stats.select(*FOLDER, "total_row_count")), FOLDER, fault=fault)
 
 
+def _by_folder(rows: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """Keep or drop the rows of some folders. As a struct, a folder without a ``part`` equals itself."""
+    folder = f"struct({listed(FOLDER)}) AS folder"
+    chosen = broadcast_if_small(verdicts.selectExpr(folder))
+    return rows.selectExpr("*", folder).join(chosen, "folder", how).drop("folder")
+
+
 def _once_each(events: DataFrame) -> DataFrame:
     """Each event's first copy, with their number. Both windows have the same order, so one sort serves them."""
     order, every_copy = ["part", "run"], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    # Nearly every inner_ix is 0, so it is the position that should lead the sort.
+    event = ("inner_ix", *EVENT)
     counted = with_columns(
         events,
-        export_count=f"count(*) {over(ARCHIVE_EVENT, order, every_copy)}",
-        copy_no=f"row_number() {over(ARCHIVE_EVENT, order)}",
+        export_count=f"count(*) {over(event, order, every_copy)}",
+        copy_no=f"row_number() {over(event, order)}",
     )
-    firsts = counted.where("copy_no = 1").withColumnRenamed("run", "run_id")
+    firsts = counted.where("copy_no = 1").drop("part", "export_folder").withColumnRenamed("run", "run_id")
     return with_columns(firsts.drop("id", "schema_version", "copy_no"), file_seq=file_number("binlog_filename"))

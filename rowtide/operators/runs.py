@@ -38,16 +38,20 @@ def check_runs(runs: DataFrame) -> DataFrame:
     return with_columns(with_fields(runs, settings), status=status)
 
 
-def events_in_range(runs: DataFrame, events: DataFrame) -> DataFrame:
+def events_in_range(runs: DataFrame, events: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """One row per checked run and event of its source within its range.
 
     Runs are first matched with files, and then with the events on those pages of each file that they reach. So no join
     has a whole source under one key, and a short run isn't held against all of a long file. To find its files, a run
     looks up at most two aligned groups of them that are as wide as it is.
+
+    ``places`` may offer a cheaper DataFrame than ``events`` to learn from which files and pages occur.
     """
     file = ["source_id", "file_seq"]
-    events = with_columns(events, page=f"shiftright(start_position, {_PAGE_BITS})")
-    extents = checkpointed(aggregate(events, file, low="min(page)", high="max(page)", pages="collect_set(page)"))
+    page = f"shiftright(start_position, {_PAGE_BITS})"
+    events = with_columns(events, page=page)
+    places = events if places is None else with_columns(places, page=page)
+    extents = checkpointed(aggregate(places, file, low="min(page)", high="max(page)", pages="collect_set(page)"))
     spans = with_columns(
         runs, first_file="coalesce(range_start.file_seq, 0)", last_file=f"coalesce(range_stop.file_seq, {_LAST_FILE})"
     )

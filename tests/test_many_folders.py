@@ -12,7 +12,7 @@ from rowtide.exports.outputs import EVENTS, EXPORT, MANIFEST, SCHEMA_CHANGES, ST
 from rowtide.exports.staged import export_ranges
 from rowtide.functions import coordinates
 from rowtide.operators import runs
-from rowtide.sinks import folders
+from rowtide.sinks import folders, scratch
 from tests.builders.events import BIGINT
 from tests.builders.tables import NOTES, frame, notes_catalog, staged_event, staged_map
 from tests.comparing import assert_rows, rows_of
@@ -110,3 +110,21 @@ def test_a_load_reads_each_exported_row_once(spark, tmp_path, monkeypatch):
     changes = load_exports(spark, root.path, str(tmp_path / "loaded")).changes()
     assert_rows(changes.select("id", "run_id", "export_count"), [(1, 0, 2)])
     assert [tally.value for tally in seen.values()] == [2, 2, 2, 2]
+
+
+def test_a_load_of_many_sound_folders_does_not_shuffle_their_events_by_folder(spark, tmp_path, monkeypatch, capsys):
+    root = export_ranges(
+        settings(spark, [(0, 200), (0, 300), (0, 400)]),
+        inserts(spark, [50, 50, 250]),
+        frame(spark, "table_maps", [staged_map(20, [BIGINT])]),
+        notes_catalog(spark, "id"),
+        str(tmp_path / "exports"),
+    )
+    session, once_each = spark.newSession(), loading._once_each
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(scratch, "MOST_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(loading, "_once_each", lambda events: events.explain() or once_each(events))
+    changes = load_exports(session, root.path, str(tmp_path / "loaded")).changes()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "hashpartitioning(folder" not in plan
+    assert_rows(changes.select("id", "run_id", "export_count"), [(1, 0, 3), (2, 1, 2)])

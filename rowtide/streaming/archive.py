@@ -15,10 +15,10 @@ from rowtide.model import Event
 from rowtide.operators import decoding
 from rowtide.operators.ordered import LOG_ORDER
 from rowtide.sinks.batch_tables import BatchTable
-from rowtide.sinks.scratch import checkpointed
-from rowtide.sources.archive import FILE_SCHEMA, empty_log_files, scan_files, watch_log_files
+from rowtide.sources.archive import FILE_SCHEMA, scan_files
+from rowtide.streaming.arrivals import Arrivals
 from rowtide.streaming.progress import SavedProgress
-from rowtide.streaming.runner import CATCH_UP, RunLimits, run_batches
+from rowtide.streaming.runner import CATCH_UP, RunLimits
 
 _NAMED_FILE = ["source_id", "binlog_filename"]
 
@@ -28,23 +28,11 @@ class FileJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._checkpoint = f"{folder}/checkpoint"
-        self._empty_files = BatchTable(spark, f"{folder}/empty_files", FILE_SCHEMA)
+        self._arrivals = Arrivals(spark, folder)
 
     def run(self, log_folder: str, limits: RunLimits = CATCH_UP) -> None:
-        """Spark starts a batch for an empty file but leaves it out, so each batch also gets those not yet seen.
-
-        A batch's list of files is gathered once. Otherwise each look at it would start a task for every few files.
-        """
-
-        def with_empty_files(files: DataFrame, number: int) -> None:
-            files = checkpointed(files.coalesce(self.spark.sparkContext.defaultParallelism))
-            seen = self._empty_files.read(before=number)
-            unseen = empty_log_files(self.spark, log_folder).join(seen, _NAMED_FILE, "left_anti")
-            self.take_batch(union_all(files, self._empty_files.write(unseen, number)), number)
-
-        files = watch_log_files(self.spark, log_folder, limits.bytes_per_batch)
-        run_batches(files, with_empty_files, self._checkpoint, limits)
+        """Take in the files that no earlier run has, empty ones included."""
+        self._arrivals.run(log_folder, self.take_batch, limits)
 
     @abstractmethod
     def take_batch(self, files: DataFrame, number: int) -> None:

@@ -1,15 +1,17 @@
 """Restoring a table of archived log files to a folder, where MySQL's own tools and the file readers can use them."""
 
+import shutil
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from rowtide.session import bound_python_batches
 from rowtide.sinks import folders
 from rowtide.sources.archive import locate
+from rowtide.sources.contents import OpenFile, map_contents
 
 
 def write_log_files(files: DataFrame, folder: str) -> None:
@@ -20,29 +22,32 @@ def write_log_files(files: DataFrame, folder: str) -> None:
     """
     root = folders.qualified(files.sparkSession, folder)
     folders.create(files.sparkSession, root)
-    bound_python_batches(files.sparkSession)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(opened: Iterator[OpenFile]) -> Iterator[pa.RecordBatch]:
         file_system, base = locate(root)
-        for batch in batches:
-            for source_id, name, content in zip(*batch.columns):
-                _write_file(file_system, f"{base}/{source_id}", name.as_py(), content.as_buffer())
-            yield pa.record_batch({"written": [batch.num_rows]})
+        written = 0
+        for batch, row, content in opened:
+            source_id, name, size = (batch[key][row] for key in ("source_id", "binlog_filename", "content_bytes"))
+            _write_file(file_system, f"{base}/{source_id}", name.as_py(), content, size.as_py())
+            written += 1
+        yield pa.record_batch({"written": [written]})
 
     contents = files.select("source_id", "binlog_filename", "content")
-    contents.mapInArrow(write, "written BIGINT").write.format("noop").mode("append").save()
+    map_contents(contents, write, "written BIGINT").write.format("noop").mode("append").save()
 
 
-def _write_file(file_system: FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
+def _write_file(file_system: FileSystem, folder: str, name: str, content: BinaryIO, size: int | None) -> None:
     if "/" in name:
         raise ValueError(f"not a plain file name: {name}")
+    if size is None:
+        raise ValueError(f"no content to write to {folder}/{name}")
     existing = file_system.get_file_info(f"{folder}/{name}")
     if existing.is_file:
-        if existing.size != content.size:
+        if existing.size != size:
             raise FileExistsError(f"another file is already at {existing.path}")
         return
     unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
     file_system.create_dir(folder)
     with file_system.open_output_stream(unfinished, compression=None) as output:
-        output.write(content)
+        shutil.copyfileobj(content, output)
     file_system.move(unfinished, existing.path)

@@ -1,11 +1,14 @@
 """Python workers hold only a little of an archive at a time, however large it is."""
 
+from random import Random
+
 import pyarrow as pa
 import pytest
 
 from rowtide.codec.batching import in_chunks
 from rowtide.sinks.log_files import write_log_files
 from rowtide.sources.archive import scan_files
+from tests.builders.tables import frame
 
 FILES, FILE_BYTES, MOST_BYTES = 100, 100_000, 3 << 20
 
@@ -21,6 +24,28 @@ def files(spark):
     )
 
 
+@pytest.fixture
+def small_batches_only(spark, monkeypatch):
+    """A task fails as soon as its Python worker is handed a large batch."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def checked(batch):
+        if batch.nbytes >= MOST_BYTES:
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def guarded(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", guarded)
+
+
+def in_one_task(spark, contents):
+    rows = [{"source_id": 1, "binlog_filename": f"bin.{n}", "content": content} for n, content in enumerate(contents)]
+    return frame(spark, "binlog_files", rows).coalesce(1)
+
+
 def largest_batch(rows):
     def sizes(batches):
         return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
@@ -34,6 +59,15 @@ def test_files_are_restored_whole_and_a_few_at_a_time(files, tmp_path):
     assert largest_batch(files) < MOST_BYTES
 
 
+def test_long_files_are_restored_a_piece_at_a_time(spark, small_batches_only, tmp_path):
+    """The contents are random bytes made up for the test. The second round finds half of the files in place."""
+    sizes = [9_000_001, 0, 1 << 22, 1, (1 << 22) + 1, (1 << 22) - 1]
+    contents = [Random(size).randbytes(size) for size in sizes]
+    for count in (3, 6):
+        write_log_files(in_one_task(spark, contents[:count]), str(tmp_path))
+        assert [path.read_bytes() for path in sorted((tmp_path / "1").iterdir())] == contents[:count]
+
+
 def test_workers_pass_their_results_on_in_small_chunks():
     chunks = list(in_chunks([FILE_BYTES] * FILES, int))
     assert sum(map(len, chunks)) == FILES and max(map(sum, chunks)) < MOST_BYTES

@@ -1,11 +1,15 @@
 """Python workers hold only a little of an archive at a time, however large it is."""
 
+import io
+import struct
 from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
 from rowtide.codec.batching import in_chunks
+from rowtide.codec.framing import MAGIC, RECORD_SCHEMA, split_file
 from rowtide.sinks.log_files import write_log_files
 from rowtide.sources.archive import scan_files
 from tests.builders.tables import frame
@@ -76,3 +80,16 @@ def test_workers_pass_their_results_on_in_small_chunks():
 def test_a_table_of_files_is_scanned_a_few_files_at_a_time(files):
     assert scan_files(files).where("fault = 'bad_magic'").count() == FILES
     assert largest_batch(files) < MOST_BYTES
+
+
+def test_long_files_are_scanned_a_piece_at_a_time(spark, small_batches_only):
+    """The events hold random bytes, and the damage to some of the files is made up for the test."""
+    bodies = [Random(size).randbytes(size) for size in (*range(70_000, 70_050), 2_500_000, 5)]
+    log = MAGIC + b"".join(struct.pack("<IBIIIH", 0, 28, 1, 19 + len(body), 0, 0) + body for body in bodies)
+    contents = [MAGIC, log, b"?" + log, b"", log[: 1 << 22], None, log[:100_000], log]
+    fields = StructType.fromDDL(RECORD_SCHEMA).names
+    scanned = scan_files(in_one_task(spark, contents)).select("file_seq", *fields).collect()
+    read_whole = [split_file(io.BytesIO(content), range(256)) for content in contents]
+    assert list(map(tuple, scanned)) == [(n, *record) for n, records in enumerate(read_whole) for record in records]
+    faults = {row.file_seq: row.fault for row in scanned if row.fault}
+    assert faults == {2: "bad_magic", 3: "bad_magic", 4: "truncated", 5: "bad_magic", 6: "truncated"}

Read each batch of a feed export fewer times

Symptom: export_compressed_feed parsed every batch five times, then scanned all stored packets again for each event type it needed.
Evidence: The join that names files repeated the join that strips checksums. At sf0.01 the job read 75,194 rows in 324 stages and shuffled 5.1 MB. At sf0.1 it had read 781,140 rows and shuffled 42 MB when Spark's driver passed 1,500 MB, before the end.
Fix: Both joins share one copy of the Rotates and format descriptions, and carry a packet's bytes once. Placed packets are stored by type, and faults are gathered once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1666 -> 1408 s, shuffle 4.41 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.10 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4824 -> 3350 s, shuffle 26.49 -> 16.08 GB, spill 0.00 -> 0.00 GB, read 26.91 -> 17.43 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 302 -> 403 MB; with hot keys, at 1 GB of input CPU 1846 -> 979 s, shuffle 4.41 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.10 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -32,10 +32,11 @@ COORDINATE = coordinate(file_number(FILE_REACHED), POSITION_REACHED)
 _CHANGE_TYPES = (*Event.ROWS, *Event.UNDECODED)
 
 
-def strip_checksums(packets: DataFrame, descriptions: DataFrame) -> DataFrame:
+def strip_checksums(packets: DataFrame, descriptions: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Take the checksum off each ``body`` whose source's latest format description, among ``descriptions``, has one.
 
     The Rotate that a server makes up to name a file precedes that file's description, so its checksum is tried instead.
+    See ``as_of_join`` for ``blocks``.
     """
     announced = f"{event_bodies.FORMAT_DESCRIPTION['checksum_type']} = 'CRC32' AS is_announced"
     marks = descriptions.where(is_type(Event.FORMAT_DESCRIPTION)).selectExpr(*SOURCE, *ARRIVAL_ORDER.columns, announced)
@@ -43,17 +44,21 @@ def strip_checksums(packets: DataFrame, descriptions: DataFrame) -> DataFrame:
     adds_up = f"crc32({byte_range('packet', 0, trailer)}) = {unsigned('packet', trailer, CHECKSUM_BYTES)}"
     has_checksum = f"if({is_type(Event.ROTATE)} AND binlog_position = 0, {adds_up}, is_announced)"
     body = f"if({has_checksum}, {byte_range('body', 0, f'length(body) - {CHECKSUM_BYTES}')}, body)"
-    return with_columns(as_of_join(packets, marks, SOURCE, ARRIVAL_ORDER), body=body).drop("is_announced")
+    return with_columns(as_of_join(packets, marks, SOURCE, ARRIVAL_ORDER, blocks), body=body).drop("is_announced")
 
 
-def attribute_files(packets: DataFrame, rotations: DataFrame | None = None) -> DataFrame:
+def attribute_files(
+    packets: DataFrame, rotations: DataFrame | None = None, blocks: DataFrame | None = None
+) -> DataFrame:
     """Give each packet the ``binlog_filename`` that its source's latest earlier Rotate announced.
 
     The Rotates are taken from ``rotations`` or else from the packets themselves, which must then be whole.
+    See ``as_of_join`` for ``blocks``.
     """
     rotations = (packets if rotations is None else rotations).where(is_type(Event.ROTATE))
     announced = f"{event_bodies.ROTATE['next_filename']} AS binlog_filename"
-    return as_of_join(packets, rotations.selectExpr(*SOURCE, *ARRIVAL_ORDER.columns, announced), SOURCE, ARRIVAL_ORDER)
+    marks = rotations.selectExpr(*SOURCE, *ARRIVAL_ORDER.columns, announced)
+    return as_of_join(packets, marks, SOURCE, ARRIVAL_ORDER, blocks)
 
 
 def announced_maps(packets: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from rowtide.operators.reports import log_heads
 from rowtide.parallel import run_together
 from rowtide.sinks.batch_tables import BatchTable
 from rowtide.sinks.event_tables import EventLedger, new_events
-from rowtide.sinks.scratch import broadcast_if_small, spilled
+from rowtide.sinks.scratch import broadcast_if_small, checkpointed, spilled
 from rowtide.sources.feed import parse_packets
 from rowtide.sources.tables import SCHEMAS, watch_table
 from rowtide.streaming.progress import SavedProgress
@@ -103,18 +103,22 @@ class FeedExport:
         return self._position.read_latest(before=part).first() or (-1, 0)
 
     def _export_part(self, packets: DataFrame, part: int, stream_batch: int, held_from: int) -> None:
+        """Most steps need only packets of a few types, so those of each type are stored apart."""
         spark, run = self.exports.spark, self.exports.next_run(part)
         earlier, standing = self._progress.before(part), self._standing.read_latest(before=part)
-        with spilled(self._placed(packets, standing, earlier.sources)) as received:
+        with spilled(self._placed(packets, standing, earlier.sources), "type_code") as received:
             placed, held = self._cut_at_stops(received, packets, earlier.sources)
             usable = placed.where("fault IS NULL")
-            known = self._exported.of_files(usable, before=part)
-            with spilled(self._decoded(usable, standing)) as decoded:
+            known = self._exported.of_files(usable.where(_HOLDS_CHANGES), before=part)
+            with (
+                spilled(self._decoded(usable, standing)) as decoded,
+                spilled(union_all(placed, decoded).where("fault IS NOT NULL")) as faults,
+            ):
                 selection = Selection(
                     row_events=new_events(decoded.where(decoding.IS_DECODED), known, "arrival"),
                     table_maps=feed.announced_maps(decoded).where("column_types IS NOT NULL"),
                     heads=log_heads(decoding.with_control_fields(usable), _EVENT_ORDER),
-                    faults=union_all(placed, decoded).where("fault IS NOT NULL"),
+                    faults=faults,
                 )
                 reached = write_export(selection, self._catalog, run, _EVENT_ORDER, earlier)
             position = spark.range(1).selectExpr(f"{stream_batch}L AS stream_batch", f"{held_from}L AS held_from")
@@ -131,15 +135,22 @@ class FeedExport:
         """A batch's packets in the shape of a log, with a ``fault`` on those that cannot be used.
 
         Packets before a source's first Rotate have no file. Of those, only changes are worth reporting.
+
+        An as-of join reads its rows and its marks twice each. So that the second join doesn't repeat the first, both
+        take their blocks from the packets as parsed, and their marks from one copy of the Rotates and descriptions.
         """
         last_read = broadcast_if_small(sources.select("source_id", "last_read"))
         parsed = with_columns(
             parse_packets(packets, self._always_checksummed).join(last_read, "source_id", "left"),
             fault="CASE WHEN NOT is_whole THEN 'cut_packet' WHEN arrival <= last_read.arrival THEN 'out_of_order' END",
+            packet=f"if(is_whole AND NOT {_IS_ROTATE}, NULL, packet)",
         )
+        blocks, marks = parsed, parsed.where("fault IS NULL")
         if not self._always_checksummed:
-            parsed = feed.strip_checksums(parsed, descriptions=union_all(parsed.where("fault IS NULL"), standing))
-        attributed = feed.attribute_files(parsed, rotations=union_all(parsed.where("fault IS NULL"), standing))
+            marks = checkpointed(marks.where(is_type(Event.ROTATE, Event.FORMAT_DESCRIPTION)))
+            descriptions = union_all(marks, standing)
+            parsed, marks = (feed.strip_checksums(rows, descriptions, blocks) for rows in (parsed, marks))
+        attributed = feed.attribute_files(parsed, union_all(marks, standing), blocks)
         has_place = f"binlog_filename IS NOT NULL OR {_IS_ROTATE}"
         return attributed.where(f"fault IS NOT NULL OR {has_place} OR {_HOLDS_CHANGES}").selectExpr(
             *EVENT,

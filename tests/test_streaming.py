@@ -1,6 +1,7 @@
 """Stops, restarts and repeated batches. That the streams end up with the right rows is tested with the other jobs."""
 
 import os
+import re
 import time
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from rowtide.exports.options import ExportOptions
 from rowtide.exports.outputs import EVENTS, QUARANTINE, SCHEMA_CHANGES
 from rowtide.exports.ranges import source_ranges
 from rowtide.frames import union_all
+from rowtide.operators import feed
 from rowtide.operators.ordered import LOG_ORDER
 from rowtide.sinks.event_tables import EventLedger
 from rowtide.sources.archive import watch_log_files
@@ -33,6 +35,7 @@ from tests.builders.events import (
 )
 from tests.builders.tables import frame, notes_catalog, staged_event, staged_map, staged_rows
 from tests.comparing import assert_rows, rows_of
+from tests.passes import counted
 
 NARROW, WIDE = [BIGINT], [BIGINT, VARCHAR]
 
@@ -211,6 +214,36 @@ def test_a_feed_opens_compressed_transactions_and_follows_the_announced_checksum
     assert_rows(outcomes, [(name, *fate) for name in ("bin.0", "bin.1") for fate in fates])
 
 
+def test_a_feed_reads_a_batch_three_times_and_then_only_the_types_needed(spark, tmp_path, monkeypatch, capsys):
+    bound_events = feed.bound_events
+    monkeypatch.setattr(feed, "bound_events", lambda *given: (rows := bound_events(*given)).explain() or rows)
+    logged = [format_description(True), *inserting(10), compressed(inserting(20)[1:])]
+    packets = [framed(rotate("bin.1")), *(framed(event, 1000 * n) for n, event in enumerate(logged, 1))]
+    batch, tally = counted(received(spark, dict(enumerate(packets))))
+    job = FeedExport(spark, str(tmp_path), notes_catalog(spark), always_checksummed=False)
+    job.export_batch(batch, 0)
+    assert exported(job.exports) == [(1, 10), (2, 20)]
+    assert tally.value <= 3 * len(packets)
+    folder_filters = re.findall(r"PartitionFilters: \[(.*?)\]", capsys.readouterr().out)
+    assert folder_filters and all("type_code" in found for found in folder_filters)
+
+
+def test_a_feed_bears_null_empty_and_repeated_packets_far_from_their_rotate(spark, tmp_path):
+    # The last three packets are damaged on purpose. Every packet is in an arrival block of its own.
+    logged = [format_description(True), inserting(1)[2], inserting(10)[3], rotate("bin.2"), inserting(20)[3]]
+    packets = [framed(rotate("bin.1")), *(framed(event, 1000 * n) for n, event in enumerate(logged, 1))]
+    batches = [[*packets, None, b"", packets[-1][:-1]], [], [packets[0], packets[1]], [packets[3]]]
+    job = FeedExport(spark, str(tmp_path), notes_catalog(spark), always_checksummed=False)
+    for number, batch in enumerate(batches):
+        arrivals = {(100 * number + n) << 20: packet for n, packet in enumerate(batch)}
+        job.export_batch(received(spark, arrivals, sources=(1, 1)), number)
+    assert_rows(job.exports.read(EVENTS).select("id", "binlog_filename"), [(1, "bin.1"), (2, "bin.2")])
+    assert_rows(
+        job.exports.read(QUARANTINE).select("binlog_filename", "fault", "body"),
+        [("bin.2", "cut_packet", b""), ("bin.2", "cut_packet", packets[-1][:-1])],
+    )
+
+
 def test_a_very_late_event_reads_only_the_state_of_its_own_file(spark, tmp_path):
     ledger = EventLedger(spark, str(tmp_path))
     for number, file in enumerate((1, 1, 2, 3)):

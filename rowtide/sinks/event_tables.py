@@ -41,7 +41,11 @@ class EventLedger:
         stored = self._positions.read_folders([folders[home] for (home,) in homes.select("home").distinct().collect()])
         return stored.join(homes, homes.columns, "left_semi")
 
-    def record(self, events: DataFrame, known: DataFrame, number: int) -> None:
-        """Store a batch's events together with what was ``known`` of their files."""
+    def record(self, events: DataFrame, known: DataFrame, number: int, files: DataFrame | None = None) -> None:
+        """Store a batch's events together with what was ``known`` of their files.
+
+        ``files`` may offer a cheaper DataFrame than the stored positions to learn from which files occur.
+        """
         positions = union_all(known, events).select(*EVENT).distinct()
-        self._homes.upsert(self._positions.write(with_columns(positions, home=f"{number}L"), number), number)
+        stored = self._positions.write(with_columns(positions, home=f"{number}L"), number)
+        self._homes.upsert(stored if files is None else with_columns(files, home=f"{number}L"), number)

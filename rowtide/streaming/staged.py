@@ -12,7 +12,7 @@ from rowtide.frames import aggregate, keep_first, union_all, with_columns
 from rowtide.functions import gtid
 from rowtide.functions.sql import listed, over, struct
 from rowtide.functions.times import CAPTURE_LAG, period_start
-from rowtide.model import EVENT, SOURCE, SOURCE_TABLE, Event
+from rowtide.model import EVENT, FILE, SOURCE, SOURCE_TABLE, Event
 from rowtide.operators import gtid_sets, schemas, transactions, writes
 from rowtide.operators.decoding import IS_CONTROL_EVENT
 from rowtide.operators.ordered import LOG_ORDER
@@ -20,7 +20,7 @@ from rowtide.operators.reports import log_heads
 from rowtide.parallel import run_together
 from rowtide.sinks.batch_tables import BatchTable, UpsertTable
 from rowtide.sinks.event_tables import EventLedger, new_events
-from rowtide.sinks.scratch import broadcast_if_small
+from rowtide.sinks.scratch import broadcast_if_small, checkpointed
 from rowtide.sources.staged import first_deliveries
 from rowtide.streaming.runner import CATCH_UP, RunLimits, run_batches
 
@@ -211,19 +211,31 @@ class CommittedChanges(StagedJob):
                 commit_timestamp BIGINT, event_no BIGINT, event_total BIGINT, event_rows STRING""",
         )
 
+    def run(self, deliveries: DataFrame, limits: RunLimits = CATCH_UP) -> None:
+        """Every pass over a micro-batch computes all columns of the stream, so the unused ones are dropped first."""
+        super().run(deliveries.select(*self._held.schema.names, "inserted_at"), limits)
+
     def take_batch(self, deliveries: DataFrame, number: int) -> None:
-        held, known = self._held.read_latest(before=number), self._ledger.of_files(deliveries, before=number)
+        """One pass makes an outline of the batch: each file's last event of every type, among new and old ones apart.
+
+        That tells which files occur, where each source's open transaction begins, and whether any event is old.
+        """
+        held = self._held.read_latest(before=number)
         last_seen = broadcast_if_small(aggregate(held, SOURCE, last_seen=f"max({LOG_ORDER.place})"))
         placed = with_columns(
             deliveries.join(last_seen, "source_id", "left"), is_behind=f"({LOG_ORDER.place} <= last_seen) IS TRUE"
         )
-        offered = union_all(held, placed.where("NOT is_behind"))
+        alike = [*FILE, "type_code", "inner_ix", "is_behind"]
+        outline = checkpointed(aggregate(placed, alike, binlog_position="max(binlog_position)"))
+        known = self._ledger.of_files(outline, before=number)
+        passed_over = placed.where("false" if outline.where("is_behind").isEmpty() else "is_behind")
+        offered, lasts = (union_all(held, events.where("NOT is_behind")) for events in (placed, outline))
         run_together(
             self.spark,
-            lambda: self._expect_repeats(placed.where("is_behind"), known),
+            lambda: self._expect_repeats(passed_over, known),
             lambda: self._released.write(transactions.committed_events(first_deliveries(offered)), number),
-            lambda: self._held.write(first_deliveries(self._to_hold(offered)), number),
-            lambda: self._ledger.record(deliveries, known, number),
+            lambda: self._held.write(first_deliveries(self._to_hold(offered, lasts)), number),
+            lambda: self._ledger.record(deliveries, known, number, files=outline),
         )
 
     @staticmethod
@@ -233,11 +245,12 @@ class CommittedChanges(StagedJob):
             raise ValueError("an event came out of log order: source {}, {}:{}".format(*late))
 
     @staticmethod
-    def _to_hold(events: DataFrame) -> DataFrame:
+    def _to_hold(events: DataFrame, lasts: DataFrame) -> DataFrame:
+        """``lasts`` has the place and type of at least each source's last event and last control event."""
         place = LOG_ORDER.place
         last_control = struct("type_code", place=place)
         ends = aggregate(
-            events,
+            lasts,
             SOURCE,
             last_event=f"max({place})",
             control=f"max_by({last_control}, if({IS_CONTROL_EVENT}, {place}, NULL))",

@@ -294,6 +294,47 @@ def test_a_row_event_that_comes_after_its_commit_is_an_error(spark, tmp_path):
         job.take_batch(events.where("type_code = 30"), 1)
 
 
+def mixed_events(spark, changes, control):
+    return union_all(frame(spark, "row_events", changes), frame(spark, "control_events", control))
+
+
+def test_committed_changes_take_four_passes_over_a_batch_without_repeats(spark, tmp_path):
+    job = staged.CommittedChanges(spark, str(tmp_path))
+    for number, start in enumerate((100, 200)):
+        control = [staged_event(start, type_code=16, xid=number), staged_event(start + 10, type_code=34)]
+        batch, tally = counted(mixed_events(spark, [staged_rows(start + 20, 30, [(None, ["1"])])], control))
+        job.take_batch(batch, number)
+        assert tally.value <= 4 * 3
+    assert_rows(job.result().select("binlog_position", "xid"), [(120, 1)])
+
+
+def test_committed_changes_compute_no_unused_column_of_their_stream(spark, tmp_path):
+    control = [staged_event(10, type_code=34), staged_event(30, type_code=16, xid=9)]
+    events = mixed_events(spark, [staged_rows(20, 30, [(None, ["1"])])], control)
+    events.write.parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema(events.schema).parquet(str(tmp_path / "inbox"))
+    job = staged.CommittedChanges(spark, str(tmp_path / "job"))
+    job.run(stream.selectExpr("*", "string(raise_error(binlog_filename)) AS unused"))
+    assert_rows(job.result().select("xid", "event_rows"), [(9, '[{"COLUMN_1":1}]')])
+
+
+def test_an_open_transaction_is_held_among_repeats_and_events_with_null_keys(spark, tmp_path):
+    opener, commit = staged_event(10, type_code=34), staged_event(40, type_code=16, xid=9)
+    first, second = (staged_rows(position, 30, [(None, ["1"])]) for position in (20, 30))
+    keyless = [{**first, key: None} for key in ("source_id", "binlog_filename", "binlog_position", "type_code")]
+    batches = [
+        ([first, first, *keyless], [opener, opener]),
+        ([], []),
+        ([first, {**second, "event_rows": None}], [opener]),
+        ([], [commit, commit]),
+    ]
+    job = staged.CommittedChanges(spark, str(tmp_path))
+    for number, batch in enumerate(batches):
+        job.take_batch(mixed_events(spark, *batch), number)
+    released = job.result().select("binlog_position", "event_no", "event_total", "event_rows")
+    assert_rows(released, [(20, 1, 2, '[{"COLUMN_1":1}]'), (30, 2, 2, None)])
+
+
 def test_a_late_write_does_not_revive_a_deleted_row(spark, tmp_path):
     insert, delete = (staged_rows(position, code, [(None, ["1", "null"])]) for position, code in ((10, 30), (20, 32)))
     job = staged.LatestWrites(spark, str(tmp_path), notes_catalog(spark))

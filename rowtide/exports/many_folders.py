@@ -184,11 +184,11 @@ def _write_lines(stream: BinaryIO, header: bytes, pieces: Iterator[pa.RecordBatc
 
 
 def _read_parquet(file: BinaryIO, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A column that the file lacks is null."""
+    """Only the columns of the schema are read. One that the file lacks is null."""
     reader = pq.ParquetFile(
         file, buffer_size=1 << 20, coerce_int96_timestamp_unit="us", page_checksum_verification=True
     )
-    for piece in reader.iter_batches(_READ_ROWS, use_threads=False):
+    for piece in reader.iter_batches(_READ_ROWS, columns=schema.names, use_threads=False):
         if piece.schema != schema:
             held = dict(zip(piece.column_names, piece.columns))
             columns = [held.get(field.name, pa.nulls(len(piece))).cast(field.type) for field in schema]

@@ -15,6 +15,7 @@ from rowtide.sinks.scratch import broadcast_if_small, checkpointed
 _LAST_FILE = 2**63 - 1
 # Runs are matched with events by pages of 2^14 bytes of a file.
 _PAGE_BITS = 14
+_PAGE = f"shiftright(start_position, {_PAGE_BITS})"
 _RANGE = ("run_id", "source_id", "range_start", "range_stop")
 
 
@@ -38,19 +39,31 @@ def check_runs(runs: DataFrame) -> DataFrame:
     return with_columns(with_fields(runs, settings), status=status)
 
 
-def events_in_range(runs: DataFrame, events: DataFrame, places: DataFrame | None = None) -> DataFrame:
+def events_in_range(runs: DataFrame, events: DataFrame, run_pages: DataFrame | None = None) -> DataFrame:
     """One row per checked run and event of its source within its range.
 
     Runs are first matched with files, and then with the events on those pages of each file that they reach. So no join
-    has a whole source under one key, and a short run isn't held against all of a long file. To find its files, a run
-    looks up at most two aligned groups of them that are as wide as it is.
+    has a whole source under one key, and a short run isn't held against all of a long file.
 
-    ``places`` may offer a cheaper DataFrame than ``events`` to learn from which files and pages occur.
+    Several tables can share their ``run_pages``: the ``reached_pages`` of these runs among the events of them all.
+    """
+    run_pages = reached_pages(runs, events) if run_pages is None else run_pages
+    # The pages are few and narrow beside the events, which pass by them without being sorted.
+    return (
+        with_columns(events, page=_PAGE)
+        .join(run_pages.hint("shuffle_hash"), ["source_id", "file_seq", "page"])
+        .where(coordinates.starts_between("range_start", "range_stop"))
+        .drop("page")
+    )
+
+
+def reached_pages(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per checked run and ``page`` of a file on which it may find some of the events.
+
+    To find its files, a run looks up at most two aligned groups of them that are as wide as it is.
     """
     file = ["source_id", "file_seq"]
-    page = f"shiftright(start_position, {_PAGE_BITS})"
-    events = with_columns(events, page=page)
-    places = events if places is None else with_columns(places, page=page)
+    places = with_columns(events, page=_PAGE)
     extents = checkpointed(aggregate(places, file, low="min(page)", high="max(page)", pages="collect_set(page)"))
     spans = with_columns(
         runs, first_file="coalesce(range_start.file_seq, 0)", last_file=f"coalesce(range_stop.file_seq, {_LAST_FILE})"
@@ -72,13 +85,7 @@ def events_in_range(runs: DataFrame, events: DataFrame, places: DataFrame | None
     reached = with_columns(run_files.join(extents, file), low=f"greatest(low, {start})", high=f"least(high, {stop})")
     # Where events lie far apart, the pages that have any are fewer than those in range.
     pages = "explode(if(high - low < size(pages), sequence(low, high), pages))"
-    run_pages = with_columns(reached.where("low <= high"), page=pages).select(*runs.columns, "file_seq", "page")
-    # The pages are few and narrow beside the events, which pass by them without being sorted.
-    return (
-        events.join(run_pages.hint("shuffle_hash"), [*file, "page"])
-        .where(coordinates.starts_between("range_start", "range_stop"))
-        .drop("page")
-    )
+    return with_columns(reached.where("low <= high"), page=pages).select(*runs.columns, "file_seq", "page")
 
 
 def run_ranges(runs: DataFrame, row_events: DataFrame) -> DataFrame:

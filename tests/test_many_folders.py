@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from rowtide.exports import loading
+from rowtide.exports import loading, staged
 from rowtide.exports.loading import load_exports
 from rowtide.exports.many_folders import list_folders, read_folders, write_folders
 from rowtide.exports.outputs import EVENTS, EXPORT, MANIFEST, SCHEMA_CHANGES, STATS, ExportRoot
@@ -92,6 +92,51 @@ def test_events_meet_their_runs_without_being_sorted(spark, like_a_cluster, caps
     assert_rows(selected.select("binlog_position"), [(50,), (150,)])
 
 
+def test_runs_find_their_pages_once_and_read_no_images_back(spark, tmp_path, monkeypatch):
+    def calls_of(module, name):
+        calls, function = [], getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *given: calls.append(given) or function(*given))
+        return calls
+
+    extents, heads = calls_of(runs, "checkpointed"), calls_of(staged, "log_heads")
+    reads = calls_of(staged, "read_folders")
+    root = export_ranges(
+        settings(spark, [(0, 200), (0, 300)]),
+        inserts(spark, [50, 150, 250]),
+        frame(spark, "table_maps", [staged_map(20, [BIGINT])]),
+        notes_catalog(spark, "id"),
+        str(tmp_path),
+    )
+    assert_rows(root.read_all(STATS).select("run", "total_row_count"), [(0, 2), (1, 3)])
+    assert len(extents) == 1
+    assert [len({Path(path).parent for path in log.inputFiles()}) for (log,) in heads] == [1]
+    read_back = [(output.name, "event_rows" in output.columns) for _, output, _ in reads]
+    assert read_back == [(EVENTS.name, False), (MANIFEST.name, False)]
+
+
+def test_a_run_ends_at_its_last_event_or_map_whatever_odd_rows_it_covers(spark, tmp_path):
+    insert = staged_event(50, table=NOTES, type_code=30, included=[True], event_rows='[{"COLUMN_1":1},{"COLUMN_1":2}]')
+    events = [
+        insert,
+        insert,
+        *({**insert, key: None} for key in ("source_id", "binlog_filename")),
+        staged_event(150, type_code=30, included=[True]),
+        staged_event(350, table=NOTES),
+    ]
+    root = export_ranges(
+        settings(spark, [(0, 100), (0, 200), (0, 300), (300, 400), (400, 500), (90_000, 99_000)]),
+        frame(spark, "row_events", events),
+        frame(spark, "table_maps", [staged_map(position, [BIGINT]) for position in (20, 220, 220, 95_000)]),
+        notes_catalog(spark, "id"),
+        str(tmp_path),
+    )
+    ends = root.read_all(STATS).selectExpr("run", f"replace(export_folder, '{FILE}_')", "total_row_count")
+    assert_rows(
+        ends, [(0, "50", 2), (1, "150", 3), (2, "220", 3), (3, "350", 0), (4, "nothing_read", 0), (5, "95000", 0)]
+    )
+    assert_rows(root.read_all(EVENTS).select("run", "id"), [(0, 1), (1, 1), (1, 2), (2, 1), (2, 2)])
+
+
 def test_a_load_reads_each_exported_row_once(spark, tmp_path, monkeypatch):
     seen = {output.name: spark.sparkContext.accumulator(0) for output in (EVENTS, MANIFEST, SCHEMA_CHANGES, STATS)}
 
